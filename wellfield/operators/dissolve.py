@@ -1,0 +1,73 @@
+"""Unions of polygons by group, for groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wellfield.functions.outline import outline
+from wellfield.operators.lookup import lookup
+from wellfield.operators.numbering import number_rows
+from wellfield.operators.shapes import touching_groups
+from wellfield.sources.scratch import checkpoint_with
+
+# How many polygons, or earlier unions, one call unites.
+FAN_IN = 64
+
+
+def dissolve(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """The joint outline of each group of ``by``, one valid polygon ``geometrie`` per row.
+
+    ``rows`` have a unique ``key`` and polygons that are not missing. A large group is first split
+    into the sets of polygons that hang together, since only those can share an outline.
+    """
+    by = list(by)
+    large, largest = _large_groups(rows, by)
+    parts = _collected(lookup(rows, large, by, "left_anti"), by)
+    if largest:
+        clusters = touching_groups(lookup(rows, large, by, "left_semi"), key, by)
+        parts = parts.unionByName(gather(clusters, [*by, "component"]).drop("component"))
+    return parts.select(*by, outline("parts").alias("pieces")).select(
+        *by, F.explode("pieces").alias("geometrie")
+    )
+
+
+def gather(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group, with a multipolygon ``parts`` that covers what the group covers.
+
+    Small groups are collected as they are. Large ones are united in a tree, neighbours first, so
+    inner edges vanish on the way and no task holds more than `FAN_IN` outlines of one group.
+    """
+    by = list(by)
+    large, largest = _large_groups(rows, by)
+    if not largest:
+        return _collected(rows, by)
+    crowds = lookup(rows, large, by, "left_semi").orderBy(*by, F.expr(_z_order("geometrie")))
+    merged, _ = number_rows(crowds.selectExpr(*by, "array(geometrie) AS parts"), "slot")
+    flattened = F.expr("flatten(collect_set(parts)) AS parts")
+    while largest > FAN_IN:
+        merged = merged.groupBy(*by, F.expr(f"slot DIV {FAN_IN} AS slot")).agg(flattened)
+        merged = merged.withColumn("parts", outline("parts"))
+        largest = largest // FAN_IN + 1
+    small = _collected(lookup(rows, large, by, "left_anti"), by)
+    return small.unionByName(merged.groupBy(*by).agg(flattened))
+
+
+def _large_groups(rows: DataFrame, by: list[str]) -> tuple[DataFrame, int | None]:
+    return checkpoint_with(rows.groupBy(*by).count().where(f"count > {FAN_IN}"), "max(count)")
+
+
+def _collected(rows: DataFrame, by: list[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(F.collect_list("geometrie").alias("parts"))
+
+
+def _z_order(polygon: str) -> str:
+    """A number that is close for polygons that start close by: the bits of x and y interleaved."""
+    # Reading binary digits in base 4 spreads them over every second bit.
+    x, y = (
+        f"bigint(conv(bin(pmod(floor(flatten({polygon})[0].{axis}), {1 << 30})), 4, 10))"
+        for axis in "xy"
+    )
+    return f"{x} + 2 * {y}"
