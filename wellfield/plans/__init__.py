@@ -11,7 +11,7 @@ from collections.abc import Callable
 from importlib import resources
 
 
-def plain_sql(job: Callable) -> str:
-    """What ``job`` returns, stated in DuckDB's SQL; it lies beside the job as ``<name>.sql``."""
-    package = job.__module__.rpartition(".")[0]
-    return resources.files(package).joinpath(f"{job.__name__}.sql").read_text(encoding="utf-8")
+def plain_sql(job: Callable) -> str | None:
+    """What ``job`` returns, stated in DuckDB's SQL, if a file ``<name>.sql`` lies beside it."""
+    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
