@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Iterator
 from dataclasses import replace
 
 from wellfield import model
@@ -97,22 +98,24 @@ def rules_of_kind(kind: str) -> list[Rule]:
 
 def switched_rules(configuration: str) -> list[Rule]:
     """The rules that a TOML text of switches leaves on. A misspelled switch is an error."""
-    sections = tomllib.loads(configuration)
-    validation = sections.pop("validation", "on")
-    if validation not in ("on", "off"):
-        raise ValueError(f"validation must be on or off, not {validation!r}")
-    switches = {
-        (table, column, kind): setting
-        for table, columns in sections.items()
-        for column, kinds in columns.items()
-        for kind, setting in kinds.items()
-    }
-    rules = {(rule.table, rule.column, rule.kind): rule for rule in RULES}
-    for switch, setting in switches.items():
-        if switch not in rules or setting not in ("on", "off", "soft"):
-            raise ValueError(f"unknown switch {'.'.join(switch)} = {setting!r}")
-        if setting == "off":
-            del rules[switch]
-        elif setting == "soft":
-            rules[switch] = replace(rules[switch], severity="soft")
-    return list(rules.values()) if validation == "on" else []
+    rules = {f"{rule.table}.{rule.column}.{rule.kind}": rule for rule in RULES}
+    switches = dict(_flattened(tomllib.loads(configuration)))
+    choices = dict.fromkeys(rules, ("on", "off", "soft")) | {"validation": ("on", "off")}
+    for name, setting in switches.items():
+        if setting not in choices.get(name, ()):
+            raise ValueError(f"unknown switch {name} = {setting!r}")
+    if switches.get("validation") == "off":
+        return []
+    return [
+        replace(rule, severity="soft") if switches.get(name) == "soft" else rule
+        for name, rule in rules.items()
+        if switches.get(name) != "off"
+    ]
+
+
+def _flattened(section: dict, prefix: str = "") -> Iterator[tuple[str, object]]:
+    for name, value in section.items():
+        if isinstance(value, dict):
+            yield from _flattened(value, f"{prefix}{name}.")
+        else:
+            yield prefix + name, value
