@@ -22,8 +22,8 @@ from wellfield.sources.tables import open_tables
 
 
 def part_files(spark, store: str, table: str) -> list[Path]:
-    (folder,) = Store(spark, store).snapshot().locations(table)
-    return sorted(Path(urlparse(folder).path).glob("part-*"))
+    folders = Store(spark, store).snapshot().locations(table)
+    return sorted(file for folder in folders for file in Path(urlparse(folder).path).glob("part-*"))
 
 
 def test_published_layer_lists_each_document_once(spark, data):

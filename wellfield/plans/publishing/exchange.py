@@ -35,6 +35,10 @@ def export_xml(spark: SparkSession, source: Source, target: str) -> Snapshot:
     elements = {name: xml_transfer.to_elements(tables[name]) for name in MODEL_TABLES}
     with Store(spark, target).transaction() as change:
         change.notes["row_counts"] = change.replace_all(elements, **xml_transfer.LAYOUT)
+        for name, count in change.notes["row_counts"].items():
+            if not count:
+                # For no rows Spark writes a file of no bytes, which is not well-formed XML.
+                change.clear(name, elements[name].schema)
     return change
 
 
