@@ -29,7 +29,7 @@ def _common_area(*operands: pa.Array) -> pa.Array:
         np.maximum.at(right[index], part.group, part.end.real)
     left, right = left.max(axis=0), right.min(axis=0)
 
-    edges = Segments(*map(np.concatenate, zip(*parts, strict=True)))
+    edges = Segments.joined(parts)
     operand = np.repeat(np.arange(len(parts)), [len(part.group) for part in parts])
     inside = (edges.start.real < right[edges.group]) & (edges.end.real > left[edges.group])
     edges, operand = edges.take(inside), operand[inside]

@@ -50,11 +50,6 @@ def over_edges(ring: str, body: str) -> str:
     return f"zip_with({ring}, {following}, (p, q) -> {body})"
 
 
-def edges(polygon: str) -> str:
-    """The edges of all rings, as structs of the points ``p`` and ``q``."""
-    return f"flatten(transform({polygon}, ring -> {over_edges('ring', 'struct(p AS p, q AS q)')}))"
-
-
 def _sum(values: str) -> str:
     return f"aggregate({values}, 0D, (total, term) -> total + term)"
 
@@ -136,19 +131,3 @@ def shape_key(polygon: str) -> str:
     """A 128-bit hash of the rings and points, to group equal polygons without shuffling them."""
     sizes = f"transform({polygon}, ring -> array_size(ring))"
     return f"struct(xxhash64({sizes}, {polygon}) AS high, xxhash64({polygon}, {sizes}) AS low)"
-
-
-def trimmed(polygon: str, axis: str, low: str, high: str) -> str:
-    """A polygon with fewer points that covers exactly the same between ``low`` and ``high``.
-
-    A run of points beyond one bound shrinks to its two ends. The chord that replaces it lies beyond
-    that bound too, so nothing within the bounds changes, and no coordinate is rounded. Each ring
-    keeps its first point.
-    """
-    here, before, after = (f"{point}.{axis}" for point in ("point", "ring[i - 1]", "ring[i + 1]"))
-    return f"""
-        transform({polygon}, ring -> filter(ring, (point, i) ->
-            CASE WHEN i = 0 OR i = size(ring) - 1 THEN true
-                 WHEN {here} < {low} THEN {before} >= {low} OR {after} >= {low}
-                 WHEN {here} > {high} THEN {before} <= {high} OR {after} <= {high}
-                 ELSE true END))"""

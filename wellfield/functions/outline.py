@@ -5,17 +5,20 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql.types import ArrayType
 
 from wellfield.functions.segments import (
     Segments,
     nest,
+    pack,
     ranges,
     run_bounds,
     side,
     to_points,
+    unpack,
     vectorised,
 )
-from wellfield.model import MULTIPOLYGON
+from wellfield.model import BYTES, MULTIPOLYGON
 
 MAX_SPLIT_PASSES = 64
 
@@ -29,6 +32,16 @@ def outline(multipolygon: str) -> Column:
     return vectorised(_outline, MULTIPOLYGON, multipolygon)
 
 
+def packed_outline(multipolygon: str) -> Column:
+    """The `outline`, with its polygons packed."""
+    return vectorised(_packed_outline, ArrayType(BYTES), multipolygon)
+
+
+def _packed_outline(multipolygons: pa.Array) -> pa.Array:
+    outlines = _outline(multipolygons)
+    return nest(pack(*unpack(outlines.flatten())), outlines.value_lengths().to_numpy())
+
+
 def _outline(multipolygons: pa.Array) -> pa.Array:
     border = _border(_split_at_contacts(Segments.of_multipolygons(multipolygons)))
     walk, lengths = _simple_loops(border)
@@ -76,7 +89,7 @@ def _split_at_contacts(edges: Segments) -> Segments:
         again = np.isin(edges.group, unsettled)
         settled.append(edges.take(~again))
         if not again.any():
-            return Segments(*map(np.concatenate, zip(*settled, strict=True)))
+            return Segments.joined(settled)
         edges = edges.take(again)
     raise ArithmeticError(f"edges near {edges.start[0]} keep crossing after being split")
 

@@ -1,4 +1,4 @@
-"""How two polygons lie to each other, as Spark SQL expressions.
+"""How two polygons lie to each other.
 
 A polygon covers its rings and the points inside them by the even-odd rule, so holes exclude and
 invalid rings need no special case. Two polygons meet if both cover some point; touching counts.
@@ -6,87 +6,94 @@ invalid rings need no special case. Two polygons meet if both cover some point;
 
 from __future__ import annotations
 
-from wellfield.functions.geometry import over_edges
+from collections.abc import Iterator, Sequence
 
-# Multiplying by 2^27 + 1 splits a double into two halves whose products are exact (Dekker, 1971).
-_SPLITTER = "134217729D"
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
 
+from wellfield.functions.segments import (
+    Segments,
+    distance_to_edge,
+    in_steps,
+    ranges,
+    side,
+    vectorised,
+)
+from wellfield.model import BOOLEAN, DOUBLE
 
-def _product_error(a: str, b: str) -> str:
-    """The exact product of two doubles minus their floating-point product."""
-    a_high, b_high = (f"({_SPLITTER} * {v} - ({_SPLITTER} * {v} - {v}))" for v in (a, b))
-    a_low, b_low = f"({a} - {a_high})", f"({b} - {b_high})"
-    high = f"{a_high} * {b_high} - {a} * {b}"
-    return f"({high} + {a_high} * {b_low} + {a_low} * {b_high} + {a_low} * {b_low})"
 
-
-def side(start: str, end: str, point: str) -> str:
-    """1 if ``point`` lies left of the line from ``start`` to ``end``, -1 if right, 0 if on it.
-
-    Differences of nearby map coordinates are exact, and floating-point products keep their order.
-    Only if the two products come out equal do their rounding errors have to decide.
-    """
-    dx, dy = f"({end}.x - {start}.x)", f"({end}.y - {start}.y)"
-    px, py = f"({point}.x - {start}.x)", f"({point}.y - {start}.y)"
-    errors = f"""
-        aggregate(zip_with(array({dx}, -{dy}), array({py}, {px}),
-                           (u, v) -> {_product_error("u", "v")}),
-                  0D, (total, error) -> total + error)"""
-    return f"sign(if({dx} * {py} = {dy} * {px}, {errors}, {dx} * {py} - {dy} * {px}))"
-
-
-def encloses(polygon: str, point: str) -> str:
-    """Whether ``point`` is inside by the even-odd rule. A point on a ring may go either way."""
-    crosses_ray = f"""
-        (p.y > {point}.y) != (q.y > {point}.y) AND ({side("p", "q", point)} > 0) = (q.y > p.y)"""
-    crossings = f"size(array_remove({over_edges('ring', crosses_ray)}, false))"
-    return f"aggregate({polygon}, 0, (crossed, ring) -> crossed + {crossings}) % 2 = 1"
-
-
-def _edges_near(polygon: str, box: str) -> str:
-    near = f"""
-        (p.x >= {box}.xmin OR q.x >= {box}.xmin) AND (p.x <= {box}.xmax OR q.x <= {box}.xmax) AND
-        (p.y >= {box}.ymin OR q.y >= {box}.ymin) AND (p.y <= {box}.ymax OR q.y <= {box}.ymax)"""
-    marked = over_edges("ring", f"if({near}, struct(p AS p, q AS q), NULL)")
-    return f"filter(flatten(transform({polygon}, ring -> {marked})), edge -> edge IS NOT NULL)"
-
-
-def _edges_touch(a: str, b: str) -> str:
-    boxes_touch = " AND ".join(
-        f"least({one}.p.{axis}, {one}.q.{axis}) <= greatest({other}.p.{axis}, {other}.q.{axis})"
-        for axis in "xy"
-        for one, other in ((a, b), (b, a))
-    )
-    ends = f"""
-        aggregate(array(other.p, other.q), 0D,
-                  (sides, tip) -> sides + {side("line.p", "line.q", "tip")})"""
-    one_sided = f"zip_with(array({a}, {b}), array({b}, {a}), (line, other) -> abs({ends}) = 2)"
-    return f"{boxes_touch} AND NOT array_contains({one_sided}, true)"
-
-
-def meet_within(a: str, b: str, window: str) -> str:
-    """Whether the box struct ``window`` holds proof that polygons ``a`` and ``b`` meet.
+def meet_within(a: str, b: str, window: Sequence[str]) -> Column:
+    """Whether ``window`` (xmin, ymin, xmax, ymax) holds proof that polygons ``a`` and ``b`` meet.
 
     Polygons meet exactly if two edges touch, or a ring of one starts inside the other. Only edges
     and ring starts that reach the window are looked at, so both polygons may be trimmed to it.
     """
-    in_window = """
-        start.x >= box.xmin AND start.x <= box.xmax AND start.y >= box.ymin AND start.y <= box.ymax"""
-    ring_inside = f"""
-        exists(array(array({a}, {b}), array({b}, {a})), pair ->
-            exists(transform(pair[0], ring -> get(ring, 0)), start ->
-                start IS NOT NULL AND {in_window} AND {encloses("pair[1]", "start")}))"""
-    contact = f"""
-        exists(array({_edges_near(a, "box")}), near -> size(near) > 0 AND
-            exists({_edges_near(b, "box")}, theirs ->
-                exists(near, ours -> {_edges_touch("ours", "theirs")})))"""
-    return f"exists(array({window}), box -> {ring_inside} OR {contact})"
-
-
-def distance_to_edge(point: str, edge: str) -> str:
-    """The distance from ``point`` to the nearest point of an edge struct."""
-    dx, dy = f"({edge}.q.x - {edge}.p.x)", f"({edge}.q.y - {edge}.p.y)"
-    px, py = f"({point}.x - {edge}.p.x)", f"({point}.y - {edge}.p.y)"
-    projection = f"try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})"
-    along = f"least(greatest({projection}, 0D), 1D)"
-    return f"sqrt(pow({px} - {along} * {dx}, 2) + pow({py} - {along} * {dy}, 2))"
+    return vectorised(_meet_within, BOOLEAN, a, b, *window)
+
+
+def distance(a: str, b: str) -> Column:
+    """The least distance between points that two polygons cover."""
+    return vectorised(_distance, DOUBLE, a, b)
+
+
+def _meet_within(a: pa.Array, b: pa.Array, *window: pa.Array) -> pa.Array:
+    both, met = [Segments.of_polygons(a), Segments.of_polygons(b)], np.zeros(len(a), bool)
+    for own, other in (both, both[::-1]):
+        starts = own.take(np.flatnonzero(np.diff(own.owner, prepend=-1)))
+        starts = _reaching(starts._replace(end=starts.start), window, ~met)
+        met[starts.group[_enclosed(starts, other)]] = True
+
+    ours = _reaching(both[0], window, ~met)
+    theirs = _reaching(both[1], window, np.isin(np.arange(len(a)), ours.group))
+    edges = Segments.joined([ours, theirs])
+    one, other = edges.close_pairs()
+    mixed = (one < len(ours.group)) != (other < len(ours.group))
+    one, other = one[mixed], other[mixed]
+    p, q, r, s = edges.sides(one, other)
+    met[edges.group[one[(p * q <= 0) & (r * s <= 0)]]] = True
+    return pa.array(met)
+
+
+def _reaching(edges: Segments, window: Sequence[pa.Array], wanted: np.ndarray) -> Segments:
+    """The edges of the ``wanted`` groups whose boxes touch their group's window."""
+    xmin, ymin, xmax, ymax = map(np.asarray, window)
+    edges = edges.take(np.flatnonzero(wanted[edges.group]))
+    for axis, low, high in ((np.real, xmin, xmax), (np.imag, ymin, ymax)):
+        ends = axis(edges.start), axis(edges.end)
+        near = (np.maximum(*ends) >= low[edges.group]) & (np.minimum(*ends) <= high[edges.group])
+        edges = edges.take(np.flatnonzero(near))
+    return edges
+
+
+def _enclosed(probes: Segments, edges: Segments) -> np.ndarray:
+    """Whether the start of each probe has an odd number of its group's edges below it."""
+    below = np.zeros(len(probes.group), int)
+    for probe, edge in _pairs_in_group(probes, edges):
+        x = probes.start.real[probe]
+        from_left = edges.start.real[edge] <= x
+        spans = np.flatnonzero(from_left != (edges.end.real[edge] <= x))
+        probe, edge = probe[spans], edge[spans]
+        on_left = side(edges.start[edge], edges.end[edge], probes.start[probe]) > 0
+        below += np.bincount(probe[on_left == from_left[spans]], minlength=len(below))
+    return below % 2 == 1
+
+
+def _distance(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Polygons that do not meet are nearest between a corner of one and an edge of the other."""
+    least = np.full(len(a), np.inf)
+    met = _meet_within(a, b, -least, -least, least, least).to_numpy(zero_copy_only=False)
+    both = [edges.take(~met[edges.group]) for edges in map(Segments.of_polygons, (a, b))]
+    for corners, edges in (both, both[::-1]):
+        for corner, edge in _pairs_in_group(corners, edges):
+            gap = distance_to_edge(corners.start[corner], edges.start[edge], edges.end[edge])
+            np.minimum.at(least, corners.group[corner], gap)
+    return pa.array(np.where(met, 0.0, least))
+
+
+def _pairs_in_group(corners: Segments, edges: Segments) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each corner with each edge of the polygon that it is compared with, in bounded steps."""
+    first, stop = (np.searchsorted(edges.group, corners.group, end) for end in ("left", "right"))
+    for step in in_steps(stop - first):
+        corner, edge = ranges(first[step], stop[step])
+        yield step[corner], edge

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wellfield.functions.geometry import is_present
 from wellfield.functions.segments import (
     Segments,
+    distance_to_edge,
     nest,
     ranges,
     to_complex,
@@ -41,8 +42,8 @@ def fault(rings: str) -> Column:
 
 def _cross_themselves(polygons: pa.Array) -> pa.Array:
     rings, row_of_ring = unnest(polygons)
-    points, ring_of_point = unnest(rings)
-    edges = Segments.of_rings(to_complex(points), ring_of_point)
+    edges = Segments.of_polygons(polygons)
+    edges = edges._replace(group=edges.owner).take(edges.start != edges.end)
     edge_count = np.bincount(edges.group, minlength=len(rings))
 
     one, other = edges.close_pairs()
@@ -81,7 +82,7 @@ def _salient_points(points: np.ndarray, ring: np.ndarray, tolerance: float) -> n
     while (skips := last - first > 1).any():
         first, last = first[skips], last[skips]
         chord, inner = ranges(first + 1, last)
-        distance = _distance(points[inner], points[first[chord]], points[last[chord]])
+        distance = distance_to_edge(points[inner], points[first[chord]], points[last[chord]])
         chord_starts = np.flatnonzero(np.diff(chord, prepend=-1))
         reach = np.maximum.reduceat(distance, chord_starts)
         at_reach = np.where(distance < reach[chord], len(points), inner)
@@ -98,9 +99,3 @@ def _salient_points(points: np.ndarray, ring: np.ndarray, tolerance: float) -> n
         first = np.concatenate([first[split], farthest[split]])
         last = np.concatenate([farthest[split], last[split]])
     return keep
-
-
-def _distance(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    along, offset = end - start, point - start
-    share = np.divide(offset, along, out=np.zeros_like(offset), where=along != 0).real
-    return abs(offset - share.clip(0, 1) * along)

@@ -1,11 +1,15 @@
 """A batch of polygons as flat numpy arrays, shared by the Arrow functions.
 
 Points are complex numbers: numpy subtracts them as vectors and sorts them by x, then y.
+
+Between the steps of one operator a polygon may be *packed*: its points as one binary value, with a
+NaN after each ring. Spark then moves it as a block instead of point by point. The functions here
+take polygons in either form.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,21 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # Bounds on what one step holds in memory.
-ROWS_PER_STEP = 1024
+ROWS_PER_STEP = 2048
 PAIRS_PER_STEP = 1_000_000
 
 
 def vectorised(kernel: Callable[..., pa.Array], returns: DataType, *arguments: str) -> Column:
     """Apply ``kernel`` to Arrow batches of the SQL expressions ``arguments``."""
 
-    def in_steps(*columns: pa.Array) -> pa.Array:
+    def apply(*columns: pa.Array) -> pa.Array:
         starts = range(0, max(len(columns[0]), 1), ROWS_PER_STEP)
         steps = ([column.slice(start, ROWS_PER_STEP) for column in columns] for start in starts)
         return pa.concat_arrays([kernel(*step) for step in steps])
 
-    in_steps.__name__ = kernel.__name__.lstrip("_")
+    apply.__name__ = kernel.__name__.lstrip("_")
     # The kernels are pure. The mark stops the optimizer from copying a call into a filter.
-    function = F.arrow_udf(in_steps, returns).asNondeterministic()
+    function = F.arrow_udf(apply, returns).asNondeterministic()
     return function(*map(F.expr, arguments))
 
 
@@ -54,6 +58,37 @@ def to_points(points: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(points.real), pa.array(points.imag)], ["x", "y"])
 
 
+def pack(points: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of points, in which a NaN ends each ring, as packed polygons."""
+    offsets = np.concatenate([[0], np.cumsum(lengths) * points.itemsize]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(points)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def unpack(polygons: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The arguments of `pack` for polygons in either form."""
+    if pa.types.is_nested(polygons.type):
+        rings, polygon = unnest(polygons)
+        sizes = rings.value_lengths().fill_null(0).to_numpy()
+        points = np.insert(to_complex(rings.flatten()), np.cumsum(sizes), complex(np.nan, np.nan))
+        return points, np.bincount(polygon, sizes + 1, len(polygons)).astype(int)
+    data, sizes = raw_bytes(polygons)
+    return data.view(complex), sizes // np.dtype(complex).itemsize
+
+
+def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary array end to end, and the length of each value; 0 for null."""
+    values = values.fill_null(b"").cast(pa.large_binary())
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(values.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
+
+
+def in_steps(work: np.ndarray) -> list[np.ndarray]:
+    """The indices of ``work``, in runs that each hold about `PAIRS_PER_STEP` of it."""
+    step = np.cumsum(work) // PAIRS_PER_STEP
+    return np.split(np.arange(len(work)), np.flatnonzero(np.diff(step)) + 1)
+
+
 def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every value of the ranges ``starts[k]`` up to ``ends[k]``, as arrays of k and of values."""
     lengths = ends - starts
@@ -69,7 +104,7 @@ def run_bounds(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Segments(NamedTuple):
-    """Edges of non-zero length. Only those of one ``group`` are ever compared with each other."""
+    """Edges. Only those of one ``group`` are ever compared with each other."""
 
     group: np.ndarray
     owner: np.ndarray
@@ -77,22 +112,31 @@ class Segments(NamedTuple):
     end: np.ndarray
 
     @classmethod
-    def of_rings(cls, points: np.ndarray, ring: np.ndarray) -> Segments:
-        """The edges of rings in order, closing edges included; the ring is group and owner."""
-        first, stop = run_bounds(ring)
-        following = np.arange(1, len(points) + 1)
-        ends = points[np.where(following == stop, first, following)]
-        return cls(ring, ring, points, ends).take(points != ends)
+    def of_polygons(cls, polygons: pa.Array) -> Segments:
+        """An edge from each point to the next, grouped by polygon and owned by ring.
+
+        The last point of a ring leads back to the first, so edges may have no length.
+        """
+        points, lengths = unpack(polygons)
+        is_gap = np.isnan(points.real)
+        gaps = np.flatnonzero(is_gap)
+        firsts = np.append(0, gaps + 1)[:-1]
+        closed = points.copy()
+        closed[gaps] = points[firsts]
+        polygon_of_ring = np.searchsorted(np.cumsum(lengths), gaps, "right")
+        ring = np.repeat(np.arange(len(gaps)), gaps - firsts)
+        return cls(polygon_of_ring[ring], ring, points[~is_gap], closed[1:][~is_gap[:-1]])
 
     @classmethod
     def of_multipolygons(cls, multipolygons: pa.Array) -> Segments:
-        """Rightward edges, grouped by the row of the batch and owned by their polygon."""
+        """Rightward edges of some length, grouped by multipolygon and owned by polygon."""
         polygons, row_of_polygon = unnest(multipolygons)
-        rings, polygon_of_ring = unnest(polygons)
-        points, ring_of_point = unnest(rings)
-        edges = cls.of_rings(to_complex(points), ring_of_point)
-        polygon = polygon_of_ring[edges.owner]
-        return cls(row_of_polygon[polygon], polygon, edges.start, edges.end).rightward()
+        polygon, _, start, end = cls.of_polygons(polygons)
+        return cls(row_of_polygon[polygon], polygon, start, end).take(start != end).rightward()
+
+    @classmethod
+    def joined(cls, parts: Iterable[Segments]) -> Segments:
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
 
     def take(self, selection: np.ndarray) -> Segments:
         return type(self)(*(column[selection] for column in self))
@@ -109,10 +153,8 @@ class Segments(NamedTuple):
         entries = self.group + 1j * left.real
         order = np.argsort(entries, kind="stable")
         stops = np.searchsorted(entries[order], (self.group + 1j * right.real)[order], "right")
-        places = np.arange(len(order))
-        step_of = np.cumsum(stops - places - 1) // PAIRS_PER_STEP
         found = []
-        for step in np.split(places, np.flatnonzero(np.diff(step_of)) + 1):
+        for step in in_steps(stops - np.arange(len(stops))):
             one, other = ranges(step + 1, stops[step])
             one, other = order[step[one]], order[other]
             touching = (low[one] <= high[other]) & (low[other] <= high[one])
@@ -161,6 +203,12 @@ def side(start: np.ndarray, end: np.ndarray, point: np.ndarray) -> np.ndarray:
     return result
 
 
+def distance_to_edge(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    along, offset = end - start, point - start
+    share = np.divide(offset, along, out=np.zeros_like(offset), where=along != 0).real
+    return abs(offset - share.clip(0, 1) * along)
+
+
 def _as_integers(*points: np.ndarray) -> tuple[np.ndarray, int]:
     """Coordinates as unbounded integers, and the power of two that they were multiplied by."""
     mantissa, exponent = np.frexp([[point.real, point.imag] for point in points])

@@ -1,22 +1,20 @@
 """Well-known binary (WKB) at the edges of the library: legacy input and database output.
 
 Bytes are readable if they are exactly one two-dimensional Polygon or MultiPolygon with finite
-coordinates, in either byte order, with or without an SRID. Python walks only the headers;
-coordinates move as whole blocks of bytes.
+coordinates, in either byte order, with or without an SRID. All values of a batch are read in step,
+one header or ring at a time, so no Python code runs per row.
 """
 
 from __future__ import annotations
 
-import struct
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from wellfield import model
 from wellfield.functions.geometry import is_present
-from wellfield.functions.segments import nest, to_complex, to_points, vectorised
+from wellfield.functions.segments import nest, ranges, raw_bytes, to_complex, to_points, vectorised
 
 POLYGON_CODE, MULTIPOLYGON_CODE, SRID_FLAG = 3, 6, 0x20000000
 POINT_BYTES = 16
@@ -34,7 +32,7 @@ def describe(wkb: str) -> Column:
 
 
 def decode(wkb: str) -> Column:
-    """The fields of `describe`, and ``polygons`` as stored; none unless the state is present."""
+    """The fields of `describe`, and ``polygons`` as stored; null unless the state is present."""
     return vectorised(_decode_wkb, model.struct(**_HEADER, polygons=model.MULTIPOLYGON), wkb)
 
 
@@ -54,126 +52,136 @@ def encode(polygon: str, srid: int = model.SRID) -> Column:
     """Little-endian extended WKB of a polygon, bit for bit; null if the polygon is missing."""
 
     def encode_wkb(polygons: pa.Array) -> pa.Array:
-        rings = polygons.flatten()
-        coordinates = memoryview(to_complex(rings.flatten()).astype("<c16").tobytes())
-        sizes = rings.value_lengths().to_numpy().astype(np.int64) * POINT_BYTES
-        spans = zip(sizes.tolist(), np.cumsum(sizes).tolist(), strict=True)
-        blocks = (coordinates[end - size : end] for size, end in spans)
-        encoded = [
-            None if count is None else _polygon_bytes([next(blocks) for _ in range(count)], srid)
-            for count in polygons.value_lengths().to_pylist()
-        ]
-        return pa.array(encoded, pa.binary())
+        encoded = _polygon_bytes(polygons, pa.repeat(srid, len(polygons)))
+        return pc.if_else(polygons.is_valid(), encoded, None)
 
     return vectorised(encode_wkb, model.BYTES, f"if({is_present(polygon)}, {polygon}, NULL)")
 
 
-class _Geometry(NamedTuple):
-    """``polygons`` holds the little-endian coordinate bytes of each ring of each member."""
+class _Cursors:
+    """A reading position in each value of a batch. Reading past a value's end spoils the value."""
+
+    def __init__(self, values: pa.Array):
+        data, sizes = raw_bytes(values)
+        self._data = np.append(data, np.zeros(POINT_BYTES, np.uint8))
+        self.end = np.cumsum(sizes)
+        self.start, self.at = self.end - sizes, self.end - sizes
+        self.sound = sizes > 0
+        self.big_endian = np.zeros(len(sizes), bool)
+
+    def values_at(self, positions: np.ndarray, kind: str, big_endian: np.ndarray) -> np.ndarray:
+        last = len(self._data) - POINT_BYTES
+        values = np.ndarray(last + 1, kind, self._data, strides=1)[np.minimum(positions, last)]
+        values[big_endian] = values[big_endian].byteswap()
+        return values
+
+    def skip(self, rows: np.ndarray, sizes: np.ndarray | int) -> None:
+        self.at[rows] += sizes
+        self.sound[rows] &= self.at[rows] <= self.end[rows]
+
+    def read(self, rows: np.ndarray, kind: str) -> np.ndarray:
+        values = self.values_at(self.at[rows], kind, self.big_endian[rows])
+        self.skip(rows, values.itemsize)
+        return values.astype(np.int64)
+
+    def read_header(self, rows: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The type code, the SRID and the number of parts."""
+        byte_order = self.read(rows, "u1")
+        self.big_endian[rows] = byte_order == 0
+        self.sound[rows] &= byte_order <= 1
+        code = self.read(rows, "<u4")
+        has_srid, srid = code & SRID_FLAG > 0, np.zeros(len(rows), np.int32)
+        srid[has_srid] = self.read(rows[has_srid], "<i4")
+        return code & ~SRID_FLAG, pa.array(srid, mask=~has_srid), self.read(rows, "<u4")
+
+
+def _find_parts(cursors: _Cursors, members: np.ndarray) -> list[np.ndarray]:
+    """In stored order, (position, row, rings) of polygons and (position, row, points, big-endian)
+    of rings."""
+    polygons, rings = [np.empty((3, 0), int)], [np.empty((4, 0), int)]
+    members_left, rings_left = members.copy(), np.zeros_like(members)
+    while len(rows := np.flatnonzero(cursors.sound & (members_left > 0))):
+        code, _, rings_left[rows] = cursors.read_header(rows)
+        cursors.sound[rows] &= code == POLYGON_CODE
+        polygons.append([cursors.at[rows], rows, rings_left[rows]])
+        members_left[rows] -= 1
+        while len(rows := np.flatnonzero(cursors.sound & (rings_left > 0))):
+            points = cursors.read(rows, "<u4")
+            rings.append([cursors.at[rows], rows, points, cursors.big_endian[rows]])
+            cursors.skip(rows, points * POINT_BYTES)
+            rings_left[rows] -= 1
+    cursors.sound &= cursors.at == cursors.end
+    found = (np.concatenate(parts, axis=1) for parts in (polygons, rings))
+    readable = (parts[:, cursors.sound[parts[1]]] for parts in found)
+    return [parts[:, np.argsort(parts[0])] for parts in readable]
+
 
-    state: str
-    srid: int | None = None
-    is_multi: bool | None = None
-    polygons: tuple[list[bytes], ...] = ()
+def _decode_wkb(values: pa.Array) -> pa.Array:
+    cursors = _Cursors(values)
+    code, srid, count = cursors.read_header(np.arange(len(values)))
+    is_multi = code == MULTIPOLYGON_CODE
+    # A plain polygon is its own only member, so its header is read again.
+    cursors.at = np.where(is_multi, cursors.at, cursors.start)
+    polygons, rings = _find_parts(cursors, np.where(is_multi, count, 1))
+    _, row_of_polygon, ring_counts = polygons
+    position, row_of_ring, point_counts, big_endian = rings
+
+    ring, place = ranges(np.zeros_like(point_counts), point_counts)
+    points = cursors.values_at(position[ring] + place * POINT_BYTES, "<c16", big_endian[ring] > 0)
+    readable = cursors.sound
+    readable[row_of_ring[ring[~np.isfinite(points)]]] = False
+    present = readable & (np.bincount(row_of_ring, point_counts, len(values)) > 0)
+    members = np.bincount(row_of_polygon, minlength=len(values))
+    nested = nest(nest(nest(to_points(points), point_counts), ring_counts), members)
+
+    conditions = pc.make_struct(present, readable, values.is_valid())
+    columns = {
+        "state": pc.case_when(conditions, "present", "empty", "unreadable", "null"),
+        "srid": pc.if_else(readable, srid, None),
+        "is_multi": pa.array(is_multi, mask=~readable),
+        "members": pa.array(members, pa.int32(), mask=~present),
+        "polygons": nested.take(pa.array(np.arange(len(values)), mask=~present)),
+    }
+    return pa.StructArray.from_arrays(columns.values(), list(columns))
 
 
 def _describe_wkb(values: pa.Array) -> pa.Array:
-    return pa.StructArray.from_arrays(_header_columns(_read_all(values)), list(_HEADER))
+    decoded = _decode_wkb(values)
+    return pa.StructArray.from_arrays([decoded.field(name) for name in _HEADER], list(_HEADER))
 
 
-def _decode_wkb(values: pa.Array) -> pa.Array:
-    geometries = _read_all(values)
-    polygons = [polygon for geometry in geometries for polygon in geometry.polygons]
-    rings = [ring for polygon in polygons for ring in polygon]
-    nested = to_points(np.frombuffer(b"".join(rings), "<c16"))
-    nested = nest(nested, [len(ring) // POINT_BYTES for ring in rings])
-    nested = nest(nested, [len(polygon) for polygon in polygons])
-    nested = nest(nested, [len(geometry.polygons) for geometry in geometries])
-    columns = [*_header_columns(geometries), nested]
-    return pa.StructArray.from_arrays(columns, [*_HEADER, "polygons"])
+def _normalise_wkb(values: pa.Array) -> pa.Array:
+    decoded = _decode_wkb(values)
+    multipolygons = decoded.field("polygons")
+    polygons = multipolygons.flatten()
+    members = _counted(_polygon_bytes(polygons, pa.nulls(len(polygons), pa.int32())), multipolygons)
+    encoded = _concat(_header_bytes(MULTIPOLYGON_CODE, decoded.field("srid")), members)
+    return pc.if_else(multipolygons.is_valid(), encoded, None)
 
 
-def _normalise_wkb(values: pa.Array) -> pa.Array:
-    encoded = [
-        _header_bytes(MULTIPOLYGON_CODE, geometry.srid, len(geometry.polygons))
-        + b"".join(map(_polygon_bytes, geometry.polygons))
-        if geometry.polygons
-        else None
-        for geometry in _read_all(values)
-    ]
-    return pa.array(encoded, pa.binary())
-
-
-def _header_columns(geometries: list[_Geometry]) -> list[pa.Array]:
-    return [
-        pa.array([geometry.state for geometry in geometries], pa.string()),
-        pa.array([geometry.srid for geometry in geometries], pa.int32()),
-        pa.array([geometry.is_multi for geometry in geometries], pa.bool_()),
-        pa.array([len(geometry.polygons) or None for geometry in geometries], pa.int32()),
-    ]
-
-
-def _read_all(values: pa.Array) -> list[_Geometry]:
-    geometries = [_read(data) for data in values.to_pylist()]
-    blocks = [b"".join(map(b"".join, geometry.polygons)) for geometry in geometries]
-    non_finite = np.flatnonzero(~np.isfinite(np.frombuffer(b"".join(blocks), "<c16")))
-    ends = np.cumsum([len(block) // POINT_BYTES for block in blocks])
-    for row in np.unique(np.searchsorted(ends, non_finite, "right")):
-        geometries[row] = _Geometry("unreadable")
-    return geometries
-
-
-def _read(data: bytes | None) -> _Geometry:
-    if data is None:
-        return _Geometry("null")
-    try:
-        code, srid, count, position = _read_header(data, 0)
-        is_multi = code == MULTIPOLYGON_CODE
-        if not is_multi:
-            count, position = 1, 0
-        polygons = []
-        for _ in range(count):
-            rings, position = _read_polygon(data, position)
-            polygons.append(rings)
-    except (IndexError, ValueError, struct.error):
-        return _Geometry("unreadable")
-    if position != len(data):
-        return _Geometry("unreadable")
-    if not any(map(any, polygons)):
-        return _Geometry("empty", srid, is_multi)
-    return _Geometry("present", srid, is_multi, tuple(polygons))
-
-
-def _read_header(data: bytes, position: int) -> tuple[int, int | None, int, int]:
-    """Type code, SRID, number of parts, and where the first part starts."""
-    order = "><"[data[position]]
-    code, count = struct.unpack_from(order + "II", data, position + 1)
-    if not code & SRID_FLAG:
-        return code, None, count, position + 9
-    srid, count = struct.unpack_from(order + "iI", data, position + 5)
-    return code ^ SRID_FLAG, srid, count, position + 13
-
-
-def _read_polygon(data: bytes, position: int) -> tuple[list[bytes], int]:
-    little_endian = data[position]
-    code, _, count, position = _read_header(data, position)
-    if code != POLYGON_CODE:
-        raise ValueError(f"geometry type {code} is not a polygon")
-    rings = []
-    for _ in range(count):
-        (points,) = struct.unpack_from("<I" if little_endian else ">I", data, position)
-        start, position = position + 4, position + 4 + points * POINT_BYTES
-        ring = data[start:position]
-        rings.append(ring if little_endian else np.frombuffer(ring, "u8").byteswap().tobytes())
-    return rings, position
-
-
-def _header_bytes(code: int, srid: int | None, count: int) -> bytes:
-    if srid is None:
-        return struct.pack("<BII", 1, code, count)
-    return struct.pack("<BIiI", 1, code | SRID_FLAG, srid, count)
-
-
-def _polygon_bytes(rings: list[bytes], srid: int | None = None) -> bytes:
-    body = [struct.pack("<I", len(ring) // POINT_BYTES) + ring for ring in rings]
-    return _header_bytes(POLYGON_CODE, srid, len(rings)) + b"".join(body)
+def _polygon_bytes(polygons: pa.Array, srids: pa.Array) -> pa.Array:
+    rings = polygons.flatten()
+    points = _each_as_bytes(to_complex(rings.flatten()), "<c16")
+    return _concat(_header_bytes(POLYGON_CODE, srids), _counted(_counted(points, rings), polygons))
+
+
+def _header_bytes(code: int, srids: pa.Array) -> pa.Array:
+    plain, flagged = (b"\x01" + value.to_bytes(4, "little") for value in (code, code | SRID_FLAG))
+    extended = _concat(flagged, _each_as_bytes(srids.fill_null(0).to_numpy(), "<i4"))
+    return pc.if_else(srids.is_valid(), extended, plain)
+
+
+def _counted(items: pa.Array, lists: pa.Array) -> pa.Array:
+    """For each of ``lists``, its length followed by the bytes of as many ``items``."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    return _concat(_each_as_bytes(lengths, "<u4"), pc.binary_join(nest(items, lengths), b""))
+
+
+def _each_as_bytes(numbers: np.ndarray, kind: str) -> pa.Array:
+    stored = numbers.astype(kind)
+    fixed = pa.binary(stored.itemsize)
+    return pa.Array.from_buffers(fixed, len(stored), [None, pa.py_buffer(stored)]).cast(pa.binary())
+
+
+def _concat(*parts: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wellfield.functions.area import common_area
 from wellfield.functions.geometry import BOX, rectangle
-from wellfield.operators import dissolve, grid, spatial_join
+from wellfield.operators import dissolve, grid
+from wellfield.operators.tiling import Tiling
 from wellfield.sources.scratch import checkpoint, checkpoint_with
 
 
@@ -22,7 +23,7 @@ def covered_areas(regions: DataFrame, cover: DataFrame) -> DataFrame:
     land = grid.cut(land.withColumn("size", F.lit(size)))
     tiles = checkpoint(_tiles_over(land, grid.boxed(cover.select("kind", "geometrie")), size))
 
-    for _ in range(spatial_join.MAX_REFINEMENTS):
+    for _ in range(grid.MAX_REFINEMENTS):
         factors, crowded_cells = checkpoint_with(
             tiles.groupBy(*grid.CELL)
             .agg(F.count("*").alias("tiles"), F.expr(f"{grid.split_factor()} AS factor"))
@@ -56,7 +57,7 @@ def _tiles_over(land: DataFrame, shapes: DataFrame, size: float) -> DataFrame:
     if giants.isEmpty():
         return tiles
     windows = land.selectExpr(f"{rectangle(*BOX)} AS geometrie")
-    patches = spatial_join.tile_pairs(windows, giants, cell_size=size).selectExpr(
+    patches = Tiling.of(windows, giants, cell_size=size).pairs().selectExpr(
         "kind", "right_part AS geometrie", *BOX, f"{size}D AS size"
     )
     return tiles.unionByName(grid.cut(patches).where("xmin < xmax AND ymin < ymax"))

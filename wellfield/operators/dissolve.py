@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellfield.functions.outline import outline
+from wellfield.functions.outline import outline, packed_outline
+from wellfield.model import BYTES
 from wellfield.operators.lookup import lookup
 from wellfield.operators.numbering import number_rows
 from wellfield.operators.shapes import touching_groups
@@ -35,7 +36,7 @@ def dissolve(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
 
 
 def gather(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group, with a multipolygon ``parts`` that covers what the group covers.
+    """One row per group of boxed polygons, with a multipolygon ``parts`` that covers the same.
 
     Small groups are collected as they are. Large ones are united in a tree, neighbours first, so
     inner edges vanish on the way and no task holds more than `FAN_IN` outlines of one group.
@@ -44,12 +45,13 @@ def gather(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     large, largest = _large_groups(rows, by)
     if not largest:
         return _collected(rows, by)
-    crowds = lookup(rows, large, by, "left_semi").orderBy(*by, F.expr(_z_order("geometrie")))
+    crowds = lookup(rows, large, by, "left_semi").orderBy(*by, F.expr(_z_order()))
     merged, _ = number_rows(crowds.selectExpr(*by, "array(geometrie) AS parts"), "slot")
+    unite = packed_outline if rows.schema["geometrie"].dataType == BYTES else outline
     flattened = F.expr("flatten(collect_set(parts)) AS parts")
     while largest > FAN_IN:
         merged = merged.groupBy(*by, F.expr(f"slot DIV {FAN_IN} AS slot")).agg(flattened)
-        merged = merged.withColumn("parts", outline("parts"))
+        merged = merged.withColumn("parts", unite("parts"))
         largest = largest // FAN_IN + 1
     small = _collected(lookup(rows, large, by, "left_anti"), by)
     return small.unionByName(merged.groupBy(*by).agg(flattened))
@@ -63,11 +65,8 @@ def _collected(rows: DataFrame, by: list[str]) -> DataFrame:
     return rows.groupBy(*by).agg(F.collect_list("geometrie").alias("parts"))
 
 
-def _z_order(polygon: str) -> str:
-    """A number that is close for polygons that start close by: the bits of x and y interleaved."""
+def _z_order() -> str:
+    """A number that is close for boxes that lie close: the bits of x and y interleaved."""
     # Reading binary digits in base 4 spreads them over every second bit.
-    x, y = (
-        f"bigint(conv(bin(pmod(floor(flatten({polygon})[0].{axis}), {1 << 30})), 4, 10))"
-        for axis in "xy"
-    )
+    x, y = (f"bigint(conv(bin(pmod(floor({axis}min), {1 << 30})), 4, 10))" for axis in "xy")
     return f"{x} + 2 * {y}"

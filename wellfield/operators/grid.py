@@ -1,8 +1,8 @@
 """Cut polygons into tiles on a square grid, so that spatial work becomes work per cell.
 
 A tile is one polygon in one cell: the polygon's other columns, the cell (``cx``, ``cy``, ``size``),
-the part of its box within the cell, and ``geometrie`` trimmed to the points that matter there. A
-polygon with thousands of points thus reaches each of its many neighbours as a handful of points.
+the part of its box within the cell, and ``geometrie`` packed and trimmed to the points that matter
+there. A polygon with thousands of points thus reaches each neighbour as a handful of points.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellfield.functions.geometry import box_columns, is_present, trimmed
+from wellfield.functions.geometry import BOX, box_columns, is_present
+from wellfield.functions.trimming import trimmed_to_cells
 
 CELL = ("cx", "cy", "size")
 
@@ -22,7 +23,10 @@ CELL_SIZE = 1024.0
 # A polygon that would span more cells than this along an axis goes on a coarser grid.
 MAX_CELLS_ACROSS = 256
 COARSENING = 16
+
+# A crowded cell is split into at most this many parts per axis, at most this many times over.
 MAX_SPLIT = 64
+MAX_REFINEMENTS = 4
 
 
 def members(rows: DataFrame) -> DataFrame:
@@ -32,7 +36,12 @@ def members(rows: DataFrame) -> DataFrame:
 
 
 def boxed(rows: DataFrame) -> DataFrame:
-    """The rows whose polygon ``geometrie`` is not missing, with the columns of its box."""
+    """The rows whose polygon ``geometrie`` is not missing, with the columns of its box.
+
+    Rows that have these columns are boxed already.
+    """
+    if set(BOX) <= set(rows.columns):
+        return rows
     return rows.where(is_present("geometrie")).selectExpr("*", *box_columns("geometrie"))
 
 
@@ -46,28 +55,31 @@ def fitting_size(finest: float) -> str:
     return f"{finest}D * pow({COARSENING}, {level})"
 
 
+def cells(shapes: DataFrame) -> DataFrame:
+    """The cells of ``size`` that each box reaches: tiles without geometry, for counting."""
+    for axis in "xy":
+        reached = f"sequence(floor({axis}min / size), floor({axis}max / size))"
+        shapes = shapes.withColumn(f"c{axis}", F.expr(f"explode({reached})"))
+    return _with_box_in_cell(shapes)
+
+
 def cut(shapes: DataFrame, closed: bool = False) -> DataFrame:
-    """Cut boxed polygons into tiles of their ``size``: first into columns, then those into cells.
+    """Cut boxed polygons into tiles of their ``size``.
 
     A cell owns its lower borders. With ``closed`` it owns all four, so a box that ends on a border
     gets a tile on both sides of it.
     """
-    for axis in "xy":
-        cell, least, most = f"c{axis}", f"{axis}min", f"{axis}max"
-        low, high = f"({cell} * size)", f"(({cell} + 1) * size)"
-        first = f"ceil({least} / size) - 1" if closed else f"floor({least} / size)"
-        within = f"{least} >= {low} AND {most} <= {high}"
-        part = f"if({within}, geometrie, {trimmed('geometrie', axis, low, high)})"
-        shapes = shapes.withColumn(
-            cell, F.expr(f"explode(sequence({first}, floor({most} / size)))")
-        ).withColumns(
-            {
-                "geometrie": F.expr(part),
-                least: F.expr(f"greatest({least}, {low})"),
-                most: F.expr(f"least({most}, {high})"),
-            }
-        )
-    return shapes
+    first = "ceil({}min / size) - 1" if closed else "floor({}min / size)"
+    span = [bound.format(axis) for bound in (first, "floor({}max / size)") for axis in "xy"]
+    parts = shapes.withColumn("parts", trimmed_to_cells("geometrie", "size", *span))
+    kept = shapes.drop("cx", "cy", "geometrie").columns
+    return _with_box_in_cell(parts.selectExpr(*kept, "inline(parts)"))
+
+
+def _with_box_in_cell(tiles: DataFrame) -> DataFrame:
+    lower = {f"{axis}min": f"greatest({axis}min, c{axis} * size)" for axis in "xy"}
+    upper = {f"{axis}max": f"least({axis}max, (c{axis} + 1) * size)" for axis in "xy"}
+    return tiles.withColumns({name: F.expr(bound) for name, bound in (lower | upper).items()})
 
 
 def split_factor() -> str:
@@ -88,4 +100,5 @@ def refine(tiles: DataFrame, factors: DataFrame, keys: Sequence[str]) -> DataFra
             "size": F.expr("size / coalesce(factor, 1)"),
         }
     )
-    return cut(finer).where("cx * size < x_end AND cy * size < y_end").select(tiles.columns)
+    finer = cut(finer) if "geometrie" in tiles.columns else cells(finer)
+    return finer.where("cx * size < x_end AND cy * size < y_end").select(tiles.columns)

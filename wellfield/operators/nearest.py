@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellfield.functions.geometry import BOX, edges, rectangle
-from wellfield.functions.predicates import distance_to_edge, meet_within
+from wellfield.functions.geometry import rectangle
+from wellfield.functions.predicates import distance
 from wellfield.operators import grid
 from wellfield.operators.lookup import lookup
 from wellfield.operators.shapes import distinct_shapes
-from wellfield.operators.spatial_join import tile_pairs
+from wellfield.operators.tiling import Tiling
 from wellfield.sources.scratch import checkpoint
 
 _CORNER = "flatten(geometrie)[0]"
@@ -29,13 +29,15 @@ def nearest(
     seekers = checkpoint(_with_reach(grid.boxed(seekers), candidates, max_distance, tie))
     search_area = rectangle("xmin - reach", "ymin - reach", "xmax + reach", "ymax + reach")
     pairs = (
-        tile_pairs(seekers.selectExpr("seeker", f"{search_area} AS geometrie"), candidates)
+        Tiling.of(seekers.selectExpr("seeker", f"{search_area} AS geometrie"), candidates)
+        .pairs()
         .select("seeker", "candidate")
         .distinct()
-        .join(candidates.withColumnRenamed("geometrie", "other"), "candidate")
+        .join(candidates.selectExpr("candidate", "geometrie AS other"), "candidate")
         .join(seekers, "seeker")
     )
-    distances = checkpoint(_distances(pairs))
+    gap = distance("geometrie", "other")
+    distances = checkpoint(pairs.select("seeker", "candidate", gap.alias("distance")))
     least = distances.groupBy("seeker").agg(F.min("distance").alias("least"))
     return (
         lookup(distances, least.where(f"least <= {max_distance}D"), "seeker")
@@ -63,21 +65,3 @@ def _with_reach(
     )
     reach = F.expr(f"least(bound, {max_distance}D) + {2 * tie}D")
     return seekers.join(bounds, "seeker", "left").withColumn("reach", reach).drop("bound")
-
-
-def _distances(pairs: DataFrame) -> DataFrame:
-    """Polygons that do not meet are nearest between a corner of one and an edge of the other."""
-    meet = meet_within("geometrie", "other", f"struct({', '.join(BOX)})")
-    gap = f"least({distance_to_edge('own.p', 'theirs')}, {distance_to_edge('theirs.p', 'own')})"
-    return (
-        pairs.selectExpr(
-            "seeker",
-            "candidate",
-            f"if({meet}, NULL, {edges('geometrie')}) AS own",
-            f"{edges('other')} AS theirs",
-        )
-        .withColumn("own", F.explode_outer("own"))
-        .withColumn("theirs", F.explode_outer("theirs"))
-        .groupBy("seeker", "candidate")
-        .agg(F.expr(f"min(if(own IS NULL, 0D, {gap})) AS distance"))
-    )

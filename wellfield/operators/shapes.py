@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellfield.functions.geometry import is_present, shape_key
+from wellfield.functions.geometry import box_columns, is_present, shape_key
 from wellfield.operators.components import with_component
-from wellfield.operators.spatial_join import meeting_pairs
+from wellfield.operators.spatial_join import contacts
 from wellfield.sources.scratch import checkpoint
 
 
 def distinct_shapes(rows: DataFrame, by: Sequence[str] = (), *aggregates: str) -> DataFrame:
-    """One checkpointed row per ``shape`` (a polygon that is not missing) and value of ``by``.
+    """One boxed, checkpointed row per ``shape`` (a polygon that is not missing) and value of ``by``.
 
     Spatial joins take this in place of the rows, so a pile of copies costs them one polygon.
     """
@@ -22,6 +22,7 @@ def distinct_shapes(rows: DataFrame, by: Sequence[str] = (), *aggregates: str) -
         rows.where(is_present("geometrie"))
         .groupBy(F.expr(f"{shape_key('geometrie')} AS shape"), *by)
         .agg(F.expr("any_value(geometrie) AS geometrie"), *map(F.expr, aggregates))
+        .selectExpr("*", *box_columns("geometrie"))
     )
 
 
@@ -31,5 +32,4 @@ def touching_groups(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Da
     Only polygons with equal values of ``within`` can be in contact.
     """
     shapes = distinct_shapes(rows, within, f"min({key}) AS shape_id")
-    sides = (shapes.selectExpr(f"shape_id AS {end}", *within, "geometrie") for end in "ab")
-    return with_component(shapes, "shape_id", meeting_pairs(*sides, on=within, where="a < b"))
+    return with_component(shapes, "shape_id", contacts(shapes, "shape_id", within))

@@ -1,14 +1,6 @@
 """Join polygons by position: an equi-join on grid cells, then an exact test within each cell.
 
-Both inputs hold a polygon in ``geometrie``. Their other columns are carried along and must have
-different names, except for the columns in ``on``, which must also be equal. Inputs are read twice,
-first to count the boxes per cell, so they should be scans or checkpoints.
-
-Three things keep tasks even, and none of them changes the result:
-
-* Polygons far larger than a cell meet the others on a coarser grid.
-* Crowded cells are split into finer ones, as long as that separates their polygons.
-* Piles that no grid separates are salted into blocks of bounded size.
+The inputs are as for `Tiling.of`.
 """
 
 from __future__ import annotations
@@ -23,45 +15,73 @@ from wellfield.functions.geometry import BOX, is_present, rectangle
 from wellfield.functions.outline import outline
 from wellfield.functions.predicates import meet_within
 from wellfield.operators import grid
-from wellfield.sources.scratch import checkpoint, checkpoint_with
+from wellfield.operators.components import connected_components
+from wellfield.operators.tiling import PAIR_COLUMNS, Tiling
+from wellfield.sources.scratch import checkpoint
+
+# How many tiles of a pile are tried against all others before the rest are paired.
+PIVOTS = 8
 
-# A cell is crowded if it pairs more than this many tiles with this many.
-BLOCK_TILES = 512
-MAX_REFINEMENTS = 4
 
-_SIDES = ("left", "right")
-_TILE_COLUMNS = (*grid.CELL, *BOX, "left_part", "right_part")
+def meeting_pairs(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """The distinct combinations of carried columns whose polygons meet."""
+    return _meeting(Tiling.of(left, right, on))
 
 
-def meeting_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str] = (),
-    where: str = "true",
-    cell_size: float = grid.CELL_SIZE,
-) -> DataFrame:
-    """The distinct combinations of carried columns whose polygons meet and satisfy ``where``.
+def meeting_any(left: DataFrame, right: DataFrame, key: str, on: Sequence[str] = ()) -> DataFrame:
+    """The distinct values of ``key`` whose left polygon meets some right one.
 
-    It is a little faster with the larger polygons on the left.
+    One partner is enough, so in a pile a few pivots settle most keys. Only the keys that they leave
+    open are paired with the whole pile.
     """
-    window = f"struct({', '.join(BOX)})"
-    return (
-        tile_pairs(left, right, on, cell_size)
-        .where(f"({where}) AND {meet_within('left_part', 'right_part', window)}")
-        .drop(*_TILE_COLUMNS)
-        .distinct()
+    tiling = Tiling.of(left, right, on)
+    if tiling.piles is None:
+        return _meeting(tiling, columns=[key])
+    left, right = checkpoint(tiling.left), checkpoint(tiling.right)
+    settled = checkpoint(_meeting(tiling.with_tiles(left, _pivots(right, tiling)), columns=[key]))
+    rest = tiling.with_tiles(left.join(settled, key, "left_anti"), right)
+    return settled.unionByName(_meeting(rest, columns=[key]))
+
+
+def contacts(shapes: DataFrame, key: str, on: Sequence[str] = ()) -> DataFrame:
+    """Edges ``(a, b)`` between keys that connect boxed polygons just as all meeting pairs would.
+
+    A pile of n polygons needs n edges, not all its pairs. Pivots first join it into families. The
+    largest family of a cell then need not be paired with itself; all other pairs are still tested.
+    """
+    sides = (shapes.selectExpr(f"{key} AS {end}", *on, *BOX, "geometrie") for end in "ab")
+    tiling = Tiling.of(*sides, on)
+    if tiling.piles is None:
+        return _meeting(tiling, "a < b", ["a", "b"])
+    left, right = checkpoint(tiling.left), checkpoint(tiling.right)
+    stars = _meeting(tiling.with_tiles(left, _pivots(right, tiling)), "a != b")
+    families = checkpoint(connected_components(stars))
+    left, right = (
+        tiles.join(families.toDF(end, "family"), end, "left")
+        .withColumn(end, F.coalesce("family", end))
+        .drop("family")
+        for tiles, end in ((left, "a"), (right, "b"))
+    )
+    # Only on the first grid does every pair come in both orders, so that one order may go.
+    largest = (
+        left.join(tiling.piles.where("grid = 0"), tiling.keys, "left_semi")
+        .groupBy(*tiling.keys, "a")
+        .count()
+        .groupBy(tiling.keys)
+        .agg(F.expr("max(struct(count, a)).a AS a"))
     )
+    others = left.join(checkpoint(largest), [*tiling.keys, "a"], "left_anti")
+    between_families = _meeting(tiling.with_tiles(others, right), "a != b", ["a", "b"])
+    return families.toDF("b", "a").unionByName(between_families)
 
 
-def shared_areas(
-    left: DataFrame, right: DataFrame, where: str = "true", cell_size: float = grid.CELL_SIZE
-) -> DataFrame:
-    """The ``area`` that both polygons cover, for the pairs whose boxes overlap.
+def shared_areas(left: DataFrame, right: DataFrame, where: str = "true") -> DataFrame:
+    """The ``area`` that both polygons cover, for pairs that satisfy ``where`` and may overlap.
 
-    Areas of pairs with equal carried columns are added up.
+    The areas of pairs with equal carried columns are added up.
     """
-    pairs = tile_pairs(left, right, (), cell_size).where(f"xmin < xmax AND ymin < ymax AND ({where})")
-    carried = pairs.drop(*_TILE_COLUMNS).columns
+    pairs = Tiling.of(left, right).pairs().where(f"xmin < xmax AND ymin < ymax AND ({where})")
+    carried = pairs.drop(*PAIR_COLUMNS).columns
     area = common_area("array(left_part)", "array(right_part)", f"array({rectangle(*BOX)})")
     return pairs.select(*carried, area.alias("area")).groupBy(carried).agg(F.expr("sum(area) area"))
 
@@ -71,111 +91,17 @@ def disjoint_members(rows: DataFrame) -> DataFrame:
     present = rows.where(is_present("flatten(geometrie)"))
     united = present.withColumn("united", outline("if(size(geometrie) > 1, geometrie, NULL)"))
     member = F.expr("explode(if(size(geometrie) > 1, united, geometrie))")
-    return checkpoint(united.withColumn("geometrie", member).drop("united"))
+    return checkpoint(grid.boxed(united.withColumn("geometrie", member).drop("united")))
 
 
-def tile_pairs(
-    left: DataFrame, right: DataFrame, on: Sequence[str] = (), cell_size: float = grid.CELL_SIZE
-) -> DataFrame:
-    """One row per pair of polygons and cell in which their boxes touch.
+def _meeting(tiling: Tiling, where: str = "true", columns: Sequence[str] = ()) -> DataFrame:
+    pairs = tiling.pairs().where(where)
+    meet = meet_within("left_part", "right_part", BOX).alias("meet")
+    tested = pairs.select(*(columns or pairs.drop(*PAIR_COLUMNS).columns), meet)
+    return tested.where("meet").drop("meet").distinct()
 
-    It holds the carried columns, the cell, the window (both boxes and the cell intersected) and
-    both polygons trimmed to the cell, as ``left_part`` and ``right_part``.
-    """
-    keys = [*grid.CELL, *on]
-    size = F.expr(grid.fitting_size(cell_size))
-    left, right = (grid.boxed(side).withColumn("size", size) for side in (left, right))
-    tiles = grid.cut(left), grid.cut(right)
-    coarse_sizes, crowded = (
-        _census(*tiles, keys)
-        .selectExpr(f"collect_set(nullif(size, {cell_size}D))", "bool_or(crowded)")
-        .first()
-    )
-    if coarse_sizes:
-        keys.append("host")
-        tiles = _on_all_grids(left, right, cell_size, coarse_sizes)
-    if coarse_sizes or crowded:
-        tiles = _balanced(*tiles, keys)
-        keys += ["left_block", "right_block"]
-    return _join(*tiles, keys).drop("host", "left_block", "right_block")
-
-
-def _census(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per cell: the tiles of each side, whether that is a crowd, and how finely to split it."""
-    return (
-        left.selectExpr(*keys, *BOX, "true AS is_left")
-        .unionByName(right.selectExpr(*keys, *BOX, "false AS is_left"))
-        .groupBy(*keys)
-        .agg(
-            F.expr("count_if(is_left) AS left_tiles"),
-            F.expr("count_if(NOT is_left) AS right_tiles"),
-            F.expr(f"{grid.split_factor()} AS factor"),
-        )
-        .selectExpr("*", f"double(left_tiles) * right_tiles > {BLOCK_TILES**2} AS crowded")
-    )
-
-
-def _on_all_grids(
-    left: DataFrame, right: DataFrame, finest: float, coarse_sizes: Sequence[float]
-) -> list[DataFrame]:
-    """Tile both sides so that each pair meets once, on the grid of its larger polygon.
 
-    The side of that polygon is the ``host``; on equal grids it is the left one. With the host among
-    the join keys, two small polygons never pair up in a coarse cell.
-    """
-    grids = [(finest, "left"), *((size, host) for size in coarse_sizes for host in _SIDES)]
-    listed = ", ".join(f"struct({size}D AS grid_size, '{host}' AS host)" for size, host in grids)
-    takes_part = {
-        "left": "if(host = 'left', size = grid_size, size < grid_size)",
-        "right": "if(host = 'right', size = grid_size, size <= grid_size)",
-    }
-    return [
-        grid.cut(
-            shapes.selectExpr("*", f"inline(array({listed}))")
-            .where(takes_part[side])
-            .drop("size")
-            .withColumnRenamed("grid_size", "size")
-        )
-        for side, shapes in zip(_SIDES, (left, right), strict=True)
-    ]
-
-
-def _balanced(left: DataFrame, right: DataFrame, keys: list[str]) -> list[DataFrame]:
-    """Split crowded cells, then salt those that stay crowded."""
-    for refinement in range(MAX_REFINEMENTS + 1):
-        crowds, splittable = checkpoint_with(
-            _census(left, right, keys).where("crowded"), "bool_or(factor > 1)"
-        )
-        if not splittable or refinement == MAX_REFINEMENTS:
-            break
-        left, right = grid.refine(left, crowds, keys), grid.refine(right, crowds, keys)
-
-    def salted(tiles: DataFrame, own: str, other: str) -> DataFrame:
-        own_blocks, other_blocks = (
-            f"coalesce(ceil({side}_tiles / {BLOCK_TILES}), 1)" for side in (own, other)
-        )
-        return tiles.join(crowds, keys, "left").selectExpr(
-            *tiles.columns,
-            f"pmod(xxhash64({', '.join(tiles.columns)}), {own_blocks}) AS {own}_block",
-            f"explode(sequence(0, {other_blocks} - 1)) AS {other}_block",
-        )
-
-    return [salted(left, "left", "right"), salted(right, "right", "left")]
-
-
-def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    left, right = (
-        tiles.withColumnsRenamed({"geometrie": f"{side}_part", **{c: f"{side}_{c}" for c in BOX}})
-        for side, tiles in zip(_SIDES, (left, right), strict=True)
-    )
-    window = [
-        f"{'greatest' if name.endswith('min') else 'least'}(left_{name}, right_{name}) AS {name}"
-        for name in BOX
-    ]
-    # Size estimates do not see that tiling multiplies rows, so neither side may be broadcast.
-    return (
-        left.join(right.hint("merge"), keys)
-        .selectExpr("*", *window)
-        .where("xmin <= xmax AND ymin <= ymax")
-        .drop(*(f"{side}_{name}" for side in _SIDES for name in BOX))
-    )
+def _pivots(right: DataFrame, tiling: Tiling) -> DataFrame:
+    """About `PIVOTS` of the right tiles of each pile."""
+    chosen = f"pmod(xxhash64({', '.join(right.columns)}), right_tiles) < {PIVOTS}"
+    return right.join(tiling.piles, tiling.keys).where(chosen).select(right.columns)

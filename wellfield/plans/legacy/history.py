@@ -38,7 +38,7 @@ def legacy_stock_by_year(spark: SparkSession, source: Source) -> DataFrame:
         versions.withColumn("decoded", wkb.decode("wkb_geometry"))
         .withColumn("area", F.expr(total_ring_area("decoded.polygons")))
         .groupBy("source_table", "code", "since", "until")
-        .agg(F.expr("count(*) AS features"), F.expr("sum(area) AS area"))
+        .agg(F.expr("count(*) AS features"), F.expr("coalesce(sum(area), 0) AS area"))
     )
     one_row_per_table = versions.groupBy("source_table").agg(
         F.expr("min(since) AS first_year"), F.expr("max(since) AS last_year")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellfield.operators import grid
 from wellfield.plans.links import OBJECT, objects
 from wellfield.plans.progress.completeness import (
     binding_links,
@@ -24,7 +25,7 @@ def parish_progress(spark: SparkSession, source: Source, target: str | None = No
     The report is written as the map layer ``parish_progress``, with the time of the run.
     """
     tables = open_tables(spark, source)
-    shapes = checkpoint(open_objects(tables, "geometrie").select("geometrie"))
+    shapes = checkpoint(grid.boxed(open_objects(tables, "geometrie").select("geometrie")))
     unfinished = in_parishes(tables, shapes, "t_id").withColumn("unfinished", F.lit(True))
     report = ("t_id", "gemeindename", "bfs_gemeindenummer")
     layer = tables["parish"].join(unfinished, "t_id", "left").selectExpr(

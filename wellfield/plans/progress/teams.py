@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfield.functions.geometry import box_centre, is_present
+from wellfield.operators import grid
 from wellfield.operators.components import edges_through, with_component
 from wellfield.operators.learning import k_means
 from wellfield.operators.lookup import lookup
@@ -18,7 +19,7 @@ from wellfield.sources.tables import Source, open_tables
 def parish_work_packages(spark: SparkSession, source: Source) -> DataFrame:
     """Bundle the unfinished municipalities that share open objects, so no two teams edit one."""
     tables = open_tables(spark, source)
-    shapes = checkpoint(open_objects(tables, "geometrie"))
+    shapes = checkpoint(grid.boxed(open_objects(tables, "geometrie")))
     pairs = checkpoint(
         in_parishes(tables, shapes).selectExpr("parish_id", "struct(object_id, layer) AS object")
     )

@@ -75,15 +75,14 @@ def publish_tiles(spark: SparkSession, source: Source, target: str | None = None
     """
     shapes = objects(open_tables(spark, source), "typ", "geometrie", layers=LAYERS)
     sized = grid.boxed(shapes).withColumn("size", F.lit(float(TILE_METRES)))
-    meets_tile = meet_within("geometrie", rectangle(*BOX), f"struct({', '.join(BOX)})")
+    meets_tile = meet_within("geometrie", rectangle(*BOX), BOX)
     block = ["block_x", "block_y"]
     index = (
         grid.cut(sized, closed=True)
-        .withColumn("tile", F.expr(f"if({meets_tile}, struct(cx AS tile_x, cy AS tile_y), NULL)"))
-        .where("xmin <= xmax AND ymin <= ymax")
+        .withColumn("meets_tile", meets_tile)
+        .where("meets_tile AND xmin <= xmax AND ymin <= ymax")
         .groupBy(*OBJECT, *(F.expr(f"floor(c{a} / {BLOCK_TILES}) AS block_{a}") for a in "xy"))
-        .agg(F.expr("sort_array(collect_list(tile)) AS tiles"))
-        .where("size(tiles) > 0")
+        .agg(F.expr("sort_array(collect_list(struct(cx AS tile_x, cy AS tile_y))) AS tiles"))
     )
     stored = index.join(shapes.hint("merge"), OBJECT).hint("rebalance", *block)
     written = replace_tables(spark, target, {"tiled_object": stored}, partition_by=block)

@@ -11,7 +11,7 @@ from wellfield.operators.frames import stacked
 from wellfield.operators.lookup import lookup
 from wellfield.operators.nearest import nearest
 from wellfield.operators.shapes import distinct_shapes, touching_groups
-from wellfield.operators.spatial_join import meeting_pairs, shared_areas
+from wellfield.operators.spatial_join import meeting_any, meeting_pairs, shared_areas
 from wellfield.plans.links import OBJECT, objects
 from wellfield.plans.spatial.parishes import MIN_OVERLAP
 from wellfield.sources.scratch import checkpoint
@@ -75,7 +75,7 @@ def isolated_inner_zones(spark: SparkSession, source: Source) -> DataFrame:
     inner = inner.select("t_id", "typ", "astatus", "geometrie")
     outer = zones.where(F.col("typ").isin(*SURROUNDS)).replace(SURROUNDS, subset="typ")
     outer = distinct_shapes(outer, ["astatus", "typ"]).drop("shape")
-    surrounded = meeting_pairs(outer, inner, on=["astatus", "typ"]).select("t_id")
+    surrounded = meeting_any(inner, outer, "t_id", on=["astatus", "typ"])
     drawn = inner.where(is_present("geometrie")).drop("geometrie")
     return drawn.join(surrounded, "t_id", "left_anti")
 
