@@ -63,7 +63,7 @@ def target(tmp_path) -> str:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """No broadcasts and no merging of small partitions: tiny inputs take the paths of large ones."""
+    """No broadcasts and no merged partitions: tiny inputs take the paths of large ones."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

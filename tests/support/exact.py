@@ -48,8 +48,9 @@ def _cross(a, b, c) -> Fraction:
 
 def _apart(e, f) -> bool:
     return any(
-        max(e[0][k], e[1][k]) < min(f[0][k], f[1][k]) or max(f[0][k], f[1][k]) < min(e[0][k], e[1][k])
-        for k in (0, 1)
+        max(one[0][axis], one[1][axis]) < min(other[0][axis], other[1][axis])
+        for axis in (0, 1)
+        for one, other in ((e, f), (f, e))
     )
 
 
@@ -123,7 +124,8 @@ def common_area(*multipolygons) -> float:
                 break
             if not _apart(e, f) and _cross_properly(e, f):
                 before, after = _cross(*f, e[0]), _cross(*f, e[1])
-                levels.add((Fraction(e[1][1]) * before - Fraction(e[0][1]) * after) / (before - after))
+                start, end = Fraction(e[0][1]), Fraction(e[1][1])
+                levels.add((end * before - start * after) / (before - after))
     bands = pairwise(sorted(level for level in levels if low <= level <= high))
     return math.fsum((top - y) * _covered_length(shapes, (y + top) / 2) for y, top in bands)
 

@@ -17,9 +17,11 @@ from wellfield import model
 X0, Y0 = 2_560_000.0, 1_152_000.0
 
 TEXTS = (
-    *("Plan A", "plan a", " Plan\tA ", "Plan  A", "Zürich", "Zürich", "ZÜRICH"),
+    *("Plan A", "plan a", " Plan\tA ", "Plan\N{NO-BREAK SPACE} A"),
+    *("Zürich", "Zu\N{COMBINING DIAERESIS}rich", "ZÜRICH", "İΟΣ"),
     *("", " ", "\n", "a\r\nb\rc\n", '"', 'say "x", y', "\\", "\\N", "null", "#", "a\x00b\x1b"),
-    *("<a href='x'>&amp;]]></a>", "\U0001f4a7﻿ ", "İΟΣ", "long " * 3000),
+    *("<a href='x'>&amp;]]></a>", "\N{DROPLET}\N{BYTE ORDER MARK}\N{LINE SEPARATOR}"),
+    "long " * 3000,
     *("long " * 3000 + "tail", None, None, None),
 )
 DAYS = (date(1999, 5, 1), date(2000, 12, 31), date(2001, 1, 1), date(2005, 3, 1), date(2005, 9, 9))
@@ -141,9 +143,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     def legacy(count, **columns):
         shapes = _wkb_values(rng, count)
         ends = (*VERSION_DAYS, date(9999, 1, 1))
-        versions = {"new_date": VERSION_DAYS, "archive_date": ends}
         flags = (*[0] * 8, *[1] * 4, 2, None)
-        return table("ogc_fid", len(shapes), wkb_geometry=shapes, archive=flags, **versions, **columns)
+        versions = {"archive": flags, "new_date": VERSION_DAYS, "archive_date": ends}
+        return table("ogc_fid", len(shapes), wkb_geometry=shapes, **versions, **columns)
 
     def layer(count, **columns):
         shapes = _polygons(rng, count)
@@ -160,9 +162,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "kantonaletypbezeichnung": (*[None] * 6, "S3P", "a S3P", "_NULL_", "xNULLx", ""),
         "kantonaletypbezeichnung_lang": languages,
     }
-    traces = mostly(
-        "Altdaten-FID: {}-1", "Altdaten-FID: 3-1 checked", "Altdaten-FID: 03-1", " Altdaten-FID: 4-1", None
-    )
+    odd_traces = ("Altdaten-FID: 3-1 checked", "Altdaten-FID: 03-1", " Altdaten-FID: 4-1", None)
+    traces = mostly("Altdaten-FID: {}-1", *odd_traces)
     tables = {
         "legacy_zone": legacy(
             130,
@@ -172,12 +173,15 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "legacy_inflow": legacy(
             40,
-            typ=("Zo", "Zu", "Zu ", "Zo ", None),
+            typ=("Zo", "Zu", "Zu ", "Zo\N{NO-BREAK SPACE}", None),
             name=TEXTS,
             im_kanton=(*[1.0] * 6, 0.0, -0.0, 0.1, math.nan, math.inf, None),
         ),
         "legacy_sector": legacy(
-            20, zone=("B", "O", " U", "u", None), erfasser=TEXTS, erf_datum=(0, 1999, 20040231, None)
+            20,
+            zone=("B", "O", " U", "u", None),
+            erfasser=TEXTS,
+            erf_datum=(0, 1999, 20040231, None),
         ),
         "parish": table(
             "t_id",

@@ -41,8 +41,10 @@ def test_dossiers_follow_chains_of_shared_provisions(spark, data):
 
 def test_estimated_cardinalities_are_close(spark, data):
     _, rows = data.sql(
-        """SELECT year(publiziertab), art, count(*), count(DISTINCT zone_id), count(DISTINCT textimweb)
+        """SELECT year(publiziertab), art, count(*),
+                  count(DISTINCT zone_id), count(DISTINCT textimweb)
            FROM zone_document JOIN legal_document d ON d.t_id = rechtsvorschrift GROUP BY ALL"""
     )
-    estimates = {row[:3]: row[3:] for row in approx_link_cardinalities(spark, data.folder).collect()}
+    result = approx_link_cardinalities(spark, data.folder).collect()
+    estimates = {row[:3]: row[3:] for row in result}
     assert estimates == {row[:3]: pytest.approx(row[3:], rel=0.03) for row in rows}

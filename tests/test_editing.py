@@ -15,13 +15,14 @@ from wellfield.sources.tables import open_tables
 def test_defaults_change_only_the_logged_values(spark, data, target):
     log = grouped(apply_edit_defaults(spark, data.folder, target).collect(), lambda row: row[:2])
     for name in DEFAULTS:
-        filled = [vars(row) | dict(entry[2:] for entry in log[name, row.t_id]) for row in data[name]]
+        filled = [vars(row) | dict(cell[2:] for cell in log[name, row.t_id]) for row in data[name]]
         assert_rows(open_tables(spark, target)[name], filled)
     assert apply_edit_defaults(spark, target).isEmpty()
 
 
 def test_renumbering_rewrites_every_reference(spark, data, target):
-    new_key = {row[:2]: row.new_id for row in assign_shared_keys(spark, data.folder, target).collect()}
+    mapping = assign_shared_keys(spark, data.folder, target).collect()
+    new_key = {row[:2]: row.new_id for row in mapping}
     for name in MODEL_TABLES:
         owners = {"t_id": name, **FOREIGN_KEYS.get(name, {})}
         rows = [
@@ -42,7 +43,8 @@ def test_cleaning_splits_links_into_kept_and_rejected(spark, data, target):
 
 
 def test_merging_repoints_each_pair_once(spark, data, target):
-    survivors = {row.t_id for row in cleanup.merge_duplicate_documents(spark, data.folder, target).collect()}
+    result = cleanup.merge_duplicate_documents(spark, data.folder, target).collect()
+    survivors = {row.t_id for row in result}
     written = open_tables(spark, target)
     mapping = dict(written["merged_document"].collect())
     assert set(mapping) == set(data.by_key("legal_document")) - survivors
@@ -85,7 +87,8 @@ def test_normalised_rings_are_a_fixed_point(spark, data, target):
 
 
 def test_repair_gives_valid_pieces_that_cover_the_same(spark, data):
-    repaired = {row[:2]: plain(row[2:]) for row in repair_self_crossings(spark, data.folder).collect()}
+    result = repair_self_crossings(spark, data.folder).collect()
+    repaired = {row[:2]: plain(row[2:]) for row in result}
     faulty = {
         (layer, row.t_id): row.geometrie
         for layer, row in data.stacked(LAYERS)

@@ -85,11 +85,12 @@ def test_damaged_bytes_never_disturb_their_neighbours(spark):
     whole = exact.to_wkb([drawn_polygon(rng), [rectangle(0, 0, 1, 1)] * 2], True, 2056, ">")
     values = [whole[:length] for length in range(len(whole) + 1)]
     for place in [*range(40)] * 8 + [*range(len(whole))]:
-        values.append(whole[:place] + bytes([rng.choice((0, 1, 3, 6, 32, 127, 255))]) + whole[place + 1 :])
+        noise = bytes([rng.choice((0, 1, 3, 6, 32, 127, 255))])
+        values.append(whole[:place] + noise + whole[place + 1 :])
     decoded = evaluate(spark, values, wkb.decode("g"), BYTES)
     assert [(*row[:3], row[4] or ()) for row in decoded] == list(map(exact.from_wkb, values))
 
 
 def test_member_count_reads_all_four_bytes(spark):
-    values = [exact.to_wkb([[]] * count, True, srid) for count, srid in ((70_000, None), (300, 2056))]
+    values = [exact.to_wkb([[]] * 70_000, True), exact.to_wkb([[]] * 300, True, 2056)]
     assert evaluate(spark, values, F.expr(wkb.member_count("g")), BYTES) == (70_000, 300)

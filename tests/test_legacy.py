@@ -76,8 +76,9 @@ def test_stock_counts_the_versions_valid_at_each_year_end(spark, data):
         for row in data[table]:
             code = expected.code_of(table, row)
             area = sum(map(exact.ring_area, expected.polygons_of(row)), 0.0)
+            begin, end = row.new_date or date.min, row.archive_date or date.max
             for year in span:
-                if (row.new_date or date.min) <= date(year, 12, 31) < (row.archive_date or date.max):
+                if begin <= date(year, 12, 31) < end:
                     stock[table, year, code and code.strip(" ")].append(area)
     rows = [(*key, len(areas), sum(areas)) for key, areas in stock.items()]
     assert_rows(legacy_stock_by_year(spark, data.folder), rows, tolerance=1e-3)

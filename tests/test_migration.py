@@ -34,6 +34,10 @@ def audit_counts(data) -> list[tuple]:
     return counts
 
 
+def as_text(number: int | None) -> str | None:
+    return None if number is None else str(number)
+
+
 def all_keys(tables) -> list[int]:
     return sorted(row.t_id for row in stacked(tables, MODEL_TABLES, "name", "t_id").collect())
 
@@ -53,7 +57,7 @@ def test_objects_get_the_status_and_documents_of_their_decision(spark, data, tar
                 o.typ,
                 layer == "protection_zone" and (o.row.rrb_date or date.max).year < 2001,
                 dates[expected.decision_of(o.row)],
-                None if o.row.rrbnr is None else str(o.row.rrbnr),
+                as_text(o.row.rrbnr),
                 3,
                 o.polygon,
             )
@@ -73,7 +77,7 @@ def test_objects_get_the_status_and_documents_of_their_decision(spark, data, tar
             (art, titel, None, None, number, "SO", None, day, "inKraft", None, None)
             for (_, rrbnr), day in dates.items()
             for art, titel, number in (
-                ("Rechtsvorschrift", "Regierungsratsbeschluss", None if rrbnr is None else str(rrbnr)),
+                ("Rechtsvorschrift", "Regierungsratsbeschluss", as_text(rrbnr)),
                 ("Rechtsvorschrift", "Schutzzonenreglement", None),
                 ("Hinweis", "Schutzzonenplan", None),
             )
@@ -133,7 +137,8 @@ def test_features_with_a_faulty_ring_are_quarantined_whole(spark, data, target):
         if expected.layer_of(table, row):
             polygons = expected.polygons_of(row)
             fault = exact.fault(sum(polygons, ()))
-            judged.append((table, row.ogc_fid, fault, 0 if fault else len(polygons), row.wkb_geometry))
+            objects = 0 if fault else len(polygons)
+            judged.append((table, row.ogc_fid, fault, objects, row.wkb_geometry))
 
     assert_rows(migrate.migrate_valid_only(spark, data.folder, target), [row[:4] for row in judged])
     written = open_tables(spark, target)
@@ -221,9 +226,10 @@ def test_upsert_keeps_edits_and_a_second_one_changes_nothing(spark, data, target
         merged["zone_document"].where(f"t_id <= {top}"),
         [vars(link) for link in data["zone_document"] if link.zone_id not in deleted],
     )
+    kept = [zone for zone in data["protection_zone"] if zone.t_id not in deleted]
     assert_rows(
         merged["protection_zone"].where(f"t_id <= {top}").select("t_id", "bemerkungen", "astatus"),
-        [(z.t_id, z.bemerkungen, z.astatus) for z in data["protection_zone"] if z.t_id not in deleted],
+        [(zone.t_id, zone.bemerkungen, zone.astatus) for zone in kept],
     )
     again = upsert_migrated_zones(spark, {**open_tables(spark, data.folder), **merged})
     assert Counter(row.outcome for row in again.collect()) == Counter(kept=len(rows) - len(deleted))

@@ -96,7 +96,8 @@ def scatter(rows) -> float:
 
 
 def test_regions_are_compact_and_settled(spark, data):
-    result, still_open = cluster_open_objects(spark, data.folder).collect(), expected.open_objects(data)
+    result = cluster_open_objects(spark, data.folder).collect()
+    still_open = expected.open_objects(data)
     boxes = {(layer, row.t_id): exact.box(row.geometrie) for layer, row in expected.drawn(data)}
     centres = [
         (*key, (box[0] + box[2]) / 2, (box[1] + box[3]) / 2)

@@ -1,7 +1,6 @@
 """Map layers, extracts and exchange files."""
 
 import json
-import math
 from collections import defaultdict
 from itertools import pairwise
 from pathlib import Path
@@ -37,7 +36,7 @@ def test_published_layer_lists_each_document_once(spark, data):
         rows.append((*head, sorted(linked), documents, row.geometrie))
 
     published = [
-        (*row[:6], [[d[field] for field in fields] for d in json.loads(row.dokumente)], row.apolygon)
+        (*row[:6], [[d[field] for field in fields] for d in json.loads(row.dokumente)], row[7])
         for row in layers.publish_zones_and_sites(spark, data.folder).collect()
     ]
     assert_rows(published, rows)
@@ -122,7 +121,8 @@ def test_extracts_are_self_contained(spark, data, target):
     busiest = max(rows, key=lambda row: row[1], default=[0])[0]
     extract = extracts.read_extract(Store(spark, target).snapshot(), busiest)
     for name in set(parts) - {"links"}:
-        assert_rows(extract[name], [r for r in data.tuples(name) if r[0] in contents[busiest, name]])
+        keys = contents[busiest, name]
+        assert_rows(extract[name], [row for row in data.tuples(name) if row[0] in keys])
 
 
 def test_binary_export_is_exact(spark, data):
@@ -162,7 +162,8 @@ def test_damaged_xml_imports_nothing(spark, sample, tmp_path, target):
 
 
 def test_federal_transfer_holds_only_valid_rows_and_no_loose_reference(spark, data, target):
-    summary = {row[0]: row[1:] for row in export_federal_transfer(spark, data.folder, target).collect()}
+    result = export_federal_transfer(spark, data.folder, target).collect()
+    summary = {row[0]: row[1:] for row in result}
     text = b"".join(file.read_bytes() for file in part_files(spark, target, "transfer"))
     root = ElementTree.fromstring(text)
 
@@ -187,7 +188,10 @@ def test_federal_transfer_holds_only_valid_rows_and_no_loose_reference(spark, da
     }
     assert {element.get("TID") for element in elements["protection_sector"]} == valid_sectors
     assert_rows(
-        [(e.findtext("{*}OffiziellerTitel"), e.findtext("{*}TextImWeb")) for e in elements["legal_document"]],
+        [
+            (element.findtext("{*}OffiziellerTitel"), element.findtext("{*}TextImWeb"))
+            for element in elements["legal_document"]
+        ],
         [
             (row.offiziellertitel or None, row.textimweb)
             for row in data["legal_document"]

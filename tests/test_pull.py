@@ -19,7 +19,7 @@ def test_pull_normalises_geometry_and_keeps_unreadable_bytes(spark, data, target
     for table, row in data.stacked(LEGACY_TABLES):
         state, srid, _, polygons = exact.from_wkb(row.wkb_geometry)
         if row.archive == 0:
-            shape = (len(polygons), exact.to_wkb(polygons, True, srid)) if polygons else (None, None)
+            shape = len(polygons) or None, exact.to_wkb(polygons, True, srid) if polygons else None
             pulled.append((table, row.ogc_fid, expected.code_of(table, row), row.new_date, *shape))
             if state == "unreadable":
                 unreadable.append((table, row.ogc_fid, row.wkb_geometry))

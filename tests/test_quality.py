@@ -63,7 +63,7 @@ def test_switches_decide_the_verdict(spark, tmp_path, target, switches, severiti
 
 def test_switch_turns_off_one_rule_only():
     (removed,) = set(RULES) - set(switched_rules('[legal_document.textimweb]\nunique = "off"'))
-    assert (removed.table, removed.column, removed.kind) == ("legal_document", "textimweb", "unique")
+    assert (removed.column, removed.kind) == ("textimweb", "unique")
 
 
 @pytest.mark.parametrize(

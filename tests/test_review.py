@@ -21,7 +21,8 @@ def test_sample_has_the_exact_size_in_every_stratum(spark, data):
     drawn = review_sample(spark, data.folder).collect()
     wanted = {typ: min(n, max(10, math.ceil(n / 100))) for typ, n in sizes.items()}
     assert Counter(row.typ for row in set(drawn)) == Counter(row.typ for row in drawn) == wanted
-    assert set(drawn) <= {(z.t_id, z.typ, z.bemerkungen, sizes[z.typ]) for z in data["protection_zone"]}
+    zones = {(z.t_id, z.typ, z.bemerkungen, sizes[z.typ]) for z in data["protection_zone"]}
+    assert set(drawn) <= zones
 
 
 def test_sample_is_even_and_depends_only_on_the_seed(spark):
@@ -48,7 +49,8 @@ def test_every_drawn_zone_gets_a_suggestion(spark, data):
         if row.archive == 0 and row.zone != "SARE" and expected.polygons_of(row)
     ]
     assert_rows([row[:3] for row in result], rows)
-    assert all(row.predicted_typ in ("S1", "S2", "S3") and 0 <= row.confidence <= 1 for row in result)
+    assert {row.predicted_typ for row in result} <= {"S1", "S2", "S3"}
+    assert all(0 <= row.confidence <= 1 for row in result)
 
 
 def test_every_titled_document_gets_a_suggestion(spark, data):

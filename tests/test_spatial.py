@@ -159,7 +159,8 @@ def test_area_totals(spark, data):
     )
     rows = []
     for key, items in groups.items():
-        sizes = [exact.ring_area(r.geometrie) for _, r in items if not exact.is_missing(r.geometrie)]
+        polygons = [row.geometrie for _, row in items]
+        sizes = [exact.ring_area(polygon) for polygon in polygons if not exact.is_missing(polygon)]
         rows.append((*key, len(items), len(items) - len(sizes), math.fsum(sizes)))
     assert_rows(areas.area_by_type_and_status(spark, data.folder), rows, tolerance=1e-4)
 

@@ -22,7 +22,7 @@ from wellfield.operators.spatial_join import meeting_any, meeting_pairs, shared_
 def small_limits(monkeypatch):
     """A few dozen polygons count as a crowd."""
     monkeypatch.setattr(tiling, "BLOCK_TILES", 12)
-    monkeypatch.setattr(dissolve, "FAN_IN", 6)
+    monkeypatch.setattr(dissolve, "SMALL_GROUP", 6)
 
 
 def scene(seed: int) -> tuple:
@@ -70,9 +70,11 @@ def test_crowded_cell_is_split(spark):
 
 
 def test_touching_groups_equal_those_of_all_pairs(spark):
-    pairs = combinations(range(len(LEFT)), 2)
-    wanted = exact.components(range(len(LEFT)), [(i, j) for i, j in pairs if exact.meet(LEFT[i], LEFT[j])])
-    found = grouped(touching_groups(frame(spark, "key", LEFT), "key").collect(), lambda r: r.component)
+    keys = range(len(LEFT))
+    pairs = [(i, j) for i, j in combinations(keys, 2) if exact.meet(LEFT[i], LEFT[j])]
+    wanted = exact.components(keys, pairs)
+    result = touching_groups(frame(spark, "key", LEFT), "key").collect()
+    found = grouped(result, lambda row: row.component)
     groups = {frozenset(row.shape_id for row in rows) for rows in found.values()}
     assert groups == set(map(frozenset, wanted.values()))
 
@@ -82,7 +84,8 @@ def test_large_group_is_dissolved_in_a_tree(spark):
     polygons = [[rectangle(x, y, x + 10, y + 10)] for x, y in [*cells, (500, 500)]]
     pile = LEFT[60:100]
     rows = frame(spark, "key", [*polygons, *pile]).withColumn("status", F.lit(1))
-    outlines = [plain(row.geometrie) for row in dissolve.dissolve(rows, "key", ["status"]).collect()]
+    result = dissolve.dissolve(rows, "key", ["status"]).collect()
+    outlines = [plain(row.geometrie) for row in result]
     assert not any(map(exact.fault, outlines))
     areas = sorted(map(exact.ring_area, outlines))
     assert areas == pytest.approx([100, 8000, exact.common_area(pile)])

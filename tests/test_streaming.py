@@ -54,22 +54,26 @@ def test_resumed_stream_agrees_with_its_sql(data, with_stops, job):
 
 
 def test_links_with_a_null_end_are_quarantined(spark, data, target, with_stops):
-    assert_rows(with_stops(links.stream_link_dedupe), data.sql(plain_sql(links.stream_link_dedupe))[1])
+    _, rows = data.sql(plain_sql(links.stream_link_dedupe))
+    assert_rows(with_stops(links.stream_link_dedupe), rows)
     broken = Counter(
         (name, *row[1:], row[0])
         for name in ("zone_document", "site_document")
         for row in data.tuples(name)
         if None in row
     )
-    assert_rows(open_tables(spark, target)["rejected_link"], [(*row, n) for row, n in broken.items()])
+    rejected = open_tables(spark, target)["rejected_link"]
+    assert_rows(rejected, [(*row, copies) for row, copies in broken.items()])
 
 
 def test_each_sector_is_migrated_once(spark, data, target, with_stops):
-    result, sectors = with_stops(migration.stream_migrate_sectors), expected.migrated(data, "protection_sector")
+    result = with_stops(migration.stream_migrate_sectors)
+    sectors = expected.migrated(data, "protection_sector")
     rows = [(o.trace, o.typ, expected.points_of(o.polygon)) for o in sectors]
     assert_rows(result.drop("t_id"), rows)
     assert_rows(result.select("t_id"), [(key + 1,) for key in range(len(rows))])
-    assert sum(row.row_count for row in open_tables(spark, target)["batch_log"].collect()) == len(rows)
+    batches = open_tables(spark, target)["batch_log"].collect()
+    assert sum(batch.row_count for batch in batches) == len(rows)
 
 
 def test_each_decision_is_created_once_and_kept_current(spark, data, target, with_stops):
@@ -114,7 +118,7 @@ def test_monthly_counts_include_late_rows(data, with_stops):
 def test_progress_follows_the_links(data, with_stops):
     met = expected.parishes_of(data)
     counts = Counter(parish.t_id for key in expected.open_objects(data) for parish in met[key])
-    rows = [(parish.t_id, counts[parish.t_id], not counts[parish.t_id]) for parish in data["parish"]]
+    rows = [(key, counts[key], not counts[key]) for key in data.by_key("parish")]
     assert_rows(with_stops(reports.stream_parish_progress), rows)
 
 

@@ -52,7 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = [*all_jobs().values(), load_deliveries, export_xml, import_xml]
     for job in sorted(jobs, key=lambda job: job.__name__):
         text = inspect.getdoc(job)
-        _add_arguments(commands.add_parser(job.__name__, help=text.splitlines()[0], description=text), job)
+        command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
+        _add_arguments(command, job)
     return parser
 
 

@@ -37,27 +37,31 @@ def _common_area(*operands: pa.Array) -> pa.Array:
     borders = _strip_borders(edges, left, right)
     in_one_row = borders.real[1:] == borders.real[:-1]
     strips, widths = borders[:-1][in_one_row], np.diff(borders.imag)[in_one_row]
-    edge, strip = edges.spanning(strips)
-    start, along = edges.start[edge], (edges.end - edges.start)[edge]
-    level = np.zeros(rows)
+    # Heights are taken from a point of the row: raw coordinates in the millions would cost digits.
+    level, area = np.zeros(rows), np.zeros(rows)
     level[edges.group] = edges.start.imag
-    run = strips.imag[strip] - start.real + widths[strip] / 2
-    height = start.imag - level[edges.group[edge]] + run / along.real * along.imag
-    upwards = np.argsort(strip + 1j * height, kind="stable")
-    edge, strip, height = edge[upwards], strip[upwards], height[upwards]
+    for edge, strip in edges.spanning(strips):
+        start, along = edges.start[edge], edges.end[edge] - edges.start[edge]
+        run = strips.imag[strip] - start.real + widths[strip] / 2
+        height = start.imag - level[edges.group[edge]] + run / along.real * along.imag
+        upwards = np.argsort(strip + 1j * height, kind="stable")
+        edge, strip, height = edge[upwards], strip[upwards], height[upwards]
+        floor = np.flatnonzero(_all_cover_above(operand[edge], edges.owner[edge], len(parts)))
+        trapezoids = (height[floor + 1] - height[floor]) * widths[strip[floor]]
+        area += np.bincount(edges.group[edge[floor]], trapezoids, rows)
+    return pa.array(area)
 
-    # Going up a strip, the edges of one polygon lead in and out of it by turns.
-    covered = np.ones(len(edge), bool)
-    for index in range(len(parts)):
-        own = np.flatnonzero(operand[edge] == index)
-        own = own[np.argsort(edges.owner[edge[own]], kind="stable")]
-        steps = np.zeros(len(edge), np.int32)
+
+def _all_cover_above(operand: np.ndarray, polygon: np.ndarray, operands: int) -> np.ndarray:
+    """Going up a strip, the edges of one polygon lead in and out of it by turns."""
+    covered = np.ones(len(operand), bool)
+    for index in range(operands):
+        own = np.flatnonzero(operand == index)
+        own = own[np.argsort(polygon[own], kind="stable")]
+        steps = np.zeros(len(operand), np.int32)
         steps[own[0::2]], steps[own[1::2]] = 1, -1
         covered &= np.cumsum(steps) > 0
-
-    floor = np.flatnonzero(covered)
-    trapezoids = (height[floor + 1] - height[floor]) * widths[strip[floor]]
-    return pa.array(np.bincount(edges.group[edge[floor]], trapezoids, rows), pa.float64())
+    return covered
 
 
 def _strip_borders(edges: Segments, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -57,8 +57,8 @@ def _sum(values: str) -> str:
 def signed_area(ring: str) -> str:
     """The shoelace area, positive if the ring runs counter-clockwise."""
     # Heights are taken from the first point: raw coordinates in the millions would cost digits.
-    trapezoid = f"(p.x - q.x) * ((p.y - {ring}[0].y) + (q.y - {ring}[0].y))"
-    return f"({_sum(over_edges(ring, trapezoid))} / 2)"
+    trapezoids = over_edges(ring, "(p.x - q.x) * ((p.y - level) + (q.y - level))")
+    return f"aggregate(slice({ring}, 1, 1).y, 0D, (nothing, level) -> {_sum(trapezoids)} / 2)"
 
 
 def ring_area(polygon: str) -> str:

@@ -55,7 +55,8 @@ def _outline(multipolygons: pa.Array) -> pa.Array:
     order = np.lexsort([is_hole, shell])
     place, step = ranges(np.zeros_like(order), lengths[order] + 1)
     points = border.start[first[order][place] + step % lengths[order][place]]
-    polygons = nest(nest(to_points(points), lengths[order] + 1), np.bincount(shell)[shell[~is_hole]])
+    rings = nest(to_points(points), lengths[order] + 1)
+    polygons = nest(rings, np.bincount(shell)[shell[~is_hole]])
     return nest(polygons, np.bincount(border.group[first[~is_hole]], minlength=len(multipolygons)))
 
 
@@ -70,7 +71,7 @@ def _split_at_contacts(edges: Segments) -> Segments:
         one, other = edges.close_pairs()
         a, b, c, d = edges.sides(one, other)
         line = np.concatenate([one, one, other, other])
-        tip = np.concatenate([edges.start[other], edges.end[other], edges.start[one], edges.end[one]])
+        tip = np.concatenate([tips[e] for e in (other, one) for tips in (edges.start, edges.end)])
         on_line = np.concatenate([a, b, c, d]) == 0
         abuts = on_line & (edges.start[line] < tip) & (tip < edges.end[line])
         crossing = (a * b < 0) & (c * d < 0)
@@ -99,7 +100,7 @@ def _border(edges: Segments) -> Segments:
     edges = edges.take(np.lexsort([edges.end, edges.start, edges.group]))
     new = _differs(edges.group, edges.start, edges.end)
     distinct = edges.take(new)
-    on_right = _odd(*_edges_below(distinct, edges))
+    on_right = _owners_around(distinct, edges)
     # Stepping over an edge enters or leaves each polygon that has a copy of it.
     on_left = _odd(*np.concatenate([on_right, [np.cumsum(new) - 1, edges.owner]], axis=1))
     every = np.arange(len(distinct.group))
@@ -109,13 +110,18 @@ def _border(edges: Segments) -> Segments:
     return distinct._replace(start=start, end=end).take(left != right)
 
 
-def _edges_below(probes: Segments, edges: Segments) -> tuple[np.ndarray, np.ndarray]:
-    """Cast a ray down from just right of each sorted probe; give probe and owner of every hit."""
-    edge, probe = edges.spanning(probes.group + 1j * probes.start.real)
-    start, end = edges.start[edge], edges.end[edge]
-    tip = np.where(probes.start[probe] == start, probes.end[probe], probes.start[probe])
-    hit = side(start, end, tip) > 0
-    return probe[hit], edges.owner[edge[hit]]
+def _owners_around(probes: Segments, edges: Segments) -> np.ndarray:
+    """Pairs of a sorted probe and an owner that covers the right side of the probe.
+
+    A ray cast down from there crosses an odd number of that owner's edges.
+    """
+    found = []
+    for edge, probe in edges.spanning(probes.group + 1j * probes.start.real):
+        start, end = edges.start[edge], edges.end[edge]
+        tip = np.where(probes.start[probe] == start, probes.end[probe], probes.start[probe])
+        crossed = side(start, end, tip) > 0
+        found.append(_odd(probe[crossed], edges.owner[edge[crossed]]))
+    return np.concatenate(found, axis=1)
 
 
 def _odd(probe: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -173,7 +179,7 @@ def _shell_of_ring(border: Segments, first: np.ndarray) -> np.ndarray:
 
     holes = border.take(leaving[~is_outer])
     holes = holes.take(np.lexsort([holes.start, holes.group]))
-    hole, around = _odd(*_edges_below(holes, border.take(is_outer[ring]).rightward()))
+    hole, around = _owners_around(holes, border.take(is_outer[ring]).rightward())
     by_size = np.lexsort([size[around], hole])
     smallest = by_size[_differs(hole[by_size])]
     shell = np.arange(len(first))

@@ -9,7 +9,7 @@ take polygons in either form.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # Bounds on what one step holds in memory.
-ROWS_PER_STEP = 2048
-PAIRS_PER_STEP = 1_000_000
+BYTES_PER_STEP = 1_000_000
+PAIRS_PER_STEP = 250_000
 
 
 def vectorised(kernel: Callable[..., pa.Array], returns: DataType, *arguments: str) -> Column:
     """Apply ``kernel`` to Arrow batches of the SQL expressions ``arguments``."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        starts = range(0, max(len(columns[0]), 1), ROWS_PER_STEP)
-        steps = ([column.slice(start, ROWS_PER_STEP) for column in columns] for start in starts)
+        total = max(len(columns[0]), 1)
+        rows = max(total // (1 + sum(column.nbytes for column in columns) // BYTES_PER_STEP), 1)
+        steps = ([column.slice(at, rows) for column in columns] for at in range(0, total, rows))
         return pa.concat_arrays([kernel(*step) for step in steps])
 
     apply.__name__ = kernel.__name__.lstrip("_")
@@ -179,13 +180,16 @@ class Segments(NamedTuple):
         y = (ay * whole + (by - ay) * part) / (whole * scale)
         return x.astype(float) + 1j * y.astype(float)
 
-    def spanning(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def spanning(self, lines: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a rightward edge and a vertical line, if the edge goes on right of the line.
 
-        ``lines`` is sorted and holds ``group + x * 1j``.
+        ``lines`` is sorted and holds ``group + x * 1j``. The pairs come in steps of whole lines.
         """
         first = np.searchsorted(lines, self.group + 1j * self.start.real)
-        return ranges(first, np.searchsorted(lines, self.group + 1j * self.end.real))
+        stop = np.searchsorted(lines, self.group + 1j * self.end.real)
+        entering, leaving = (np.bincount(at, minlength=len(lines) + 1) for at in (first, stop))
+        for step in in_steps(np.cumsum(entering - leaving)):
+            yield ranges(first.clip(step[0], step[-1] + 1), stop.clip(step[0], step[-1] + 1))
 
 
 def side(start: np.ndarray, end: np.ndarray, point: np.ndarray) -> np.ndarray:

@@ -38,7 +38,7 @@ def fingerprint(text: str) -> str:
 def normal_spelling(text: str) -> Column:
     """Composed Unicode in lower case, with single spaces between words and none outside."""
     folded = vectorised(_compose_and_lower, TEXT, text)
-    return F.trim(F.regexp_replace(folded, "[ \t\n\r ]+", " "))
+    return F.trim(F.regexp_replace(folded, "[ \t\n\r\N{NO-BREAK SPACE}]+", " "))
 
 
 def _compose_and_lower(texts: pa.Array) -> pa.Array:

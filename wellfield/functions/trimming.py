@@ -23,7 +23,7 @@ def trimmed_to_cells(polygon: str, size: str, *span: str) -> Column:
 
 
 def _trim_to_cells(polygons: pa.Array, sizes: pa.Array, *span: pa.Array) -> pa.Array:
-    """Halve each span of cells along its longer side, trimming the halves, until one cell is left."""
+    """Halve each span along its longer side and trim the halves, until one cell is left."""
     points, lengths = unpack(polygons)
     first, last = np.array(span, np.int64).reshape(2, 2, -1)
     row, rows, tiles = np.arange(len(polygons)), [], []

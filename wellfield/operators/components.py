@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def with_component(rows: DataFrame, key: str, edges: DataFrame) -> DataFrame:
-    """``rows`` with the ``component`` of their ``key``, checkpointed. Without edges it is ``key``."""
+    """``rows`` with the ``component`` of their ``key``, checkpointed; a lone key is its own."""
     labels = connected_components(edges).withColumnRenamed("node", key)
     labelled = rows.join(labels, key, "left")
     return checkpoint(labelled.withColumn("component", F.coalesce("component", key)))

@@ -27,7 +27,7 @@ def covered_areas(regions: DataFrame, cover: DataFrame) -> DataFrame:
         factors, crowded_cells = checkpoint_with(
             tiles.groupBy(*grid.CELL)
             .agg(F.count("*").alias("tiles"), F.expr(f"{grid.split_factor()} AS factor"))
-            .where(f"tiles > {dissolve.FAN_IN} AND factor > 1")
+            .where(f"tiles > {dissolve.SMALL_GROUP} AND factor > 1")
             .withColumn("factor", F.expr("least(factor, pow(2, ceil(log(4, tiles / 16 + 1))))")),
             "count(*)",
         )
@@ -40,7 +40,8 @@ def covered_areas(regions: DataFrame, cover: DataFrame) -> DataFrame:
         F.collect_list("geometrie").alias("plot"),
         *(F.expr(f"{name[1:]}({name}) AS {name}") for name in BOX),
     )
-    overlay = plots.join(dissolve.gather(tiles, [*grid.CELL, "kind"]).hint("merge"), list(grid.CELL))
+    gathered = dissolve.gather(tiles, [*grid.CELL, "kind"])
+    overlay = plots.join(gathered.hint("merge"), list(grid.CELL))
     area = common_area("plot", "parts", f"array({rectangle(*BOX)})")
     return (
         overlay.select("region", "kind", area.alias("area"))

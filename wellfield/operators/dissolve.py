@@ -14,8 +14,11 @@ from wellfield.operators.numbering import number_rows
 from wellfield.operators.shapes import touching_groups
 from wellfield.sources.scratch import checkpoint_with
 
-# How many polygons, or earlier unions, one call unites.
-FAN_IN = 64
+# Groups up to this size are united in one go.
+SMALL_GROUP = 64
+
+# Larger ones are united this many at a time: the crossings of a pile grow with its size squared.
+FAN_IN = 8
 
 
 def dissolve(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
@@ -49,16 +52,23 @@ def gather(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     merged, _ = number_rows(crowds.selectExpr(*by, "array(geometrie) AS parts"), "slot")
     unite = packed_outline if rows.schema["geometrie"].dataType == BYTES else outline
     flattened = F.expr("flatten(collect_set(parts)) AS parts")
+    # A fixed number of partitions, since these rows are few and small but costly.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while largest > FAN_IN:
-        merged = merged.groupBy(*by, F.expr(f"slot DIV {FAN_IN} AS slot")).agg(flattened)
-        merged = merged.withColumn("parts", unite("parts"))
+        merged = (
+            merged.withColumn("slot", F.expr(f"slot DIV {FAN_IN}"))
+            .repartition(partitions, "slot")
+            .groupBy(*by, "slot")
+            .agg(flattened)
+            .withColumn("parts", unite("parts"))
+        )
         largest = largest // FAN_IN + 1
     small = _collected(lookup(rows, large, by, "left_anti"), by)
     return small.unionByName(merged.groupBy(*by).agg(flattened))
 
 
 def _large_groups(rows: DataFrame, by: list[str]) -> tuple[DataFrame, int | None]:
-    return checkpoint_with(rows.groupBy(*by).count().where(f"count > {FAN_IN}"), "max(count)")
+    return checkpoint_with(rows.groupBy(*by).count().where(f"count > {SMALL_GROUP}"), "max(count)")
 
 
 def _collected(rows: DataFrame, by: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,13 @@ def stacked(
     return union_all(tables[name].selectExpr(f"'{name}' AS {tag}", *columns) for name in names)
 
 
+def count_each(key: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Per value of ``key``, how many rows each frame has; one shuffle, one column per frame."""
+    labelled = stacked(frames, frames, "_frame", key)
+    counts = (F.expr(f"count_if(_frame = '{name}') AS {name}") for name in frames)
+    return labelled.groupBy(key).agg(*counts)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows, such as an audit, that needs no Python worker to evaluate."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

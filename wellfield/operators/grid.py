@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellfield.functions.geometry import BOX, box_columns, is_present
+from wellfield.functions.geometry import BOX, is_present
 from wellfield.functions.trimming import trimmed_to_cells
 
 CELL = ("cx", "cy", "size")
@@ -42,7 +42,15 @@ def boxed(rows: DataFrame) -> DataFrame:
     """
     if set(BOX) <= set(rows.columns):
         return rows
-    return rows.where(is_present("geometrie")).selectExpr("*", *box_columns("geometrie"))
+    # array_contains gives null if it meets a null, and an infinite coordinate shows in the box.
+    numbers = " AND ".join(f"NOT array_contains(_{axis}, double('NaN'))" for axis in "xy")
+    box = ", ".join(f"array_{name[1:]}(_{name[0]}) AS {name}" for name in BOX)
+    # A filter would be pushed down with its own copies of the coordinates; a generator is not.
+    return (
+        rows.selectExpr("*", *(f"flatten(geometrie).{axis} AS _{axis}" for axis in "xy"))
+        .selectExpr(*rows.columns, f"inline(if({numbers}, array(struct({box})), NULL))")
+        .where("(xmax - xmin) + (ymax - ymin) < double('inf')")
+    )
 
 
 def fitting_size(finest: float) -> str:

@@ -71,7 +71,7 @@ def cycles(edges: DataFrame) -> DataFrame:
         kept = remaining
         for end in ("origin", "target"):
             kept = lookup(kept, colours.toDF(end, f"{end}_colour"), end, keys_like=remaining)
-        kept = kept.where("origin_colour = target_colour").select("origin", "target", "origin_colour.*")
+        kept = kept.where("origin_colour = target_colour").select(*edges.columns, "origin_colour.*")
         found.append(kept.where("ahead = behind").selectExpr("origin AS node", "ahead AS cycle"))
         remaining, size = _without_loose_ends(kept.where("ahead != behind"))
     return union_all(found).groupBy("node").agg(F.expr("coalesce(max(cycle), node) AS cycle"))

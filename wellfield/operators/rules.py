@@ -7,7 +7,6 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellfield.functions.text import fingerprint, literal
 from wellfield.model import BIGINT, TEXT, struct

@@ -16,7 +16,8 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: str, seed:
     bin of lots show which bins hold winners, so a stratum is never sorted or held as a whole. Null
     is a stratum of its own.
     """
-    lots = rows.selectExpr("*", f"struct({stratum}) AS _stratum", f"xxhash64({key}, {seed}) AS _lot")
+    lot = f"xxhash64({key}, {seed})"
+    lots = rows.selectExpr("*", f"struct({stratum}) AS _stratum", f"{lot} AS _lot")
     lots = lots.withColumn("_bin", F.shiftright("_lot", 64 - BIN_BITS))
     winning_bins = (
         lots.groupBy("_stratum", "_bin")

@@ -14,7 +14,7 @@ from wellfield.sources.scratch import checkpoint
 
 
 def distinct_shapes(rows: DataFrame, by: Sequence[str] = (), *aggregates: str) -> DataFrame:
-    """One boxed, checkpointed row per ``shape`` (a polygon that is not missing) and value of ``by``.
+    """One boxed, checkpointed row per ``shape`` (a polygon not missing) and value of ``by``.
 
     Spatial joins take this in place of the rows, so a pile of copies costs them one polygon.
     """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wellfield.functions.text import fingerprint
 from wellfield.model import FOREIGN_KEYS, conform
-from wellfield.operators.frames import concurrently, union_all
+from wellfield.operators.frames import concurrently, count_each, union_all
 from wellfield.operators.lookup import lookup
 from wellfield.plans.quality.structure import with_dangling
 from wellfield.sources.scratch import checkpoint
@@ -23,7 +23,14 @@ from wellfield.sources.tables import Source, Tables, open_tables
 PAIR_TABLES = ("zone_document", "site_document", "document_hint")
 
 # Documents with a URL are duplicates if they agree in all of these.
-DOCUMENT_IDENTITY = ("art", "titel", "offiziellertitel", "offiziellenr", "publiziertab", "textimweb")
+DOCUMENT_IDENTITY = (
+    "art",
+    "titel",
+    "offiziellertitel",
+    "offiziellenr",
+    "publiziertab",
+    "textimweb",
+)
 
 # The tables whose rows serve only others, with the date that the purge reports for them.
 PURGEABLE = {"legal_status": "rechtskraftdatum", "legal_document": "publiziertab"}
@@ -90,20 +97,13 @@ def merge_duplicate_documents(
         repointed = {name: _repointed(tables[name], name, mapping) for name in PAIR_TABLES}
         change.replace_all({"legal_document": survivors, **repointed})
 
-    mentions = [
-        change["legal_document"].selectExpr("t_id", "'document' AS role"),
-        mapping.selectExpr("surviving_id AS t_id", "'merged' AS role"),
-        change["zone_document"].dropna().selectExpr("rechtsvorschrift AS t_id", "'zones' AS role"),
-        change["site_document"].dropna().selectExpr("rechtsvorschrift AS t_id", "'sites' AS role"),
-    ]
-    roles = ("document", "merged", "zones", "sites")
-    return (
-        union_all(mentions)
-        .groupBy("t_id")
-        .agg(*(F.expr(f"count_if(role = '{role}') AS {role}") for role in roles))
-        .where("document > 0")
-        .drop("document")
-    )
+    mentions = {
+        "survives": change["legal_document"],
+        "merged": mapping.selectExpr("surviving_id AS t_id"),
+        "zones": change["zone_document"].dropna().selectExpr("rechtsvorschrift AS t_id"),
+        "sites": change["site_document"].dropna().selectExpr("rechtsvorschrift AS t_id"),
+    }
+    return count_each("t_id", mentions).where("survives > 0").drop("survives")
 
 
 def _repointed(stored: DataFrame, name: str, mapping: DataFrame) -> DataFrame:

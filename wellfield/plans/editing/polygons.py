@@ -23,7 +23,8 @@ def normalise_rings(spark: SparkSession, source: Source, target: str | None = No
     cleaned = {
         layer: tables[layer]
         .withColumn("cleaned", F.expr(normalised("geometrie")))
-        .withColumns({"geometrie": F.col("cleaned"), "changed": F.expr("NOT cleaned <=> geometrie")})
+        .withColumn("changed", F.expr("NOT cleaned <=> geometrie"))
+        .withColumn("geometrie", F.col("cleaned"))
         .drop("cleaned")
         for layer in LAYERS
     }

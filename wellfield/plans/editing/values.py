@@ -22,7 +22,9 @@ DEFAULTS = {
 }
 
 
-def apply_edit_defaults(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def apply_edit_defaults(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Fill nulls with the defaults of the editing forms, and return a log of the filled values."""
     tables = open_tables(spark, source)
     filled = {name: tables[name].fillna(defaults) for name, defaults in DEFAULTS.items()}

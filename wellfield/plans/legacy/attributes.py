@@ -64,8 +64,9 @@ def migration_accounting(
         )
         for name, (reason, becomes) in rules.items()
     )
+    header = wkb.describe("if(reason IS NULL, wkb_geometry, NULL)")
     fates = checkpoint(
-        rows.withColumn("header", wkb.describe("if(reason IS NULL, wkb_geometry, NULL)")).selectExpr(
+        rows.withColumn("header", header).selectExpr(
             "source_table",
             "ogc_fid",
             "coalesce(reason, if(header.members IS NULL, 'no_geometry', becomes)) AS fate",
@@ -91,7 +92,7 @@ def profile_legacy_columns(spark: SparkSession, source: Source) -> DataFrame:
         }
         pairs = ", ".join(f"{len(columns) + i}, {value}" for i, value in enumerate(values.values()))
         cells.append(tables[name].selectExpr(f"stack({len(values)}, {pairs}) AS (place, value)"))
-        columns += [f"struct('{name}' AS source_table, '{column}' AS column_name)" for column in values]
+        columns += [f"struct('{name}' AS source_table, '{c}' AS column_name)" for c in values]
 
     # A count of zero for every column keeps the columns of an empty table in the result.
     zeros = spark.range(0, len(columns), 1, 1).selectExpr("int(id) place", "NULL value", "0L count")

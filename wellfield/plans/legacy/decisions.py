@@ -42,7 +42,7 @@ def derive_decision_documents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def decision_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Find decision keys that lack year or number, stand for two decisions, or have several dates."""
+    """Find decision keys that lack year or number, mean two decisions, or have several dates."""
     return (
         _enacted(spark, source)
         .groupBy("object_class", "rrbnr", "rrb_date")

@@ -63,7 +63,7 @@ def legacy_version_chains(spark: SparkSession, source: Source) -> DataFrame:
     parts = checkpoint(
         polygons(
             zones.where("zone IS NOT NULL AND new_date IS NOT NULL").selectExpr(
-                "ogc_fid", "trim(zone) AS code", "new_date", "archive_date", "archive", "wkb_geometry"
+                "* EXCEPT (zone, rrbnr, rrb_date)", "trim(zone) AS code"
             )
         )
     )

@@ -88,7 +88,8 @@ def polygons(rows: DataFrame, plain_member: int = 0) -> DataFrame:
         rows.select(*kept, wkb.decode("wkb_geometry").alias("decoded"))
         .selectExpr(*kept, "decoded.is_multi", "decoded.srid", "decoded.polygons")
         .selectExpr("*", "posexplode(polygons) AS (place, geometrie)")
-        .selectExpr(*kept, f"if(is_multi, place + 1, {plain_member}) AS member", "srid", "geometrie")
+        .withColumn("member", F.expr(f"if(is_multi, place + 1, {plain_member})"))
+        .select(*kept, "member", "srid", "geometrie")
     )
 
 

@@ -119,7 +119,7 @@ def load_deliveries(
     fails the load and leaves the target as it was.
     """
     defaults = {"archive": 0, "archive_date": OPEN_END, "new_date": load_date or date.today()}
-    rows = union_all(read_delivery(spark, folder, SCHEMAS[table], defaults) for folder in deliveries)
+    rows = union_all(read_delivery(spark, path, SCHEMAS[table], defaults) for path in deliveries)
     with Store(spark, target).transaction() as change:
         change.replace(table, rows)
         bad = change[table].groupBy("ogc_fid").count().where("ogc_fid IS NULL OR count > 1").take(5)

@@ -20,7 +20,7 @@ from wellfield.operators.numbering import number_rows
 from wellfield.plans.migration.features import decisions, traced_polygons
 from wellfield.sources.store import Transaction
 
-# The documents that every decision starts with: kind, legal nature, and whether it bears the number.
+# The documents that every decision starts with: kind, legal nature, and if it bears the number.
 DOCUMENTS = (
     (model.DECISION, model.BINDING, True),
     (model.REGULATION, model.BINDING, False),
@@ -64,7 +64,7 @@ def layer_rows(layer: str, selected: DataFrame, keys: KeySequence) -> dict[str,
 def with_keys(
     new_decisions: DataFrame, objects: DataFrame, keys: KeySequence
 ) -> tuple[DataFrame, DataFrame]:
-    """Give decisions their ``astatus``, and zones or sites their ``t_id`` in their present order."""
+    """Give decisions their ``astatus``, and objects their ``t_id`` in their present order."""
     numbered = concurrently(
         {
             "astatus": partial(number_rows, new_decisions.orderBy("decision"), "astatus"),

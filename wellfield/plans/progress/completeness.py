@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfield.functions.text import fingerprint
+from wellfield.operators.frames import count_each
 from wellfield.operators.lookup import lookup
 from wellfield.plans.links import IS_BINDING, OBJECT, documents, links, objects
 from wellfield.sources.scratch import checkpoint
@@ -78,7 +79,7 @@ def blockers(tables: Tables) -> DataFrame:
 
 
 def document_completeness(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the binding documents, titles and URLs of each zone and site, and flag the open ones."""
+    """Count the binding documents, titles and URLs of each zone and site; flag the open ones."""
     tables = open_tables(spark, source)
     counted = objects(tables).join(document_counts(binding_links(tables)), OBJECT)
     return counted.selectExpr("layer", "object_id AS t_id", "* EXCEPT (layer, object_id)")
@@ -90,23 +91,19 @@ def top_blocking_documents(spark: SparkSession, source: Source, places: int = 10
     ``sole_blocker`` counts the objects that no other document holds up.
     """
     tables = open_tables(spark, source)
-    blocked = checkpoint(blockers(tables).select(*OBJECT, "document_id").join(objects(tables), OBJECT))
+    blocked = blockers(tables).select(*OBJECT, "document_id")
+    blocked = checkpoint(blocked.join(objects(tables), OBJECT))
     alone = (
         blocked.groupBy(OBJECT)
         .agg(F.expr("count(*) AS documents"), F.expr("min(document_id) AS document_id"))
         .where("documents = 1")
     )
-    top = (
-        blocked.selectExpr("document_id", "false AS alone")
-        .unionByName(alone.selectExpr("document_id", "true AS alone"))
-        .groupBy("document_id")
-        .agg(F.expr("count_if(NOT alone) AS objects"), F.expr("count_if(alone) AS sole_blocker"))
-        .orderBy(F.desc("objects"), "document_id")
-        .limit(places)
-    )
+    counts = count_each("document_id", {"objects": blocked, "sole_blocker": alone})
+    top = counts.orderBy(F.desc("objects"), "document_id").limit(places)
     ranking = "sort_array(collect_list(struct(-objects, document_id, objects, sole_blocker)))"
     return (
         top.selectExpr(f"{ranking} AS ranking")
         .selectExpr("posexplode(ranking) AS (ahead, entry)")
-        .selectExpr("entry.document_id", "ahead + 1 AS place", "entry.objects", "entry.sole_blocker")
+        .selectExpr("entry.*", "ahead + 1 AS place")
+        .select("document_id", "place", "objects", "sole_blocker")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wellfield.functions.geometry import box_centre, is_present
 from wellfield.operators import grid
 from wellfield.operators.components import edges_through, with_component
+from wellfield.operators.frames import count_each
 from wellfield.operators.learning import k_means
 from wellfield.operators.lookup import lookup
 from wellfield.plans.progress.completeness import open_objects
@@ -25,12 +26,7 @@ def parish_work_packages(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Each object is counted for the first of its municipalities, which all lie in one package.
     firsts = pairs.groupBy("object").agg(F.min("parish_id").alias("parish_id"))
-    parishes = (
-        pairs.selectExpr("parish_id", "0 AS owned")
-        .unionByName(firsts.selectExpr("parish_id", "1 AS owned"))
-        .groupBy("parish_id")
-        .agg(F.sum("owned").alias("owned"))
-    )
+    parishes = count_each("parish_id", {"met": pairs, "owned": firsts}).drop("met")
     members = with_component(parishes, "parish_id", edges_through(pairs, "parish_id", "object"))
     packages = members.groupBy("component").agg(
         F.expr("min(parish_id) AS package_id"),

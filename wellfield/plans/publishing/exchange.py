@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wellfield.functions import wkb
 from wellfield.functions.geometry import point_count
 from wellfield.model import LAYERS, MODEL_TABLES, SCHEMAS, TEXT
-from wellfield.operators.frames import stacked, union_all
+from wellfield.operators.frames import union_all
 from wellfield.sources import xml_transfer
 from wellfield.sources.scratch import new_folder
 from wellfield.sources.store import Snapshot, Store, replace_tables
@@ -83,7 +83,7 @@ def _comparison(name: str, original: DataFrame, imported: DataFrame) -> DataFram
         .agg(F.expr("count_if(NOT arrived) AS sent"), F.expr("count_if(arrived) AS received"))
         .selectExpr(
             f"'{name}' AS table_name",
-            *(f"coalesce(sum(received * ({sql})), 0) AS {measure}" for measure, sql in per_row.items()),
+            *(f"coalesce(sum(received * ({sql})), 0) AS {total}" for total, sql in per_row.items()),
             "coalesce(sum(abs(sent - received)), 0) AS differing",
         )
     )

@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellfield.model import LINK_TABLES, conform
-from wellfield.operators.frames import union_all
+from wellfield.model import LINK_TABLES, MODEL_TABLES, conform
+from wellfield.operators.frames import count_each
 from wellfield.operators.lookup import lookup
 from wellfield.plans.links import OBJECT, documents, links, objects
 from wellfield.plans.spatial.parishes import in_parishes, per_parish
@@ -19,15 +19,7 @@ from wellfield.sources.tables import Source, Tables, open_tables
 # Municipalities share a folder, since a folder each would mean millions of tiny files.
 PARISHES_PER_SHARD = 500
 
-# table of the extract -> the manifest column that counts its rows
-COUNTED_AS = {
-    "protection_zone": "zones",
-    "protection_site": "sites",
-    "legal_status": "statuses",
-    "zone_document": "links",
-    "site_document": "links",
-    "legal_document": "documents",
-}
+EXTRACT_TABLES = tuple(name for name in MODEL_TABLES if name != "protection_sector")
 
 
 def parish_extracts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -46,14 +38,14 @@ def parish_extracts(spark: SparkSession, source: Source, target: str | None = No
     }
     with Store(spark, target).transaction() as change:
         change.replace_all(laid_out, partition_by=["shard"])
-        items = union_all(
-            change[name].selectExpr("parish_id", f"'{counter}' AS counter")
-            for name, counter in COUNTED_AS.items()
-        )
-        counts = items.groupBy("parish_id").agg(
-            *(F.expr(f"count_if(counter = '{c}') AS {c}") for c in dict.fromkeys(COUNTED_AS.values()))
-        )
-        change.replace("extract_manifest", per_parish(tables, counts))
+        items = {
+            "zones": change["protection_zone"],
+            "sites": change["protection_site"],
+            "statuses": change["legal_status"],
+            "links": links(change, "parish_id"),
+            "documents": change["legal_document"],
+        }
+        change.replace("extract_manifest", per_parish(tables, count_each("parish_id", items)))
         change.notes["shards"] = shards
     return change["extract_manifest"]
 
@@ -62,7 +54,7 @@ def read_extract(extracts: Snapshot, parish_id: int) -> Tables:
     """The model tables of one municipality. Only its shard's folders are read."""
     shard = _shard(f"{parish_id}L", extracts.notes["shards"])
     own = f"shard = {shard} AND parish_id = {parish_id}"
-    return {name: conform(extracts[name].where(own), name) for name in COUNTED_AS}
+    return {name: conform(extracts[name].where(own), name) for name in EXTRACT_TABLES}
 
 
 def _shard(parish_id: str, shards: int) -> str:
@@ -84,8 +76,8 @@ def _contents(tables: Tables) -> dict[str, DataFrame]:
     }
     contents = {}
     for layer, link in LINK_TABLES.items():
-        keys[layer] = placed.where(f"layer = '{layer}'").selectExpr("parish_id", "object_id AS t_id")
-        contents[link.name] = linked.where(f"layer = '{layer}'").selectExpr(
-            "t_id", "parish_id", "document_id AS rechtsvorschrift", f"object_id AS {link.object_column}"
-        )
+        own = f"layer = '{layer}'"
+        ends = {"document_id": "rechtsvorschrift", "object_id": link.object_column}
+        keys[layer] = placed.where(own).selectExpr("parish_id", "object_id AS t_id")
+        contents[link.name] = linked.where(own).drop("layer").withColumnsRenamed(ends)
     return contents | {name: lookup(rows, tables[name], "t_id") for name, rows in keys.items()}

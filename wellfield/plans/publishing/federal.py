@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfield.functions import rings
 from wellfield.functions.geometry import normalised
 from wellfield.functions.text import literal
-from wellfield.model import FOREIGN_KEYS, LAYERS, LINK_TABLES, MODEL_TABLES, SCHEMAS, TEXT
-from wellfield.operators.frames import stacked, union_all
+from wellfield.model import (
+    ENACTED_LAYERS,
+    FOREIGN_KEYS,
+    LAYERS,
+    LINK_TABLES,
+    MODEL_TABLES,
+    SCHEMAS,
+    TEXT,
+    struct,
+)
+from wellfield.operators.frames import count_each, literal_rows, stacked, union_all
 from wellfield.operators.lookup import lookup
 from wellfield.operators.rules import RowRule, violations
 from wellfield.plans.editing.values import DEFAULTS
@@ -18,6 +29,8 @@ from wellfield.sources import interlis
 from wellfield.sources.store import Store
 from wellfield.sources.tables import Source, Tables, open_tables
 
+WITHHELD = "withheld_row"
+
 # References are checked against what is delivered, and repeated links are delivered once; so the
 # rules on keys and references are not needed here.
 DELIVERY_RULES = (
@@ -47,38 +60,39 @@ def export_federal_transfer(
     of ``transfer`` are the XTF document. Returns the delivered and withheld rows per table.
     """
     tables = _prepared(open_tables(spark, source))
+    link_tables = [link.name for link in LINK_TABLES.values()]
     with Store(spark, target).transaction() as change:
+        change.replace(WITHHELD, _faulty_rows(spark, tables))
+        for names in (ENACTED_LAYERS, link_tables):
+            change.append(WITHHELD, _orphans(tables, names, change[WITHHELD]))
+        delivered = {name: _without(tables, name, change[WITHHELD]) for name in MODEL_TABLES}
+        cleaned = F.expr(normalised("geometrie"))
+        delivered |= {name: delivered[name].withColumn("geometrie", cleaned) for name in LAYERS}
+        change.replace("transfer", interlis.transfer_lines(spark, delivered), file_format="text")
 
-        def accepted(name: str) -> DataFrame:
-            withheld = change["withheld_row"].where(f"table_name = '{name}'")
-            return tables[name].join(withheld, "t_id", "left_anti")
+    rows = {
+        "listed": literal_rows(spark, zip(MODEL_TABLES), struct(table_name=TEXT)),
+        "offered": stacked(tables, MODEL_TABLES, "table_name"),
+        "withheld": change[WITHHELD].select("table_name", "t_id").distinct(),
+    }
+    counts = count_each("table_name", rows)
+    return counts.selectExpr("table_name", "offered - withheld AS delivered", "withheld")
 
-        def orphans(name: str, column: str, parent: str) -> DataFrame:
-            known = accepted(parent).selectExpr(f"t_id AS {column}")
-            rows = lookup(tables[name].select("t_id", column).dropna(), known, column, "left_anti")
-            return rows.selectExpr(f"'{name}' AS table_name", "t_id", f"'target: {column}' AS reason")
 
-        change.replace("withheld_row", _faulty_rows(spark, tables))
-        for children in (LINK_TABLES, [link.name for link in LINK_TABLES.values()]):
-            found = (orphans(name, *key) for name in children for key in FOREIGN_KEYS[name].items())
-            change.append("withheld_row", union_all(found))
+def _without(tables: Tables, name: str, withheld: DataFrame) -> DataFrame:
+    return tables[name].join(withheld.where(f"table_name = '{name}'"), "t_id", "left_anti")
 
-        delivered = {name: accepted(name) for name in MODEL_TABLES}
-        for layer in LAYERS:
-            delivered[layer] = delivered[layer].withColumn("geometrie", F.expr(normalised("geometrie")))
-        change.replace("transfer", interlis.transfer_lines(spark, delivered), file_format="text")
 
-    return union_all(
-        tables[name]
-        .selectExpr("false AS delivered")
-        .unionByName(delivered[name].selectExpr("true AS delivered"))
-        .selectExpr(
-            f"'{name}' AS table_name",
-            "count_if(delivered) AS delivered",
-            "count_if(NOT delivered) - count_if(delivered) AS withheld",
-        )
-        for name in MODEL_TABLES
-    )
+def _orphans(tables: Tables, names: Iterable[str], withheld: DataFrame) -> DataFrame:
+    """The rows of the tables ``names`` that refer to an absent or withheld row."""
+    found = []
+    for name in names:
+        for column, parent in FOREIGN_KEYS[name].items():
+            known = _without(tables, parent, withheld).selectExpr(f"t_id AS {column}")
+            rows = lookup(tables[name].select("t_id", column).dropna(), known, column, "left_anti")
+            reason = f"'target: {column}' AS reason"
+            found.append(rows.selectExpr(f"'{name}' AS table_name", "t_id", reason))
+    return union_all(found)
 
 
 def _prepared(stored: Tables) -> Tables:

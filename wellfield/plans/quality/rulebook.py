@@ -70,7 +70,8 @@ RULES: tuple[Rule, ...] = (
         table="protection_zone",
         column="kantonaletypbezeichnung",
         holds="""
-            CASE WHEN contains(typ, 'kantonal') THEN contains(kantonaletypbezeichnung, 'S3P') IS TRUE
+            CASE WHEN contains(typ, 'kantonal')
+                 THEN contains(kantonaletypbezeichnung, 'S3P') IS TRUE
                  ELSE contains(kantonaletypbezeichnung, '_NULL_') END""",
     ),
     RowRule(

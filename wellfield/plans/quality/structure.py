@@ -14,7 +14,7 @@ from wellfield.sources.tables import Source, Tables, open_tables
 
 
 def check_shared_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Find keys that several model tables use, as happens if the sequence is not set after a push."""
+    """Find keys that several model tables use, as when the sequence is not set after a push."""
     tables, names = open_tables(spark, source), sorted(MODEL_TABLES)
     uses = union_all(
         tables[name].selectExpr("t_id", f"{1 << place} AS bit") for place, name in enumerate(names)
@@ -47,7 +47,7 @@ def check_undocumented_objects(spark: SparkSession, source: Source) -> DataFrame
         objects(tables)
         .join(linked, OBJECT, "left")
         .where("binding IS NOT TRUE")
-        .selectExpr("layer", "object_id AS t_id", f"{reason} AS reason", "coalesce(links, 0) AS links")
+        .selectExpr("layer", "object_id AS t_id", f"{reason} AS reason", "nvl(links, 0) AS links")
     )
 
 

@@ -59,11 +59,12 @@ def check_code_lists(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_document_values(spark: SparkSession, source: Source) -> DataFrame:
     """List the documents with a malformed URL, an unknown kind or an impossible municipality."""
-    return _check(spark, source, "value", "t_id", "column_name", "table_name", "bad_value", "severity")
+    columns = ("t_id", "column_name", "table_name", "bad_value", "severity")
+    return _check(spark, source, "value", *columns)
 
 
 def check_conditional_rules(spark: SparkSession, source: Source) -> DataFrame:
-    """List zones whose cantonal type does not fit their type, and statuses in force without date."""
+    """List zones whose cantonal type does not fit their type, and undated statuses in force."""
     return _check(spark, source, "condition", *_CELL, "bad_value", "severity")
 
 

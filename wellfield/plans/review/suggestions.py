@@ -30,7 +30,8 @@ def predict_zone_type(spark: SparkSession, source: Source, target: str | None =
     Zones grow from the catchment outwards, so the size of a member says most about its type.
     """
     zones = open_tables(spark, source)["legacy_zone"]
-    known = f"if({is_one_of('trim(zone)', TYPES['legacy_zone'])}, {model_type('legacy_zone')}, NULL)"
+    mapped = is_one_of("trim(zone)", TYPES["legacy_zone"])
+    known = f"if({mapped}, {model_type('legacy_zone')}, NULL)"
     largest_ring = f"array_max(transform(rings, ring -> abs({signed_area('ring')})))"
     shapes = checkpoint(
         zones.where(f"{IS_CURRENT} AND ({IS_SITE}) IS NOT TRUE")
@@ -63,8 +64,8 @@ def predict_document_kind(
         f"if({is_one_of('titel', DOCUMENT_KINDS)}, titel, NULL) AS known_kind",
         f"transform({words}, (word, place) -> concat(least(place, 3), word)) AS terms",
     )
-    hashing = HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="terms", outputCol="features")
-    examples = hashing.transform(examples)
+    hashing = HashingTF(numFeatures=TERM_BUCKETS, binary=True)
+    examples = hashing.setInputCol("terms").setOutputCol("features").transform(examples)
     return _suggested(examples, target, "t_id", "kind", "multinomial", fallback=DECISION)
 
 

@@ -34,7 +34,7 @@ def shape_outliers(spark: SparkSession, source: Source, threshold: float = 3.5)
 
     Size is the area within the outer ring; compactness is that area over the area of a circle with
     the same perimeter. Both are scored as robust standard deviations from the type's median, on a
-    log scale. A zone is listed if either score exceeds ``threshold``. Unlisted types form one group.
+    log scale. A zone is listed if either score exceeds ``threshold``. Unlisted types are one group.
     """
     zones = open_tables(spark, source)["protection_zone"].where(is_present("geometrie"))
     outer = "slice(geometrie, 1, 1)"
@@ -49,7 +49,7 @@ def shape_outliers(spark: SparkSession, source: Source, threshold: float = 3.5)
     ).selectExpr("*", "coalesce(try_divide(4 * pi() * area, pow(perimeter, 2)), 0) AS compactness")
     scales = {"size": "log1p(area)", "shape": "log(compactness + 1e-6)"}
     one_row_per_type = measured.groupBy("peers").agg(
-        *(F.expr(f"percentile_approx({v}, array(0.25, 0.5, 0.75)) AS {k}") for k, v in scales.items())
+        *(F.percentile_approx(F.expr(v), [0.25, 0.5, 0.75]).alias(k) for k, v in scales.items())
     )
     scores = (
         f"({v} - {k}[1]) / greatest(({k}[2] - {k}[0]) / {NORMAL_QUARTILE_RANGE}, {MIN_SPREAD}D) "

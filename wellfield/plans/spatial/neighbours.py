@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellfield.functions.geometry import canonical, is_present, shape_key
+from wellfield.functions.geometry import BOX, canonical, is_present, shape_key
 from wellfield.model import LAYERS
+from wellfield.operators import grid
 from wellfield.operators.frames import stacked
 from wellfield.operators.lookup import lookup
 from wellfield.operators.nearest import nearest
@@ -113,9 +114,12 @@ def contiguous_zones(spark: SparkSession, source: Source) -> DataFrame:
 
 def duplicate_polygons(spark: SparkSession, source: Source) -> DataFrame:
     """Find objects of one layer that were drawn twice, from any start and in either direction."""
-    drawn = stacked(open_tables(spark, source), LAYERS, "layer", "t_id", "geometrie")
+    drawn = grid.boxed(stacked(open_tables(spark, source), LAYERS, "layer", "t_id", "geometrie"))
+    drawn = drawn.withColumn("box", F.xxhash64("layer", *BOX)).drop(*BOX)
+    # The canonical form is costly, and only polygons that share their box can be equal.
+    shared_boxes = checkpoint(drawn.groupBy("box").count().where("count > 1"))
     forms = checkpoint(
-        drawn.where(is_present("geometrie"))
+        lookup(drawn, shared_boxes, "box", "left_semi")
         .withColumn("form", F.expr(canonical("geometrie")))
         .selectExpr("layer", "t_id", f"{shape_key('form')} AS shape")
     )

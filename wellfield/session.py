@@ -20,4 +20,5 @@ SETTINGS = {
 
 def build_session(name: str = "wellfield", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and resources come from ``spark-submit`` or ``extra``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(extra or {})}).getOrCreate()
+    settings = {**SETTINGS, **(extra or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

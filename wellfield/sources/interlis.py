@@ -36,7 +36,8 @@ TOPICS = {
         ),
         "protection_zone": (
             "GWSZone",
-            "Identifikator Geometrie Bemerkungen Typ KantonaleTypBezeichnung istAltrechtlich Status",
+            "Identifikator Geometrie Bemerkungen Typ KantonaleTypBezeichnung istAltrechtlich "
+            "Status",
         ),
         "site_document": ("RechtsvorschriftGWSAreal", "Rechtsvorschrift GWSAreal"),
         "zone_document": ("RechtsvorschriftGWSZone", "Rechtsvorschrift GWSZone"),
@@ -50,7 +51,7 @@ _ROLE_COLUMNS = {"Status": "astatus", "GWSAreal": "site_id", "GWSZone": "zone_id
 _ASSOCIATIONS = ("site_document", "zone_document")
 
 # Characters that XML 1.0 cannot hold in any form.
-FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\n": "&#10;", "\r": "&#13;"}
 
@@ -75,7 +76,7 @@ def transfer_lines(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     for topic, classes in TOPICS.items():
         sections.append(f'<{MODEL}.{topic} BID="{topic}">')
         sections += [
-            tables[table].selectExpr("t_id", f"{_object(topic, table)} AS line") for table in classes
+            tables[name].selectExpr("t_id", f"{_object(topic, name)} AS line") for name in classes
         ]
         sections.append(f"</{MODEL}.{topic}>")
     sections.append(_CLOSING)
@@ -92,7 +93,9 @@ def transfer_lines(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 def _object(topic: str, table: str) -> str:
     name, attributes = TOPICS[topic][table]
     tag = f"{MODEL}.{topic}.{name}"
-    identity = "''" if table in _ASSOCIATIONS else f"""' TID="', {_identifier(table, "t_id")}, '"'"""
+    identity = f"""' TID="', {_identifier(table, "t_id")}, '"'"""
+    if table in _ASSOCIATIONS:
+        identity = "NULL"
     children = ", ".join(_attribute(table, attribute) for attribute in attributes.split())
     return f"concat_ws('', '<{tag}', {identity}, '>', {children}, '</{tag}>')"
 

@@ -74,7 +74,7 @@ class Database:
         schema, table, options = SCHEMAS[name], self._table(name), dict(self.properties)
         stored = {column: self._column(name, column) for column in schema.names}
         listed = ", ".join(
-            f'ST_AsEWKB({value}) "{column}"' if column in _GEOMETRY_COLUMNS else f'{value} "{column}"'
+            (f"ST_AsEWKB({value})" if column in _GEOMETRY_COLUMNS else value) + f' "{column}"'
             for column, value in stored.items()
         )
         key = schema.names[0]

@@ -13,16 +13,19 @@ from pyspark.sql.types import StructField, StructType
 from wellfield.functions.text import literal
 from wellfield.model import BYTES, POLYGON, TEXT
 
-LAYOUT = {"file_format": "xml", "options": {"rootTag": "table", "rowTag": "row", "mode": "FAILFAST"}}
+LAYOUT = {
+    "file_format": "xml",
+    "options": {"rootTag": "table", "rowTag": "row", "mode": "FAILFAST"},
+}
 
-_FRAGILE_TEXT = r"(?U)\A\z|\A\s|\s\z|[\x00-\x08\x0B-\x1F\x7F-\x9F￾￿]"
+_FRAGILE_TEXT = r"(?U)\A\z|\A\s|\s\z|[\x00-\x08\x0B-\x1F\x7F-\x9F\x{FFFE}\x{FFFF}]"
 _NULL_RING = -1
 
 
 def to_elements(rows: DataFrame) -> DataFrame:
     """``rows`` in the form in which they are written."""
     return rows.selectExpr(
-        *(f"if({field.name} IS NULL, NULL, {_encoded(field)}) AS {field.name}" for field in rows.schema)
+        *(f"if({f.name} IS NULL, NULL, {_encoded(f)}) AS {f.name}" for f in rows.schema)
     )
 
 

@@ -82,4 +82,5 @@ def stream_document_checks(
     """Check the documents as a stream, and return each one's faults and whether it is accepted."""
     written = backfill(spark, source, target, ["legal_document"], start_document_checks)
     accepted = written[ACCEPTED].selectExpr("t_id", "faults", "true AS accepted")
-    return accepted.unionByName(written[QUARANTINED].selectExpr("t_id", "faults", "false AS accepted"))
+    quarantined = written[QUARANTINED].selectExpr("t_id", "faults", "false AS accepted")
+    return accepted.unionByName(quarantined)

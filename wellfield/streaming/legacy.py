@@ -44,7 +44,8 @@ def start_legacy_changes(
 def current_zones(tables: Tables) -> DataFrame:
     """The zones that `start_legacy_changes` holds, with their numbers of polygons."""
     members = f"{wkb.member_count('wkb_geometry')} AS members"
-    return tables["legacy_zone"].selectExpr("ogc_fid", "zone", "new_date", "rrbnr", "rrb_date", members)
+    attributes = ("ogc_fid", "zone", "new_date", "rrbnr", "rrb_date")
+    return tables["legacy_zone"].selectExpr(*attributes, members)
 
 
 def start_monthly_captures(

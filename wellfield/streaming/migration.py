@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wellfield.functions.geometry import point_count
 from wellfield.model import BIGINT, DATE, INT, TEXT, struct
-from wellfield.operators.frames import concurrently, literal_rows, union_all
+from wellfield.operators.frames import concurrently, count_each, literal_rows
 from wellfield.plans.migration import rows
 from wellfield.plans.migration.features import SELECTIONS, decisions, features
 from wellfield.sources.scratch import checkpoint
@@ -40,7 +40,8 @@ def stream_migrate_sectors(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Migrate inflow areas and sectors from two streams, each polygon exactly once."""
-    written = backfill(spark, source, target, SELECTIONS["protection_sector"], start_migrate_sectors)
+    names = SELECTIONS["protection_sector"]
+    written = backfill(spark, source, target, names, start_migrate_sectors)
     points = f"{point_count('geometrie')} AS points"
     return written["protection_sector"].selectExpr("bemerkungen", "t_id", "typ", points)
 
@@ -91,17 +92,13 @@ def stream_migrate_zones(
         "documents": ("legal_document", f"t_id - (t_id - 1) % {rows.BLOCK}"),
         "links": ("zone_document", f"rechtsvorschrift - (rechtsvorschrift - 1) % {rows.BLOCK}"),
     }
-    counts = (
-        union_all(
-            written[table].selectExpr(f"{status} AS astatus", f"'{counter}' AS counter")
-            for counter, (table, status) in owners.items()
-        )
-        .groupBy("astatus")
-        .agg(*(F.expr(f"count_if(counter = '{counter}') AS {counter}") for counter in owners))
-    )
+    owned = {
+        counter: written[table].selectExpr(f"{status} AS astatus")
+        for counter, (table, status) in owners.items()
+    }
     return (
         written["decision"]
         .join(written["legal_status"].withColumnRenamed("t_id", "astatus"), "astatus")
-        .join(counts, "astatus")
+        .join(count_each("astatus", owned), "astatus")
         .selectExpr("year(rrb_date) AS decision_year", "rrbnr", "rechtskraftdatum", *owners)
     )

@@ -49,7 +49,8 @@ def start_parish_progress(
         change.append("binding_link", lookup(batch, change["binding_document"], "document_id"))
         touched = batch.select(OBJECT).distinct().join(change["open_object"], OBJECT, "left_anti")
         counted = document_counts(change["binding_link"].join(touched, OBJECT))
-        change.append("open_object", counted.where("is_open").selectExpr(*OBJECT, f"{number}L batch"))
+        opened = counted.where("is_open").selectExpr(*OBJECT, f"{number}L AS batch")
+        change.append("open_object", opened)
         progress = (
             change["open_object"]
             .where(f"batch = {number}")
@@ -80,7 +81,8 @@ def start_publication(
     """Keep the document lists in ``published_zone`` current; a batch rewrites only its zones."""
     if "published_zone" not in store.snapshot():
         zones = static["protection_zone"].select("t_id", "typ", "astatus")
-        unlinked = lookup(zones, statuses(static, "rechtskraftdatum"), "astatus", "left").selectExpr(
+        dated = lookup(zones, statuses(static, "rechtskraftdatum"), "astatus", "left")
+        unlinked = dated.selectExpr(
             "* EXCEPT (astatus)",
             "CAST(array() AS array<bigint>) AS document_ids",
             "CAST(array() AS array<string>) AS urls",
@@ -90,18 +92,20 @@ def start_publication(
 
     def apply(batch: DataFrame, change: Transaction) -> None:
         touched = change["published_zone"].join(batch.select("t_id").distinct(), "t_id")
-        pairs = touched.selectExpr("t_id", "explode(document_ids) AS document_id").unionByName(batch)
+        listed = touched.selectExpr("t_id", "explode(document_ids) AS document_id")
+        pairs = listed.unionByName(batch)
         lists = (
             lookup(pairs.distinct(), documents(static, "textimweb"), "document_id", keys_like=batch)
             .groupBy("t_id")
             .agg(F.expr("sort_array(collect_list(struct(document_id, textimweb))) AS list"))
-            .selectExpr("t_id", "list.document_id AS document_ids", "array_compact(list.textimweb) urls")
+            .withColumn("document_ids", F.col("list.document_id"))
+            .withColumn("urls", F.array_compact("list.textimweb"))
         )
         updated = touched.drop("document_ids", "urls").join(lists, "t_id")
         change.merge("published_zone", updated, ["t_id"])
 
-    arrivals = streams["zone_document"].selectExpr("zone_id AS t_id", "rechtsvorschrift AS document_id")
-    return start(arrivals.dropna(), store, apply, trigger)
+    ends = ("zone_id AS t_id", "rechtsvorschrift AS document_id")
+    return start(streams["zone_document"].selectExpr(*ends).dropna(), store, apply, trigger)
 
 
 def stream_publication(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

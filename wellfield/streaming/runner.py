@@ -25,7 +25,8 @@ def watch(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def start(
@@ -43,7 +44,7 @@ def start(
 
     def commit(batch: DataFrame, number: int) -> None:
         if output_mode == "update":
-            # Computing the batch also updates Spark's state, which must happen once, skipped or not.
+            # Computing a batch also updates Spark's state; that must happen once, skipped or not.
             batch = checkpoint(batch, store.spark)
         change = store.begin()
         if number > change.notes.get(LAST_BATCH, -1):
