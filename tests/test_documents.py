@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import exact, expected
-from tests.support.dataset import assert_rows
+from tests.support.dataset import Dataset, assert_rows
 from wellfield.plans.documents.decisions import documents_by_decision, zone_dossiers
 from wellfield.plans.documents.statistics import approx_link_cardinalities
 from wellfield.sources.store import Store
@@ -39,6 +39,20 @@ def test_dossiers_follow_chains_of_shared_provisions(spark, data):
     assert_rows(zone_dossiers(spark, data.folder), rows)
 
 
+def test_absent_zone_joins_no_dossiers(spark, tmp_path):
+    links = [(10, 1), (10, 2), (11, 1), (11, 3)]
+    tables = {
+        "protection_zone": [{"t_id": 2}, {"t_id": 3}],
+        "legal_document": [{"t_id": key, "art": "Rechtsvorschrift"} for key in (10, 11)],
+        "zone_document": [
+            {"t_id": key, "rechtsvorschrift": document, "zone_id": zone}
+            for key, (document, zone) in enumerate(links)
+        ],
+    }
+    dossiers = zone_dossiers(spark, Dataset.write(tmp_path, tables).folder)
+    assert_rows(dossiers, [(2, 2, 1, 1), (3, 3, 1, 1)])
+
+
 def test_estimated_cardinalities_are_close(spark, data):
     _, rows = data.sql(
         """SELECT year(publiziertab), art, count(*),

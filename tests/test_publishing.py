@@ -22,7 +22,7 @@ from wellfield.sources.tables import open_tables
 
 def part_files(spark, store: str, table: str) -> list[Path]:
     folders = Store(spark, store).snapshot().locations(table)
-    return sorted(file for folder in folders for file in Path(urlparse(folder).path).glob("part-*"))
+    return sorted(file for uri in folders for file in Path(urlparse(uri).path).rglob("part-*"))
 
 
 def test_published_layer_lists_each_document_once(spark, data):

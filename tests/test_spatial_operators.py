@@ -10,12 +10,18 @@ from tests.support import exact
 from tests.support.dataset import assert_rows, grouped, plain
 from tests.support.made_up import X0, Y0, circle, drawn_polygon, rectangle
 from wellfield.model import BIGINT, POLYGON, struct
-from wellfield.operators import dissolve, tiling
+from wellfield.operators import dissolve, grid, tiling
+from wellfield.operators.components import with_component
 from wellfield.operators.coverage import covered_areas
 from wellfield.operators.frames import literal_rows
 from wellfield.operators.nearest import nearest
-from wellfield.operators.shapes import touching_groups
-from wellfield.operators.spatial_join import meeting_any, meeting_pairs, shared_areas
+from wellfield.operators.spatial_join import (
+    contacts,
+    first_partner,
+    meeting_any,
+    meeting_pairs,
+    shared_areas,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -69,16 +75,33 @@ def test_crowded_cell_is_split(spark):
     assert laid_out.left.groupBy(laid_out.keys).count().agg(F.max("count")).first()[0] <= 12
 
 
-def test_touching_groups_equal_those_of_all_pairs(spark):
+def test_contacts_connect_what_all_pairs_connect(spark):
     keys = range(len(LEFT))
     pairs = [(i, j) for i, j in combinations(keys, 2) if exact.meet(LEFT[i], LEFT[j])]
     wanted = exact.components(keys, pairs)
-    result = touching_groups(frame(spark, "key", LEFT), "key").collect()
+    shapes = frame(spark, "key", LEFT)
+    result = with_component(shapes.select("key"), "key", contacts(shapes, "key")).collect()
     found = grouped(result, lambda row: row.component)
-    groups = {frozenset(row.shape_id for row in rows) for rows in found.values()}
+    groups = {frozenset(row.key for row in rows) for rows in found.values()}
     assert groups == set(map(frozenset, wanted.values()))
 
 
+def test_pile_needs_few_edges(spark):
+    pile = [[circle(shift / 8, 0, 300, 7)] for shift in range(3000, 3400)]
+    assert contacts(frame(spark, "key", pile), "key").count() < 20 * len(pile)
+
+
+def test_first_partner_among_copies(spark):
+    square, beside = [rectangle(100, 100, 900, 900)], [rectangle(901, 100, 1000, 900)]
+    left, right = frame(spark, "a", [square] * 20), frame(spark, "b", [beside] * 7 + [square] * 20)
+    assert_rows(first_partner(left, right, "a", "b"), [(key, 7) for key in range(20)])
+
+
+def test_sliver_gets_the_tiles_along_its_way_only(spark):
+    sliver = grid.boxed(frame(spark, "key", LEFT[-2:-1])).withColumn("size", F.lit(1024.0))
+    assert 2500 < grid.cut(sliver).count() < 2500 * 1122 / 50
+
+
 def test_large_group_is_dissolved_in_a_tree(spark):
     cells = [(x, y) for x in range(0, 90, 10) for y in range(0, 90, 10) if (x, y) != (40, 40)]
     polygons = [[rectangle(x, y, x + 10, y + 10)] for x, y in [*cells, (500, 500)]]

@@ -1,6 +1,8 @@
 """Commits of several tables, upserts, and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -57,6 +59,14 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_discarding_checkpoints_spares_stores(spark):
+    saved = scratch.checkpoint(spark.range(3))
+    files, written = saved.inputFiles(), replace_tables(spark, None, {"a": saved})
+    scratch.discard_checkpoints(spark)
+    assert not any(Path(urlparse(file).path).exists() for file in files)
+    assert written["a"].count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

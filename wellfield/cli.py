@@ -18,6 +18,7 @@ from wellfield.plans.migration.pull import load_deliveries
 from wellfield.plans.publishing.exchange import export_xml, import_xml
 from wellfield.plans.quality.validation import validate_model
 from wellfield.session import build_session
+from wellfield.sources.scratch import discard_checkpoints
 
 # How to parse a parameter, by its annotation. All others are text.
 _PARSING = {
@@ -37,13 +38,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wellfield").setLevel(logging.INFO)
 
-    result = job(build_session(f"wellfield {job.__name__}"), **options)
-    if isinstance(result, DataFrame):
-        if output:
+    spark = build_session(f"wellfield {job.__name__}")
+    try:
+        result = job(spark, **options)
+        if isinstance(result, DataFrame) and output:
             result.write.parquet(output)
-        else:
+        elif isinstance(result, DataFrame):
             result.show(30, truncate=60)
-    return int(job is validate_model and not result.where("severity = 'hard'").isEmpty())
+        return int(job is validate_model and not result.where("severity = 'hard'").isEmpty())
+    finally:
+        discard_checkpoints(spark)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,18 +25,17 @@ def _common_area(*operands: pa.Array) -> pa.Array:
     """
     rows = len(operands[0])
     parts = [Segments.of_multipolygons(operand) for operand in operands]
-    left, right = np.full((len(parts), rows), np.inf), np.full((len(parts), rows), -np.inf)
-    for index, part in enumerate(parts):
-        np.minimum.at(left[index], part.group, part.start.real)
-        np.maximum.at(right[index], part.group, part.end.real)
-    left, right = left.max(axis=0), right.min(axis=0)
-
+    left, right = _common_range(parts, np.real, rows)
+    low, high = _common_range(parts, np.imag, rows)
     edges = Segments.joined(parts)
     operand = np.repeat(np.arange(len(parts)), [len(part.group) for part in parts])
     inside = (edges.start.real < right[edges.group]) & (edges.end.real > left[edges.group])
     edges, operand = edges.take(inside), operand[inside]
 
-    borders = _strip_borders(edges, left, right)
+    # Edges above or below the common box count for parity, but their ends need no strips.
+    ends = edges.start.imag, edges.end.imag
+    near = (np.maximum(*ends) >= low[edges.group]) & (np.minimum(*ends) <= high[edges.group])
+    borders = _strip_borders(edges.take(near), left, right)
     in_one_row = borders.real[1:] == borders.real[:-1]
     strips, widths = borders[:-1][in_one_row], np.diff(borders.imag)[in_one_row]
     # Heights are taken from a point of the row: raw coordinates in the millions would cost digits.
@@ -43,7 +44,7 @@ def _common_area(*operands: pa.Array) -> pa.Array:
     for edge, strip in edges.spanning(strips):
         start, along = edges.start[edge], edges.end[edge] - edges.start[edge]
         run = strips.imag[strip] - start.real + widths[strip] / 2
-        height = start.imag - level[edges.group[edge]] + run / along.real * along.imag
+        height = start.imag - level[edges.group[edge]] + (run / along.real).clip(0, 1) * along.imag
         upwards = np.argsort(strip + 1j * height, kind="stable")
         edge, strip, height = edge[upwards], strip[upwards], height[upwards]
         floor = np.flatnonzero(_all_cover_above(operand[edge], edges.owner[edge], len(parts)))
@@ -64,12 +65,26 @@ def _all_cover_above(operand: np.ndarray, polygon: np.ndarray, operands: int) ->
     return covered
 
 
+def _common_range(parts: list[Segments], axis: Callable, rows: int) -> tuple[np.ndarray, ...]:
+    """Per row, the range along ``axis`` that all operands reach."""
+    least, most = np.full((len(parts), rows), np.inf), np.full((len(parts), rows), -np.inf)
+    for index, part in enumerate(parts):
+        np.minimum.at(least[index], part.group, np.minimum(axis(part.start), axis(part.end)))
+        np.maximum.at(most[index], part.group, np.maximum(axis(part.start), axis(part.end)))
+    return least.max(axis=0), most.min(axis=0)
+
+
 def _strip_borders(edges: Segments, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The x of every end and crossing between ``left`` and ``right``, as ``row + x * 1j``."""
+    """``left``, ``right`` and the x of every end and crossing between, as ``row + x * 1j``."""
     one, other = edges.close_pairs()
-    a, b, c, d = edges.sides(one, other)
-    crossing = (a * b < 0) & (c * d < 0)
-    one, other = one[crossing], other[crossing]
-    row = np.concatenate([edges.group, edges.group, edges.group[one]])
-    x = np.concatenate([edges.start, edges.end, edges.crossing_points(one, other)]).real
-    return np.unique(row + 1j * x.clip(left[row], right[row]))
+    along = edges.end - edges.start
+    turn = (along[one].conj() * along[other]).imag
+    lead = ((edges.start[other] - edges.start[one]).conj() * along[other]).imag
+    # Where the lines cross; a border too many does no harm.
+    share = np.divide(lead, turn, out=np.zeros_like(turn), where=turn != 0).clip(0, 1)
+    crossings = edges.start.real[one] + share * along.real[one]
+    wide = np.flatnonzero(left < right)
+    row = np.concatenate([wide, wide, edges.group, edges.group, edges.group[one]])
+    x = np.concatenate([left[wide], right[wide], edges.start.real, edges.end.real, crossings])
+    borders = np.sort(row + 1j * x.clip(left[row], right[row]), kind="stable")
+    return borders[np.diff(borders, prepend=-1) != 0]

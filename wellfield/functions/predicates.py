@@ -16,6 +16,7 @@ from wellfield.functions.segments import (
     Segments,
     distance_to_edge,
     in_steps,
+    pack,
     ranges,
     side,
     vectorised,
@@ -37,6 +38,14 @@ def distance(a: str, b: str) -> Column:
     return vectorised(_distance, DOUBLE, a, b)
 
 
+def meets_box(polygons: pa.Array, *box: np.ndarray) -> np.ndarray:
+    """Within a batch: whether each polygon meets its box (xmin, ymin, xmax, ymax)."""
+    left, bottom, right, top = box
+    corners = [left + 1j * bottom, right + 1j * bottom, right + 1j * top, left + 1j * top]
+    ring = np.column_stack([*corners, np.full(len(left), np.nan)])
+    return np.asarray(_meet_within(polygons, pack(ring.ravel(), np.full(len(left), 5)), *box))
+
+
 def _meet_within(a: pa.Array, b: pa.Array, *window: pa.Array) -> pa.Array:
     both, met = [Segments.of_polygons(a), Segments.of_polygons(b)], np.zeros(len(a), bool)
     for own, other in (both, both[::-1]):

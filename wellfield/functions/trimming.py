@@ -7,9 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.types import ArrayType
 
+from wellfield.functions.predicates import meets_box
 from wellfield.functions.segments import nest, pack, ranges, unpack, vectorised
 from wellfield.model import BIGINT, BYTES, struct
 
+# A span this many cells wide and high is given up if the polygon misses it. A sliver that reaches
+# for a stray point then costs the cells along its way, not those of its box.
+VAST_SPAN = 8
+
 _TILE = struct(cx=BIGINT, cy=BIGINT, geometrie=BYTES)
 
 
@@ -18,6 +23,7 @@ def trimmed_to_cells(polygon: str, size: str, *span: str) -> Column:
 
     A run of points beyond one side of a cell shrinks to its two ends. The chord that replaces it
     lies beyond that side too, so within the cell nothing changes and no coordinate is altered.
+    Cells that the polygon does not meet may be left out.
     """
     return vectorised(_trim_to_cells, ArrayType(_TILE), polygon, size, *span)
 
@@ -33,7 +39,13 @@ def _trim_to_cells(polygons: pa.Array, sizes: pa.Array, *span: pa.Array) -> pa.A
         tiles.append(pa.StructArray.from_arrays([*first[:, done], parts], _TILE.names))
         rows.append(row[done])
 
-        parent = np.repeat(np.flatnonzero(~done), 2)
+        wanted = ~done
+        vast = (last - first).min(axis=0) >= VAST_SPAN
+        if vast.any():
+            box = np.concatenate([first, last + 1])[:, vast] * sizes.to_numpy()[row[vast]]
+            wanted[vast] = meets_box(pack(points[np.repeat(vast, lengths)], lengths[vast]), *box)
+
+        parent = np.repeat(np.flatnonzero(wanted), 2)
         row, first, last = row[parent], first[:, parent], last[:, parent]
         half = np.arange(len(parent))
         axis, upper = (last - first).argmax(axis=0), half % 2 == 1

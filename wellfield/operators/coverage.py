@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wellfield.functions.area import common_area
 from wellfield.functions.geometry import BOX, rectangle
 from wellfield.operators import dissolve, grid
+from wellfield.operators.frames import union_all
 from wellfield.operators.tiling import Tiling
 from wellfield.sources.scratch import checkpoint, checkpoint_with
 
@@ -22,20 +23,7 @@ def covered_areas(regions: DataFrame, cover: DataFrame) -> DataFrame:
     size = land.selectExpr(f"max({grid.fitting_size(grid.CELL_SIZE)})").first()[0] or grid.CELL_SIZE
     land = grid.cut(land.withColumn("size", F.lit(size)))
     tiles = checkpoint(_tiles_over(land, grid.boxed(cover.select("kind", "geometrie")), size))
-
-    for _ in range(grid.MAX_REFINEMENTS):
-        factors, crowded_cells = checkpoint_with(
-            tiles.groupBy(*grid.CELL)
-            .agg(F.count("*").alias("tiles"), F.expr(f"{grid.split_factor()} AS factor"))
-            .where(f"tiles > {dissolve.SMALL_GROUP} AND factor > 1")
-            .withColumn("factor", F.expr("least(factor, pow(2, ceil(log(4, tiles / 16 + 1))))")),
-            "count(*)",
-        )
-        if not crowded_cells:
-            break
-        land = grid.refine(land, factors, grid.CELL)
-        tiles = checkpoint(grid.refine(tiles, factors, grid.CELL))
-
+    land, tiles = _without_crowds(land, tiles)
     plots = land.groupBy("region", *grid.CELL).agg(
         F.collect_list("geometrie").alias("plot"),
         *(F.expr(f"{name[1:]}({name}) AS {name}") for name in BOX),
@@ -50,6 +38,26 @@ def covered_areas(regions: DataFrame, cover: DataFrame) -> DataFrame:
     )
 
 
+def _without_crowds(land: DataFrame, tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the cells with many tiles, on both sides, until they hold a few each or a pile."""
+    cell, settled = list(grid.CELL), []
+    enough = f"pow(2, ceil(log(4, 4 * tiles / {dissolve.SMALL_GROUP})))"
+    for _ in range(grid.MAX_REFINEMENTS):
+        factors, crowded_cells = checkpoint_with(
+            tiles.groupBy(cell)
+            .agg(F.count("*").alias("tiles"), F.expr(f"{grid.split_factor()} AS factor"))
+            .where(f"tiles > {dissolve.SMALL_GROUP} AND factor > 1")
+            .withColumn("factor", F.expr(f"least(factor, {enough})")),
+            "count(*)",
+        )
+        if not crowded_cells:
+            break
+        land = grid.refine(land, factors, cell)
+        settled.append(tiles.join(factors, cell, "left_anti"))
+        tiles = checkpoint(grid.refine(tiles.join(factors, cell, "left_semi"), factors, cell))
+    return land, union_all([tiles, *settled])
+
+
 def _tiles_over(land: DataFrame, shapes: DataFrame, size: float) -> DataFrame:
     """Tile ``shapes`` like the land. Those too large to tile whole are cut only where land is."""
     fits = f"{grid.fitting_size(size)} = {size}D"

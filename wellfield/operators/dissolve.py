@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from wellfield.functions.outline import outline, packed_outline
 from wellfield.model import BYTES
+from wellfield.operators import grid
+from wellfield.operators.components import with_component
 from wellfield.operators.lookup import lookup
 from wellfield.operators.numbering import number_rows
-from wellfield.operators.shapes import touching_groups
-from wellfield.sources.scratch import checkpoint_with
+from wellfield.operators.spatial_join import contacts
+from wellfield.sources.scratch import checkpoint, checkpoint_with
 
 # Groups up to this size are united in one go.
 SMALL_GROUP = 64
@@ -31,7 +33,8 @@ def dissolve(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     large, largest = _large_groups(rows, by)
     parts = _collected(lookup(rows, large, by, "left_anti"), by)
     if largest:
-        clusters = touching_groups(lookup(rows, large, by, "left_semi"), key, by)
+        members = checkpoint(grid.boxed(lookup(rows, large, by, "left_semi")))
+        clusters = with_component(members, key, contacts(members, key, by))
         parts = parts.unionByName(gather(clusters, [*by, "component"]).drop("component"))
     return parts.select(*by, outline("parts").alias("pieces")).select(
         *by, F.explode("pieces").alias("geometrie")

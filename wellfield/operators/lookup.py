@@ -38,7 +38,8 @@ def lookup(
     cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in parts.items())
     part_count = f"CASE {_key_hash(keys)} {cases} ELSE 1 END"
     # The salt depends only on the row's content, so a retried task repeats its output.
-    salted = rows.withColumn("_part", F.expr(f"int(pmod(xxhash64(*), {part_count}))"))
+    salt = f"if({part_count} = 1, 0, int(pmod(xxhash64(*), {part_count})))"
+    salted = rows.withColumn("_part", F.expr(salt))
     repeated = table.withColumn("_part", F.expr(f"explode(sequence(0, {part_count} - 1))"))
     return salted.join(repeated, [*keys, "_part"], how).drop("_part")
 

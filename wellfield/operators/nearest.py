@@ -33,8 +33,8 @@ def nearest(
         .pairs()
         .select("seeker", "candidate")
         .distinct()
-        .join(candidates.selectExpr("candidate", "geometrie AS other"), "candidate")
-        .join(seekers, "seeker")
+        .join(candidates.selectExpr("candidate", "geometrie AS other").hint("merge"), "candidate")
+        .join(seekers.hint("merge"), "seeker")
     )
     gap = distance("geometrie", "other")
     distances = checkpoint(pairs.select("seeker", "candidate", gap.alias("distance")))

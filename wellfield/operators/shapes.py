@@ -1,4 +1,4 @@
-"""Groups of polygons: equal ones, and those that hang together."""
+"""Copies of a polygon as one row."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellfield.functions.geometry import box_columns, is_present, shape_key
-from wellfield.operators.components import with_component
-from wellfield.operators.spatial_join import contacts
 from wellfield.sources.scratch import checkpoint
 
 
@@ -24,12 +22,3 @@ def distinct_shapes(rows: DataFrame, by: Sequence[str] = (), *aggregates: str) -
         .agg(F.expr("any_value(geometrie) AS geometrie"), *map(F.expr, aggregates))
         .selectExpr("*", *box_columns("geometrie"))
     )
-
-
-def touching_groups(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
-    """The `distinct_shapes`, with one ``component`` for all that a chain of contacts joins.
-
-    Only polygons with equal values of ``within`` can be in contact.
-    """
-    shapes = distinct_shapes(rows, within, f"min({key}) AS shape_id")
-    return with_component(shapes, "shape_id", contacts(shapes, "shape_id", within))

@@ -16,6 +16,7 @@ from wellfield.functions.outline import outline
 from wellfield.functions.predicates import meet_within
 from wellfield.operators import grid
 from wellfield.operators.components import connected_components
+from wellfield.operators.frames import union_all
 from wellfield.operators.tiling import PAIR_COLUMNS, Tiling
 from wellfield.sources.scratch import checkpoint
 
@@ -25,54 +26,67 @@ PIVOTS = 8
 
 def meeting_pairs(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """The distinct combinations of carried columns whose polygons meet."""
-    return _meeting(Tiling.of(left, right, on))
+    return _meeting(Tiling.of(left, right, on)).distinct()
+
+
+def first_partner(
+    left: DataFrame, right: DataFrame, key: str, partner: str, on: Sequence[str] = ()
+) -> DataFrame:
+    """For each ``key`` on the left that meets any right polygon, the lowest ``partner`` it meets.
+
+    Of the copies in a pile only the lowest can be that partner, so the others are not paired.
+    """
+    calm, piled = Tiling.of(left, right, on).apart()
+    pairs = _meeting(calm, [key, partner])
+    if piled:
+        lowest = F.min(partner).alias(partner)
+        originals = piled.right.groupBy(*piled.keys, *BOX, "geometrie").agg(lowest)
+        pairs = pairs.unionByName(_meeting(piled.with_tiles(piled.left, originals), [key, partner]))
+    return pairs.groupBy(key).agg(F.min(partner).alias(partner))
 
 
 def meeting_any(left: DataFrame, right: DataFrame, key: str, on: Sequence[str] = ()) -> DataFrame:
     """The distinct values of ``key`` whose left polygon meets some right one.
 
     One partner is enough, so in a pile a few pivots settle most keys. Only the keys that they leave
-    open are paired with the whole pile.
+    open are paired with all distinct polygons of the pile.
     """
-    tiling = Tiling.of(left, right, on)
-    if tiling.piles is None:
-        return _meeting(tiling, columns=[key])
-    left, right = checkpoint(tiling.left), checkpoint(tiling.right)
-    settled = checkpoint(_meeting(tiling.with_tiles(left, _pivots(right, tiling)), columns=[key]))
-    rest = tiling.with_tiles(left.join(settled, key, "left_anti"), right)
-    return settled.unionByName(_meeting(rest, columns=[key]))
+    calm, piled = Tiling.of(left, right, on).apart()
+    found = [_meeting(calm, [key])]
+    if piled:
+        settled = checkpoint(_meeting(_against_pivots(piled), [key]).distinct())
+        unsettled = piled.left.join(settled, key, "left_anti")
+        originals = piled.right.select(*piled.keys, *BOX, "geometrie").distinct()
+        found += [settled, _meeting(piled.with_tiles(unsettled, originals), [key])]
+    return union_all(found).distinct()
 
 
 def contacts(shapes: DataFrame, key: str, on: Sequence[str] = ()) -> DataFrame:
-    """Edges ``(a, b)`` between keys that connect boxed polygons just as all meeting pairs would.
+    """Edges ``(a, b)`` between keys that connect the polygons just as all meeting pairs would.
 
     A pile of n polygons needs n edges, not all its pairs. Pivots first join it into families. The
     largest family of a cell then need not be paired with itself; all other pairs are still tested.
     """
-    sides = (shapes.selectExpr(f"{key} AS {end}", *on, *BOX, "geometrie") for end in "ab")
-    tiling = Tiling.of(*sides, on)
-    if tiling.piles is None:
-        return _meeting(tiling, "a < b", ["a", "b"])
-    left, right = checkpoint(tiling.left), checkpoint(tiling.right)
-    stars = _meeting(tiling.with_tiles(left, _pivots(right, tiling)), "a != b")
-    families = checkpoint(connected_components(stars))
-    left, right = (
-        tiles.join(families.toDF(end, "family"), end, "left")
-        .withColumn(end, F.coalesce("family", end))
-        .drop("family")
-        for tiles, end in ((left, "a"), (right, "b"))
-    )
-    # Only on the first grid does every pair come in both orders, so that one order may go.
-    largest = (
-        left.join(tiling.piles.where("grid = 0"), tiling.keys, "left_semi")
-        .groupBy(*tiling.keys, "a")
-        .count()
-        .groupBy(tiling.keys)
-        .agg(F.expr("max(struct(count, a)).a AS a"))
-    )
-    others = left.join(checkpoint(largest), [*tiling.keys, "a"], "left_anti")
-    between_families = _meeting(tiling.with_tiles(others, right), "a != b", ["a", "b"])
-    return families.toDF("b", "a").unionByName(between_families)
+    ends = ["a", "b"]
+    sides = (shapes.selectExpr(f"{key} AS {end}", *on, "geometrie") for end in ends)
+    calm, piled = Tiling.of(*sides, on).apart()
+    edges = [_meeting(calm, ends, "a < b")]
+    if piled:
+        families = checkpoint(connected_components(_meeting(_against_pivots(piled), ends)))
+        left, right = (
+            tiles.join(families.toDF(end, "family"), end, "left")
+            .withColumn(end, F.coalesce("family", end))
+            .drop("family")
+            .distinct()
+            for tiles, end in ((piled.left, "a"), (piled.right, "b"))
+        )
+        # Only on the first grid does every pair come in both orders, so that one order may go.
+        sizes = left.where("grid = 0").groupBy(*piled.keys, "a").count()
+        largest = sizes.groupBy(piled.keys).agg(F.expr("max(struct(count, a)).a AS a"))
+        others = checkpoint(left.join(checkpoint(largest), [*piled.keys, "a"], "left_anti"))
+        between_families = _meeting(piled.with_tiles(others, right), ends, "a != b")
+        edges += [families.toDF("b", "a"), between_families]
+    return union_all(edges)
 
 
 def shared_areas(left: DataFrame, right: DataFrame, where: str = "true") -> DataFrame:
@@ -94,14 +108,16 @@ def disjoint_members(rows: DataFrame) -> DataFrame:
     return checkpoint(grid.boxed(united.withColumn("geometrie", member).drop("united")))
 
 
-def _meeting(tiling: Tiling, where: str = "true", columns: Sequence[str] = ()) -> DataFrame:
+def _meeting(tiling: Tiling, columns: Sequence[str] = (), where: str = "true") -> DataFrame:
+    """``columns``, by default all carried ones, once for each cell that shows a pair to meet."""
     pairs = tiling.pairs().where(where)
     meet = meet_within("left_part", "right_part", BOX).alias("meet")
     tested = pairs.select(*(columns or pairs.drop(*PAIR_COLUMNS).columns), meet)
-    return tested.where("meet").drop("meet").distinct()
+    return tested.where("meet").drop("meet")
 
 
-def _pivots(right: DataFrame, tiling: Tiling) -> DataFrame:
-    """About `PIVOTS` of the right tiles of each pile."""
-    chosen = f"pmod(xxhash64({', '.join(right.columns)}), right_tiles) < {PIVOTS}"
-    return right.join(tiling.piles, tiling.keys).where(chosen).select(right.columns)
+def _against_pivots(piled: Tiling) -> Tiling:
+    """All left tiles of each pile, and about `PIVOTS` of its right ones."""
+    chosen = f"pmod(xxhash64({', '.join(piled.right.columns)}), right_tiles) < {PIVOTS}"
+    pivots = piled.right.join(piled.piles, piled.keys).where(chosen).select(piled.right.columns)
+    return piled.with_tiles(piled.left, pivots)

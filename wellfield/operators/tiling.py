@@ -71,6 +71,15 @@ class Tiling:
             tiles = [grid.refine(side, piles, keys) for side in tiles]
         return cls(*tiles, keys, piles)
 
+    def apart(self) -> tuple[Tiling, Tiling | None]:
+        """The cells without piles, and those with piles, if any; the latter are checkpointed."""
+        if self.piles is None:
+            return self, None
+        sides = self.left, self.right
+        calm = (tiles.join(self.piles, self.keys, "left_anti") for tiles in sides)
+        piled = (checkpoint(tiles.join(self.piles, self.keys, "left_semi")) for tiles in sides)
+        return Tiling(*calm, self.keys), Tiling(*piled, self.keys, self.piles)
+
     def with_tiles(self, left: DataFrame, right: DataFrame) -> Tiling:
         """The same cells with fewer tiles, and the piles that remain among those."""
         piles, _ = _crowded_cells(_boxes(left, right, self.keys), self.keys)

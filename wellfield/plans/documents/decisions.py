@@ -57,10 +57,11 @@ def zone_dossiers(spark: SparkSession, source: Source) -> DataFrame:
     """Group the zones into dossiers: sets that shared legal provisions chain together."""
     tables = open_tables(spark, source)
     provisions = documents(tables, where=f"art = '{BINDING}'")
-    links = checkpoint(lookup(_zone_links(tables), provisions, "document_id"))
+    zones = tables["protection_zone"].selectExpr("t_id AS zone_id")
+    links = lookup(_zone_links(tables), provisions, "document_id")
+    links = checkpoint(links.join(zones, "zone_id"))
     # Each document is counted for the first of its zones, which all lie in one dossier.
     owned = links.groupBy("document_id").agg(F.min("zone_id").alias("zone_id"))
-    zones = tables["protection_zone"].selectExpr("t_id AS zone_id")
     zones = zones.join(owned.groupBy("zone_id").count(), "zone_id", "left")
     members = with_component(zones, "zone_id", edges_through(links, "zone_id", "document_id"))
     dossiers = members.groupBy("component").agg(

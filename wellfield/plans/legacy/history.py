@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from wellfield.functions import wkb
 from wellfield.functions.geometry import total_ring_area
 from wellfield.model import LEGACY_CODE_COLUMNS
+from wellfield.operators import grid
 from wellfield.operators.frames import union_all
+from wellfield.operators.lookup import lookup
 from wellfield.operators.reachability import chain_ends
-from wellfield.operators.shapes import distinct_shapes
-from wellfield.operators.spatial_join import meeting_pairs
+from wellfield.operators.spatial_join import first_partner
 from wellfield.plans.migration.features import polygons
 from wellfield.sources.scratch import checkpoint
 from wellfield.sources.tables import Source, open_tables
@@ -60,24 +61,14 @@ def legacy_version_chains(spark: SparkSession, source: Source) -> DataFrame:
     the first entered row with the same code that began on its archive date and meets its geometry.
     """
     zones = open_tables(spark, source)["legacy_zone"]
-    parts = checkpoint(
-        polygons(
-            zones.where("zone IS NOT NULL AND new_date IS NOT NULL").selectExpr(
-                "* EXCEPT (zone, rrbnr, rrb_date)", "trim(zone) AS code"
-            )
-        )
-    )
-    ended = parts.where("archive = 1 AND archive_date > new_date").selectExpr(
-        "ogc_fid AS origin", "code", "archive_date AS day", "geometrie"
-    )
-    begun = distinct_shapes(
-        parts.withColumnRenamed("new_date", "day"), ["code", "day"], "min(ogc_fid) AS target"
-    )
-    successors = checkpoint(
-        meeting_pairs(ended, begun.drop("shape"), on=["code", "day"])
-        .groupBy("origin")
-        .agg(F.min("target").alias("target"))
-    )
+    shape, handover = ("trim(zone) AS code", "wkb_geometry"), ["code", "day"]
+    ended = zones.where("archive = 1 AND archive_date > new_date")
+    ended = ended.selectExpr("ogc_fid AS origin", "archive_date AS day", *shape)
+    begun = zones.selectExpr("ogc_fid AS target", "new_date AS day", *shape)
+    # Only rows that began when another ended are worth decoding.
+    begun = lookup(begun, checkpoint(ended.select(handover).distinct()), handover, "left_semi")
+    sides = (checkpoint(grid.boxed(polygons(s).drop("member", "srid"))) for s in (ended, begun))
+    successors = checkpoint(first_partner(*sides, "origin", "target", on=handover))
     return (
         zones.selectExpr("ogc_fid AS origin")
         .join(successors.withColumnRenamed("target", "successor_fid"), "origin", "left")

@@ -100,7 +100,8 @@ def merge_day(zones: DataFrame, store: Store, day: date) -> None:
     )
     change.append("change_log", differences)
     logged = change["change_log"].where(f"day = DATE '{day}'").select("ogc_fid", "action")
-    changes = logged.join(valid, "ogc_fid", "left")
+    deletes = logged.where("action = 'delete'")
+    changes = valid.join(logged, "ogc_fid").unionByName(deletes, allowMissingColumns=True)
     change.merge("legacy_zone", changes, ["ogc_fid"], delete="action = 'delete'")
     change.notes["merged_until"] = day.isoformat()
     change.commit()

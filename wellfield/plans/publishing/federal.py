@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfield.functions import rings
-from wellfield.functions.geometry import normalised
+from wellfield.functions.geometry import without_repeats
 from wellfield.functions.text import literal
 from wellfield.model import (
     ENACTED_LAYERS,
@@ -54,10 +54,10 @@ def export_federal_transfer(
 ) -> DataFrame:
     """Write the part of the model that passes validation as an INTERLIS transfer.
 
-    Defaults are filled in, rings are cleaned and each link is taken once. A row is withheld if it
+    Defaults are filled in, and repeated points and links are taken once. A row is withheld if it
     breaks a hard rule, has an invalid polygon, or refers to a row that is not delivered; so the
-    transfer is closed under its references. ``withheld_row`` gives every reason, and the part files
-    of ``transfer`` are the XTF document. Returns the delivered and withheld rows per table.
+    transfer is closed under its references. ``withheld_row`` gives every reason, and the files of
+    ``transfer`` make up the XTF document. Returns the delivered and withheld rows per table.
     """
     tables = _prepared(open_tables(spark, source))
     link_tables = [link.name for link in LINK_TABLES.values()]
@@ -66,9 +66,10 @@ def export_federal_transfer(
         for names in (ENACTED_LAYERS, link_tables):
             change.append(WITHHELD, _orphans(tables, names, change[WITHHELD]))
         delivered = {name: _without(tables, name, change[WITHHELD]) for name in MODEL_TABLES}
-        cleaned = F.expr(normalised("geometrie"))
+        cleaned = F.expr(f"transform(geometrie, ring -> {without_repeats('ring')})")
         delivered |= {name: delivered[name].withColumn("geometrie", cleaned) for name in LAYERS}
-        change.replace("transfer", interlis.transfer_lines(spark, delivered), file_format="text")
+        lines = interlis.transfer_lines(spark, delivered)
+        change.replace("transfer", lines, partition_by=["section"], file_format="text")
 
     rows = {
         "listed": literal_rows(spark, zip(MODEL_TABLES), struct(table_name=TEXT)),

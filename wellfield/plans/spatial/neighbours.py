@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from wellfield.functions.geometry import BOX, canonical, is_present, shape_key
 from wellfield.model import LAYERS
 from wellfield.operators import grid
+from wellfield.operators.components import with_component
 from wellfield.operators.frames import stacked
 from wellfield.operators.lookup import lookup
 from wellfield.operators.nearest import nearest
-from wellfield.operators.shapes import distinct_shapes, touching_groups
-from wellfield.operators.spatial_join import meeting_any, meeting_pairs, shared_areas
+from wellfield.operators.shapes import distinct_shapes
+from wellfield.operators.spatial_join import contacts, meeting_any, meeting_pairs, shared_areas
 from wellfield.plans.links import OBJECT, objects
 from wellfield.plans.spatial.parishes import MIN_OVERLAP
 from wellfield.sources.scratch import checkpoint
@@ -75,7 +76,7 @@ def isolated_inner_zones(spark: SparkSession, source: Source) -> DataFrame:
     inner = zones.where(F.col("typ").isin(*set(SURROUNDS.values())))
     inner = inner.select("t_id", "typ", "astatus", "geometrie")
     outer = zones.where(F.col("typ").isin(*SURROUNDS)).replace(SURROUNDS, subset="typ")
-    outer = distinct_shapes(outer, ["astatus", "typ"]).drop("shape")
+    outer = outer.select("typ", "astatus", "geometrie")
     surrounded = meeting_any(inner, outer, "t_id", on=["astatus", "typ"])
     drawn = inner.where(is_present("geometrie")).drop("geometrie")
     return drawn.join(surrounded, "t_id", "left_anti")
@@ -97,13 +98,8 @@ def nearest_zone_to_site(
 def contiguous_zones(spark: SparkSession, source: Source) -> DataFrame:
     """Group the zones into protected areas: sets that hang together on the map."""
     zones = open_tables(spark, source)["protection_zone"]
-    groups = touching_groups(zones, "t_id").select("shape", "component")
-    shape = f"if({is_present('geometrie')}, {shape_key('geometrie')}, NULL) AS shape"
-    members = checkpoint(
-        lookup(zones.selectExpr("t_id", "astatus", shape), groups, "shape", "left").selectExpr(
-            "t_id AS zone_id", "astatus", "coalesce(component, t_id) AS component"
-        )
-    )
+    keys = zones.selectExpr("t_id AS zone_id", "astatus")
+    members = with_component(keys, "zone_id", contacts(zones, "t_id"))
     areas = members.groupBy("component").agg(
         F.expr("min(zone_id) AS area_id"),
         F.expr("count(*) AS zones"),

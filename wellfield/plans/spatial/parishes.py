@@ -17,6 +17,9 @@ from wellfield.sources.tables import Source, Tables, open_tables
 # In square metres. Less common area than this is a digitising sliver, not an overlap.
 MIN_OVERLAP = 0.1
 
+# Up to this much is floating-point error in the area of a collapsed polygon.
+NO_AREA = 1e-6
+
 
 def in_parishes(tables: Tables, shapes: DataFrame, parish: str = "t_id AS parish_id") -> DataFrame:
     """The distinct pairs of a municipality's column and the columns of the shapes that meet it."""
@@ -67,7 +70,10 @@ def approx_protected_share(spark: SparkSession, source: Source) -> DataFrame:
         *(F.expr(f"sum(area) FILTER (WHERE kind = '{kind}') AS {kind}") for kind in kinds)
     )
     land = common_area(f"if({is_present('flatten(geometrie)')}, geometrie, NULL)")
-    shares = (f"if(land > 0, least(nvl({k}, 0) / land, 1D), NULL) AS {k}_share" for k in kinds)
+    shares = (
+        f"if(land > {NO_AREA}D, least(coalesce({kind}, 0) / land, 1D), NULL) AS {kind}_share"
+        for kind in kinds
+    )
     return (
         regions.select("region", land.alias("land"))
         .join(covered, "region", "left")

@@ -29,6 +29,9 @@ class Folder:
         entries = self._files.listStatus(self._path(self / subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def remove(self, name: str) -> None:
+        self._files.delete(self._path(self / name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self / name))
         try:

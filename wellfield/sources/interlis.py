@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wellfield.functions.text import literal
-from wellfield.model import BIGINT, BYTES, FOREIGN_KEYS, INT, POLYGON, SCHEMAS, TEXT, struct
-from wellfield.operators.frames import literal_rows, union_all
+from wellfield.model import BYTES, FOREIGN_KEYS, POLYGON, SCHEMAS, TEXT, struct
+from wellfield.operators.frames import literal_rows, stacked
 
 # Names of the federal minimal geodata model for planning-related water protection.
 MODEL = "PlanerischerGewaesserschutz_LV95_V1_1"
@@ -67,27 +67,24 @@ _CLOSING = "</DATASECTION>\n</TRANSFER>"
 
 
 def transfer_lines(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The transfer as sorted lines of text, one per object.
+    """The transfer as one ``line`` of text per object, each in a numbered ``section``.
 
-    Tasks write the parts in parallel; put end to end in the order of their names, the part files
-    are one XTF document.
+    Order matters only between sections. Written into one folder per section, without a shuffle,
+    the files are one XTF document when put end to end in the order of their paths.
     """
     sections = [_OPENING]
     for topic, classes in TOPICS.items():
         sections.append(f'<{MODEL}.{topic} BID="{topic}">')
         sections += [
-            tables[name].selectExpr("t_id", f"{_object(topic, name)} AS line") for name in classes
+            tables[name].selectExpr(f"{_object(topic, name)} AS line") for name in classes
         ]
         sections.append(f"</{MODEL}.{topic}>")
     sections.append(_CLOSING)
 
-    frame = [(0, part, place) for place, part in enumerate(sections) if isinstance(part, str)]
-    lines = [literal_rows(spark, frame, struct(t_id=BIGINT, line=TEXT, section=INT))] + [
-        part.selectExpr("*", f"{place} AS section")
-        for place, part in enumerate(sections)
-        if not isinstance(part, str)
-    ]
-    return union_all(lines).orderBy("section", "t_id").select("line")
+    numbered = {f"{place:02d}": part for place, part in enumerate(sections)}
+    tags = [(number, part) for number, part in numbered.items() if isinstance(part, str)]
+    objects = stacked(numbered, sorted(numbered.keys() - dict(tags)), "section", "line")
+    return objects.unionByName(literal_rows(spark, tags, struct(section=TEXT, line=TEXT)))
 
 
 def _object(topic: str, table: str) -> str:

@@ -15,6 +15,8 @@ from wellfield.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_CHECKPOINTS = f"checkpoints-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -50,7 +52,7 @@ def checkpoint(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame
     ``spark``, if given.
     """
     spark = spark or frame.sparkSession
-    location = new_folder(spark)
+    location = f"{shared_folder(spark)}/{_OWN_CHECKPOINTS}/{uuid.uuid4().hex}"
     frame.write.parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
 
@@ -60,3 +62,8 @@ def checkpoint_with(frame: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     observation = Observation()
     saved = checkpoint(frame.observe(observation, F.expr(f"{aggregate} AS value")))
     return saved, observation.get["value"]
+
+
+def discard_checkpoints(spark: SparkSession) -> None:
+    """Remove the checkpoints that this process wrote. Results that rest on them become unusable."""
+    Folder(spark, shared_folder(spark)).remove(_OWN_CHECKPOINTS)

@@ -48,7 +48,7 @@ def start_parish_progress(
         number = change.notes[LAST_BATCH]
         change.append("binding_link", lookup(batch, change["binding_document"], "document_id"))
         touched = batch.select(OBJECT).distinct().join(change["open_object"], OBJECT, "left_anti")
-        counted = document_counts(change["binding_link"].join(touched, OBJECT))
+        counted = document_counts(lookup(change["binding_link"], touched, OBJECT))
         opened = counted.where("is_open").selectExpr(*OBJECT, f"{number}L AS batch")
         change.append("open_object", opened)
         progress = (
