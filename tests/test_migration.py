@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,11 @@ from wellfield.operators.frames import stacked
 from wellfield.plans.migration import migrate
 from wellfield.plans.migration.end_to_end import legacy_to_edit_run
 from wellfield.plans.migration.push import push_model
-from wellfield.plans.migration.reconcile import reconcile_migration, upsert_migrated_zones
+from wellfield.plans.migration.reconcile import (
+    reconcile_migration,
+    reconcile_sites_and_sectors,
+    upsert_migrated_zones,
+)
 from wellfield.plans.quality.structure import model_integrity
 from wellfield.sources.store import Store, Transaction
 from wellfield.sources.tables import open_tables
@@ -175,30 +180,35 @@ def test_failed_push_leaves_the_earlier_tables(spark, data, target):
         assert_rows(rows, data.tuples(name))
 
 
-def trace_of(zone) -> str | None:
-    found = re.match("Altdaten-FID: [0-9]+-[0-9]+", zone.bemerkungen or "")
+def trace_of(row, layer: str = "protection_zone") -> str | None:
+    table = r" \((gsab|gszustr)\)" if layer == "protection_sector" else ""
+    found = re.match(f"Altdaten-FID{table}: [0-9]+-[0-9]+", row.bemerkungen or "")
     return found and found[0]
 
 
-def test_reconciliation_names_the_first_difference(spark, data):
-    sources = {o.trace: o for o in expected.migrated(data, "protection_zone", plain_member=1)}
-    edited = grouped(filter(trace_of, data["protection_zone"]), trace_of)
+def outcome(source, objects) -> str:
+    if not objects or not source:
+        return "no_source" if objects else "not_migrated"
+    if len(objects) > 1:
+        return "several"
+    if objects[0].typ != source.typ:
+        return "type_differs"
+    return "same" if objects[0].geometrie == source.polygon else "geometry_differs"
 
-    def outcome(source, zones):
-        if not zones or not source:
-            return "no_source" if zones else "not_migrated"
-        if len(zones) > 1:
-            return "several"
-        if zones[0].typ != source.typ:
-            return "type_differs"
-        return "same" if zones[0].geometrie == source.polygon else "geometry_differs"
 
+def test_reconciliation_names_the_first_difference(spark, data):
     rows = []
-    for trace in {*sources, *edited}:
-        zones = edited[trace]
-        first = min((zone.t_id for zone in zones), default=None)
-        rows.append((trace, outcome(sources.get(trace), zones), len(zones), first))
-    assert_rows(reconcile_migration(spark, data.folder), rows)
+    for layer in LAYERS:
+        sources = {o.trace: o for o in expected.migrated(data, layer, plain_member=1)}
+        edited = grouped(data[layer], partial(trace_of, layer=layer))
+        for trace in {*sources, *edited} - {None}:
+            objects = edited[trace]
+            first = min((row.t_id for row in objects), default=None)
+            rows.append((layer, trace, outcome(sources.get(trace), objects), len(objects), first))
+    zones = [row[1:] for row in rows if row[0] == "protection_zone"]
+    assert_rows(reconcile_migration(spark, data.folder), zones)
+    others = [row for row in rows if row[0] != "protection_zone"]
+    assert_rows(reconcile_sites_and_sectors(spark, data.folder), others)
 
 
 def test_upsert_keeps_edits_and_a_second_one_changes_nothing(spark, data, target):

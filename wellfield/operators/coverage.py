@@ -65,8 +65,8 @@ def _tiles_over(land: DataFrame, shapes: DataFrame, size: float) -> DataFrame:
     giants = shapes.where(f"NOT {fits}").select("kind", "geometrie")
     if giants.isEmpty():
         return tiles
-    windows = land.selectExpr(f"{rectangle(*BOX)} AS geometrie")
-    patches = Tiling.of(windows, giants, cell_size=size).pairs().selectExpr(
-        "kind", "right_part AS geometrie", *BOX, f"{size}D AS size"
-    )
+    square = rectangle("cx * size", "cy * size", "(cx + 1) * size", "(cy + 1) * size")
+    cells = land.select(*grid.CELL).distinct().selectExpr(f"{square} AS geometrie")
+    pairs = Tiling.of(cells, giants, cell_size=size).pairs()
+    patches = pairs.selectExpr("kind", "right_part AS geometrie", *BOX, f"{size}D AS size")
     return tiles.unionByName(grid.cut(patches).where("xmin < xmax AND ymin < ymax"))

@@ -45,7 +45,7 @@ def gather(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group of boxed polygons, with a multipolygon ``parts`` that covers the same.
 
     Small groups are collected as they are. Large ones are united in a tree, neighbours first, so
-    inner edges vanish on the way and no task holds more than `FAN_IN` outlines of one group.
+    inner edges vanish on the way and a task holds only about `FAN_IN` outlines of one group.
     """
     by = list(by)
     large, largest = _large_groups(rows, by)

@@ -1,16 +1,18 @@
-"""Compare the edited zones with today's legacy source, and merge the difference into the model."""
+"""Compare the edited model with today's legacy source, and merge the difference into it."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellfield.functions.text import literal
 from wellfield.model import MODEL_TABLES, conform
 from wellfield.operators.frames import concurrently
 from wellfield.operators.lookup import lookup
 from wellfield.plans.migration import rows
 from wellfield.plans.migration.features import (
+    SELECTIONS,
     TRACE_PREFIXES,
     decisions,
     features,
@@ -19,11 +21,14 @@ from wellfield.plans.migration.features import (
 from wellfield.plans.migration.push import next_free_key
 from wellfield.sources.scratch import checkpoint
 from wellfield.sources.store import Store
-from wellfield.sources.tables import Source, open_tables
+from wellfield.sources.tables import Source, Tables, open_tables
+
 
-# Editors add text after the trace, so it is the start of a remark and not the whole of it.
-_TRACE_PATTERN = f"^{TRACE_PREFIXES['legacy_zone']}[0-9]+-[0-9]+"
-TRACE = f"regexp_substr(bemerkungen, {literal(_TRACE_PATTERN)})"
+def _with_trace(tables: Tables, layer: str) -> DataFrame:
+    """Editors add text after the trace, so it is the start of a remark and not the whole of it."""
+    prefixes = "|".join(re.escape(TRACE_PREFIXES[table]) for table in SELECTIONS[layer])
+    trace = F.regexp_substr("bemerkungen", F.lit(f"^(?:{prefixes})[0-9]+-[0-9]+"))
+    return tables[layer].withColumn("trace", trace)
 
 
 def _source_polygons(selected: DataFrame) -> DataFrame:
@@ -41,29 +46,46 @@ def reconcile_migration(spark: SparkSession, source: Source) -> DataFrame:
     The outcome is the first that applies of not_migrated, no_source, several, type_differs,
     geometry_differs and same.
     """
+    reconciled = _reconciled(open_tables(spark, source), "protection_zone")
+    return reconciled.selectExpr("trace", "outcome", "objects AS zones", "object_id AS zone_id")
+
+
+def reconcile_sites_and_sectors(spark: SparkSession, source: Source) -> DataFrame:
+    """Say for each legacy trace how the edited sites and sectors differ from the source.
+
+    The outcomes are those of `reconcile_migration`.
+    """
     tables = open_tables(spark, source)
+    sites = _reconciled(tables, "protection_site")
+    return sites.unionByName(_reconciled(tables, "protection_sector"))
+
+
+def _reconciled(tables: Tables, layer: str) -> DataFrame:
     edited = (
-        tables["protection_zone"]
-        .withColumn("trace", F.expr(TRACE))
+        _with_trace(tables, layer)
         .where("trace IS NOT NULL")
         .groupBy("trace")
         .agg(
-            F.expr("count(*) AS zones"),
-            F.expr("min(t_id) AS zone_id"),
+            F.expr("count(*) AS objects"),
+            F.expr("min(t_id) AS object_id"),
             F.expr("any_value(typ) AS typ"),
             F.expr("any_value(geometrie) AS geometrie"),
         )
     )
-    legacy = _as_source(_source_polygons(features(tables, "protection_zone")))
+    legacy = _as_source(_source_polygons(features(tables, layer)))
     outcome = """
-        CASE WHEN zones IS NULL THEN 'not_migrated'
+        CASE WHEN objects IS NULL THEN 'not_migrated'
              WHEN source_typ IS NULL THEN 'no_source'
-             WHEN zones > 1 THEN 'several'
+             WHEN objects > 1 THEN 'several'
              WHEN NOT typ <=> source_typ THEN 'type_differs'
              WHEN NOT geometrie <=> source_geometrie THEN 'geometry_differs'
              ELSE 'same' END"""
     return edited.join(legacy, "trace", "full").selectExpr(
-        "trace", f"{outcome} AS outcome", "coalesce(zones, 0) AS zones", "zone_id"
+        f"'{layer}' AS layer",
+        "trace",
+        f"{outcome} AS outcome",
+        "coalesce(objects, 0) AS objects",
+        "object_id",
     )
 
 
@@ -77,7 +99,7 @@ def upsert_migrated_zones(
     The merged model is written in one commit. Returns what happened to each zone.
     """
     tables = open_tables(spark, source)
-    zones = tables["protection_zone"].withColumn("trace", F.expr(TRACE))
+    zones = _with_trace(tables, "protection_zone")
     selected = features(tables, "protection_zone")
     polygons = checkpoint(_source_polygons(selected))
     untraced = polygons.join(zones.select("trace").distinct(), "trace", "left_anti")
