@@ -130,9 +130,13 @@ def test_stopped_migration_resumes_to_the_model_of_an_unbroken_run(
     assert_rows(model_integrity(spark, target), [(name, n, n, 0) for name, n in sizes.items()])
 
 
-def test_second_migration_replaces_the_first(spark, data, target):
+def test_single_stage_replaces_the_model_unless_it_resumes(spark, data, target):
+    counts = audit_counts(data)
+    sectors, sites = (sum(n for stage, _, n in counts if stage == s) for s in ("sectors", "sites"))
     migrate.migrate_sites(spark, data.folder, target)
-    sectors = migrate.migrate_sectors(spark, data.folder, target).count()
+    migrate.migrate_sectors(spark, data.folder, target, resume=True)
+    assert all_keys(open_tables(spark, target)) == list(range(1, sites + sectors + 1))
+    migrate.migrate_sectors(spark, data.folder, target)
     assert all_keys(open_tables(spark, target)) == list(range(1, sectors + 1))
 
 

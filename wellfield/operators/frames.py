@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """All rows of all frames, matched by column name. With ``pad``, absent columns are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=pad), frames)
 
 
 def stacked(

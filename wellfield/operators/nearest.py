@@ -13,7 +13,8 @@ from wellfield.operators.shapes import distinct_shapes
 from wellfield.operators.tiling import Tiling
 from wellfield.sources.scratch import checkpoint
 
-_CORNER = "flatten(geometrie)[0]"
+# In metres. The finer grids keep a search short where candidates lie dense.
+LANDMARK_CELLS = (1024, 128, 16)
 
 
 def nearest(
@@ -51,17 +52,21 @@ def _with_reach(
     seekers: DataFrame, candidates: DataFrame, max_distance: float, tie: float
 ) -> DataFrame:
     """Bound each search: any candidate point in a neighbouring cell is as far as it need go."""
-    cell = [f"floor({_CORNER}.{axis} / {grid.CELL_SIZE}D)" for axis in "xy"]
-    landmarks = candidates.groupBy(F.expr(f"{cell[0]} AS cx"), F.expr(f"{cell[1]} AS cy")).agg(
-        F.expr(f"min({_CORNER}) AS landmark")
-    )
+    landmarks = _corners(candidates).groupBy(*grid.CELL).agg(F.min("corner").alias("landmark"))
     bounds = (
-        seekers.selectExpr("seeker", f"{_CORNER} AS corner", f"{cell[0]} AS x", f"{cell[1]} AS y")
-        .withColumn("cx", F.expr("explode(sequence(x - 1, x + 1))"))
-        .withColumn("cy", F.expr("explode(sequence(y - 1, y + 1))"))
-        .join(landmarks, ["cx", "cy"])
+        _corners(seekers, "seeker")
+        .withColumn("cx", F.expr("explode(sequence(cx - 1, cx + 1))"))
+        .withColumn("cy", F.expr("explode(sequence(cy - 1, cy + 1))"))
+        .join(landmarks.hint("merge"), list(grid.CELL))
         .groupBy("seeker")
         .agg(F.expr("min(hypot(corner.x - landmark.x, corner.y - landmark.y)) AS bound"))
     )
     reach = F.expr(f"least(bound, {max_distance}D) + {2 * tie}D")
     return seekers.join(bounds, "seeker", "left").withColumn("reach", reach).drop("bound")
+
+
+def _corners(shapes: DataFrame, *columns: str) -> DataFrame:
+    """One point of each polygon, with its cell on each of the landmark grids."""
+    sizes = f"explode(array{LANDMARK_CELLS}) AS size"
+    corners = shapes.selectExpr(*columns, "flatten(geometrie)[0] AS corner").selectExpr("*", sizes)
+    return corners.selectExpr("*", "floor(corner.x / size) AS cx", "floor(corner.y / size) AS cy")

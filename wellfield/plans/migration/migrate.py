@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wellfield import model
 from wellfield.functions import rings, wkb
-from wellfield.operators.frames import literal_rows
+from wellfield.operators.frames import literal_rows, union_all
 from wellfield.operators.lookup import lookup
 from wellfield.plans.migration.features import SELECTIONS, features
 from wellfield.plans.migration.rows import NEXT_KEY, KeySequence, layer_rows
@@ -39,20 +39,37 @@ def migrate_all(
     return audit(run_stages(legacy, Store(spark, target), resume=resume))
 
 
-def migrate_sectors(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Migrate only inflow areas and sectors, and return the written sectors."""
-    sectors = _single_stage(spark, source, target, "sectors")["protection_sector"]
+def migrate_sectors(
+    spark: SparkSession, source: Source, target: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Migrate the current sectors and the canton's inflow areas, one sector per polygon.
+
+    The target's model is cleared first, unless ``resume`` keeps the stages that it holds.
+    """
+    sectors = _single_stage(spark, source, target, "sectors", resume)["protection_sector"]
     return sectors.select("bemerkungen", "t_id", "typ", "bemerkungen_lang", "geometrie")
 
 
-def migrate_zones(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Migrate only the zones, and return them as written, with their decision and link count."""
-    return _with_decision(_single_stage(spark, source, target, "zones"), "protection_zone")
+def migrate_zones(
+    spark: SparkSession, source: Source, target: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Migrate the current zones, one per polygon, with their statuses, documents and links.
 
+    Each decision gets one status and three documents, even if none of its rows has geometry. A code
+    that cannot be mapped is kept as a type that names the problem. The target's model is cleared
+    first, unless ``resume`` keeps the stages that it holds.
+    """
+    return _with_decision(_single_stage(spark, source, target, "zones", resume), "protection_zone")
 
-def migrate_sites(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Migrate only the sites, and return them as written, with their decision and link count."""
-    return _with_decision(_single_stage(spark, source, target, "sites"), "protection_site")
+
+def migrate_sites(
+    spark: SparkSession, source: Source, target: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Migrate the current sites as `migrate_zones` does the zones.
+
+    Sites get statuses and documents of their own, even where a zone has the same decision.
+    """
+    return _with_decision(_single_stage(spark, source, target, "sites", resume), "protection_site")
 
 
 def migrate_valid_only(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -62,11 +79,7 @@ def migrate_valid_only(spark: SparkSession, source: Source, target: str | None =
     number of objects written for it.
     """
     legacy = read_declared(spark, source, model.LEGACY_TABLES)
-    taken = None
-    for name, rows in legacy.items():
-        selections = (f"({tables[name]})" for tables in SELECTIONS.values() if name in tables)
-        rows = rows.where(" OR ".join(selections)).selectExpr(f"'{name}' AS source_table", "*")
-        taken = taken.unionByName(rows, allowMissingColumns=True) if taken else rows
+    taken = union_all((_taken_rows(name, rows) for name, rows in legacy.items()), pad=True)
     judged = checkpoint(
         taken.withColumn("decoded", wkb.decode("wkb_geometry"))
         .selectExpr(*taken.columns, "decoded.members", "flatten(decoded.polygons) AS rings")
@@ -121,15 +134,23 @@ def audit(migrated: Snapshot) -> DataFrame:
     return literal_rows(migrated.store.spark, rows, schema)
 
 
+def _taken_rows(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of a legacy table that feed any layer, unchanged."""
+    selections = (f"({tables[name]})" for tables in SELECTIONS.values() if name in tables)
+    return rows.where(" OR ".join(selections)).selectExpr(f"'{name}' AS source_table", "*")
+
+
 def _clear_model(change: Transaction) -> None:
     for table in reversed(model.MODEL_TABLES):
         change.clear(table, model.SCHEMAS[table])
     change.notes.update({AUDIT: {}, NEXT_KEY: 1})
 
 
-def _single_stage(spark: SparkSession, source: Source, target: str | None, stage: str) -> Snapshot:
+def _single_stage(
+    spark: SparkSession, source: Source, target: str | None, stage: str, resume: bool
+) -> Snapshot:
     legacy = read_declared(spark, source, SELECTIONS[STAGES[stage]])
-    return run_stages(legacy, Store(spark, target), [stage])
+    return run_stages(legacy, Store(spark, target), [stage], resume)
 
 
 def _with_decision(migrated: Snapshot, layer: str) -> DataFrame:

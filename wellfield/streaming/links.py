@@ -71,14 +71,13 @@ def start_link_resolution(
     Until then it is in ``waiting_link``, with what it waits for. A stream-stream join could not
     show those links, because it reports a missing partner only when a watermark gives up on it.
     """
-    arrivals = union_all(
-        streams[name].selectExpr(f"'{name}' AS origin", "t_id", *columns)
-        for name, columns in {
-            "zone_document": ("rechtsvorschrift AS document_id", "zone_id", "NULL AS label"),
-            "legal_document": ("NULL AS document_id", "NULL AS zone_id", "titel AS label"),
-            "protection_zone": ("NULL AS document_id", "NULL AS zone_id", "typ AS label"),
-        }.items()
-    )
+    columns = {
+        "zone_document": ("rechtsvorschrift AS document_id", "zone_id"),
+        "legal_document": ("titel AS label",),
+        "protection_zone": ("typ AS label",),
+    }
+    tagged = (streams[n].selectExpr(f"'{n}' AS origin", "t_id", *columns[n]) for n in columns)
+    arrivals = union_all(tagged, pad=True)
 
     def apply(batch: DataFrame, change: Transaction) -> None:
         change.create("resolved_link", MATCHED_LINK)
