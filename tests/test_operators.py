@@ -1,7 +1,9 @@
 """Numbering, skewed joins and graph operators, on inputs that span many partitions."""
 
 import random
+from functools import partial
 from itertools import pairwise
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tests.support.dataset import assert_rows, grouped
 from wellfield.model import BIGINT, struct
 from wellfield.operators import lookup as lookup_module
 from wellfield.operators.components import connected_components
-from wellfield.operators.frames import literal_rows
+from wellfield.operators.frames import concurrently, literal_rows
 from wellfield.operators.lookup import lookup
 from wellfield.operators.numbering import number_rows
 from wellfield.operators.reachability import chain_ends, cycles, transitive_closure
@@ -28,10 +30,21 @@ def directed(spark, edges):
     return literal_rows(spark, edges, struct(origin=BIGINT, target=BIGINT))
 
 
+def test_concurrent_actions_do_not_share_their_properties(spark):
+    context, both_set = spark.sparkContext, Barrier(2)
+
+    def label(name):
+        context.setLocalProperty("label", name)
+        both_set.wait(timeout=60)
+        return context.getLocalProperty("label")
+
+    assert concurrently({name: partial(label, name) for name in "ab"}) == {"a": "a", "b": "b"}
+
+
 def test_numbers_follow_the_order_across_partitions(spark):
-    numbered, count = number_rows(spark.range(5000).orderBy(F.desc("id")), "number")
-    assert count == 5000
-    assert_rows(numbered, [(key, 4999 - key) for key in range(5000)])
+    numbered = number_rows(spark.range(5000).orderBy(F.desc("id")), "number")
+    assert numbered.total == 5000
+    assert_rows(numbered.rows, [(key, 4999 - key) for key in range(5000)])
 
 
 @pytest.fixture

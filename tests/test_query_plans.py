@@ -44,5 +44,5 @@ def test_filter_on_an_arrow_function_does_not_repeat_it(spark, sample, capsys):
 
 
 def test_partition_offsets_are_a_constant(spark, capsys):
-    numbered, _ = number_rows(spark.range(100), "number")
+    numbered = number_rows(spark.range(100), "number").rows
     assert "from_json" not in plan_of(numbered, capsys)

@@ -52,7 +52,7 @@ def gather(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     if not largest:
         return _collected(rows, by)
     crowds = lookup(rows, large, by, "left_semi").orderBy(*by, F.expr(_z_order()))
-    merged, _ = number_rows(crowds.selectExpr(*by, "array(geometrie) AS parts"), "slot")
+    merged = number_rows(crowds.selectExpr(*by, "array(geometrie) AS parts"), "slot").rows
     unite = packed_outline if rows.schema["geometrie"].dataType == BYTES else outline
     flattened = F.expr("flatten(collect_set(parts)) AS parts")
     # A fixed number of partitions, since these rows are few and small but costly.

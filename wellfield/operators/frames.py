@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -42,12 +43,20 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def concurrently(actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """Run independent Spark actions side by side, so that one's tail leaves no cores idle.
+@contextmanager
+def started(actions: Mapping[str, Callable[[], Result]]) -> Iterator[dict[str, Future[Result]]]:
+    """Start independent Spark actions side by side, so that one's tail leaves no cores idle.
 
-    All actions end before the first failure is raised.
+    The block is not left before all of them have ended.
     """
-    in_job_group = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
+    # Wrapped one by one, so that each thread gets its own copy of the job group and properties.
+    wrapped = {name: inheritable_thread_target(spark)(action) for name, action in actions.items()}
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {name: pool.submit(in_job_group(action)) for name, action in actions.items()}
-    return {name: future.result() for name, future in running.items()}
+        yield {name: pool.submit(action) for name, action in wrapped.items()}
+
+
+def concurrently(actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """The results of actions that are `started` together."""
+    with started(actions) as running:
+        return {name: future.result() for name, future in running.items()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,16 @@ from wellfield.sources.scratch import checkpoint
 _PARTITION_STRIDE = 1 << 33
 
 
-def number_rows(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """Number ``rows`` from 0 in their present order; also returns how many there are.
+class Numbered(NamedTuple):
+    """Rows whose ``column`` holds the numbers from 0 to ``total - 1``."""
+
+    rows: DataFrame
+    column: str
+    total: int
+
+
+def number_rows(rows: DataFrame, column: str) -> Numbered:
+    """Number ``rows`` from 0 in their present order.
 
     Sort by a unique key first to get the same numbers in every run. Each row's place in its
     partition is fixed in a checkpoint, so every later read sees the same numbers, whatever tasks
@@ -27,4 +36,5 @@ def number_rows(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
     *offsets, total = accumulate(in_order, initial=0)
     offset = f"from_json('{json.dumps(offsets)}', 'array<bigint>')[{partition}]"
-    return placed.withColumn(column, F.expr(f"{offset} + {column} % {_PARTITION_STRIDE}")), total
+    number = F.expr(f"{offset} + {column} % {_PARTITION_STRIDE}")
+    return Numbered(placed.withColumn(column, number), column, total)

@@ -25,8 +25,8 @@ def assign_shared_keys(spark: SparkSession, source: Source, target: str | None =
         tables[name].selectExpr(f"{place} AS place", f"'{name}' AS table_name", "t_id AS old_id")
         for place, name in enumerate(MODEL_TABLES)
     )
-    numbered, count = number_rows(keys.distinct().orderBy("place", "old_id"), "number")
-    mapping = numbered.selectExpr("table_name", "old_id", "number + 1 AS new_id")
+    numbered = number_rows(keys.distinct().orderBy("place", "old_id"), "number")
+    mapping = numbered.rows.selectExpr("table_name", "old_id", "number + 1 AS new_id")
     may_repeat = {link.name for link in LINK_TABLES.values()}
 
     def renumbered(name: str) -> DataFrame:
@@ -41,5 +41,5 @@ def assign_shared_keys(spark: SparkSession, source: Source, target: str | None =
 
     with Store(spark, target).transaction() as change:
         change.replace_all({"key_mapping": mapping, **{n: renumbered(n) for n in MODEL_TABLES}})
-        change.notes[NEXT_KEY] = count + 1
+        change.notes[NEXT_KEY] = numbered.total + 1
     return change["key_mapping"]

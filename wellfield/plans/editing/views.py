@@ -69,7 +69,7 @@ def sorted_table_views(spark: SparkSession, source: Source) -> DataFrame:
 
     def positions(name: str) -> DataFrame:
         rows = tables[name].selectExpr("t_id", f"{SORT_DATES[name]} AS sort_date")
-        numbered, _ = number_rows(rows.orderBy("sort_date", "t_id"), "number")
+        numbered = number_rows(rows.orderBy("sort_date", "t_id"), "number").rows
         return numbered.selectExpr(
             f"'{name}' AS table_name", "t_id", "number + 1 AS view_position", "sort_date"
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from wellfield.functions import wkb
 from wellfield.functions.geometry import total_ring_area
 from wellfield.model import LEGACY_CODE_COLUMNS
 from wellfield.operators import grid
-from wellfield.operators.frames import union_all
+from wellfield.operators.frames import concurrently, union_all
 from wellfield.operators.lookup import lookup
 from wellfield.operators.reachability import chain_ends
 from wellfield.operators.spatial_join import first_partner
@@ -67,8 +69,8 @@ def legacy_version_chains(spark: SparkSession, source: Source) -> DataFrame:
     begun = zones.selectExpr("ogc_fid AS target", "new_date AS day", *shape)
     # Only rows that began when another ended are worth decoding.
     begun = lookup(begun, checkpoint(ended.select(handover).distinct()), handover, "left_semi")
-    sides = (checkpoint(grid.boxed(polygons(s).drop("member", "srid"))) for s in (ended, begun))
-    successors = checkpoint(first_partner(*sides, "origin", "target", on=handover))
+    sides = concurrently({"left": partial(_decoded, ended), "right": partial(_decoded, begun)})
+    successors = checkpoint(first_partner(**sides, key="origin", partner="target", on=handover))
     return (
         zones.selectExpr("ogc_fid AS origin")
         .join(successors.withColumnRenamed("target", "successor_fid"), "origin", "left")
@@ -80,3 +82,7 @@ def legacy_version_chains(spark: SparkSession, source: Source) -> DataFrame:
             "coalesce(hops, 0) AS hops",
         )
     )
+
+
+def _decoded(versions: DataFrame) -> DataFrame:
+    return checkpoint(grid.boxed(polygons(versions).drop("member", "srid")))

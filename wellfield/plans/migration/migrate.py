@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfield import model
 from wellfield.functions import rings, wkb
-from wellfield.operators.frames import literal_rows, union_all
+from wellfield.operators.frames import literal_rows, started, union_all
 from wellfield.operators.lookup import lookup
 from wellfield.plans.migration.features import SELECTIONS, features
-from wellfield.plans.migration.rows import NEXT_KEY, KeySequence, layer_rows
+from wellfield.plans.migration.rows import NEXT_KEY, Draft, KeySequence, layer_rows
 from wellfield.sources.scratch import checkpoint
 from wellfield.sources.store import Snapshot, Store, Transaction
 from wellfield.sources.tables import Source, Tables, read_declared
@@ -103,22 +104,26 @@ def run_stages(
     Each stage is one commit that holds its rows, its audit and the key sequence. A stage that was
     cut short therefore leaves only folders that no commit names, and a restart discards them.
     The old model is cleared in the first stage's commit, so it outlives a failure of that stage.
+    All stages are drafted side by side; only their writes and commits follow each other.
     """
-    fresh = not resume or AUDIT not in store.snapshot().notes
-    for stage in stages:
-        change = store.begin()
-        if fresh:
-            _clear_model(change)
-            fresh = False
-        if stage in change.notes[AUDIT]:
-            log.info("%s: finished by an earlier run", stage)
-            continue
-        layer = STAGES[stage]
-        counts = change.append_all(layer_rows(layer, features(legacy, layer), KeySequence(change)))
-        change.notes[AUDIT][stage] = counts
-        change.commit()
-        for table, count in counts.items():
-            log.info(AUDIT_MESSAGE.format(stage=stage, count=count, table=table))
+    finished = store.snapshot().notes.get(AUDIT, {}) if resume else {}
+    if finished:
+        log.info("keeping the finished stages: %s", ", ".join(finished))
+    pending = {stage: STAGES[stage] for stage in stages if stage not in finished}
+    drafting = {
+        stage: partial(Draft.of_layer, layer, features(legacy, layer))
+        for stage, layer in pending.items()
+    }
+    with started(drafting) as drafts:
+        for stage, layer in pending.items():
+            with store.transaction() as change:
+                if not finished:
+                    _clear_model(change)
+                rows = layer_rows(layer, drafts[stage].result(), KeySequence(change))
+                finished[stage] = change.append_all(rows)
+                change.notes[AUDIT] = finished
+            for table, count in finished[stage].items():
+                log.info(AUDIT_MESSAGE.format(stage=stage, count=count, table=table))
     return store.snapshot()
 
 
@@ -143,7 +148,7 @@ def _taken_rows(name: str, rows: DataFrame) -> DataFrame:
 def _clear_model(change: Transaction) -> None:
     for table in reversed(model.MODEL_TABLES):
         change.clear(table, model.SCHEMAS[table])
-    change.notes.update({AUDIT: {}, NEXT_KEY: 1})
+    change.notes[NEXT_KEY] = 1
 
 
 def _single_stage(

@@ -111,7 +111,7 @@ def upsert_migrated_zones(
         prepared = concurrently(
             {
                 "old": lambda: checkpoint(_merged(zones, polygons)),
-                "new": lambda: rows.with_keys(needed, untraced.orderBy("trace"), keys),
+                "new": lambda: rows.Draft.of(untraced.orderBy("trace"), needed).with_keys(keys),
             }
         )
         old, (decided, inserted) = prepared["old"], prepared["new"]

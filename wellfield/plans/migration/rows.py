@@ -8,6 +8,7 @@ links follow from their owner's row by arithmetic, without a join or a numbering
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from wellfield import model
 from wellfield.model import conform
 from wellfield.operators.frames import concurrently
 from wellfield.operators.lookup import lookup
-from wellfield.operators.numbering import number_rows
+from wellfield.operators.numbering import Numbered, number_rows
 from wellfield.plans.migration.features import decisions, traced_polygons
 from wellfield.sources.store import Transaction
 
@@ -37,11 +38,40 @@ class KeySequence:
     def __init__(self, change: Transaction):
         self._notes = change.notes
 
-    def assign(self, numbered: DataFrame, count: int, column: str, block: int) -> DataFrame:
-        """Turn the numbers 0 to ``count - 1`` in ``column`` into the first keys of new blocks."""
+    def assign(self, numbered: Numbered, block: int) -> DataFrame:
+        """Take a block of keys for each row, and put its first key in place of the row's number."""
+        rows, column, total = numbered
         first = self._notes.get(NEXT_KEY, 1)
-        self._notes[NEXT_KEY] = first + count * block
-        return numbered.withColumn(column, F.expr(f"{first} + {column} * {block}"))
+        self._notes[NEXT_KEY] = first + total * block
+        return rows.withColumn(column, F.expr(f"{first} + {column} * {block}"))
+
+
+class Draft(NamedTuple):
+    """New objects and decisions, numbered but still without keys; sectors have no decisions.
+
+    This is the costly part of a stage, and it does not depend on the stages before.
+    """
+
+    objects: Numbered
+    decisions: Numbered | None = None
+
+    @classmethod
+    def of(cls, objects: DataFrame, new_decisions: DataFrame | None = None) -> Draft:
+        """Number the objects in their present order, and the decisions."""
+        parts = {"objects": partial(number_rows, objects, "t_id")}
+        if new_decisions is not None:
+            parts["decisions"] = partial(number_rows, new_decisions.orderBy("decision"), "astatus")
+        return cls(**concurrently(parts))
+
+    @classmethod
+    def of_layer(cls, layer: str, selected: DataFrame) -> Draft:
+        """The draft for all `features` of a layer."""
+        enacted = layer in model.ENACTED_LAYERS
+        return cls.of(in_source_order(selected), decisions(selected) if enacted else None)
+
+    def with_keys(self, keys: KeySequence) -> tuple[DataFrame, DataFrame]:
+        """The decisions with their ``astatus``, and the zones or sites with their ``t_id``."""
+        return keys.assign(self.decisions, BLOCK), keys.assign(self.objects, BLOCK)
 
 
 def in_source_order(selected: DataFrame) -> DataFrame:
@@ -52,29 +82,14 @@ def in_source_order(selected: DataFrame) -> DataFrame:
     return traced_polygons(selected.orderBy("ogc_fid", "trace_prefix"))
 
 
-def layer_rows(layer: str, selected: DataFrame, keys: KeySequence) -> dict[str, DataFrame]:
-    """All rows that the `features` of one layer add to the model, by table."""
-    objects = in_source_order(selected)
-    if layer not in model.ENACTED_LAYERS:
-        return {layer: conform(keys.assign(*number_rows(objects, "t_id"), "t_id", 1), layer)}
-    decided, objects = with_keys(decisions(selected), objects, keys)
+def layer_rows(layer: str, draft: Draft, keys: KeySequence) -> dict[str, DataFrame]:
+    """All rows that the draft of one layer adds to the model, by table."""
+    if draft.decisions is None:
+        return {layer: conform(keys.assign(draft.objects, block=1), layer)}
+    decided, objects = draft.with_keys(keys)
     return {**decision_rows(decided), **object_rows(layer, objects, decided)}
 
 
-def with_keys(
-    new_decisions: DataFrame, objects: DataFrame, keys: KeySequence
-) -> tuple[DataFrame, DataFrame]:
-    """Give decisions their ``astatus``, and objects their ``t_id`` in their present order."""
-    numbered = concurrently(
-        {
-            "astatus": partial(number_rows, new_decisions.orderBy("decision"), "astatus"),
-            "t_id": partial(number_rows, objects, "t_id"),
-        }
-    )
-    decided, objects = (keys.assign(*result, column, BLOCK) for column, result in numbered.items())
-    return decided, objects
-
-
 def decision_documents(decided: DataFrame) -> DataFrame:
     """Each decision once per document, with the document's attributes and its ``place`` from 1."""
     templates = ", ".join(

@@ -66,5 +66,5 @@ def shape_outliers(spark: SparkSession, source: Source, threshold: float = 3.5)
         .selectExpr("*", "greatest(abs(size_score), -shape_score) AS score", f"{reason} AS reason")
         .where(f"score > {threshold}")
     )
-    ranked, _ = number_rows(outliers.orderBy(F.desc("score"), "t_id"), "ahead")
+    ranked = number_rows(outliers.orderBy(F.desc("score"), "t_id"), "ahead").rows
     return ranked.selectExpr("ahead + 1 AS place", *outliers.columns)

@@ -29,7 +29,8 @@ def start_migrate_sectors(
     layer = "protection_sector"
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        counts = change.append_all(rows.layer_rows(layer, batch, rows.KeySequence(change)))
+        draft = rows.Draft.of_layer(layer, batch)
+        counts = change.append_all(rows.layer_rows(layer, draft, rows.KeySequence(change)))
         entry = (change.notes[LAST_BATCH], counts[layer])
         change.append("batch_log", literal_rows(store.spark, [entry], BATCH_LOG))
 
@@ -65,9 +66,8 @@ def start_migrate_zones(
             .withColumn("rrb_date", F.greatest("rrb_date", "known_date")),
             store.spark,
         )
-        new, zones = rows.with_keys(
-            touched.where("astatus IS NULL"), rows.in_source_order(batch), rows.KeySequence(change)
-        )
+        draft = rows.Draft.of(rows.in_source_order(batch), touched.where("astatus IS NULL"))
+        new, zones = draft.with_keys(rows.KeySequence(change))
         old = touched.where("astatus IS NOT NULL")
         changed = new.unionByName(old.where("rrb_date > known_date"))
         writes = {"decision": partial(change.merge, "decision", changed, ["decision"])}
