@@ -19,7 +19,7 @@ X0, Y0 = 2_560_000.0, 1_152_000.0
 TEXTS = (
     *("Plan A", "plan a", " Plan\tA ", "Plan\N{NO-BREAK SPACE} A"),
     *("Zürich", "Zu\N{COMBINING DIAERESIS}rich", "ZÜRICH", "İΟΣ"),
-    *("", " ", "\n", "a\r\nb\rc\n", '"', 'say "x", y', "\\", "\\N", "null", "#", "a\x00b\x1b"),
+    *("", " ", "\n", "a\r\nb\rc\n", '"', 'say "x", y', "\\", "\\N", "null", "#", '"\x00b\x1b'),
     *("<a href='x'>&amp;]]></a>", "\N{DROPLET}\N{BYTE ORDER MARK}\N{LINE SEPARATOR}"),
     "long " * 3000,
     *("long " * 3000 + "tail", None, None, None),

@@ -72,6 +72,15 @@ def test_outlines_are_valid_and_cover_the_same(spark, pairs):
         assert exact.common_area(pieces, pair) == covered
 
 
+def test_tangles_of_almost_equal_edges_settle(spark):
+    rng = random.Random(3)
+    angles = (1e-11, math.pi / 4, math.pi / 2, 0.36, 1.94) * 40
+    tangles = [[turned(drawn_polygon(rng, 1), angle) for _ in range(14)] for angle in angles]
+    outlines = evaluate(spark, tangles, outline("g"))
+    areas = [sum(map(exact.ring_area, pieces)) for pieces in outlines]
+    assert areas == pytest.approx(evaluate(spark, tangles, common_area("g")), abs=1e-4)
+
+
 def test_hole_belongs_to_the_nearest_outer_ring(spark):
     nested = [rectangle(-size, -size, size, size) for size in (40, 30, 20, 10)]
     (pieces,) = evaluate(spark, [[nested]], outline("g"))

@@ -96,6 +96,12 @@ def test_sectors_come_from_both_legacy_tables(spark, data):
     assert_rows(result.drop("t_id"), [(o.trace, o.typ, "de", o.polygon) for o in sectors])
 
 
+def test_keys_do_not_depend_on_the_order_of_the_source(spark, data, like_a_cluster):
+    zones = open_tables(spark, data.folder)["legacy_zone"]
+    shuffled = {"legacy_zone": zones.repartition(5, "zone").sortWithinPartitions("new_date")}
+    assert_rows(migrate.migrate_zones(spark, shuffled), migrate.migrate_zones(spark, data.folder))
+
+
 def test_stopped_migration_resumes_to_the_model_of_an_unbroken_run(
     spark, data, tmp_path, target, monkeypatch
 ):

@@ -22,6 +22,9 @@ from wellfield.model import BYTES, MULTIPOLYGON
 
 MAX_SPLIT_PASSES = 64
 
+# Relative to the coordinates: a few units in the last place, or some nanometres on the map.
+HAIR = 2e-15
+
 
 def outline(multipolygon: str) -> Column:
     """Polygons with simple rings and no shared edges that cover what any member covers.
@@ -63,38 +66,65 @@ def _outline(multipolygons: pa.Array) -> pa.Array:
 def _split_at_contacts(edges: Segments) -> Segments:
     """Split edges until any two are equal or share at most an end.
 
-    A crossing point is stored as the nearest double, which bends its edges by a hair. So groups
-    that had a crossing are looked at again.
+    A crossing point is stored as the nearest double, which bends its edges by a hair, so groups
+    that were split are looked at again. Ends and edges within a hair of each other are snapped
+    together; otherwise almost equal edges would cross anew after every split.
     """
     settled = []
     for _ in range(MAX_SPLIT_PASSES):
         one, other = edges.close_pairs()
+        line = np.array([one, one, other, other])
+        tip = np.array([edges.start[other], edges.end[other], edges.start[one], edges.end[one]])
+        abuts = _within_a_hair(edges.start[line], edges.end[line], tip)
         a, b, c, d = edges.sides(one, other)
-        line = np.concatenate([one, one, other, other])
-        tip = np.concatenate([tips[e] for e in (other, one) for tips in (edges.start, edges.end)])
-        on_line = np.concatenate([a, b, c, d]) == 0
-        abuts = on_line & (edges.start[line] < tip) & (tip < edges.end[line])
-        crossing = (a * b < 0) & (c * d < 0)
-        one, other = one[crossing], other[crossing]
-        crossings, unsettled = edges.crossing_points(one, other), edges.group[one]
-
-        every = np.arange(len(edges.group))
-        edge = np.concatenate([every, every, line[abuts], one, other])
-        point = np.concatenate([edges.start, edges.end, tip[abuts], crossings, crossings])
-        rising = np.sign(edges.end.imag - edges.start.imag)[edge]
-        along = np.lexsort([point.imag * rising, point.real, edge])
-        edge, point = edge[along], point[along]
-        pieces = Segments(edges.group[edge[1:]], edges.owner[edge[1:]], point[:-1], point[1:])
-        edges = pieces.take((edge[1:] == edge[:-1]) & (point[1:] != point[:-1])).rightward()
-
-        again = np.isin(edges.group, unsettled)
-        settled.append(edges.take(~again))
-        if not again.any():
-            return Segments.joined(settled)
-        edges = edges.take(again)
+        crossing = (a * b < 0) & (c * d < 0) & ~abuts.any(axis=0)
+        crossings = edges.crossing_points(one[crossing], other[crossing])
+        cut = np.concatenate([line[abuts], one[crossing], other[crossing]])
+        if not len(cut):
+            return Segments.joined([*settled, edges])
+        pieces = _split(edges, cut, np.concatenate([tip[abuts], crossings, crossings]))
+        again = np.isin(pieces.group, edges.group[cut])
+        settled.append(pieces.take(~again))
+        edges = _welded(pieces.take(again))
     raise ArithmeticError(f"edges near {edges.start[0]} keep crossing after being split")
 
 
+def _hair(points: np.ndarray) -> np.ndarray:
+    return HAIR * abs(points).clip(1)
+
+
+def _welded(edges: Segments) -> Segments:
+    """The edges with each cluster of almost equal ends moved onto one of them."""
+    points, cluster = np.append(edges.start, edges.end), np.tile(edges.group, 2)
+    for axis in (points.real, points.imag):
+        order = np.lexsort([axis, cluster])
+        new = _differs(cluster[order]) | (np.diff(axis[order], prepend=0) > _hair(points[order]))
+        cluster[order] = np.cumsum(new) - 1
+    start, end = points[order[new]][cluster].reshape(2, -1)
+    return edges._replace(start=start, end=end).take(start != end).rightward()
+
+
+def _within_a_hair(start: np.ndarray, end: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Whether ``point`` lies between the ends of a rightward edge, and on it but for last bits."""
+    along, offset = end - start, point - start
+    between = (start < point) & (point < end) & (offset.imag * (end - point).imag >= 0)
+    hair = np.maximum(_hair(start), _hair(end))
+    return between & (abs((along.conj() * offset).imag) <= hair * abs(along))
+
+
+def _split(edges: Segments, cut: np.ndarray, points: np.ndarray) -> Segments:
+    """Lead each edge ``cut[k]`` through ``points[k]``."""
+    every = np.arange(len(edges.group))
+    progress = ((points - edges.start[cut]) / (edges.end - edges.start)[cut]).real
+    edge = np.concatenate([every, cut, every])
+    point = np.concatenate([edges.start, points, edges.end])
+    progress = np.concatenate([np.full(len(every), -1), progress, np.full(len(every), 2)])
+    along = np.lexsort([point, progress, edge])
+    edge, point = edge[along], point[along]
+    pieces = Segments(edges.group[edge[1:]], edges.owner[edge[1:]], point[:-1], point[1:])
+    return pieces.take((edge[1:] == edge[:-1]) & (point[1:] != point[:-1])).rightward()
+
+
 def _border(edges: Segments) -> Segments:
     """The edges with cover on one side only, each once, directed so that it lies to their left."""
     edges = edges.take(np.lexsort([edges.end, edges.start, edges.group]))
@@ -161,7 +191,8 @@ def _simple_loops(border: Segments) -> tuple[np.ndarray, np.ndarray]:
             if origin[edge] in seen:
                 loop = path[seen[origin[edge]] :]
                 del path[-len(loop) :]
-                seen = {origin[step]: place for place, step in enumerate(path)}
+                for step in loop:
+                    del seen[origin[step]]
                 walk += loop
                 lengths.append(len(loop))
     return np.array(walk, int), np.array(lengths, int)

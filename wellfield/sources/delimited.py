@@ -18,6 +18,8 @@ from wellfield.model import BYTES, TEXT, struct
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
