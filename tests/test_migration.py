@@ -147,20 +147,20 @@ def test_single_stage_replaces_the_model_unless_it_resumes(spark, data, target):
 
 
 def test_features_with_a_faulty_ring_are_quarantined_whole(spark, data, target):
-    judged = []
+    tested = []
     for table, row in data.stacked(LEGACY_TABLES):
         if expected.layer_of(table, row):
             polygons = expected.polygons_of(row)
             fault = exact.fault(sum(polygons, ()))
             objects = 0 if fault else len(polygons)
-            judged.append((table, row.ogc_fid, fault, objects, row.wkb_geometry))
+            tested.append((table, row.ogc_fid, fault, objects, row.wkb_geometry))
 
-    assert_rows(migrate.migrate_valid_only(spark, data.folder, target), [row[:4] for row in judged])
+    assert_rows(migrate.migrate_valid_only(spark, data.folder, target), [row[:4] for row in tested])
     written = open_tables(spark, target)
-    assert stacked(written, LAYERS, "layer").count() == sum(row[3] for row in judged)
+    assert stacked(written, LAYERS, "layer").count() == sum(row[3] for row in tested)
     assert_rows(
         written["rejected_feature"].select("source_table", "ogc_fid", "fault", "wkb_geometry"),
-        [(*row[:3], row[4]) for row in judged if row[2]],
+        [(*row[:3], row[4]) for row in tested if row[2]],
     )
 
 

@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in sorted(jobs, key=lambda job: job.__name__):
         text = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         _add_arguments(command, job)
     return parser
 

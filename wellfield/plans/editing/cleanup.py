@@ -42,19 +42,19 @@ def clean_links(spark: SparkSession, source: Source, target: str | None = None)
     Returns the outcome of every key: null_end, dangling, repeat or kept.
     """
     tables = open_tables(spark, source)
-    judged = concurrently({name: partial(_judged_pairs, tables, name) for name in PAIR_TABLES})
+    tested = concurrently({name: partial(_with_outcome, tables, name) for name in PAIR_TABLES})
     outcomes = union_all(
         rows.toDF("t_id", "first_end", "second_end", "outcome", "copies").selectExpr(
             f"'{name}' AS table_name", "*"
         )
-        for name, rows in judged.items()
+        for name, rows in tested.items()
     )
-    kept = {name: conform(rows.where("outcome = 'kept'"), name) for name, rows in judged.items()}
+    kept = {name: conform(rows.where("outcome = 'kept'"), name) for name, rows in tested.items()}
     replace_tables(spark, target, {**kept, "rejected_link": outcomes.where("outcome != 'kept'")})
     return outcomes.select("table_name", "t_id", "outcome", "copies")
 
 
-def _judged_pairs(tables: Tables, name: str) -> DataFrame:
+def _with_outcome(tables: Tables, name: str) -> DataFrame:
     one, other = FOREIGN_KEYS[name]
     firsts = tables[name].groupBy(one, other).agg(F.min("t_id").alias("t_id"))
     outcome = f"""

@@ -81,19 +81,19 @@ def migrate_valid_only(spark: SparkSession, source: Source, target: str | None =
     """
     legacy = read_declared(spark, source, model.LEGACY_TABLES)
     taken = union_all((_taken_rows(name, rows) for name, rows in legacy.items()), pad=True)
-    judged = checkpoint(
+    tested = checkpoint(
         taken.withColumn("decoded", wkb.decode("wkb_geometry"))
         .selectExpr(*taken.columns, "decoded.members", "flatten(decoded.polygons) AS rings")
         .withColumn("fault", rings.fault("rings"))
         .drop("rings")
     )
-    accepted = {name: judged.where(f"source_table = '{name}' AND fault IS NULL") for name in legacy}
+    accepted = {name: tested.where(f"source_table = '{name}' AND fault IS NULL") for name in legacy}
     store = Store(spark, target)
     with store.transaction() as change:
-        change.replace("rejected_feature", judged.where("fault IS NOT NULL").drop("members"))
+        change.replace("rejected_feature", tested.where("fault IS NOT NULL").drop("members"))
     run_stages(accepted, store)
     objects = "bigint(if(fault IS NULL, members, 0)) AS objects"
-    return judged.selectExpr("source_table", "ogc_fid", "fault", objects)
+    return tested.selectExpr("source_table", "ogc_fid", "fault", objects)
 
 
 def run_stages(
