@@ -68,6 +68,13 @@ def test_no_area_is_lost_or_counted_twice(spark):
     assert_rows(areas.where("area > 0.001"), [row for row in rows if row[2] > 0.001], 1e-4)
 
 
+def test_copies_in_a_pile_all_get_their_area(spark):
+    widths = [800] * 30 + [700, 600]
+    polygons = [[rectangle(100, 100, 100 + width, 900)] for width in widths]
+    areas = shared_areas(frame(spark, "a", polygons), frame(spark, "b", polygons), where="a < b")
+    assert_rows(areas, [(a, b, 800.0 * widths[b]) for a, b in combinations(range(32), 2)])
+
+
 def test_crowded_cell_is_split(spark):
     tiny = [[rectangle(x, y, x + 5, y + 5)] for x in range(0, 1000, 50) for y in range(0, 1000, 50)]
     laid_out = tiling.Tiling.of(frame(spark, "a", tiny), frame(spark, "b", tiny))

@@ -6,6 +6,7 @@ The inputs are as for `Tiling.of`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from wellfield.functions.area import common_area
 from wellfield.functions.geometry import BOX, is_present, rectangle
 from wellfield.functions.outline import outline
 from wellfield.functions.predicates import meet_within
+from wellfield.functions.text import fingerprint
 from wellfield.operators import grid
 from wellfield.operators.components import connected_components
 from wellfield.operators.frames import union_all
@@ -94,10 +96,11 @@ def shared_areas(left: DataFrame, right: DataFrame, where: str = "true") -> Data
 
     The areas of pairs with equal carried columns are added up.
     """
-    pairs = Tiling.of(left, right).pairs().where(f"xmin < xmax AND ymin < ymax AND ({where})")
-    carried = pairs.drop(*PAIR_COLUMNS).columns
-    area = common_area("array(left_part)", "array(right_part)", f"array({rectangle(*BOX)})")
-    return pairs.select(*carried, area.alias("area")).groupBy(carried).agg(F.expr("sum(area) area"))
+    calm, piled = Tiling.of(left, right).apart()
+    areas = _areas(calm.pairs().where(where))
+    if piled:
+        areas = areas.unionByName(_areas_in_piles(piled, where))
+    return areas.groupBy(areas.drop("area").columns).agg(F.sum("area").alias("area"))
 
 
 def disjoint_members(rows: DataFrame) -> DataFrame:
@@ -116,6 +119,26 @@ def _meeting(tiling: Tiling, columns: Sequence[str] = (), where: str = "true") -
     return tested.where("meet").drop("meet")
 
 
+def _areas(pairs: DataFrame) -> DataFrame:
+    """The carried columns of pairs of tiles, and the ``area`` that they share in their cell."""
+    area = common_area("array(left_part)", "array(right_part)", f"array({rectangle(*BOX)})")
+    overlapping = pairs.where("xmin < xmax AND ymin < ymax")
+    return overlapping.select(*pairs.drop(*PAIR_COLUMNS).columns, area.alias("area"))
+
+
+def _areas_in_piles(piled: Tiling, where: str) -> DataFrame:
+    """If piles are mostly copies, measure each pair of distinct tiles once and look it up."""
+    tile, forms = [*piled.keys, *BOX, "geometrie"], ["left_form", "right_form"]
+    form = F.expr(fingerprint(f"to_json(struct({', '.join(tile)}))"))
+    left, right = piled.left.withColumn(forms[0], form), piled.right.withColumn(forms[1], form)
+    if not right.selectExpr("count(*) > 2 * approx_count_distinct(right_form)").first()[0]:
+        return _areas(piled.pairs().where(where))
+    originals = left.select(*tile, forms[0]).distinct(), right.select(*tile, forms[1]).distinct()
+    measured = checkpoint(_areas(piled.with_tiles(*originals).pairs()))
+    pairs = replace(piled, left=left, right=right).pairs().where(where)
+    return pairs.join(measured, forms).drop(*PAIR_COLUMNS, *forms)
+
+
 def _against_pivots(piled: Tiling) -> Tiling:
     """All left tiles of each pile, and about `PIVOTS` of its right ones."""
     chosen = f"pmod(xxhash64({', '.join(piled.right.columns)}), right_tiles) < {PIVOTS}"
