@@ -99,7 +99,7 @@ def _first_both_ways(edges: DataFrame, seed: int) -> DataFrame:
     )
     first = F.expr(f"min_by(next, xxhash64(next, {seed})) AS next")
     # Labels only ever move down the hash order, so an unchanged sum means unchanged labels.
-    checksum = f"sum(decimal(0) + xxhash64(next, {seed}))"
+    checksum = f"sum(CAST(xxhash64(next, {seed}) AS decimal(28, 0)))"
     labels, total = checkpoint_with(arcs.groupBy("forward", "node").agg(first), checksum)
     previous = None
     while total != previous:

@@ -226,7 +226,10 @@ class Store:
         change.commit()
 
     def unused_folders(self) -> list[str]:
-        """Folders that the last commit does not use: replaced tables and abandoned writes."""
+        """Folders that the last commit does not use: replaced tables and abandoned writes.
+
+        A running writer's folders are among them until it commits.
+        """
         tables = self.snapshot().files.values()
         used = {folder for table in tables for folder in table.folders + table.changes}
         unused = [name for name in self.folder.names(DATA) if name not in used]

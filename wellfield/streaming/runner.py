@@ -39,7 +39,8 @@ def start(
     """Run ``apply`` on each batch, and commit its writes together with the batch's number.
 
     After a stop Spark delivers the last batch again; the number shows whether it was committed.
-    The stream's own checkpoint lies in the store, so starting on the same store resumes.
+    The stream's own checkpoint lies in the store, so starting on the same store resumes, and
+    a store serves one streaming job.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
