@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -53,7 +54,7 @@ def started(actions: Mapping[str, Callable[[], Result]]) -> Iterator[dict[str, F
     # Wrapped one by one, so that each thread gets its own copy of the job group and properties.
     wrapped = {name: inheritable_thread_target(spark)(action) for name, action in actions.items()}
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        yield {name: pool.submit(action) for name, action in wrapped.items()}
+        yield {name: pool.submit(copy_context().run, action) for name, action in wrapped.items()}
 
 
 def concurrently(actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

@@ -6,7 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _OWN_CHECKPOINTS = f"checkpoints-{uuid.uuid4().hex}"
 
+# Below the shared folder: where new checkpoints go, and where each living one lies.
+_scope: ContextVar[str] = ContextVar("checkpoint_scope", default=_OWN_CHECKPOINTS)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -52,9 +60,12 @@ def checkpoint(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame
     ``spark``, if given.
     """
     spark = spark or frame.sparkSession
-    location = f"{shared_folder(spark)}/{_OWN_CHECKPOINTS}/{uuid.uuid4().hex}"
+    name = f"{_scope.get()}/{uuid.uuid4().hex}"
+    location = f"{shared_folder(spark)}/{name}"
     frame.write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    saved = spark.read.schema(frame.schema).parquet(location)
+    _folders[saved] = name
+    return saved
 
 
 def checkpoint_with(frame: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
@@ -64,6 +75,26 @@ def checkpoint_with(frame: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     return saved, observation.get["value"]
 
 
+def release(*frames: DataFrame | None) -> None:
+    """Remove checkpoints that nothing will read again. Anything else is left alone."""
+    for frame in frames:
+        if frame in _folders:
+            spark = frame.sparkSession
+            Folder(spark, shared_folder(spark)).remove(_folders.pop(frame))
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the checkpoints that were made in it."""
+    name = f"{_scope.get()}/{uuid.uuid4().hex}"
+    outer = _scope.set(name)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        Folder(spark, shared_folder(spark)).remove(name)
+
+
 def discard_checkpoints(spark: SparkSession) -> None:
     """Remove the checkpoints that this process wrote. Results that rest on them become unusable."""
     Folder(spark, shared_folder(spark)).remove(_OWN_CHECKPOINTS)
