@@ -1,7 +1,7 @@
 """A corpus as a table of compressed blocks, for operators that pass over it several times.
 
 A row per word or byte would cost many times the size of the corpus in every shuffle. So a block
-sends what it has to say in *parcels*: one row of arrays per ``address``. Spark groups the parcels
+sends what it has to say in *parcels*: one row of packed arrays per ``address``. Spark groups them
 by address, and the answers return to the blocks as their *mail*.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wellfield.llm.kernels.arrays import flat, heads, lists_of
+from wellfield.llm.kernels.arrays import binaries_of, bytes_of, heads
 from wellfield.llm.kernels.words import STEP_BYTES, steps
 from wellfield.llm.staging import staged_with
 
@@ -29,6 +29,9 @@ _BLOCK_BITS = 20
 # A bucket of keys gets about as many as this many blocks send.
 _BLOCKS_PER_BUCKET = 3
 
+# In a parcel these hold 64 bits; of all other columns it keeps the low 32.
+_WIDE_COLUMNS = ("name", "rank")
+
 Columns = Mapping[str, Any]
 
 
@@ -54,13 +57,9 @@ class Block(NamedTuple):
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """How often the corpus holds each hash at most, by the mail from `Blocks.census`."""
-        found = pc.index_in(self.slots(hashes), pa.array(flat(self.mail["slot"])))
-        return np.append(flat(self.mail["count"]), 1)[found.fill_null(-1).to_numpy()]
-
-    def parcels(self, address: np.ndarray, **columns: np.ndarray) -> Columns:
-        """Parcels that name this block as their ``sender``."""
-        packed = parcels(address, **columns)
-        return {**packed, "sender": np.full(len(packed["address"]), self.number)}
+        slots = senders(self.mail, "low") << 32 | opened(self.mail, "low")
+        found = pc.index_in(self.slots(hashes), pa.array(slots)).fill_null(len(slots))
+        return np.append(opened(self.mail, "count"), np.uint32(1)).take(found.to_numpy())
 
 
 class Blocks(NamedTuple):
@@ -105,11 +104,10 @@ class Blocks(NamedTuple):
 
         def ask(block: Block) -> Columns:
             slots, counts = np.unique(block.slots(hashes_of(block)), return_counts=True)
-            return block.parcels(slots >> 32, low=slots.astype(np.int32), count=counts)
+            return parcels(block.number, slots >> 32, low=slots, count=counts)
 
-        question = "address bigint, sender bigint, low array<int>, count array<int>"
-        reply = "address bigint, slot array<bigint>, count array<bigint>"
-        return staged_with(answer(self.visit(ask, question, mail), _add_up, reply), "count(*) > 0")
+        schema = parcel_schema("low", "count")
+        return staged_with(answer(self.visit(ask, schema, mail), _add_up, schema), "count(*) > 0")
 
 
 def pack(rows: DataFrame, by: str = "text", block_bytes: int = STEP_BYTES) -> Blocks:
@@ -127,13 +125,25 @@ def pack(rows: DataFrame, by: str = "text", block_bytes: int = STEP_BYTES) -> Bl
     return Blocks(*staged_with(rows.mapInArrow(compress, "block bigint, payload binary")))
 
 
-def parcels(address: np.ndarray, **columns: np.ndarray) -> Columns:
-    """One row per address, with the values meant for it as arrays."""
-    order = np.argsort(address, kind="stable")
-    first = np.flatnonzero(heads(address[order]))
-    offsets = np.append(first, len(order))
-    arrays = {name: lists_of(offsets, values[order]) for name, values in columns.items()}
-    return {"address": address[order[first]], **arrays}
+def parcel_schema(*columns: str) -> str:
+    return ", ".join(["address bigint", "sender bigint", *(f"{name} binary" for name in columns)])
+
+
+def parcels(sender: int, address: np.ndarray, **columns: np.ndarray) -> Columns:
+    """One row per address, with the values meant for it."""
+    order = np.argsort(address, kind="stable") if np.any(address[1:] < address[:-1]) else slice(None)
+    address = address[order]
+    first = np.flatnonzero(heads(address))
+    packed = {
+        name: binaries_of(np.append(first, len(address)), values.astype(_type_of(name))[order])
+        for name, values in columns.items()
+    }
+    return {"address": address[first], "sender": np.full(len(first), sender), **packed}
+
+
+def opened(received: pa.Table, column: str) -> np.ndarray:
+    """The values in a column of parcels, one parcel after the other."""
+    return bytes_of(received[column].combine_chunks())[0].view(_type_of(column))
 
 
 def answer(sent: DataFrame, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -144,20 +154,26 @@ def answer(sent: DataFrame, step: Callable[[pa.Table], Columns], schema: str) ->
 
 def senders(received: pa.Table, column: str) -> np.ndarray:
     """The sender of each value in a column of parcels."""
-    lengths = pc.list_value_length(received[column]).to_numpy()
-    return np.repeat(received["sender"].to_numpy(), lengths)
+    sizes = pc.binary_length(received[column]).fill_null(0).to_numpy()
+    return np.repeat(received["sender"].to_numpy(), sizes // _type_of(column).itemsize)
 
 
 def arrow_schema(schema: StructType | str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
+def _type_of(column: str) -> np.dtype:
+    return np.dtype("<i8" if column in _WIDE_COLUMNS else "<u4")
+
+
 def _add_up(received: pa.Table) -> Columns:
-    low = flat(received["low"]).view(np.uint32)
-    order = np.argsort(low)
-    first = np.flatnonzero(heads(low[order]))
-    totals = np.add.reduceat(flat(received["count"])[order], first, dtype=np.int64)
-    totals = np.repeat(totals, np.diff(first, append=len(order)))
-    repeated = order[totals > 1]
-    slots = received["address"][0].as_py() << 32 | low[repeated].astype(np.int64)
-    return parcels(senders(received, "low")[repeated], slot=slots, count=totals[totals > 1])
+    low = opened(received, "low")
+    # Sorting values with their places in one number is several times as fast as sorting places.
+    both = np.sort(low.astype(np.uint64) << 32 | np.arange(len(low), dtype=np.uint64))
+    first, places = np.flatnonzero(heads(both >> 32)), both.astype(np.uint32)
+    sums = np.add.reduceat(opened(received, "count").take(places), first, dtype=np.int64)
+    totals = np.empty(len(low), np.uint32)
+    totals[places] = np.repeat(np.minimum(sums, 0xFFFFFFFF), np.diff(first, append=len(low)))
+    repeated = np.flatnonzero(totals > 1)
+    bucket, blocks = received["address"][0].as_py(), senders(received, "low")[repeated]
+    return parcels(bucket, blocks, low=low[repeated], count=totals[repeated])

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellfield.llm.kernels.arrays import heads, offsets_of, owners, ranges
+from wellfield.llm.kernels.arrays import merged, offsets_of, owners, ranges
 from wellfield.llm.kernels.fm_index import FMIndex
 from wellfield.llm.kernels.words import TERM, Words, split_terms
 from wellfield.llm.staging import running_total, staged, text_function
@@ -120,7 +120,7 @@ def _search_shard(phrases: Broadcast, texts: pa.Array, earlier: pa.Array) -> pa.
         found = before or {"n_words": size, "n_hit": 0, "items": [], "spans": []}
         if row in spans:
             known = [(span["first_word"], span["end_word"]) for span in found["spans"]]
-            starts, ends = _merged(*np.array(known + spans[row]).T)
+            starts, ends = merged(*np.array(known + spans[row]).T)
             found["n_hit"] = int((ends - starts).sum())
             found["items"] = sorted((items[row] - {None}).union(found["items"]))
             found["spans"] = _in_code_points(starts.tolist(), ends.tolist(), texts[row])
@@ -148,20 +148,13 @@ def _occurrences(words: Words, phrases: dict) -> tuple[dict[int, list], dict[int
     rows = np.searchsorted(origins, starts, "right") - 1
     for row, distinct in set(zip(rows.tolist(), phrase.tolist())):
         items[row] |= items_of[distinct]
-    starts, ends = _merged(starts, starts + lengths[phrase])
+    starts, ends = merged(starts, starts + lengths[phrase])
     rows = np.searchsorted(origins, starts, "right") - 1
     for row, start, end in zip(rows.tolist(), starts - origins[rows], ends - origins[rows]):
         spans[row].append((start, end))
     return spans, items
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The union of ranges, as ranges that neither overlap nor touch."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    first = heads(np.cumsum(starts > np.roll(ends, 1)))
-    return starts[first], ends[np.roll(first, -1)]
-
-
 def _in_code_points(starts: list[int], ends: list[int], text: pa.Scalar) -> list[dict]:
     places = [word.span() for word in re.finditer(TERM, str(text.as_buffer(), "utf-8", "replace"))]
     return [

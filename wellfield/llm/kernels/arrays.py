@@ -8,15 +8,21 @@ import pyarrow as pa
 # The odd multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
+_FITS_CACHE = 1 << 14
+
 
 def combine(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     """A well-mixed 64-bit hash of each ordered pair of unsigned values."""
-    mixed = left * _GOLDEN + right
-    mixed ^= mixed >> 30
-    mixed *= _FIRST
-    mixed ^= mixed >> 27
-    mixed *= _SECOND
-    return mixed ^ (mixed >> 31)
+    result = left * _GOLDEN
+    result += right
+    for low in range(0, len(result), _FITS_CACHE):
+        mixed = result[low : low + _FITS_CACHE]
+        mixed ^= mixed >> 30
+        mixed *= _FIRST
+        mixed ^= mixed >> 27
+        mixed *= _SECOND
+        mixed ^= mixed >> 31
+    return result
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -48,13 +54,17 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of ranges, as ranges that neither overlap nor touch."""
+    starts, ends = np.sort(starts[starts < ends]), np.sort(ends[starts < ends])
+    opens = np.append(True, starts[1:] > ends[:-1])[: len(starts)]
+    return starts[opens], ends[np.roll(opens, -1)]
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` places lie in some range. Ranges may overlap or be empty."""
-    steps = np.zeros(size + 1, np.int32)
-    proper = starts < ends
-    np.add.at(steps, starts[proper], np.int32(1))
-    np.add.at(steps, ends[proper], np.int32(-1))
-    return np.cumsum(steps[:-1], dtype=np.int32) > 0
+    lengths = np.diff(np.column_stack(merged(starts, ends)).ravel(), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
 
 def window_starts(offsets: np.ndarray, length: int) -> np.ndarray:
@@ -62,12 +72,6 @@ def window_starts(offsets: np.ndarray, length: int) -> np.ndarray:
     return covered(offsets[-1], offsets[:-1], offsets[1:] - length + 1)
 
 
-def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The numbers in all lists of a column."""
-    whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return whole.flatten().to_numpy()
-
-
 def lists_of(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 

@@ -96,12 +96,12 @@ class _Level:
         names, name, before = self.space.array(count, self.place), count, None
         edges, seen = [0, count], 0
         for starts, _ in self._induce(self._by_first_symbol(valleys[:-1]), 0):
-            nth = number[starts]
+            nth = number.take(starts)
             nth = nth.compress(nth > 0) - 1
             if not len(nth):
                 continue
-            starts = valleys[nth]
-            lengths = valleys[nth + 1] - starts + 1
+            starts = valleys.take(nth)
+            lengths = valleys.take(nth + 1) - starts + 1
             others = _previous(starts, before and before[0], len(self.text))
             alike = lengths == _previous(lengths, before and before[1], 0)
             ranks = name - np.cumsum(self._compare(starts, others, lengths * alike) < lengths)
@@ -159,19 +159,19 @@ class _Level:
                         shared[unknown] = self._compare(starts[unknown], others, cap)
                     before = starts[-1]
                     self._push_predecessors(queue, Run(starts, shared), cap, rising, outside)
-                    wanted = slice(None) if rising else np.flatnonzero(~self.rising[starts])
+                    wanted = slice(None) if rising else np.flatnonzero(~self.rising.take(starts))
                     yield Run(starts[wanted], shared[wanted])
 
     def _inducing(self, starts: np.ndarray, rising: bool) -> np.ndarray:
         """Which of the suffixes follow one of the kind that is being induced."""
-        return np.flatnonzero((self.rising[starts - 1] == rising) & (starts > 0))
+        return np.flatnonzero((self.rising.take(starts - 1) == rising) & (starts > 0))
 
     def _push_predecessors(
         self, queue: BucketQueue, run: Run, cap: int, rising: bool, but: int | None
     ) -> None:
         """Neighbours in a bucket share their symbol and the least of what lies between them here."""
         sources = self._inducing(run.starts, rising)
-        order, symbols = _stable_order(self.text[run.starts[sources] - 1])
+        order, symbols = _stable_order(self.text.take(run.starts.take(sources) - 1))
         sources, shared = sources[order], np.zeros(len(sources), self.length)
         if cap:
             after = np.flatnonzero(~heads(symbols))
@@ -224,7 +224,7 @@ class _Level:
         """The symbols that pairs of suffixes share, up to ``limit``, read eight bytes at a time."""
         limit = np.minimum(limit, len(self.text) - np.maximum(left, right))
         shared, bits = np.zeros(len(left), self.place), 8 * self.text.itemsize
-        pending, done = np.flatnonzero(limit > 0), 0
+        pending, done = np.flatnonzero(limit > 0), np.intp(0)
         while len(pending):
             differ = self.words[left[pending] + done] ^ self.words[right[pending] + done]
             shared[pending] = np.bitwise_count(~differ & (differ - 1)) // bits + self.place(done)

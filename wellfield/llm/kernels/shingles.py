@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from wellfield.llm.kernels.arrays import bytes_of, combine, heads, offsets_of, owners, ranges
-from wellfield.llm.kernels.words import split_words
+from wellfield.llm.kernels.words import find_words
 
 PARITY_WORDS = 16
 
@@ -56,13 +56,13 @@ class Sets(NamedTuple):
 
 def shingle_sets(texts: pa.Array, width: int) -> Sets:
     """The distinct runs of ``width`` words in each text; a shorter text is one shingle."""
-    words = split_words(pc.ascii_lower(texts))
+    words = find_words(pc.ascii_lower(texts))
     sizes = np.diff(words.offsets)
     # Zeros between the texts end the one shingle of a short text.
-    spaced = np.insert(words.hashes()[0], np.repeat(words.offsets[1:], width), 0)
-    names = np.zeros_like(spaced)
-    for shift in range(width):
-        names = combine(names, np.roll(spaced, -shift))
+    spaced = np.insert(words.hashes(), np.repeat(words.offsets[1:], width), 0)
+    names = spaced
+    for shift in range(1, width):
+        names = combine(names[:-1], spaced[shift:])
     counts = np.maximum(sizes - width + 1, sizes > 0)
     starts = words.offsets[:-1] + width * np.arange(len(sizes))
     found = Sets(offsets_of(counts), names[ranges(starts, counts)])

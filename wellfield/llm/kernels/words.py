@@ -12,7 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from wellfield.llm.kernels.arrays import binaries_of, bytes_of, heads, lists_of, offsets_of
+from wellfield.llm.kernels.arrays import (
+    binaries_of,
+    bytes_of,
+    combine,
+    covered,
+    heads,
+    lists_of,
+    offsets_of,
+    runs,
+)
 
 # A task works on about this much text at a time, or on one document if that is longer.
 STEP_BYTES = 4 << 20
@@ -24,6 +33,35 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _TERM_BYTES = bytes(byte if re.match(TERM, chr(byte)) else 32 for byte in range(256)).lower()
 
 
+# Words up to this length are hashed eight bytes at a time, all at once; longer ones one by one.
+_SHORT_WORD = 48
+
+
+class Spans(NamedTuple):
+    """Word ``k`` is ``data[starts[k]:ends[k]]``; text ``i`` has those from ``offsets[i]`` on."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, the same in every task."""
+        eight = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        lengths = self.ends - self.starts
+        masks = np.uint64([(1 << 8 * count) - 1 for count in range(9)])
+        hashes = combine(np.arange(_SHORT_WORD + 1, dtype=np.uint64), 0).take(lengths, mode="clip")
+        hashes = combine(hashes, eight[self.starts] & masks.take(lengths, mode="clip"))
+        longer = np.flatnonzero(lengths > 8)
+        for done in range(8, _SHORT_WORD, 8):
+            rest = lengths[longer] - done
+            part = eight[self.starts[longer] + done] & masks.take(rest, mode="clip")
+            hashes[longer], longer = combine(hashes[longer], part), longer[rest > 8]
+        for k in longer.tolist():
+            hashes[k] = xxhash.xxh3_64_intdigest(self.data[self.starts[k] : self.ends[k]])
+        return hashes
+
+
 class Words(NamedTuple):
     """The words of text ``i`` are ``vocabulary[ids[offsets[i]:offsets[i + 1]]]``."""
 
@@ -45,6 +83,14 @@ class Words(NamedTuple):
         return pc.binary_join(lists_of(offsets_of(kept)[self.offsets], words), " ")
 
 
+def find_words(texts: pa.Array) -> Spans:
+    """Where the words of `split_words` lie, for callers that need no vocabulary."""
+    data, offsets = bytes_of(texts)
+    data = np.insert(data, np.append(offsets[1:], [len(data)] * 8), ord(" "))
+    starts, ends = runs((data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t")))
+    return Spans(data, starts, ends, np.searchsorted(starts, offsets + np.arange(len(offsets))))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space. A null has no words."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))

@@ -12,16 +12,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellfield.llm.blocks import Block, Columns, pack, parcels
+from wellfield.llm.blocks import Block, Columns, opened, pack, parcel_schema, parcels
 from wellfield.llm.kernels.arrays import (
     binaries_of,
     bytes_of,
     combine,
     covered,
-    flat,
     heads,
     offsets_of,
     ranges,
@@ -36,7 +36,6 @@ from wellfield.operators.frames import union_all
 from wellfield.sources.scratch import release
 
 _PIECES = "piece binary, lead int, rank bigint, block bigint, start int"
-_FIRSTS = "address bigint, first array<bigint>, end array<bigint>"
 _RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
 _WINDOWS_PER_STEP = 1 << 15
@@ -72,8 +71,9 @@ def remove_repeated_bytes(
     firsts = staged(
         _anchored(pieces, length, shard_bytes // 2)
         .repartition((total or 0) // shard_bytes + 1, "anchor")
+        .withColumn("alone", F.expr("count(*) OVER (PARTITION BY anchor) = 1"))
         .sortWithinPartitions("rank", "block", "start")
-        .mapInArrow(partial(_first_windows, length, memory), _FIRSTS)
+        .mapInArrow(partial(_first_windows, length, memory), parcel_schema("first", "end"))
     )
     release(pieces)
     mail = firsts.unionByName(repeats, allowMissingColumns=True)
@@ -104,7 +104,7 @@ def _pieces(block: Block, length: int) -> tuple[np.ndarray, ...]:
         starts = np.flatnonzero(heads(keys, valid[low : low + len(keys)]))
         some = np.stack([starts, np.append(starts[1:], len(keys)), keys[starts] & 0xFFFF]) + low
         found.append(some[:, valid[some[0]]])
-    starts, ends, anchors = np.concatenate(found, axis=1, dtype=np.int32, casting="same_kind")
+    starts, ends, anchors = np.concatenate(found, axis=1)
     hashes = np.zeros(len(anchors), np.uint64)
     for shift in range(size):
         hashes = hashes * np.uint64(0x100000001B3) + data[shift:].take(anchors)
@@ -175,7 +175,12 @@ def _first_windows(
     space = Workspace(memory)
     text, valid = GrowingArray(space, np.uint8), GrowingArray(space, bool)
     places, blocks, starts = (GrowingArray(space, np.int64) for _ in range(3))
-    for batch in batches:
+    for mixed in batches:
+        # The only piece with its anchor can share no window with another, nor with itself.
+        alone, batch = mixed.filter(mixed["alone"]), mixed.filter(pc.invert(mixed["alone"]))
+        begins, sizes = alone["start"].to_numpy(), pc.binary_length(alone["piece"]).to_numpy()
+        ends = begins + sizes - length + 1
+        yield pa.record_batch(parcels(0, alone["block"].to_numpy(), first=begins, end=ends))
         data, offsets = bytes_of(batch["piece"])
         places.append(offsets[:-1] + text.size)
         blocks.append(batch["block"].to_numpy())
@@ -188,7 +193,7 @@ def _first_windows(
         begins, ends = (low + edge for edge in runs(first[low : low + space.largest_array]))
         piece = np.searchsorted(places.values, begins, "right") - 1
         shift = starts.values[piece] - places.values[piece]
-        yield pa.record_batch(parcels(blocks.values[piece], first=begins + shift, end=ends + shift))
+        yield pa.record_batch(parcels(0, blocks.values[piece], first=begins + shift, end=ends + shift))
 
 
 def _leftmost(text: np.ndarray, valid: np.ndarray, length: int, space: Workspace) -> np.ndarray:
@@ -206,7 +211,7 @@ def _leftmost(text: np.ndarray, valid: np.ndarray, length: int, space: Workspace
 def _keep_first(length: int, block: Block) -> Columns:
     data, offsets = bytes_of(block.rows["text"])
     later = covered(len(data), *_pieces(block, length)[:2])
-    later &= ~covered(len(data), flat(block.mail["first"]), flat(block.mail["end"]))
+    later &= ~covered(len(data), opened(block.mail, "first"), opened(block.mail, "end"))
     starts, ends = runs(later)
     ends += length - 1
     # Runs of windows make one span where their bytes touch within a document.

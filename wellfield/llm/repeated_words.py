@@ -10,11 +10,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wellfield.llm.blocks import Block, Columns, answer, pack, parcels, senders
+from wellfield.llm.blocks import (
+    Block,
+    Columns,
+    answer,
+    opened,
+    pack,
+    parcel_schema,
+    parcels,
+    senders,
+)
 from wellfield.llm.kernels.arrays import (
     combine,
     covered,
-    flat,
     heads,
     offsets_of,
     owners,
@@ -25,8 +33,7 @@ from wellfield.llm.kernels.words import STEP_BYTES, Words, split_words
 from wellfield.llm.staging import staged, texts_of
 from wellfield.sources.scratch import release
 
-_CLAIMS = """address bigint, sender bigint, low array<int>, name array<bigint>, rank array<bigint>,
-    start array<int>"""
+_CLAIMS = parcel_schema("low", "name", "rank", "start")
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string"
 
 
@@ -58,7 +65,7 @@ def remove_repeated_words(
             return blocks.visit(_keep_all, _RESULT)
 
     claims = blocks.visit(partial(_claim, window), _CLAIMS, repeats)
-    mail = staged(answer(claims, _first_claims, "address bigint, first array<int>"))
+    mail = staged(answer(claims, _first_claims, parcel_schema("first")))
     if repeats is not None:
         mail = mail.unionByName(repeats, allowMissingColumns=True)
     return blocks.visit(partial(_keep_first, window), _RESULT, mail)
@@ -81,7 +88,7 @@ def _candidates(
         halves, shift = names, long - short
         names = combine(halves, np.roll(halves, -shift, axis=1))
     possible = window_starts(words.offsets, length)
-    if block.mail is not None and "slot" in block.mail.column_names:
+    if block.mail is not None and "low" in block.mail.column_names:
         repeated = block.counts(halves[0]) > 1
         possible &= repeated & np.roll(repeated, -shift)
     starts = np.flatnonzero(possible)
@@ -99,21 +106,16 @@ def _claim(window: int, block: Block) -> Columns:
     starts, (hashes, names) = _candidates(block, words, window, lanes=2)
     slots, ranks = block.slots(hashes), block.ranks()[owners(words.offsets)[starts]]
     own = _earliest(slots, names, np.argsort(ranks, kind="stable"))
-    return block.parcels(
-        slots[own] >> 32,
-        low=slots[own].astype(np.int32),
-        name=names[own].view(np.int64),
-        rank=ranks[own],
-        start=starts[own],
-    )
+    claim = {"low": slots[own], "name": names[own], "rank": ranks[own], "start": starts[own]}
+    return parcels(block.number, slots[own] >> 32, **claim)
 
 
 def _first_claims(claims: pa.Table) -> Columns:
     """Tell each block which of its claims are the first in the whole corpus."""
     blocks = senders(claims, "start")
-    in_order = np.lexsort((blocks, flat(claims["rank"])))
-    first = _earliest(flat(claims["low"]), flat(claims["name"]), in_order)
-    return parcels(blocks[first], first=flat(claims["start"])[first])
+    in_order = np.lexsort((blocks, opened(claims, "rank")))
+    first = _earliest(opened(claims, "low"), opened(claims, "name"), in_order)
+    return parcels(0, blocks[first], first=opened(claims, "start")[first])
 
 
 def _earliest(slots: np.ndarray, names: np.ndarray, in_order: np.ndarray) -> np.ndarray:
@@ -126,7 +128,7 @@ def _keep_first(window: int, block: Block) -> Columns:
     words = split_words(block.rows["text"])
     later = np.zeros(len(words.ids), bool)
     later[_candidates(block, words, window)[0]] = True
-    later[flat(block.mail["first"])] = False
+    later[opened(block.mail, "first")] = False
     starts, ends = runs(later)
     return _result(block, words, covered(len(later), starts, ends + window - 1))
 
