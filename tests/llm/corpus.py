@@ -34,9 +34,9 @@ def prose(rng: random.Random, count: int, lang: str = "en") -> str:
 def edited(rng: random.Random, text: str, edits: int) -> str:
     words = text.split(" ")
     for _ in range(edits):
-        place = rng.randrange(len(words))
+        place = rng.randint(0, len(words))
         words[place : place + rng.randint(0, 1)] = prose(rng, rng.randint(0, 2)).split()
-    return " ".join(words)
+    return " ".join(words) or text
 
 
 def odd_documents(seed: int = 1) -> list[tuple]:
