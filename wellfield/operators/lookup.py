@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellfield.sources.scratch import checkpoint_with
+
 # A key is split so that each of its parts has about this many rows.
 ROWS_PER_PART = 50_000
 MAX_PARTS = 16_384
 
-# The heaviest keys are salted; adaptive execution splits whatever skew remains.
-MAX_HOT_KEYS = 64
+# The hot keys are broadcast, in 12 bytes each. Any key beyond this many holds less than a
+# hundred-thousandth of the rows, which is no more than its task gets anyway.
+MAX_HOT_KEYS = 100_000
 SAMPLE_SHARE = 0.01
 
 
@@ -23,6 +25,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has few rows per key. ``how`` is inner or any left join.
 
@@ -30,33 +33,41 @@ def lookup(
     column finds the hot keys; their rows are spread over many parts, and only their rows of
     ``table`` are repeated for each part. The sample steers the layout, never the result. It is an
     extra pass, so if ``rows`` is costly to compute, give a scan with its keys as ``keys_like``.
+    Turn ``may_broadcast`` off for a table whose files say little about its size in memory.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    parts = {} if _fits_broadcast(table) else hot_keys(keys_like or rows, keys)
-    if not parts:
+    if may_broadcast and _fits_broadcast(table):
         return rows.join(table, keys, how)
-    cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in parts.items())
-    part_count = f"CASE {_key_hash(keys)} {cases} ELSE 1 END"
-    # The salt depends only on the row's content, so a retried task repeats its output.
-    salt = f"if({part_count} = 1, 0, int(pmod(xxhash64(*), {part_count})))"
-    salted = rows.withColumn("_part", F.expr(salt))
-    repeated = table.withColumn("_part", F.expr(f"explode(sequence(0, {part_count} - 1))"))
-    return salted.join(repeated, [*keys, "_part"], how).drop("_part")
+    hot = hot_keys(keys_like or rows, keys)
+
+    def with_parts(side: DataFrame, part: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.expr(f"{_key_hash(keys)} = _key_hash"), "left")
+        return marked.withColumn("_part", F.expr(part)).drop(*hot.columns)
+
+    if hot is not None:
+        # The salt depends only on the row's content, so a retried task repeats its output.
+        rows = with_parts(rows, "coalesce(int(pmod(xxhash64(*), _parts)), 0)")
+        table = with_parts(table, "explode(sequence(0, coalesce(_parts, 1) - 1))")
+        keys = [*keys, "_part"]
+    return rows.join(table if may_broadcast else table.hint("merge"), keys, how).drop("_part")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hashes of the heaviest keys, the number of parts to split them into."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The ``_key_hash`` of each heavy key and the ``_parts`` to split it into; None without any."""
     sampled_per_part = ROWS_PER_PART * SAMPLE_SHARE
-    heaviest = (
-        rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
+    parts = f"int(least(ceil(count / {sampled_per_part}), {MAX_PARTS})) AS _parts"
+    hot, count = checkpoint_with(
+        rows.selectExpr(f"{_key_hash(keys)} AS _key_hash")
         .sample(SAMPLE_SHARE, seed=1)
-        .groupBy("key_hash")
+        .groupBy("_key_hash")
         .count()
         .where(f"count > {sampled_per_part}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .selectExpr("_key_hash", parts),
+        "count(*)",
     )
-    return {key: min(math.ceil(count / sampled_per_part), MAX_PARTS) for key, count in heaviest}
+    if count > MAX_HOT_KEYS:
+        return hot.orderBy(F.desc("_parts"), "_key_hash").limit(MAX_HOT_KEYS)
+    return hot if count else None
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -40,13 +40,15 @@ def documents_by_decision(
     number = "concat_ws('/', year(publiziertab), offiziellenr) AS rrb_nr"
     enacted = lookup(links, documents(tables, number, where=f"titel = '{DECISION}'"), "document_id")
     # Both sides drop their repeats first: a zone's repeated links would multiply in the join.
-    export = (
+    listed = (
         enacted.select("zone_id", "rrb_nr")
         .distinct()
         .join(links.distinct(), "zone_id")
         .select("rrb_nr", "document_id")
         .distinct()
-        .join(documents(tables, *EXPORTED), "document_id")
+    )
+    export = (
+        lookup(listed, documents(tables, *EXPORTED), "document_id", keys_like=links)
         .select("rrb_nr", "document_id", *EXPORTED)
         .orderBy("rrb_nr", F.asc_nulls_last("titel"), "document_id")
     )
