@@ -11,9 +11,10 @@ from tests.support.dataset import plain
 from tests.support.made_up import X0, Y0, drawn_polygon, rectangle
 from wellfield.functions import rings, wkb
 from wellfield.functions.area import common_area
+from wellfield.functions.geometry import normalised
 from wellfield.functions.outline import outline
 from wellfield.functions.predicates import distance, meet_within
-from wellfield.model import BYTES, MULTIPOLYGON, struct
+from wellfield.model import BYTES, MULTIPOLYGON, POLYGON, struct
 from wellfield.operators.frames import literal_rows
 
 EVERYWHERE = ("-1e9", "-1e9", "1e9", "1e9")
@@ -88,6 +89,18 @@ def test_hole_belongs_to_the_nearest_outer_ring(spark):
     assert areas == [[1600, -400], [6400, -3600]]
 
 
+def test_rings_without_area_are_dropped_but_the_thinnest_sliver_stays(spark):
+    rng = random.Random(4)
+    ways = [[(2600196.903, 1200413.643), (2600260.803, 1200019.341), (2600753.82, 1200500.809)]]
+    for _ in range(200):
+        ways.append([(X0 + rng.randrange(10**6) / 1e3, Y0 + rng.randrange(10**6) / 1e3) for _ in "abcd"])
+    sliver = ((X0, Y0), (X0 + 900, Y0 + 300), (X0 + 300, math.nextafter(Y0 + 100, X0)), (X0, Y0))
+    polygons = [[[*way, *way[-2::-1]]] for way in ways] + [[sliver], [sliver[::-1]]]
+    rows = literal_rows(spark, zip(polygons), struct(g=POLYGON)).withColumn("turns", rings.turns("g"))
+    cleaned = plain([row[0] for row in rows.selectExpr(normalised("g", "turns")).collect()])
+    assert cleaned == (None,) * len(ways) + ((sliver,),) * 2
+
+
 def test_damaged_bytes_never_disturb_their_neighbours(spark):
     # Made-up damage: every possible cut of one value, and single bytes overwritten at random.
     rng = random.Random(3)

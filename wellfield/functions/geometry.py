@@ -89,17 +89,18 @@ def closed(ring: str) -> str:
     return f"if({first} = slice({ring}, -1, 1), {ring}, concat({ring}, {first}))"
 
 
-def normalised(polygon: str) -> str:
+def normalised(polygon: str, turns: str) -> str:
     """Closed rings without repeats, the outer one counter-clockwise and the holes clockwise.
 
-    Rings without area are dropped. Null if that hits the outer ring or the polygon is missing.
+    ``turns`` holds the sign of each ring's area. Rings without area are dropped. Null if that hits
+    the outer ring or the polygon is missing.
     """
     thinned = f"transform({polygon}, ring -> {without_repeats('ring')})"
     oriented = f"""
         transform({thinned}, (ring, place) ->
             element_at(
                 array(reverse({closed("ring")}), NULL, {closed("ring")}),
-                2 + int(sign({signed_area("ring")})) * if(place = 0, 1, -1)))"""
+                2 + {turns}[place] * if(place = 0, 1, -1)))"""
     kept = f"transform(array({oriented}), rings -> if(rings[0] IS NULL, NULL, {_compact('rings')}))"
     return f"if({is_present(polygon)}, {kept}[0], NULL)"
 

@@ -1,4 +1,7 @@
-"""The joint outline of a few polygons, as valid polygons."""
+"""The arithmetic of an overlay within one grid cell: a few polygons in, valid pieces out.
+
+`wellfield.operators.overlay` deals polygons out to cells and joins the pieces up again.
+"""
 
 from __future__ import annotations
 
@@ -9,21 +12,24 @@ from pyspark.sql.types import ArrayType
 
 from wellfield.functions.segments import (
     Segments,
+    in_steps,
     nest,
     pack,
     ranges,
     run_bounds,
     side,
+    to_complex,
     to_points,
+    unnest,
     unpack,
     vectorised,
 )
-from wellfield.model import BYTES, MULTIPOLYGON
+from wellfield.model import BIGINT, BYTES, MULTIPOLYGON, POLYGON, struct
 
-MAX_SPLIT_PASSES = 64
+# Coordinates are rounded to this many bits: to a few nanometres on the map.
+PRECISION = 50
 
-# Relative to the coordinates: a few units in the last place, or some nanometres on the map.
-HAIR = 2e-15
+_UNCOVERED = np.iinfo(np.int64).max
 
 
 def outline(multipolygon: str) -> Column:
@@ -32,112 +38,116 @@ def outline(multipolygon: str) -> Column:
     Members may overlap or cross themselves. Outer rings of the result run counter-clockwise.
     Parts without area vanish.
     """
-    return vectorised(_outline, MULTIPOLYGON, multipolygon)
+    ranked = f"transform({multipolygon}, member -> struct(0L AS rank, member AS geometrie))"
+    return visible_pieces(ranked)["geometrie"]
 
 
-def packed_outline(multipolygon: str) -> Column:
-    """The `outline`, with its polygons packed."""
-    return vectorised(_packed_outline, ArrayType(BYTES), multipolygon)
+def visible_pieces(ranked: str, window: str | None = None, packed: bool = False) -> Column:
+    """For an array of ``(rank, geometrie)``: the `outline` of where each rank is the lowest.
 
+    The result has the same form, and is cut to the polygon ``window`` if there is one.
+    """
 
-def _packed_outline(multipolygons: pa.Array) -> pa.Array:
-    outlines = _outline(multipolygons)
-    return nest(pack(*unpack(outlines.flatten())), outlines.value_lengths().to_numpy())
+    def visible_pieces(rows: pa.Array, *windows: pa.Array) -> pa.Array:
+        ranks, polygons, row = _visible(rows, *windows)
+        polygons = pack(*unpack(polygons)) if packed else polygons
+        pieces = pa.StructArray.from_arrays([pa.array(ranks), polygons], ["rank", "geometrie"])
+        return nest(pieces, np.bincount(row, minlength=len(rows)))
 
+    piece = struct(rank=BIGINT, geometrie=BYTES if packed else POLYGON)
+    return vectorised(visible_pieces, ArrayType(piece), ranked, *filter(None, [window]))
 
-def _outline(multipolygons: pa.Array) -> pa.Array:
-    border = _border(_split_at_contacts(Segments.of_multipolygons(multipolygons)))
-    walk, lengths = _simple_loops(border)
-    ring = np.repeat(np.arange(len(lengths)), lengths)
-    border = border.take(walk)._replace(owner=ring)
-    first = np.cumsum(lengths) - lengths
-    shell = _shell_of_ring(border, first)
 
-    # Sort the rings by polygon, shell first, and close each with its first point.
-    is_hole = shell != np.arange(len(shell))
-    order = np.lexsort([is_hole, shell])
-    place, step = ranges(np.zeros_like(order), lengths[order] + 1)
-    points = border.start[first[order][place] + step % lengths[order][place]]
-    rings = nest(to_points(points), lengths[order] + 1)
-    polygons = nest(rings, np.bincount(shell)[shell[~is_hole]])
-    return nest(polygons, np.bincount(border.group[first[~is_hole]], minlength=len(multipolygons)))
+def enclosed(edges: str) -> Column:
+    """The polygons to the left of an array of edges ``(p, q)`` that meet only at their ends."""
 
+    def enclosed(rows: pa.Array) -> pa.Array:
+        listed, row = unnest(rows)
+        polygons, row = _polygons(Segments(row, row, *map(to_complex, listed.flatten())))
+        return nest(polygons, np.bincount(row, minlength=len(rows)))
 
-def _split_at_contacts(edges: Segments) -> Segments:
-    """Split edges until any two are equal or share at most an end.
+    return vectorised(enclosed, MULTIPOLYGON, edges)
 
-    A crossing point is stored as the nearest double, which bends its edges by a hair, so groups
-    that were split are looked at again. Ends and edges within a hair of each other are snapped
-    together; otherwise almost equal edges would cross anew after every split.
-    """
-    settled = []
-    for _ in range(MAX_SPLIT_PASSES):
-        one, other = edges.close_pairs()
-        line = np.array([one, one, other, other])
-        tip = np.array([edges.start[other], edges.end[other], edges.start[one], edges.end[one]])
-        abuts = _within_a_hair(edges.start[line], edges.end[line], tip)
-        a, b, c, d = edges.sides(one, other)
-        crossing = (a * b < 0) & (c * d < 0) & ~abuts.any(axis=0)
-        crossings = edges.crossing_points(one[crossing], other[crossing])
-        cut = np.concatenate([line[abuts], one[crossing], other[crossing]])
-        if not len(cut):
-            return Segments.joined([*settled, edges])
-        pieces = _split(edges, cut, np.concatenate([tip[abuts], crossings, crossings]))
-        again = np.isin(pieces.group, edges.group[cut])
-        settled.append(pieces.take(~again))
-        edges = _welded(pieces.take(again))
-    raise ArithmeticError(f"edges near {edges.start[0]} keep crossing after being split")
-
-
-def _hair(points: np.ndarray) -> np.ndarray:
-    return HAIR * abs(points).clip(1)
-
-
-def _welded(edges: Segments) -> Segments:
-    """The edges with each cluster of almost equal ends moved onto one of them."""
-    points, cluster = np.append(edges.start, edges.end), np.tile(edges.group, 2)
-    for axis in (points.real, points.imag):
-        order = np.lexsort([axis, cluster])
-        new = _differs(cluster[order]) | (np.diff(axis[order], prepend=0) > _hair(points[order]))
-        cluster[order] = np.cumsum(new) - 1
-    start, end = points[order[new]][cluster].reshape(2, -1)
-    return edges._replace(start=start, end=end).take(start != end).rightward()
-
-
-def _within_a_hair(start: np.ndarray, end: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """Whether ``point`` lies between the ends of a rightward edge, and on it but for last bits."""
-    along, offset = end - start, point - start
-    between = (start < point) & (point < end) & (offset.imag * (end - point).imag >= 0)
-    hair = np.maximum(_hair(start), _hair(end))
-    return between & (abs((along.conj() * offset).imag) <= hair * abs(along))
-
-
-def _split(edges: Segments, cut: np.ndarray, points: np.ndarray) -> Segments:
-    """Lead each edge ``cut[k]`` through ``points[k]``."""
-    every = np.arange(len(edges.group))
-    progress = ((points - edges.start[cut]) / (edges.end - edges.start)[cut]).real
-    edge = np.concatenate([every, cut, every])
-    point = np.concatenate([edges.start, points, edges.end])
-    progress = np.concatenate([np.full(len(every), -1), progress, np.full(len(every), 2)])
-    along = np.lexsort([point, progress, edge])
-    edge, point = edge[along], point[along]
-    pieces = Segments(edges.group[edge[1:]], edges.owner[edge[1:]], point[:-1], point[1:])
-    return pieces.take((edge[1:] == edge[:-1]) & (point[1:] != point[:-1])).rightward()
 
+def _visible(rows: pa.Array, windows: pa.Array | None = None) -> tuple:
+    """The rank, the polygon and the row of each visible piece."""
+    ranks, polygons = rows.flatten().flatten()
+    ranks, counts = ranks.to_numpy(), rows.value_lengths().fill_null(0).to_numpy()
+    edges = Segments.of_multipolygons(nest(polygons, counts))
+    if windows is not None:
+        frames = Segments.of_polygons(windows)
+        edges = Segments.joined([edges, frames._replace(owner=frames.group + len(ranks))])
+    edges = _snap_rounded(edges, len(rows))
 
-def _border(edges: Segments) -> Segments:
-    """The edges with cover on one side only, each once, directed so that it lies to their left."""
     edges = edges.take(np.lexsort([edges.end, edges.start, edges.group]))
     new = _differs(edges.group, edges.start, edges.end)
     distinct = edges.take(new)
     on_right = _owners_around(distinct, edges)
     # Stepping over an edge enters or leaves each polygon that has a copy of it.
     on_left = _odd(*np.concatenate([on_right, [np.cumsum(new) - 1, edges.owner]], axis=1))
-    every = np.arange(len(distinct.group))
-    right, left = np.isin(every, on_right[0]), np.isin(every, on_left[0])
-    start = np.where(left, distinct.start, distinct.end)
-    end = np.where(left, distinct.end, distinct.start)
-    return distinct._replace(start=start, end=end).take(left != right)
+    left, right = np.full((2, len(distinct.group)), _UNCOVERED)
+    for lowest, (edge, owner) in ((left, on_left), (right, on_right)):
+        is_window = owner >= len(ranks)
+        np.minimum.at(lowest, edge[~is_window], ranks[owner[~is_window]])
+        if windows is not None:
+            lowest[np.bincount(edge[is_window], minlength=len(lowest)) == 0] = _UNCOVERED
+
+    row, _, start, end = distinct
+    both = Segments.joined([Segments(row, left, start, end), Segments(row, right, end, start)])
+    border = both.take(np.tile(left != right, 2) & (both.owner != _UNCOVERED))
+    border = border.take(np.lexsort([border.owner, border.group]))
+    new = _differs(border.group, border.owner)
+    polygons, region = _polygons(border._replace(group=np.cumsum(new) - 1))
+    return border.owner[new][region], polygons, border.group[new][region]
+
+
+def _snap_rounded(edges: Segments, groups: int) -> Segments:
+    """Rightward edges of which any two are equal or share at most an end (Hobby, 1999).
+
+    Ends and crossings are rounded to a fine lattice, and each edge is led through all those whose
+    pixel it passes. That makes no new crossings, so one pass is enough.
+    """
+    reach = np.ones(groups)
+    np.maximum.at(reach, edges.group, np.maximum(abs(edges.start), abs(edges.end)))
+    pixel = np.ldexp(1.0, np.frexp(reach)[1] - PRECISION)
+    start, end = (np.round(tip / pixel[edges.group]) for tip in (edges.start, edges.end))
+    edges = edges._replace(start=start, end=end).take(start != end).rightward()
+
+    one, other = edges.close_pairs()
+    a, b, c, d = edges.sides(one, other)
+    one, other = (edge[(a * b < 0) & (c * d < 0)] for edge in (one, other))
+    group = np.concatenate([edges.group, edges.group, edges.group[one]])
+    hot = np.concatenate([edges.start, edges.end, edges.rounded_crossings(one, other)])
+    order = np.lexsort([hot, group])
+    order = order[_differs(group[order], hot[order])]
+    edge, point = _passed_pixels(edges, group[order], hot[order])
+
+    rises = np.sign((edges.end - edges.start).imag)[edge]
+    along = np.lexsort([point.imag * rises, point.real, edge])
+    edge, point = edge[along], (point * pixel[edges.group[edge]])[along]
+    pieces = Segments(edges.group[edge[1:]], edges.owner[edge[1:]], point[:-1], point[1:])
+    return pieces.take(edge[1:] == edge[:-1]).rightward()
+
+
+def _passed_pixels(edges: Segments, group: np.ndarray, centres: np.ndarray) -> tuple:
+    """Pairs of an edge and the centre of a pixel that it passes. A pixel owns its lower sides."""
+    columns = group + 1j * centres.real
+    first = np.searchsorted(columns, edges.group + 1j * edges.start.real)
+    stop = np.searchsorted(columns, edges.group + 1j * edges.end.real, "right")
+    low, high = np.sort([edges.start.imag, edges.end.imag], axis=0)
+    found = []
+    for step in in_steps(stop - first):
+        edge, centre = ranges(first[step], stop[step])
+        edge, centre = step[edge], centres[centre]
+        near = (centre.imag >= low[edge]) & (centre.imag <= high[edge])
+        edge, centre = edge[near], centre[near]
+        start, end = edges.start[edge], edges.end[edge]
+        falls = end.imag < start.imag
+        corner = np.where(falls, 0.5 + 0.5j, -0.5 + 0.5j)
+        above, below = side(start, end, centre + corner), side(start, end, centre - corner)
+        passes = (above > 0) & ((below < 0) | (below == 0) & falls)
+        found.append((edge[passes], centre[passes]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _owners_around(probes: Segments, edges: Segments) -> np.ndarray:
@@ -167,52 +177,64 @@ def _differs(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def _simple_loops(border: Segments) -> tuple[np.ndarray, np.ndarray]:
-    """Order the edges into loops that visit no point twice; returns the order and loop lengths."""
-    ahead, back = np.angle(border.end - border.start), np.angle(border.start - border.end)
+def _polygons(border: Segments) -> tuple[pa.Array, np.ndarray]:
+    """The polygons to the left of the edges, and the group of each."""
+    # Turning left follows one face; turning right then parts its rings where they touch.
+    face, _ = _cycles(_following(border, left=True))
+    ring, remaining = _cycles(_following(border._replace(group=face), left=False))
+    walk = np.lexsort([-remaining, ring, border.group])
+    new = _differs(ring[walk])
+    border, first = border.take(walk)._replace(owner=np.cumsum(new) - 1), np.flatnonzero(new)
+    lengths, shell = np.diff(first, append=len(walk)), _shell_of_ring(border, first)
+
+    # Sort the rings by polygon, shell first, and close each with its first point.
+    is_hole = shell != np.arange(len(shell))
+    order = np.lexsort([is_hole, shell])
+    place, step = ranges(np.zeros_like(order), lengths[order] + 1)
+    points = border.start[first[order][place] + step % lengths[order][place]]
+    rings = nest(to_points(points), lengths[order] + 1)
+    return nest(rings, np.bincount(shell)[shell[~is_hole]]), border.group[first[~is_hole]]
+
+
+def _following(border: Segments, left: bool) -> np.ndarray:
+    """After each edge, the sharpest turn. Around a point, leaving and arriving edges alternate."""
+    ahead, back = np.angle(border.end - border.start + 0j), np.angle(border.start - border.end + 0j)
     leaving = np.lexsort([ahead, border.start, border.group])
     arriving = np.lexsort([back, border.end, border.group])
-    node = np.cumsum(_differs(border.group[leaving], border.start[leaving])) - 1
-    # Around a point, leaving and arriving edges alternate. Take the sharpest turn to the left.
-    first, stop = run_bounds(node)
-    shift = ahead[leaving[first]] > back[arriving[first]]
-    following, origin = np.empty_like(node), np.empty_like(node)
-    following[arriving] = leaving[first + (np.arange(len(node)) - first - shift) % (stop - first)]
-    origin[leaving] = node
-
-    following, origin = following.tolist(), origin.tolist()
-    walk, lengths = [], []
-    for edge in range(len(following)):
-        path, seen = [], {}
-        while following[edge] is not None:
-            seen[origin[edge]] = len(path)
-            path.append(edge)
-            following[edge], edge = None, following[edge]
-            if origin[edge] in seen:
-                loop = path[seen[origin[edge]] :]
-                del path[-len(loop) :]
-                for step in loop:
-                    del seen[origin[step]]
-                walk += loop
-                lengths.append(len(loop))
-    return np.array(walk, int), np.array(lengths, int)
+    first, stop = run_bounds(np.cumsum(_differs(border.group[leaving], border.start[leaving])) - 1)
+    turn = np.arange(len(first)) - first - (ahead[leaving[first]] > back[arriving[first]])
+    following = np.empty_like(leaving)
+    following[arriving] = leaving[first + (turn + (not left)) % (stop - first)]
+    return following
+
+
+def _cycles(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each member of a permutation, the least member of its cycle and the steps to it."""
+    least, steps, stride = np.arange(len(following)), np.zeros_like(following), 1
+    while (lower := least[following] < least).any():
+        steps = np.where(lower, steps[following] + stride, steps)
+        least = np.minimum(least, least[following])
+        following, stride = following[following], 2 * stride
+    return least, steps
 
 
 def _shell_of_ring(border: Segments, first: np.ndarray) -> np.ndarray:
     """For a hole, the smallest outer ring that surrounds it; for an outer ring, itself."""
-    ring = border.owner
+    ring, group = border.owner, border.group[first]
     leaving = np.lexsort([border.start, ring])[first]
     arriving = np.lexsort([border.end, ring])[first]
     # At its least point, an outer ring turns left and a hole turns right.
     is_outer = side(border.start[arriving], border.start[leaving], border.end[leaving]) > 0
+    shell, outer = np.arange(len(first)), np.flatnonzero(is_outer)
+    only_one = np.bincount(group, is_outer)[group] == 1
+    shell[only_one] = outer[np.searchsorted(group[outer], group[only_one])]
+
     origin = border.start[first][ring]
     size = np.bincount(ring, ((border.start - origin).conj() * (border.end - origin)).imag)
-
-    holes = border.take(leaving[~is_outer])
+    holes = border.take(leaving[~is_outer & ~only_one])
     holes = holes.take(np.lexsort([holes.start, holes.group]))
     hole, around = _owners_around(holes, border.take(is_outer[ring]).rightward())
     by_size = np.lexsort([size[around], hole])
     smallest = by_size[_differs(hole[by_size])]
-    shell = np.arange(len(first))
     shell[holes.owner[hole[smallest]]] = around[smallest]
     return shell

@@ -1,4 +1,4 @@
-"""Ring validity and ring thinning."""
+"""Ring validity, direction and thinning."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wellfield.functions.geometry import is_present
 from wellfield.functions.segments import (
     Segments,
+    as_integers,
     distance_to_edge,
     nest,
     ranges,
@@ -17,7 +19,7 @@ from wellfield.functions.segments import (
     unnest,
     vectorised,
 )
-from wellfield.model import BOOLEAN, POLYGON
+from wellfield.model import BOOLEAN, INT, POLYGON
 
 MIN_RING_POINTS = 4
 
@@ -60,6 +62,25 @@ def _cross_themselves(polygons: pa.Array) -> pa.Array:
     return pa.array(faulty)
 
 
+def turns(polygon: str) -> Column:
+    """The exact sign of each ring's shoelace area: 1 if it runs counter-clockwise."""
+    return vectorised(_turns, ArrayType(INT), f"if({is_present(polygon)}, {polygon}, NULL)")
+
+
+def _turns(polygons: pa.Array) -> pa.Array:
+    """Sums that lie within their floating-point error bound are redone in integers."""
+    rings, row_of_ring = unnest(polygons)
+    _, ring, start, end = Segments.of_polygons(polygons)
+    terms = (start.real - end.real) * (start.imag + end.imag)
+    area, size, count = (np.bincount(ring, weights, len(rings)) for weights in (terms, abs(terms), None))
+    unsure = ~(abs(area) > (count + 4) * np.finfo(float).eps * size)
+    ((px, py), (qx, qy)), _ = as_integers(start[unsure[ring]], end[unsure[ring]])
+    exact = np.zeros(len(rings), object)
+    np.add.at(exact, ring[unsure[ring]], (px - qx) * (py + qy))
+    signs = np.where(unsure, np.sign(exact), np.sign(area)).astype(np.int32)
+    return nest(pa.array(signs), np.bincount(row_of_ring, minlength=len(polygons)))
+
+
 def simplified(polygon: str, tolerance: float) -> Column:
     """Douglas-Peucker thinning of each ring, which keeps its ends and at least four points."""
 

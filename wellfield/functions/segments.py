@@ -170,14 +170,16 @@ class Segments(NamedTuple):
             for tip in (self.start, self.end)
         ]
 
-    def crossing_points(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """Where pairs of edges cross. Exact up to the last bit, so equal points stay equal."""
+    def rounded_crossings(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Where pairs of edges cross, rounded exactly to whole numbers; halves go up."""
         tips = self.start[one], self.end[one], self.start[other], self.end[other]
-        ((ax, ay), (bx, by), (cx, cy), (dx, dy)), scale = _as_integers(*tips)
+        ((ax, ay), (bx, by), (cx, cy), (dx, dy)), scale = as_integers(*tips)
         whole = (bx - ax) * (dy - cy) - (by - ay) * (dx - cx)
         part = (cx - ax) * (dy - cy) - (cy - ay) * (dx - cx)
-        x = (ax * whole + (bx - ax) * part) / (whole * scale)
-        y = (ay * whole + (by - ay) * part) / (whole * scale)
+        x, y = (
+            (2 * (a * whole + (b - a) * part) + whole * scale) // (2 * whole * scale)
+            for a, b in ((ax, bx), (ay, by))
+        )
         return x.astype(float) + 1j * y.astype(float)
 
     def spanning(self, lines: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -202,7 +204,7 @@ def side(start: np.ndarray, end: np.ndarray, point: np.ndarray) -> np.ndarray:
     result = np.sign(plus - minus)
     unsure = (abs(plus - minus) < 4e-16 * (abs(plus) + abs(minus))) & (point != end)
     if unsure.any():
-        ((ax, ay), (bx, by), (cx, cy)), _ = _as_integers(start[unsure], end[unsure], point[unsure])
+        ((ax, ay), (bx, by), (cx, cy)), _ = as_integers(start[unsure], end[unsure], point[unsure])
         result[unsure] = np.sign((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
     return result
 
@@ -213,7 +215,7 @@ def distance_to_edge(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> n
     return abs(offset - share.clip(0, 1) * along)
 
 
-def _as_integers(*points: np.ndarray) -> tuple[np.ndarray, int]:
+def as_integers(*points: np.ndarray) -> tuple[np.ndarray, int]:
     """Coordinates as unbounded integers, and the power of two that they were multiplied by."""
     mantissa, exponent = np.frexp([[point.real, point.imag] for point in points])
     lowest = int(exponent.min(initial=0))

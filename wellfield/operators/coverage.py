@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wellfield.functions.area import common_area
 from wellfield.functions.geometry import BOX, rectangle
-from wellfield.operators import dissolve, grid
+from wellfield.operators import grid, overlay
 from wellfield.operators.frames import union_all
 from wellfield.operators.tiling import Tiling
-from wellfield.sources.scratch import checkpoint, checkpoint_with
+from wellfield.sources.scratch import checkpoint
 
 
 def covered_areas(regions: DataFrame, cover: DataFrame) -> DataFrame:
@@ -28,34 +28,23 @@ def covered_areas(regions: DataFrame, cover: DataFrame) -> DataFrame:
         F.collect_list("geometrie").alias("plot"),
         *(F.expr(f"{name[1:]}({name}) AS {name}") for name in BOX),
     )
-    gathered = dissolve.gather(tiles, [*grid.CELL, "kind"])
-    overlay = plots.join(gathered.hint("merge"), list(grid.CELL))
-    area = common_area("plot", "parts", f"array({rectangle(*BOX)})")
+    gathered = overlay.gather(tiles.withColumn("rank", F.expr("0L")), [*grid.CELL, "kind"])
+    area = common_area("plot", "parts.geometrie", f"array({rectangle(*BOX)})")
     return (
-        overlay.select("region", "kind", area.alias("area"))
+        plots.join(gathered.hint("merge"), list(grid.CELL))
+        .select("region", "kind", area.alias("area"))
         .groupBy("region", "kind")
         .agg(F.sum("area").alias("area"))
     )
 
 
 def _without_crowds(land: DataFrame, tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the cells with many tiles, on both sides, until they hold a few each or a pile."""
-    cell, settled = list(grid.CELL), []
-    enough = f"pow(2, ceil(log(4, 4 * tiles / {dissolve.SMALL_GROUP})))"
-    for _ in range(grid.MAX_REFINEMENTS):
-        factors, crowded_cells = checkpoint_with(
-            tiles.groupBy(cell)
-            .agg(F.count("*").alias("tiles"), F.expr(f"{grid.split_factor()} AS factor"))
-            .where(f"tiles > {dissolve.SMALL_GROUP} AND factor > 1")
-            .withColumn("factor", F.expr(f"least(factor, {enough})")),
-            "count(*)",
-        )
-        if not crowded_cells:
-            break
-        land = grid.refine(land, factors, cell)
-        settled.append(tiles.join(factors, cell, "left_anti"))
-        tiles = checkpoint(grid.refine(tiles.join(factors, cell, "left_semi"), factors, cell))
-    return land, union_all([tiles, *settled])
+    """Split the cells with many tiles, on both sides."""
+    settled = []
+    for some, factors in overlay.uncrowded(tiles, grid.CELL):
+        settled.append(some)
+        land = land if factors is None else grid.refine(land, factors, grid.CELL)
+    return land, union_all(settled)
 
 
 def _tiles_over(land: DataFrame, shapes: DataFrame, size: float) -> DataFrame:

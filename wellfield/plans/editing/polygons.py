@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wellfield.functions import rings
 from wellfield.functions.geometry import normalised, total_ring_area
-from wellfield.functions.outline import outline
 from wellfield.model import LAYERS
 from wellfield.operators.frames import stacked
+from wellfield.operators.overlay import dissolve
+from wellfield.sources.scratch import checkpoint
 from wellfield.sources.store import Store
 from wellfield.sources.tables import Source, open_tables
 
@@ -22,10 +23,11 @@ def normalise_rings(spark: SparkSession, source: Source, target: str | None = No
     tables = open_tables(spark, source)
     cleaned = {
         layer: tables[layer]
-        .withColumn("cleaned", F.expr(normalised("geometrie")))
+        .withColumn("turns", rings.turns("geometrie"))
+        .withColumn("cleaned", F.expr(normalised("geometrie", "turns")))
         .withColumn("changed", F.expr("NOT cleaned <=> geometrie"))
         .withColumn("geometrie", F.col("cleaned"))
-        .drop("cleaned")
+        .drop("cleaned", "turns")
         for layer in LAYERS
     }
     with Store(spark, target).transaction() as change:
@@ -39,9 +41,11 @@ def normalise_rings(spark: SparkSession, source: Source, target: str | None = No
 def repair_self_crossings(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild each polygon with a self-crossing ring as valid pieces that cover the same area."""
     shapes = stacked(open_tables(spark, source), LAYERS, "layer", "t_id", "geometrie")
+    tested, key = shapes.withColumn("fault", rings.fault("geometrie")), ["layer", "t_id"]
+    crossing = checkpoint(tested.where("fault = 'self_crossing'"))
+    pieces = dissolve(crossing, key).unionByName(crossing.select(key), allowMissingColumns=True)
     return (
-        shapes.withColumn("fault", rings.fault("geometrie"))
-        .where("fault = 'self_crossing'")
-        .withColumn("pieces", outline("array(geometrie)"))
-        .selectExpr("layer", "t_id", f"{total_ring_area('pieces')} AS area", "pieces")
+        pieces.groupBy(key)
+        .agg(F.expr("sort_array(collect_list(geometrie)) AS pieces"))
+        .selectExpr(*key, f"{total_ring_area('pieces')} AS area", "pieces")
     )

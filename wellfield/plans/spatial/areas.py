@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfield.functions import wkb
+from wellfield.functions.area import common_area
 from wellfield.functions.geometry import BOX, box_columns, is_present, point_count, ring_area
-from wellfield.model import LAYERS, LEGACY_TABLES
+from wellfield.model import CODE_LISTS, IN_FORCE, LAYERS, LEGACY_TABLES
 from wellfield.operators import grid
-from wellfield.operators.dissolve import dissolve
 from wellfield.operators.frames import stacked, union_all
 from wellfield.operators.lookup import lookup
+from wellfield.operators.numbering import number_rows
+from wellfield.operators.overlay import dissolve, overlay
 from wellfield.plans.links import objects, statuses
+from wellfield.plans.spatial.parishes import MIN_OVERLAP
+from wellfield.sources.scratch import checkpoint
 from wellfield.sources.store import replace_tables
 from wellfield.sources.tables import Source, open_tables
 
@@ -85,7 +89,7 @@ def dissolve_zones_by_status(
     """Write the joint outline of the zones of each legal status, and return its area and extent."""
     zones = open_tables(spark, source)["protection_zone"].select("t_id", "astatus", "geometrie")
     zones = grid.boxed(zones.where("astatus IS NOT NULL"))
-    outlines = dissolve(zones.drop(*BOX), "t_id", ["astatus"])
+    outlines = dissolve(zones, ["astatus"])
     written = replace_tables(spark, target, {"status_outline": outlines})["status_outline"]
     areas = written.groupBy("astatus").agg(F.expr(f"sum({ring_area('geometrie')}) AS area"))
     return (
@@ -94,3 +98,39 @@ def dissolve_zones_by_status(
         .join(areas, "astatus", "left")
         .selectExpr("astatus", "zones", "coalesce(area, 0) AS area", *BOX)
     )
+
+
+def effective_protection_zones(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Write a layer without overlaps, in which each place has the strictest zone in force.
+
+    S1 goes before S2, S3, S3_kantonal and all other types; among equals the lower key wins. Returns
+    each zone's ``area`` and the ``effective_area`` that it keeps. Slivers count as no area.
+    """
+    tables = open_tables(spark, source)
+    in_force = statuses(tables, "rechtsstatus").where(f"rechtsstatus = '{IN_FORCE}'")
+    zones = lookup(tables["protection_zone"], in_force, "astatus", "left_semi")
+    strictness = F.array_position(F.lit([*CODE_LISTS["protection_zone", "typ"]]), F.col("typ"))
+    ranked = number_rows(
+        zones.where(is_present("geometrie"))
+        .select("t_id", "typ", "astatus", "geometrie")
+        .orderBy(F.nullifzero(strictness).asc_nulls_last(), "t_id"),
+        "rank",
+    ).rows
+    regions = checkpoint(overlay(ranked).withColumn("area", F.expr(ring_area("geometrie"))))
+    kept = regions.groupBy("rank").agg(F.sum("area").alias("effective_area"))
+    kept = kept.where(F.col("effective_area") > MIN_OVERLAP)
+    layer = regions.join(kept, "rank").join(ranked.drop("geometrie"), "rank")
+    columns = ("t_id", "typ", "astatus", "geometrie")
+    replace_tables(spark, target, {"effective_zone": layer.select(*columns)})
+    return (
+        ranked.select("rank", "t_id", "typ", common_area("array(geometrie)").alias("area"))
+        .join(kept, "rank", "left")
+        .selectExpr(
+            "t_id",
+            "typ",
+            f"if(area > {MIN_OVERLAP}D, area, 0) AS area",
+            "coalesce(effective_area, 0) AS effective_area",
+        )
+    )
