@@ -71,3 +71,23 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_large_folders_are_not_rewritten_with_the_small_ones(spark, target, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
+    (large,) = replace_tables(spark, target, {"t": spark.range(100)}).locations("t")
+    for _ in range(5):
+        with Store(spark, target).transaction() as change:
+            change.append("t", spark.range(2, numPartitions=1))
+    assert large in change.locations("t") and len(change.locations("t")) < 4
+    assert change["t"].count() == 110
+
+
+def test_only_own_checkpoints_are_released(spark, target):
+    stored, kept = replace_tables(spark, target, {"t": spark.range(3)})["t"], spark.range(3)
+    kept, released = scratch.checkpoint(kept), scratch.checkpoint(stored)
+    with scratch.temporary_checkpoints(spark):
+        gone = scratch.checkpoint(kept).inputFiles() + released.inputFiles()
+    scratch.release(released, stored, None)
+    assert not any(Path(urlparse(file).path).exists() for file in gone)
+    assert kept.count() == stored.count() == 3

@@ -1,6 +1,7 @@
 """Streams end with the batch result, even if they are stopped at the worst moments."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,14 +11,17 @@ from tests.support.dataset import assert_rows, grouped
 from tests.support.made_up import rectangle
 from wellfield.model import LEGACY_TABLES, SCHEMAS, TEXT, struct
 from wellfield.plans import plain_sql
-from wellfield.sources.store import Store, Transaction
+from wellfield.sources.store import Snapshot, Store, Transaction
 from wellfield.sources.tables import open_tables
 from wellfield.streaming import documents, legacy, links, migration, reports, runner
 
 
 @pytest.fixture
 def with_stops(spark, data, target, monkeypatch):
-    """Run a job that fails just after its first commit and then just before its second."""
+    """Run a job that fails just after its first commit and then just before its second.
+
+    No batch may read a table that has grown batch by batch.
+    """
     commit = Transaction.commit
     stops = {(0, "after"), (1, "before")}
 
@@ -41,7 +45,13 @@ def with_stops(spark, data, target, monkeypatch):
         assert (0, "after") not in stops
         return result
 
+    def read_in_batch(change, name):
+        table = change.files[name]
+        assert len(table.folders) == 1 and not table.changes, f"{name} grows with the stream"
+        return Snapshot.__getitem__(change, name)
+
     monkeypatch.setattr(Transaction, "commit", unreliable_commit)
+    monkeypatch.setattr(Transaction, "__getitem__", read_in_batch)
     return run
 
 
@@ -86,8 +96,9 @@ def test_each_decision_is_created_once_and_kept_current(spark, data, target, wit
     written = open_tables(spark, target)
     names = ("legal_status", "legal_document", "protection_zone", "zone_document")
     stored = [row for name in names for row in written[name].collect()]
-    assert sorted(row.t_id for row in stored) == list(range(1, len(stored) + 1))
     by_key = {row.t_id: row for row in stored}
+    assert len(by_key) == len(stored) == 4 * len(zones) + 4 * len(dates)
+    assert sorted(by_key)[: 4 * len(zones)] == list(range(1, 4 * len(zones) + 1))
     assert_rows(
         [
             (by_key[link.zone_id].bemerkungen, by_key[link.rechtsvorschrift].publiziertab)
@@ -137,3 +148,16 @@ def test_archived_zones_never_come_back(spark, tmp_path, target):
     assert deliver(capture=[1, 2, 2, 3], archive=[3, 4]) == [(1, 1), (2, 1)]
     assert deliver(capture=[2, 4, 5], archive=[1, 1]) == [(2, 1), (5, 1)]
     assert deliver(capture=[1, 3]) == [(2, 1), (5, 1)]
+
+
+def test_batches_leave_no_checkpoints_and_a_changed_source_is_refused(spark, data, target):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/checkpoints-*/*"))
+    migration.stream_migrate_sectors(spark, data.folder, target)
+    assert set(shared.glob("*/checkpoints-*/*")) == before
+
+    tables = dict(open_tables(spark, data.folder))
+    more = spark.range(1).selectExpr("-1L AS ogc_fid")
+    tables["legacy_sector"] = tables["legacy_sector"].unionByName(more, allowMissingColumns=True)
+    with pytest.raises(ValueError, match="legacy_sector is not what this target was fed with"):
+        migration.stream_migrate_sectors(spark, tables, target)

@@ -38,6 +38,12 @@ def count_each(key: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return labelled.groupBy(key).agg(*counts)
 
 
+def checksum(rows: DataFrame) -> str:
+    """A short text that changes with the rows, but not with their order."""
+    total = "sum(CAST(xxhash64(*) AS decimal(38)))"
+    return rows.selectExpr(f"concat_ws(':', count(*), {total})").first()[0]
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows, such as an audit, that needs no Python worker to evaluate."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

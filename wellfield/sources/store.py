@@ -27,7 +27,7 @@ from wellfield.sources.scratch import new_folder
 
 MANIFESTS, DATA = "_manifests", "data"
 
-# A table that grows batch by batch is rewritten as one folder when it has this many.
+# When a table that grows batch by batch has this many folders, its small ones are merged.
 MAX_FOLDERS = 64
 
 
@@ -41,6 +41,11 @@ class TableFiles:
     key: list[str] = field(default_factory=list)
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
+    merges: int = 0
+
+    def change_schema(self) -> StructType:
+        return StructType.fromJson(self.schema).add("_version", BIGINT).add("_deleted", BOOLEAN)
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -63,8 +68,7 @@ class Snapshot(Mapping[str, DataFrame]):
         rows = self._scan(table, StructType.fromJson(table.schema), table.folders)
         if not table.changes:
             return rows
-        schema = StructType.fromJson(table.schema).add("_version", BIGINT).add("_deleted", BOOLEAN)
-        changes = self._scan(table, schema, table.changes)
+        changes = self._scan(table, table.change_schema(), table.changes)
         recency = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _version DESC)"
         changed = (
             changes.withColumn("_recency", F.expr(recency))
@@ -147,10 +151,10 @@ class Transaction(Snapshot):
         A key may occur once in ``rows``.
         """
         table = self._growing(name, rows.schema)
-        table.key = list(key)
+        table.key, table.merges = list(key), max(table.merges, len(table.changes)) + 1
         changes = rows.selectExpr(
             *StructType.fromJson(table.schema).names,
-            f"{len(table.changes)}L AS _version",
+            f"{table.merges}L AS _version",
             f"{delete} AS _deleted",
         )
         folder, count = self._write(name, table, changes)
@@ -165,9 +169,19 @@ class Transaction(Snapshot):
 
     def _growing(self, name: str, schema: StructType) -> TableFiles:
         self.create(name, schema)
-        if len(self.files[name].folders) + len(self.files[name].changes) >= MAX_FOLDERS:
-            self.replace(name, self[name])
-        return self.files[name]
+        table = self.files[name]
+        self._merge_small(name, table.folders, StructType.fromJson(table.schema))
+        self._merge_small(name, table.changes, table.change_schema())
+        return table
+
+    def _merge_small(self, name: str, folders: list[str], schema: StructType) -> None:
+        """Rewrite the smaller half of too many folders as one, so that old rows are seldom read."""
+        if len(folders) >= MAX_FOLDERS - 1:
+            table = self.files[name]
+            small = sorted(folders, key=lambda f: table.sizes.get(f, 0))[: MAX_FOLDERS // 2]
+            merged, _ = self._write(name, table, self._scan(table, schema, small))
+            folders[:] = [*(folder for folder in folders if folder not in small), merged]
+            table.sizes = {folder: n for folder, n in table.sizes.items() if folder not in small}
 
     def _write(
         self, name: str, table: TableFiles, rows: DataFrame, partition_by: Sequence[str] = ()
@@ -180,7 +194,8 @@ class Transaction(Snapshot):
             format=table.file_format,
             partitionBy=list(partition_by) or None,
         )
-        return folder, observation.get["written"]
+        table.sizes[folder] = observation.get["written"]
+        return folder, table.sizes[folder]
 
 
 class Store:

@@ -33,26 +33,31 @@ def start_document_checks(
     """Route each document, with its ``faults``, to the accepted or the quarantined ones.
 
     A URL must be unique. When it comes a second time, its first holder is marked too and, if it
-    was accepted, moves to quarantine in the same commit.
+    was accepted, moves to quarantine in the same commit. The state is each URL's first holder.
     """
     faults = ", ".join(f"if(NOT ({holds}), '{fault}', NULL)" for fault, holds in OWN_FAULTS.items())
     checked = streams["legal_document"].selectExpr("*", f"array_compact(array({faults})) AS faults")
+    # In a stream this is the time of the batch, which stays the same if the batch is repeated.
+    arrivals = checked.selectExpr("textimweb", "now() AS arrived", "struct(*) AS document")
+    urls = (
+        arrivals.where("textimweb IS NOT NULL")
+        .groupBy("textimweb")
+        .agg(F.count("*").alias("holders"), F.min_by("document", "arrived").alias("document"))
+    )
+    changes = arrivals.unionByName(urls.where("holders > 1"), allowMissingColumns=True)
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        change.create(ACCEPTED, batch.schema)
-        change.create(QUARANTINED, batch.schema)
-        earlier = change[ACCEPTED].unionByName(change[QUARANTINED])
-        repeated = checkpoint(_repeated_urls(batch, change), store.spark)
-        unmarked = earlier.where(f"NOT array_contains(faults, '{DUPLICATE_URL}')")
-        marked = f"if(repeated, array_append(faults, '{DUPLICATE_URL}'), faults)"
+        repeated = batch.where("holders > 1").selectExpr("textimweb", "document.t_id AS first_id")
+        marked = f"if(first_id IS NULL, faults, array_append(faults, '{DUPLICATE_URL}'))"
         verdicts = checkpoint(
-            unmarked.join(repeated, "textimweb")
-            .withColumn("was_accepted", F.expr("size(faults) = 0"))
-            .unionByName(lookup(batch, repeated, "textimweb", "left"), allowMissingColumns=True)
+            lookup(batch.select("document.*", "holders"), repeated, "textimweb", "left")
+            .where("holders IS NOT NULL OR NOT t_id <=> first_id")
             .withColumn("faults", F.expr(marked))
         )
         faulty = "size(faults) > 0"
-        in_or_out = verdicts.where(f"was_accepted OR NOT {faulty}")
+        in_or_out = verdicts.where(f"holders IS NOT NULL OR NOT {faulty}")
+        change.create(ACCEPTED, checked.schema)
+        change.create(QUARANTINED, checked.schema)
         concurrently(
             {
                 ACCEPTED: partial(change.merge, ACCEPTED, in_or_out, ["t_id"], delete=faulty),
@@ -60,20 +65,7 @@ def start_document_checks(
             }
         )
 
-    return start(checked, store, apply, trigger)
-
-
-def _repeated_urls(batch: DataFrame, change: Transaction) -> DataFrame:
-    """Log the batch's URLs, and return those of them that now have several holders."""
-    counts = batch.where("textimweb IS NOT NULL").groupBy("textimweb").count()
-    change.append("url_use", counts)
-    return (
-        change["url_use"]
-        .join(counts, "textimweb", "left_semi")
-        .groupBy("textimweb")
-        .agg(F.expr("sum(count) > 1 AS repeated"))
-        .where("repeated")
-    )
+    return start(changes, store, apply, trigger, "update")
 
 
 def stream_document_checks(

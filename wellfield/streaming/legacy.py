@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wellfield.functions import wkb
-from wellfield.model import LEGACY_TABLES, SCHEMAS, conform
+from wellfield.model import LEGACY_TABLES, SCHEMAS
 from wellfield.operators.frames import stacked
 from wellfield.sources.store import Store, Transaction
 from wellfield.sources.tables import Source, Tables
@@ -22,23 +22,20 @@ def start_legacy_changes(
     An event has the columns of the table and a column ``event``, which is ``capture`` or
     ``archive``. Archived keys are remembered, so a late capture cannot bring its row back.
     """
+    values = ", ".join(SCHEMAS["legacy_zone"].names[1:])
+    fates = events.groupBy("ogc_fid").agg(
+        F.expr("bool_or(event = 'archive') AS gone"),
+        F.expr(f"any_value(if(event = 'capture', struct({values}), NULL), true) AS captured"),
+    )
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        archived = batch.where("event = 'archive'").select("ogc_fid").distinct()
-        change.append("archived_key", archived)
-        captured = (
-            conform(batch.where("event = 'capture'"), "legacy_zone")
-            .dropDuplicates(["ogc_fid"])
-            .join(change["archived_key"], "ogc_fid", "left_anti")
-            .withColumn("wkb_geometry", wkb.as_multipolygon("wkb_geometry"))
-        )
-        changes = captured.withColumn("gone", F.lit(False)).unionByName(
-            archived.withColumn("gone", F.lit(True)), allowMissingColumns=True
+        changes = batch.select("ogc_fid", "gone", "captured.*").withColumn(
+            "wkb_geometry", wkb.as_multipolygon("if(gone, NULL, wkb_geometry)")
         )
         change.create("legacy_zone", SCHEMAS["legacy_zone"])
         change.merge("legacy_zone", changes, ["ogc_fid"], delete="gone")
 
-    return start(events, store, apply, trigger)
+    return start(fates, store, apply, trigger, "update")
 
 
 def current_zones(tables: Tables) -> DataFrame:

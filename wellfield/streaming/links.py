@@ -8,19 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wellfield.model import BIGINT, LINK_TABLES, TEXT, struct
+from wellfield.model import LINK_TABLES
 from wellfield.operators.frames import concurrently, union_all
 from wellfield.operators.lookup import lookup
-from wellfield.sources.scratch import checkpoint
 from wellfield.sources.store import Store, Transaction
 from wellfield.sources.tables import Source, Tables
 from wellfield.streaming.runner import UNTIL_CAUGHT_UP, Trigger, backfill, start
 
 PAIR = ["table_name", "document_id", "object_id"]
 LINK = ["link_id", "document_id", "zone_id"]
-MATCHED_LINK = struct(
-    link_id=BIGINT, document_id=BIGINT, zone_id=BIGINT, outcome=TEXT, titel=TEXT, typ=TEXT
-)
 
 
 def start_link_dedupe(
@@ -64,60 +60,46 @@ def stream_link_dedupe(spark: SparkSession, source: Source, target: str | None =
 
 
 def start_link_resolution(
-    streams: Tables, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP
+    streams: Tables, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP, salts: int = 8
 ) -> StreamingQuery:
     """Append each zone link to ``resolved_link`` once its document and its zone have arrived.
 
-    Until then it is in ``waiting_link``, with what it waits for. A stream-stream join could not
-    show those links, because it reports a missing partner only when a watermark gives up on it.
+    Until then it waits in the state of two stream-stream joins, where the links of one document
+    are spread over ``salts`` keys. All arrivals are also logged, for `waiting_links`.
     """
-    columns = {
-        "zone_document": ("rechtsvorschrift AS document_id", "zone_id"),
-        "legal_document": ("titel AS label",),
-        "protection_zone": ("typ AS label",),
-    }
-    tagged = (streams[n].selectExpr(f"'{n}' AS origin", "t_id", *columns[n]) for n in columns)
-    arrivals = union_all(tagged, pad=True)
+    ends = "t_id AS link_id", "rechtsvorschrift AS document_id", "zone_id"
+    links = streams["zone_document"].selectExpr(*ends)
+    documents = streams["legal_document"].selectExpr("t_id AS document_id", "titel")
+    zones = streams["protection_zone"].selectExpr("t_id AS zone_id", "typ")
+    resolved = (
+        links.dropna()
+        .dropDuplicates(["link_id"])
+        .join(zones, "zone_id")
+        .withColumn("salt", F.expr(f"int(pmod(xxhash64(link_id), {salts}))"))
+        .join(
+            documents.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))")),
+            ["document_id", "salt"],
+        )
+        .selectExpr(*LINK, "'resolved' AS outcome", "titel", "typ")
+    )
+    logs = {"resolved_link": resolved, "seen_link": links, "seen_document": documents}
+    logs["seen_zone"] = zones
+    tagged = (rows.withColumn("log", F.lit(name)) for name, rows in logs.items())
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        change.create("resolved_link", MATCHED_LINK)
-        change.create("waiting_link", MATCHED_LINK)
-        is_link = "origin = 'zone_document'"
-        change.append("link_end", batch.where(f"NOT {is_link}").select("origin", "t_id", "label"))
-        pending = (
-            change["waiting_link"]
-            .select(LINK)
-            .unionByName(batch.where(is_link).withColumnRenamed("t_id", "link_id").select(LINK))
-        )
-        unresolved = pending.dropDuplicates(["link_id"]).join(
-            change["resolved_link"], "link_id", "left_anti"
-        )
-        matched = checkpoint(_matched(unresolved, change["link_end"], keys_like=pending))
-        resolved, waiting = (matched.where(f"outcome {op} 'resolved'") for op in ("=", "!="))
-        concurrently(
-            {
-                "resolved": partial(change.append, "resolved_link", resolved),
-                "waiting": partial(change.replace, "waiting_link", waiting),
-            }
-        )
+        change.append_all({n: batch.where(f"log = '{n}'").select(logs[n].columns) for n in logs})
 
-    return start(arrivals, store, apply, trigger)
+    return start(union_all(tagged, pad=True), store, apply, trigger)
 
 
-def _matched(links: DataFrame, ends: DataFrame, keys_like: DataFrame) -> DataFrame:
-    documents = ends.where("origin = 'legal_document'").selectExpr(
-        "t_id AS document_id", "label AS titel", "true AS has_document"
-    )
-    zones = ends.where("origin = 'protection_zone'").selectExpr(
-        "t_id AS zone_id", "label AS typ", "true AS has_zone"
-    )
-    outcome = """
-        CASE WHEN has_document AND has_zone THEN 'resolved'
-             WHEN has_zone THEN 'no_document'
-             WHEN has_document THEN 'no_zone'
-             ELSE 'neither' END"""
-    links = lookup(links, documents, "document_id", "left", keys_like)
-    links = lookup(links, zones, "zone_id", "left", keys_like)
+def waiting_links(written: Tables) -> DataFrame:
+    """The links that `start_link_resolution` has seen but not resolved, with what they wait for."""
+    seen = written["seen_link"]
+    links = seen.join(written["resolved_link"], "link_id", "left_anti").dropDuplicates(["link_id"])
+    for end in ("document", "zone"):
+        arrived = written[f"seen_{end}"].withColumn(f"has_{end}", F.lit(True))
+        links = lookup(links, arrived, f"{end}_id", "left", keys_like=seen)
+    outcome = "CASE WHEN has_zone THEN 'no_document' WHEN has_document THEN 'no_zone' ELSE 'neither' END"
     return links.selectExpr(*LINK, f"{outcome} AS outcome", "titel", "typ")
 
 
@@ -127,4 +109,4 @@ def stream_link_resolution(
     """Match streams of links, documents and zones, and show which links still wait for what."""
     names = ("zone_document", "legal_document", "protection_zone")
     written = backfill(spark, source, target, names, start_link_resolution)
-    return written["resolved_link"].unionByName(written["waiting_link"])
+    return written["resolved_link"].unionByName(waiting_links(written))

@@ -1,4 +1,4 @@
-"""Migrate legacy features as they arrive, by the same rules and keys as the batch migration."""
+"""Migrate legacy features as they arrive, by the same rules as the batch migration."""
 
 from __future__ import annotations
 
@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wellfield.functions.geometry import point_count
-from wellfield.model import BIGINT, DATE, INT, TEXT, struct
+from wellfield.model import BIGINT, struct
 from wellfield.operators.frames import concurrently, count_each, literal_rows
 from wellfield.plans.migration import rows
 from wellfield.plans.migration.features import SELECTIONS, decisions, features
-from wellfield.sources.scratch import checkpoint
 from wellfield.sources.store import Store, Transaction
 from wellfield.sources.tables import Source, Tables
 from wellfield.streaming.runner import LAST_BATCH, UNTIL_CAUGHT_UP, Trigger, backfill, start
 
 BATCH_LOG = struct(batch=BIGINT, row_count=BIGINT)
-DECISIONS = struct(decision=TEXT, rrbnr=INT, rrb_date=DATE, astatus=BIGINT)
+
+# A decision's block of keys follows from its year and number, in a range that the sequence of the
+# zones never reaches. So no batch has to look up which keys an earlier one gave it.
+_YEAR_CODE = "coalesce(2 * abs(year(rrb_date)) + int(year(rrb_date) >= 0), 0) + 65536L"
+_NUMBER_CODE = f"coalesce(rrbnr + {2**31 + 1}L, 0)"
+STATUS_KEY = f"(({_YEAR_CODE}) * {2**33} + {_NUMBER_CODE}) * {rows.BLOCK} + 1"
 
 
 def start_migrate_sectors(
@@ -52,32 +56,26 @@ def start_migrate_zones(
 ) -> StreamingQuery:
     """Append arriving zones with their links, and upsert the statuses and documents they need.
 
-    The table ``decision`` remembers each decision's keys. A later row of a known decision reuses
-    them, and only moves the decision's date forward.
+    The state is each decision's latest date. A later row of a known decision keeps its keys, and
+    only moves that date forward.
     """
     layer = "protection_zone"
+    arrivals = features(streams, layer)
+    changes = arrivals.unionByName(decisions(arrivals), allowMissingColumns=True)
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        change.create("decision", DECISIONS)
-        known = change["decision"].selectExpr("decision", "astatus", "rrb_date AS known_date")
-        touched = checkpoint(
-            decisions(batch)
-            .join(known, "decision", "left")
-            .withColumn("rrb_date", F.greatest("rrb_date", "known_date")),
-            store.spark,
-        )
-        draft = rows.Draft.of(rows.in_source_order(batch), touched.where("astatus IS NULL"))
-        new, zones = draft.with_keys(rows.KeySequence(change))
-        old = touched.where("astatus IS NOT NULL")
-        changed = new.unionByName(old.where("rrb_date > known_date"))
-        writes = {"decision": partial(change.merge, "decision", changed, ["decision"])}
-        for name, upserts in rows.decision_rows(changed).items():
+        decided = batch.where("typ IS NULL").select("decision", "rrbnr", "rrb_date")
+        decided = decided.withColumn("astatus", F.expr(STATUS_KEY))
+        draft = rows.Draft.of(rows.in_source_order(batch.where("typ IS NOT NULL")))
+        zones = rows.KeySequence(change).assign(draft.objects, rows.BLOCK)
+        writes = {"decision": partial(change.merge, "decision", decided, ["decision"])}
+        for name, upserts in rows.decision_rows(decided).items():
             writes[name] = partial(change.merge, name, upserts, ["t_id"])
-        for name, inserts in rows.object_rows(layer, zones, new.unionByName(old)).items():
+        for name, inserts in rows.object_rows(layer, zones, decided).items():
             writes[name] = partial(change.append, name, inserts)
         concurrently(writes)
 
-    return start(features(streams, layer), store, apply, trigger)
+    return start(changes, store, apply, trigger, "update")
 
 
 def stream_migrate_zones(

@@ -11,16 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wellfield.model import BIGINT, LINK_TABLES, TEXT, struct
+from wellfield.model import LINK_TABLES
 from wellfield.operators.lookup import lookup
 from wellfield.plans.links import OBJECT, documents, links, objects, statuses
-from wellfield.plans.progress.completeness import binding_documents, document_counts
+from wellfield.plans.progress.completeness import binding_documents
 from wellfield.plans.spatial.parishes import in_parishes
 from wellfield.sources.store import Store, Transaction
 from wellfield.sources.tables import Source, Tables, open_tables
-from wellfield.streaming.runner import LAST_BATCH, UNTIL_CAUGHT_UP, Trigger, backfill, start
-
-OPEN_OBJECT = struct(object_id=BIGINT, layer=TEXT, batch=BIGINT)
+from wellfield.streaming.runner import UNTIL_CAUGHT_UP, Trigger, backfill, start
 
 
 def start_parish_progress(
@@ -29,11 +27,10 @@ def start_parish_progress(
     """Keep ``parish_progress`` current: each municipality's open objects, and whether it is done.
 
     The spatial join is done once, at the first start. A further link can open an object but never
-    close it, so a batch only looks at the objects that it touches and that are not open yet.
+    close it, so a batch only adds the objects that it opens. The state is each object's links.
     """
     if "parish_progress" not in store.snapshot():
         with store.transaction() as change:
-            change.clear("open_object", OPEN_OBJECT)
             change.replace_all(
                 {
                     "parish_object": in_parishes(static, objects(static, "geometrie")),
@@ -44,25 +41,31 @@ def start_parish_progress(
                 }
             )
 
+    # In a stream, now() is the time of the batch, which stays the same if the batch is repeated.
+    earlier = "filter(links, link -> link.arrived != now())"
+    opened = (
+        links(streams)
+        .dropna()
+        .join(store.snapshot()["binding_document"], "document_id")
+        .groupBy(OBJECT)
+        .agg(F.expr("collect_list(struct(now() AS arrived, title, url)) AS links"))
+        .where(f"{_is_open('links')} AND NOT {_is_open(earlier)}")
+        .select(OBJECT)
+    )
+
     def apply(batch: DataFrame, change: Transaction) -> None:
-        number = change.notes[LAST_BATCH]
-        change.append("binding_link", lookup(batch, change["binding_document"], "document_id"))
-        touched = batch.select(OBJECT).distinct().join(change["open_object"], OBJECT, "left_anti")
-        counted = document_counts(lookup(change["binding_link"], touched, OBJECT))
-        opened = counted.where("is_open").selectExpr(*OBJECT, f"{number}L AS batch")
-        change.append("open_object", opened)
-        progress = (
-            change["open_object"]
-            .where(f"batch = {number}")
-            .join(change["parish_object"], OBJECT)
-            .groupBy("parish_id")
-            .count()
-            .join(change["parish_progress"], "parish_id")
-            .selectExpr("parish_id", "open_objects + count AS open_objects", "false AS done")
-        )
-        change.merge("parish_progress", progress, ["parish_id"])
+        added = batch.join(change["parish_object"], OBJECT).groupBy("parish_id").count()
+        total = "open_objects + coalesce(count, 0)"
+        progress = change["parish_progress"].join(added, "parish_id", "left")
+        columns = "parish_id", f"{total} AS open_objects", f"{total} = 0 AS done"
+        change.replace("parish_progress", progress.selectExpr(*columns))
 
-    return start(links(streams).dropna(), store, apply, trigger)
+    return start(opened, store, apply, trigger, "update")
+
+
+def _is_open(linked: str) -> str:
+    distinct = (f"size(array_distinct(array_compact({linked}.{name})))" for name in ("title", "url"))
+    return f"(least({', '.join(distinct)}) < size({linked}))"
 
 
 def stream_parish_progress(
@@ -88,24 +91,23 @@ def start_publication(
             "CAST(array() AS array<string>) AS urls",
         )
         with store.transaction() as change:
-            change.replace("published_zone", unlinked)
+            change.replace_all({"published_zone": unlinked, "dated_zone": dated})
+
+    ends = streams["zone_document"].selectExpr("zone_id AS t_id", "rechtsvorschrift").dropna()
+    linked = ends.groupBy("t_id").agg(F.collect_set("rechtsvorschrift").alias("linked"))
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        touched = change["published_zone"].join(batch.select("t_id").distinct(), "t_id")
-        listed = touched.selectExpr("t_id", "explode(document_ids) AS document_id")
-        pairs = listed.unionByName(batch)
+        pairs = batch.selectExpr("t_id", "explode(linked) AS document_id")
         lists = (
-            lookup(pairs.distinct(), documents(static, "textimweb"), "document_id", keys_like=batch)
+            lookup(pairs, documents(static, "textimweb"), "document_id")
             .groupBy("t_id")
             .agg(F.expr("sort_array(collect_list(struct(document_id, textimweb))) AS list"))
             .withColumn("document_ids", F.col("list.document_id"))
             .withColumn("urls", F.array_compact("list.textimweb"))
         )
-        updated = touched.drop("document_ids", "urls").join(lists, "t_id")
-        change.merge("published_zone", updated, ["t_id"])
+        change.merge("published_zone", change["dated_zone"].join(lists, "t_id"), ["t_id"])
 
-    ends = ("zone_id AS t_id", "rechtsvorschrift AS document_id")
-    return start(streams["zone_document"].selectExpr(*ends).dropna(), store, apply, trigger)
+    return start(linked, store, apply, trigger, "update")
 
 
 def stream_publication(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Feed streams into a store, exactly once."""
+"""Feed streams into a store, exactly once.
+
+What a job must remember lies in Spark's state store, by key. A batch only writes to the store and
+never reads what earlier batches wrote, so its cost does not grow with the length of the stream.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wellfield.sources.scratch import checkpoint
+from wellfield.operators.frames import checksum
+from wellfield.sources.scratch import checkpoint, temporary_checkpoints
 from wellfield.sources.store import Snapshot, Store, Transaction
 from wellfield.sources.tables import Source, Tables, open_tables
 
@@ -44,14 +49,14 @@ def start(
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        if output_mode == "update":
+        with temporary_checkpoints(store.spark):
             # Computing a batch also updates Spark's state; that must happen once, skipped or not.
             batch = checkpoint(batch, store.spark)
-        change = store.begin()
-        if number > change.notes.get(LAST_BATCH, -1):
-            change.notes[LAST_BATCH] = number
-            apply(batch, change)
-            change.commit()
+            change = store.begin()
+            if number > change.notes.get(LAST_BATCH, -1):
+                change.notes[LAST_BATCH] = number
+                apply(batch, change)
+                change.commit()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
     with _state_defaults(store.spark):
@@ -84,10 +89,14 @@ def replay(store: Store, tables: Tables, batches: int = BACKFILL_BATCHES) -> Tab
     """Stored tables as streams that deliver all their rows in several batches.
 
     The rows are dealt into files by their first column, once: a restarted backfill finds the same
-    files and goes on with those that it has not read.
+    files and goes on with those that it has not read. It refuses tables that have changed since.
     """
     feed = Store(store.spark, store.folder / "feed")
-    if not feed.version():
+    if fed := feed.snapshot():
+        for name, rows in tables.items():
+            if name not in fed or checksum(fed[name]) != checksum(rows):
+                raise ValueError(f"{name} is not what this target was fed with; use a new target")
+    else:
         dealt = {
             name: rows.repartition(max(rows.rdd.getNumPartitions(), 1) * batches, rows.columns[0])
             for name, rows in tables.items()
