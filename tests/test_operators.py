@@ -12,6 +12,7 @@ from tests.support import exact
 from tests.support.dataset import assert_rows, grouped
 from wellfield.model import BIGINT, struct
 from wellfield.operators import lookup as lookup_module
+from wellfield.operators import reachability
 from wellfield.operators.components import connected_components
 from wellfield.operators.frames import concurrently, literal_rows
 from wellfield.operators.lookup import lookup
@@ -69,6 +70,12 @@ def test_hot_key_is_spread_over_the_tasks(skewed):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(lookup_module, "ROWS_PER_PART", 500)
+    rows = spark.range(600_000).selectExpr("id % 200 AS key")
+    assert lookup_module.hot_keys(rows, ["key"]).where("_parts > 1").count() == 200
+
+
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     rng = random.Random(1)
     edges = [*pairwise(range(600)), *((leaf, -1) for leaf in range(1000, 1500))]
@@ -85,6 +92,19 @@ def test_closure_finds_the_shortest_chains(spark):
     assert_rows(transitive_closure(directed(spark, ring_with_shortcut)), rows)
 
 
+def test_closure_of_a_branching_graph_joins_little_more_than_its_result(spark, monkeypatch):
+    joined = []
+
+    def counted(*arguments):
+        joined.append(lookup(*arguments).count())
+        return lookup(*arguments)
+
+    monkeypatch.setattr(reachability, "lookup", counted)
+    edges = [(node, (3 * node + step) % 243) for node in range(243) for step in range(3)]
+    assert transitive_closure(directed(spark, edges)).count() == 243 * 242
+    assert sum(joined) <= 3 * 243 * 242
+
+
 def test_chains_of_any_length_end(spark):
     rows = [(key, 64, 64 - key) for key in range(64)] + [(-1, 64, 5)]
     assert_rows(chain_ends(directed(spark, [*pairwise(range(65)), (-1, 60)])), rows)

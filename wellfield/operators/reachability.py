@@ -1,7 +1,7 @@
 """Chains in directed graphs whose edges lead from ``origin`` to ``target``.
 
 Chains may have any length. Every loop here jumps over ever longer stretches instead of taking one
-edge per pass, and writes a checkpoint after each pass.
+edge per pass, and replaces its checkpoint after each pass.
 """
 
 from __future__ import annotations
@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from wellfield.operators.frames import union_all
 from wellfield.operators.lookup import lookup
-from wellfield.sources.scratch import checkpoint_with
+from wellfield.sources.scratch import checkpoint_with, release
+
+# A graph counts as thin while no further hop joins more than this many times the rows of the first.
+BRANCHING = 1.5
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """All pairs of different nodes that a chain joins, with the ``hops`` of the shortest chain.
 
     Once all chains of up to n hops are known, each shortest chain of up to 2n hops is one of
-    exactly n hops followed by a known one.
+    exactly n hops followed by a known one. Along thin chains a pass takes all of those. Where the
+    graph branches, most of them would be detours, so there it adds only one edge.
     """
     first_hops = edges.where("origin != target").selectExpr("origin", "target", "1 AS hops")
     paths, longest = checkpoint_with(first_hops.distinct(), "max(hops)")
@@ -26,17 +30,33 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     while longest == known:
         heads = paths.where(f"hops = {known}").selectExpr("origin", "target AS middle")
         tails = paths.withColumnRenamed("origin", "middle")
-        longer = lookup(heads, tails, "middle").where("origin != target")
-        paths, longest = checkpoint_with(
+        stride = min(_thin_hops(heads, tails), known) if known > 1 else 1
+        if not stride:
+            break
+        longer = lookup(heads, tails.where(f"hops <= {stride}"), "middle").where("origin != target")
+        shorter, (paths, longest) = paths, checkpoint_with(
             paths.unionByName(longer.selectExpr("origin", "target", f"hops + {known} AS hops"))
             .groupBy("origin", "target")
             .agg(F.min("hops").alias("hops")),
             "max(hops)",
         )
-        known *= 2
+        release(shorter)
+        known += stride
     return paths
 
 
+def _thin_hops(heads: DataFrame, tails: DataFrame) -> int:
+    """How many hops the heads can go on before their ways multiply; 0 if none goes on."""
+    by_level = tails.groupBy("middle", F.expr("ceil(log2(hops)) AS level"))
+    ways = by_level.agg(F.count("*").alias("ways"))
+    joined = heads.groupBy("middle").count().join(ways, "middle")
+    rows = dict(joined.groupBy("level").agg(F.expr("sum(double(count) * ways)")).collect())
+    level = 0
+    while level + 1 in rows and rows[level + 1] <= BRANCHING * rows[0] * 2**level:
+        level += 1
+    return 2**level if rows else 0
+
+
 def chain_ends(edges: DataFrame) -> DataFrame:
     """For each origin, the ``target`` where its chain ends and the ``hops`` to it.
 
@@ -46,12 +66,13 @@ def chain_ends(edges: DataFrame) -> DataFrame:
     known = 1
     while longest == known:
         onward = jumps.selectExpr("origin AS target", "target AS beyond", "hops AS more")
-        jumps, longest = checkpoint_with(
+        shorter, (jumps, longest) = jumps, checkpoint_with(
             lookup(jumps, onward, "target", "left").selectExpr(
                 "origin", "coalesce(beyond, target) AS target", "hops + coalesce(more, 0) AS hops"
             ),
             "max(hops)",
         )
+        release(shorter)
         known *= 2
     return jumps
 
@@ -86,7 +107,8 @@ def _without_loose_ends(edges: DataFrame) -> tuple[DataFrame, int]:
         left_again = edges.selectExpr("origin AS target").distinct()
         inner = lookup(edges, entered, "origin", "left_semi")
         inner = lookup(inner, left_again, "target", "left_semi", keys_like=edges)
-        before, (edges, size) = size, checkpoint_with(inner, "count(*)")
+        looser, before, (edges, size) = edges, size, checkpoint_with(inner, "count(*)")
+        release(looser)
     return edges, size
 
 
@@ -106,7 +128,8 @@ def _first_both_ways(edges: DataFrame, seed: int) -> DataFrame:
         onward = labels.selectExpr("forward", "node AS next", "next AS beyond")
         offers = lookup(arcs.unionByName(labels), onward, ["forward", "next"])
         offers = offers.selectExpr("forward", "node", "beyond AS next")
-        previous = total
+        earlier, previous = labels, total
         labels, total = checkpoint_with(offers.groupBy("forward", "node").agg(first), checksum)
+        release(earlier)
     colour = "struct(max(if(forward, next, NULL)) AS ahead, max(if(forward, NULL, next)) AS behind)"
     return labels.groupBy("node").agg(F.expr(colour))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfield.operators.lookup import lookup
@@ -53,21 +53,59 @@ def hint_cycles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def document_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the zones and sites that depend on each document, by a link or a chain of hints."""
+    """Count the zones and sites that depend on each document, by a link or a chain of hints.
+
+    All documents of a cycle have the same dependants, so a cycle is followed as one node. Objects
+    that are linked to the same nodes are followed as one class.
+    """
     tables = open_tables(spark, source)
+    edges = checkpoint(hint_edges(tables))
+    nodes = checkpoint(
+        edges.selectExpr("explode(array(origin, target)) AS node")
+        .distinct()
+        .join(cycles(edges), "node", "left")
+        .selectExpr("node AS document_id", "coalesce(cycle, node) AS node")
+    )
+    contracted = edges
+    for end in edges.columns:
+        contracted = lookup(contracted, nodes.toDF(end, "node"), end, keys_like=edges)
+        contracted = contracted.withColumn(end, F.col("node")).drop("node")
+
     direct = checkpoint(links(tables).dropna().distinct().join(objects(tables), OBJECT))
-    paths = transitive_closure(hint_edges(tables)).selectExpr("origin AS document_id", "target")
-    indirect = lookup(direct, paths, "document_id")
-    counts = (
-        direct.withColumn("direct", F.lit(True))
-        .unionByName(indirect.selectExpr(*OBJECT, "target AS document_id", "false AS direct"))
-        .groupBy("document_id", *OBJECT)
-        .agg(F.max("direct").alias("direct"))
-        .groupBy("document_id")
-        .agg(
-            F.expr("count_if(direct) AS direct_objects"),
-            F.expr("count_if(layer = 'protection_zone') AS zones"),
-            F.expr("count_if(layer = 'protection_site') AS sites"),
+    linked = direct.groupBy("document_id").agg(*_object_counts("linked_"))
+    reached = _dependants(lookup(direct, nodes, "document_id"), contracted)
+    return (
+        documents(tables)
+        .join(linked, "document_id", "left")
+        .join(lookup(nodes, reached, "node"), "document_id", "left")
+        .selectExpr(
+            "document_id",
+            "coalesce(linked_zones + linked_sites, 0) AS direct_objects",
+            *(f"coalesce({name}, linked_{name}, 0) AS {name}" for name in ("zones", "sites")),
         )
     )
-    return documents(tables).join(counts, "document_id", "left").fillna(0)
+
+
+def _object_counts(prefix: str = "") -> list[Column]:
+    kinds = ("zone", "site")
+    return [F.expr(f"count_if(layer = 'protection_{kind}') AS {prefix}{kind}s") for kind in kinds]
+
+
+def _dependants(entries: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per ``node`` of an acyclic graph, the zones and sites that enter there or further up."""
+    classes = checkpoint(
+        entries.groupBy(OBJECT)
+        .agg(F.expr("sort_array(collect_set(node)) AS nodes"))
+        .groupBy("nodes")
+        .agg(*_object_counts())
+        .withColumn("class", F.monotonically_increasing_id())
+        .selectExpr("class", "zones", "sites", "explode(nodes) AS node")
+    )
+    paths = transitive_closure(edges).selectExpr("origin AS node", "target")
+    further = lookup(classes, paths, "node").withColumn("node", F.col("target")).drop("target")
+    return checkpoint(
+        classes.unionByName(further)
+        .distinct()
+        .groupBy("node")
+        .agg(F.sum("zones").alias("zones"), F.sum("sites").alias("sites"))
+    )
