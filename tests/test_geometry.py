@@ -93,10 +93,11 @@ def test_rings_without_area_are_dropped_but_the_thinnest_sliver_stays(spark):
     rng = random.Random(4)
     ways = [[(2600196.903, 1200413.643), (2600260.803, 1200019.341), (2600753.82, 1200500.809)]]
     for _ in range(200):
-        ways.append([(X0 + rng.randrange(10**6) / 1e3, Y0 + rng.randrange(10**6) / 1e3) for _ in "abcd"])
+        ways.append([tuple(c + rng.randrange(10**6) / 1e3 for c in (X0, Y0)) for _ in range(4)])
     sliver = ((X0, Y0), (X0 + 900, Y0 + 300), (X0 + 300, math.nextafter(Y0 + 100, X0)), (X0, Y0))
     polygons = [[[*way, *way[-2::-1]]] for way in ways] + [[sliver], [sliver[::-1]]]
-    rows = literal_rows(spark, zip(polygons), struct(g=POLYGON)).withColumn("turns", rings.turns("g"))
+    rows = literal_rows(spark, zip(polygons), struct(g=POLYGON))
+    rows = rows.withColumn("turns", rings.turns("g"))
     cleaned = plain([row[0] for row in rows.selectExpr(normalised("g", "turns")).collect()])
     assert cleaned == (None,) * len(ways) + ((sliver,),) * 2
 

@@ -6,8 +6,10 @@ from itertools import combinations
 import pytest
 
 from tests.support import exact, expected
-from tests.support.dataset import assert_rows, grouped, plain
+from tests.support.dataset import Dataset, assert_rows, grouped, plain
+from tests.support.made_up import rectangle
 from wellfield.model import ENACTED_LAYERS, LAYERS, LEGACY_TABLES
+from wellfield.operators.tiling import Tiling
 from wellfield.plans.spatial import areas, neighbours, parishes
 from wellfield.sources.tables import open_tables
 
@@ -77,6 +79,17 @@ def test_sectors_met_by_each_object(spark, data):
     assert_rows(neighbours.zone_sector_overlay(spark, data.folder), rows)
 
 
+def test_copies_of_zones_and_of_sectors_are_paired_once(spark, tmp_path, monkeypatch):
+    pairs, counts = Tiling.pairs, []
+    monkeypatch.setattr(Tiling, "pairs", lambda t: counts.append(pairs(t).count()) or pairs(t))
+    square = [rectangle(200, 200, 300, 300)]
+    pile = [{"t_id": key, "typ": "Au", "geometrie": square} for key in range(99)]
+    source = Dataset.write(tmp_path, {"protection_zone": pile, "protection_sector": pile}).folder
+    rows = [("protection_zone", key, 99, ["Au"]) for key in range(99)]
+    assert_rows(neighbours.zone_sector_overlay(spark, source), rows)
+    assert counts == [1]
+
+
 def test_inner_zones_without_their_outer_zone(spark, data):
     outer_types = {"S1": ("S2",), "S2": ("S3", "S3_kantonal")}
     rows = [
@@ -194,3 +207,24 @@ def test_dissolved_outlines_cover_exactly_the_zones(spark, data, target):
         edges = [frozenset(e) for outline in outlines for e in exact.edges(outline) if e[0] != e[1]]
         assert len(edges) == len(set(edges))
     assert_rows(result, rows, tolerance=1e-4)
+
+
+def test_strictest_zone_in_force_applies_everywhere(spark, data, target):
+    in_force = {status.t_id for status in data["legal_status"] if status.rechtsstatus == "inKraft"}
+    strictness = {"S1": 1, "S2": 2, "S3": 3, "S3_kantonal": 4}
+    zones = [zone for zone in drawn(data, "protection_zone") if zone.astatus in in_force]
+    zones.sort(key=lambda zone: (strictness.get(zone.typ, 5), zone.t_id))
+    rows = []
+    for place, zone in enumerate(zones):
+        own = [zone.geometrie]
+        area = exact.common_area(own)
+        left = area - exact.common_area(own, near([z.geometrie for z in zones[:place]], own))
+        rows.append((zone.t_id, zone.typ, *(size if size > 0.1 else 0.0 for size in (area, left))))
+    assert_rows(areas.effective_protection_zones(spark, data.folder, target), rows, tolerance=1e-4)
+
+    written = grouped(open_tables(spark, target)["effective_zone"].collect(), lambda row: row[:2])
+    sizes = [
+        (*key, sum(exact.ring_area(plain(piece.geometrie)) for piece in pieces))
+        for key, pieces in written.items()
+    ]
+    assert_rows(sizes, [(*row[:2], row[3]) for row in rows if row[3]], tolerance=1e-4)

@@ -10,7 +10,7 @@ from tests.support import exact
 from tests.support.dataset import assert_rows, grouped, plain
 from tests.support.made_up import X0, Y0, circle, drawn_polygon, rectangle
 from wellfield.model import BIGINT, POLYGON, struct
-from wellfield.operators import dissolve, grid, tiling
+from wellfield.operators import grid, overlay, tiling
 from wellfield.operators.components import with_component
 from wellfield.operators.coverage import covered_areas
 from wellfield.operators.frames import literal_rows
@@ -28,7 +28,7 @@ from wellfield.operators.spatial_join import (
 def small_limits(monkeypatch):
     """A few dozen polygons count as a crowd."""
     monkeypatch.setattr(tiling, "BLOCK_TILES", 12)
-    monkeypatch.setattr(dissolve, "SMALL_GROUP", 6)
+    monkeypatch.setattr(overlay, "SMALL_GROUP", 6)
 
 
 def scene(seed: int) -> tuple:
@@ -114,13 +114,39 @@ def test_large_group_is_dissolved_in_a_tree(spark):
     polygons = [[rectangle(x, y, x + 10, y + 10)] for x, y in [*cells, (500, 500)]]
     pile = LEFT[60:100]
     rows = frame(spark, "key", [*polygons, *pile]).withColumn("status", F.lit(1))
-    result = dissolve.dissolve(rows, "key", ["status"]).collect()
+    result = overlay.dissolve(rows, ["status"]).collect()
     outlines = [plain(row.geometrie) for row in result]
     assert not any(map(exact.fault, outlines))
     areas = sorted(map(exact.ring_area, outlines))
     assert areas == pytest.approx([100, 8000, exact.common_area(pile)])
 
 
+def test_long_chains_are_overlaid_a_few_tiles_at_a_time(spark, monkeypatch, like_a_cluster):
+    gather, sizes, steps = overlay.gather, [], range(0, 600_000, 300)
+
+    def measured(tiles, by):
+        sizes.append(gather(tiles, by).selectExpr("max(size(parts))").first()[0])
+        return gather(tiles, by)
+
+    monkeypatch.setattr(overlay, "gather", measured)
+    northwards = [[rectangle(0, y, 100, y + 400)] for y in steps]
+    eastwards = [[rectangle(x, 0, x + 400, 100), rectangle(x + 150, 9, x + 160, 19)] for x in steps]
+    (row,) = overlay.dissolve(frame(spark, "key", northwards + eastwards), []).collect()
+    assert len(row.geometrie) == 1 + len(steps) and sizes[0] <= 2 * overlay.FAN_IN
+    assert exact.ring_area(plain(row.geometrie)) == 100 * (2 * 600_100 - 100 - len(steps))
+
+
+def test_lowest_rank_wins_in_crowds_piles_and_under_giants(spark):
+    polygons = LEFT[:32] + LEFT[60:72] + LEFT[-1:]
+    regions = grouped(overlay.overlay(frame(spark, "rank", polygons)).collect(), lambda r: r.rank)
+    for rank, polygon in enumerate(polygons):
+        pieces = [plain(row.geometrie) for row in regions[rank]]
+        above = [other for other in polygons[:rank] if exact.box_gap(polygon, other) == 0]
+        left = exact.common_area([polygon]) - exact.common_area([polygon], above)
+        assert not any(map(exact.fault, pieces))
+        assert sum(map(exact.ring_area, pieces)) == pytest.approx(left, abs=1e-3)
+
+
 def test_cover_of_crowds_piles_and_giants(spark):
     regions = plain([[rectangle(x, -5000, x + 8500, 5000)] for x in (-17_500, -9000, 0, 8500)])
     land = frame(spark, "region", regions).withColumn("geometrie", F.array("geometrie"))
@@ -140,3 +166,17 @@ def test_nearest_includes_the_limit_and_breaks_ties_by_key(spark):
     ]
     found = nearest(frame(spark, "seeker", seekers), frame(spark, "candidate", candidates), 5000)
     assert_rows(found, [(0, 0, 5000.0), (2, 2, 100.0), (3, 4, 7.0)], tolerance=1e-9)
+
+
+def test_nearest_measures_two_piles_of_copies_once(spark, monkeypatch, like_a_cluster):
+    pairs, counts = tiling.Tiling.pairs, []
+
+    def counted(laid_out):
+        counts.append(pairs(laid_out).count())
+        return pairs(laid_out)
+
+    monkeypatch.setattr(tiling.Tiling, "pairs", counted)
+    seekers, candidates = ([[rectangle(x, 200, x + 10, 210)]] * 300 for x in (200, 220))
+    found = nearest(frame(spark, "seeker", seekers), frame(spark, "candidate", candidates), 5000)
+    assert_rows(found, [(key, 0, 10.0) for key in range(300)])
+    assert counts == [1]

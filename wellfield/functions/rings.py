@@ -72,7 +72,7 @@ def _turns(polygons: pa.Array) -> pa.Array:
     rings, row_of_ring = unnest(polygons)
     _, ring, start, end = Segments.of_polygons(polygons)
     terms = (start.real - end.real) * (start.imag + end.imag)
-    area, size, count = (np.bincount(ring, weights, len(rings)) for weights in (terms, abs(terms), None))
+    area, size, count = (np.bincount(ring, each, len(rings)) for each in (terms, abs(terms), None))
     unsure = ~(abs(area) > (count + 4) * np.finfo(float).eps * size)
     ((px, py), (qx, qy)), _ = as_integers(start[unsure[ring]], end[unsure[ring]])
     exact = np.zeros(len(rings), object)

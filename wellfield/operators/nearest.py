@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellfield.functions.geometry import rectangle
+from wellfield.functions.geometry import BOX, rectangle, shape_key
 from wellfield.functions.predicates import distance
 from wellfield.operators import grid
 from wellfield.operators.lookup import lookup
@@ -24,27 +24,40 @@ def nearest(
 
     Both inputs hold their key and a polygon ``geometrie``. Polygons that meet are at distance 0.
     Candidates within ``tie`` of the least distance are equally near, and the lowest key wins.
-    Seekers without a candidate in reach give no row.
+    Seekers without a candidate in reach give no row. On both sides, copies are measured once.
     """
     candidates = distinct_shapes(candidates, (), "min(candidate) AS candidate").drop("shape")
-    seekers = checkpoint(_with_reach(grid.boxed(seekers), candidates, max_distance, tie))
+    seekers = grid.boxed(seekers)
+    copies = seekers.selectExpr("seeker AS copy", f"{shape_key('geometrie')} AS shape")
+    originals = distinct_shapes(seekers, (), "min(seeker) AS seeker")
+    searching = _with_reach(originals, candidates, max_distance, tie)
+    pairs = checkpoint(_near_boxes(searching, candidates))
+    measured = lookup(pairs, candidates.selectExpr("candidate", "geometrie AS other"), "candidate")
+    measured = lookup(measured, originals, "seeker", keys_like=pairs)
+    gap = distance("geometrie", "other")
+    distances = checkpoint(measured.select("shape", "candidate", gap.alias("distance")))
+    least = distances.groupBy("shape").agg(F.min("distance").alias("least"))
+    found = (
+        lookup(distances, least.where(f"least <= {max_distance}D"), "shape")
+        .where(f"distance <= least + {tie}D")
+        .groupBy("shape")
+        .agg(F.min("candidate").alias("candidate"), F.min("least").alias("distance"))
+    )
+    return lookup(copies, found, "shape").selectExpr("copy AS seeker", "candidate", "distance")
+
+
+def _near_boxes(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pairs whose boxes are within the seeker's reach."""
     search_area = rectangle("xmin - reach", "ymin - reach", "xmax + reach", "ymax + reach")
-    pairs = (
-        Tiling.of(seekers.selectExpr("seeker", f"{search_area} AS geometrie"), candidates)
+    box = f"struct({', '.join(BOX)})"
+    searches = seekers.selectExpr("seeker", "reach", f"{box} AS own", f"{search_area} AS geometrie")
+    dx, dy = (f"greatest(own.{a}min - other.{a}max, other.{a}min - own.{a}max, 0)" for a in "xy")
+    return (
+        Tiling.of(checkpoint(searches), candidates.withColumn("other", F.expr(box)))
         .pairs()
+        .where(f"hypot({dx}, {dy}) <= reach")
         .select("seeker", "candidate")
         .distinct()
-        .join(candidates.selectExpr("candidate", "geometrie AS other").hint("merge"), "candidate")
-        .join(seekers.hint("merge"), "seeker")
-    )
-    gap = distance("geometrie", "other")
-    distances = checkpoint(pairs.select("seeker", "candidate", gap.alias("distance")))
-    least = distances.groupBy("seeker").agg(F.min("distance").alias("least"))
-    return (
-        lookup(distances, least.where(f"least <= {max_distance}D"), "seeker")
-        .where(f"distance <= least + {tie}D")
-        .groupBy("seeker")
-        .agg(F.min("candidate").alias("candidate"), F.min("least").alias("distance"))
     )
 
 

@@ -85,7 +85,9 @@ def gather(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
     return tiles.repartition(partitions, *by).groupBy(*by).agg(flattened)
 
 
-def uncrowded(tiles: DataFrame, keys: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+def uncrowded(
+    tiles: DataFrame, keys: Sequence[str]
+) -> Iterator[tuple[DataFrame, DataFrame | None]]:
     """Split the cells with many tiles until they hold a few each, or a pile.
 
     Yields the tiles that each pass leaves whole, and the factors by which it splits the others.

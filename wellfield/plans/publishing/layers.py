@@ -74,14 +74,20 @@ def publish_tiles(spark: SparkSession, source: Source, target: str | None = None
     spans a thousand tiles is not stored a thousand times.
     """
     shapes = objects(open_tables(spark, source), "typ", "geometrie", layers=LAYERS)
-    sized = grid.boxed(shapes).withColumn("size", F.lit(float(TILE_METRES)))
+    sized = grid.boxed(shapes).withColumn("size", F.lit(float(TILE_METRES * BLOCK_TILES)))
     meets_tile = meet_within("geometrie", rectangle(*BOX), BOX)
     block = ["block_x", "block_y"]
+    # Blocks first, so that no row and no task has to hold all tiles of a huge object.
     index = (
-        grid.cut(sized, closed=True)
+        grid.cut(sized.drop("typ"), closed=True)
+        .withColumnsRenamed({"cx": "block_x", "cy": "block_y"})
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *OBJECT, *block)
+        .withColumn("size", F.lit(float(TILE_METRES)))
+        .transform(grid.cut, closed=True)
+        .where(" AND ".join(f"floor(c{a} / {BLOCK_TILES}) = block_{a}" for a in "xy"))
         .withColumn("meets_tile", meets_tile)
         .where("meets_tile AND xmin <= xmax AND ymin <= ymax")
-        .groupBy(*OBJECT, *(F.expr(f"floor(c{a} / {BLOCK_TILES}) AS block_{a}") for a in "xy"))
+        .groupBy(*OBJECT, *block)
         .agg(F.expr("sort_array(collect_list(struct(cx AS tile_x, cy AS tile_y))) AS tiles"))
     )
     stored = index.join(shapes.hint("merge"), OBJECT).hint("rebalance", *block)

@@ -53,14 +53,15 @@ def zone_sector_overlay(spark: SparkSession, source: Source) -> DataFrame:
     sectors = distinct_shapes(
         tables["protection_sector"], ["typ"], "min(t_id) AS sector_id", "count(*) AS copies"
     )
+    shapes = objects(tables, "geometrie")
     met = (
-        meeting_pairs(sectors.drop("shape"), objects(tables, "geometrie"))
-        .groupBy(OBJECT)
+        meeting_pairs(sectors.drop("shape"), distinct_shapes(shapes))
+        .groupBy("shape")
         .agg(F.expr("sum(copies) AS sectors"), F.expr("sort_array(collect_set(typ)) AS types"))
     )
+    shape = f"if({is_present('geometrie')}, {shape_key('geometrie')}, NULL) AS shape"
     return (
-        objects(tables)
-        .join(met, OBJECT, "left")
+        lookup(shapes.selectExpr(*OBJECT, shape), checkpoint(met), "shape", "left")
         .selectExpr(
             "layer",
             "object_id AS t_id",
