@@ -26,6 +26,12 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("data", names, indirect=True)
 
 
+def _stored(name: str) -> Dataset:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Dataset(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -49,13 +55,13 @@ def data(request, tmp_path_factory) -> Dataset:
         return Dataset.write(tmp_path_factory.mktemp(name), odd_tables(int(seed or 1)))
     if name == "empty":
         return Dataset.write(tmp_path_factory.mktemp(name), {})
-    return Dataset(Path(os.environ["TEST_DATA_DIR"], name))
+    return _stored(name)
 
 
 @pytest.fixture(scope="session")
 def sample() -> Dataset:
     """Realistic tables with a few thousand zones."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _stored("sf0.01")
 
 
 @pytest.fixture

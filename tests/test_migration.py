@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import exact, expected
-from tests.support.dataset import assert_rows, grouped
+from tests.support.dataset import Dataset, assert_rows, grouped
 from wellfield.model import LAYERS, LEGACY_TABLES, LINK_TABLES, MODEL_TABLES, SCHEMAS
 from wellfield.operators.frames import stacked
 from wellfield.plans.migration import migrate
 from wellfield.plans.migration.end_to_end import legacy_to_edit_run
-from wellfield.plans.migration.push import push_model
+from wellfield.plans.migration.push import push_if_valid, push_model
 from wellfield.plans.migration.reconcile import (
     reconcile_migration,
     reconcile_sites_and_sectors,
@@ -39,6 +39,10 @@ def audit_counts(data) -> list[tuple]:
     return counts
 
 
+def legacy_of(spark, data) -> dict:
+    return {name: open_tables(spark, data.folder)[name] for name in LEGACY_TABLES}
+
+
 def as_text(number: int | None) -> str | None:
     return None if number is None else str(number)
 
@@ -136,14 +140,34 @@ def test_stopped_migration_resumes_to_the_model_of_an_unbroken_run(
     assert_rows(model_integrity(spark, target), [(name, n, n, 0) for name, n in sizes.items()])
 
 
-def test_single_stage_replaces_the_model_unless_it_resumes(spark, data, target):
-    counts = audit_counts(data)
-    sectors, sites = (sum(n for stage, _, n in counts if stage == s) for s in ("sectors", "sites"))
+def test_single_stage_replaces_only_its_own_rows(spark, data, target):
+    migrate.migrate_all(spark, data.folder, target)
+    before = open_tables(spark, target)
     migrate.migrate_sites(spark, data.folder, target)
-    migrate.migrate_sectors(spark, data.folder, target, resume=True)
-    assert all_keys(open_tables(spark, target)) == list(range(1, sites + sectors + 1))
+    after = open_tables(spark, target)
+    keys = all_keys(after)
+    assert len(keys) == len(set(keys)) == sum(row[2] for row in audit_counts(data))
+    for name in ("protection_sector", "protection_zone", "zone_document"):
+        assert after.locations(name) == before.locations(name)
+    assert model_integrity(spark, target).where("dangling > 0").isEmpty()
+
+
+def test_resuming_from_another_source_is_refused(spark, data, sample, target):
     migrate.migrate_sectors(spark, data.folder, target)
-    assert all_keys(open_tables(spark, target)) == list(range(1, sectors + 1))
+    other = {name: rows.where("ogc_fid % 2 = 0") for name, rows in legacy_of(spark, sample).items()}
+    with pytest.raises(ValueError, match="another source"):
+        migrate.migrate_all(spark, other, target, resume=True)
+    assert Store(spark, target).version() == 1
+
+
+def test_quarantine_is_not_committed_without_the_model(spark, data, target, monkeypatch):
+    def fail(*arguments):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(Transaction, "append", fail)
+    with pytest.raises(OSError, match="disk full"):
+        migrate.migrate_valid_only(spark, data.folder, target)
+    assert Store(spark, target).version() == 0
 
 
 def test_features_with_a_faulty_ring_are_quarantined_whole(spark, data, target):
@@ -190,6 +214,35 @@ def test_failed_push_leaves_the_earlier_tables(spark, data, target):
         assert_rows(rows, data.tuples(name))
 
 
+def test_broken_model_is_refused_and_leaves_the_earlier_one(spark, tmp_path, target):
+    zone = {"t_id": 2, "typ": "any", "istaltrechtlich": True, "astatus": 1}
+    sound = {"legal_status": [{"t_id": 1, "rechtsstatus": "any"}], "protection_zone": [zone]}
+    broken = {
+        "legal_status": sound["legal_status"] * 3,
+        "protection_zone": [zone, zone | {"t_id": 3, "astatus": 9, "typ": None}],
+        "zone_document": [{"t_id": 4, "zone_id": 2}] * 2,
+    }
+    accepted, refused = (
+        push_if_valid(spark, Dataset.write(tmp_path / name, model).folder, target)
+        .where("offered > 0")
+        for name, model in (("sound", sound), ("broken", broken))
+    )
+    assert_rows(accepted, [(name, 1, 0, True) for name in sound])
+    assert_rows(refused, zip(broken, (3, 2, 2), (2, 1, 2), [False] * 3, strict=True))
+    held = Store(spark, target).snapshot()
+    assert (held.version, held.notes["next_key"], all_keys(held)) == (1, 3, [1, 2])
+    assert_rows(
+        open_tables(spark, f"{target}/refused")["refused_row"]["t_id", "column_name", "rule"],
+        [
+            (1, "t_id", "unique"),
+            (3, "astatus", "target"),
+            (3, "typ", "required"),
+            (4, "rechtsvorschrift", "required"),
+            (4, "t_id", "unique"),
+        ],
+    )
+
+
 def trace_of(row, layer: str = "protection_zone") -> str | None:
     table = r" \((gsab|gszustr)\)" if layer == "protection_sector" else ""
     found = re.match(f"Altdaten-FID{table}: [0-9]+-[0-9]+", row.bemerkungen or "")

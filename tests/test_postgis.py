@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.support import exact
-from tests.support.dataset import assert_rows
+from tests.support.dataset import Dataset, assert_rows
 from tests.support.made_up import rectangle
+from wellfield.cli import main
 from wellfield.model import MODEL_TABLES
 from wellfield.sources.postgis import Database
 from wellfield.sources.tables import open_tables
@@ -36,6 +37,17 @@ def test_table_is_read_by_key_range_under_its_stored_names(spark, monkeypatch):
     assert (options["column"], options["lowerBound"], options["upperBound"]) == ("t_id", 7, 90)
 
 
+def test_second_member_in_a_polygon_column_is_never_dropped(spark, monkeypatch):
+    members = [[rectangle(0, 0, 1, 1)], [rectangle(2, 2, 3, 3)]]
+    answers = [
+        spark.createDataFrame([(7, 7)], "low int, high int"),
+        spark.createDataFrame([(7, exact.to_wkb(members, True))], "t_id int, geometrie binary"),
+    ]
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *arguments, **options: answers.pop(0))
+    with pytest.raises(Exception, match="row 7 of protection_zone holds several polygons"):
+        open_tables(spark, URL)["protection_zone"].collect()
+
+
 @pytest.fixture
 def transactions(monkeypatch) -> list[list[str]]:
     recorded = []
@@ -64,3 +76,16 @@ def test_failed_staging_touches_no_model_table(spark, data, monkeypatch, transac
         Database(spark, URL).replace_model(open_tables(spark, data.folder), "keys")
     (cleanup,) = transactions
     assert all(statement.startswith("DROP TABLE IF EXISTS staging_") for statement in cleanup)
+
+
+def test_command_line_pushes_only_a_valid_model_to_a_database(
+    spark, tmp_path, monkeypatch, transactions
+):
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments, **options: None)
+    (profile := tmp_path / "edit.toml").write_text(f'url = "{URL}"\nsequence = "keys"')
+    for state, status in ((None, 1), ("inKraft", 0)):
+        assert not transactions
+        model = {"legal_status": [{"t_id": 1, "rechtsstatus": state}]}
+        source = Dataset.write(tmp_path / str(state), model).folder
+        assert main(["push_if_valid", source, "--target", str(profile)]) == status
+    assert transactions[0][-1].startswith("SELECT setval('keys'")

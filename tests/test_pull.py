@@ -85,6 +85,12 @@ def test_only_absent_columns_take_defaults(spark, tmp_path):
     )
 
 
+def test_lines_may_end_in_crlf(spark, tmp_path):
+    rows = delivery(tmp_path / "rows", 'ogc_fid,name\r\n1,"a\r\nb\nc"\r\n2,d\r\n')
+    loaded = load_deliveries(spark, [rows], "legacy_inflow")
+    assert_rows(loaded.select("ogc_fid", "name"), [(1, "a\r\nb\nc"), (2, "d")])
+
+
 # Made-up deliveries, each broken on purpose.
 @pytest.mark.parametrize(
     ("text", "complaint"),

@@ -37,10 +37,13 @@ def fingerprint(text: str) -> str:
 
 def normal_spelling(text: str) -> Column:
     """Composed Unicode in lower case, with single spaces between words and none outside."""
-    folded = vectorised(_compose_and_lower, TEXT, text)
+    # Only composing needs Python, and ASCII text is composed already.
+    beyond_ascii = f"if(octet_length({text}) > length({text}), {text}, NULL)"
+    folded = F.coalesce(vectorised(_compose_and_lower, TEXT, beyond_ascii), F.lower(F.expr(text)))
     return F.trim(F.regexp_replace(folded, "[ \t\n\r\N{NO-BREAK SPACE}]+", " "))
 
 
 def _compose_and_lower(texts: pa.Array) -> pa.Array:
-    folded = [text and unicodedata.normalize("NFC", text).lower() for text in texts.to_pylist()]
-    return pa.array(folded, pa.string())
+    coded = texts.dictionary_encode()
+    folded = [unicodedata.normalize("NFC", text).lower() for text in coded.dictionary.to_pylist()]
+    return pa.array(folded, pa.string()).take(coded.indices)

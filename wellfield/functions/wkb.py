@@ -38,7 +38,12 @@ def decode(wkb: str) -> Column:
 
 def as_multipolygon(wkb: str) -> Column:
     """Little-endian MultiPolygon bytes with the SRID in the outer header; null unless present."""
-    return vectorised(_normalise_wkb, model.BYTES, wkb)
+    return normalise(wkb).multipolygon
+
+
+def normalise(wkb: str) -> Column:
+    """From one reading, the ``state`` of `describe` and the bytes of `as_multipolygon`."""
+    return vectorised(_normalise_wkb, model.struct(state=model.TEXT, multipolygon=model.BYTES), wkb)
 
 
 def member_count(wkb: str) -> str:
@@ -156,7 +161,8 @@ def _normalise_wkb(values: pa.Array) -> pa.Array:
     polygons = multipolygons.flatten()
     members = _counted(_polygon_bytes(polygons, pa.nulls(len(polygons), pa.int32())), multipolygons)
     encoded = _concat(_header_bytes(MULTIPOLYGON_CODE, decoded.field("srid")), members)
-    return pc.if_else(multipolygons.is_valid(), encoded, None)
+    columns = [decoded.field("state"), pc.if_else(multipolygons.is_valid(), encoded, None)]
+    return pa.StructArray.from_arrays(columns, ["state", "multipolygon"])
 
 
 def _polygon_bytes(polygons: pa.Array, srids: pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from wellfield import model
 from wellfield.functions import rings, wkb
-from wellfield.operators.frames import literal_rows, started, union_all
+from wellfield.operators.frames import checksum, literal_rows, started, union_all
 from wellfield.operators.lookup import lookup
 from wellfield.plans.migration.features import SELECTIONS, features
-from wellfield.plans.migration.rows import NEXT_KEY, Draft, KeySequence, layer_rows
+from wellfield.plans.migration.push import next_free_key
+from wellfield.plans.migration.rows import NEXT_KEY, ORIGINS, Draft, KeySequence, layer_rows
 from wellfield.sources.scratch import checkpoint
 from wellfield.sources.store import Snapshot, Store, Transaction
 from wellfield.sources.tables import Source, Tables, read_declared
@@ -34,7 +35,8 @@ def migrate_all(
 ) -> DataFrame:
     """Rebuild the model from the legacy tables, and return how many rows each stage wrote where.
 
-    With ``resume``, stages that an earlier run finished are kept and the rest are done.
+    With ``resume``, stages that an earlier run finished are kept and the rest are done. That is
+    refused if the source of a finished stage has changed.
     """
     legacy = read_declared(spark, source, model.LEGACY_TABLES)
     return audit(run_stages(legacy, Store(spark, target), resume=resume))
@@ -45,7 +47,7 @@ def migrate_sectors(
 ) -> DataFrame:
     """Migrate the current sectors and the canton's inflow areas, one sector per polygon.
 
-    The target's model is cleared first, unless ``resume`` keeps the stages that it holds.
+    Only the target's sectors are replaced. With ``resume``, finished ones are kept.
     """
     sectors = _single_stage(spark, source, target, "sectors", resume)["protection_sector"]
     return sectors.select("bemerkungen", "t_id", "typ", "bemerkungen_lang", "geometrie")
@@ -57,8 +59,8 @@ def migrate_zones(
     """Migrate the current zones, one per polygon, with their statuses, documents and links.
 
     Each decision gets one status and three documents, even if none of its rows has geometry. A code
-    that cannot be mapped is kept as a type that names the problem. The target's model is cleared
-    first, unless ``resume`` keeps the stages that it holds.
+    that cannot be mapped is kept as a type that names the problem. Only the target's zones and
+    what was migrated with them are replaced. With ``resume``, finished ones are kept.
     """
     return _with_decision(_single_stage(spark, source, target, "zones", resume), "protection_zone")
 
@@ -88,41 +90,51 @@ def migrate_valid_only(spark: SparkSession, source: Source, target: str | None =
         .drop("rings")
     )
     accepted = {name: tested.where(f"source_table = '{name}' AND fault IS NULL") for name in legacy}
-    store = Store(spark, target)
-    with store.transaction() as change:
-        change.replace("rejected_feature", tested.where("fault IS NOT NULL").drop("members"))
-    run_stages(accepted, store)
+    rejected = tested.where("fault IS NOT NULL").drop("members")
+    run_stages(accepted, Store(spark, target), beside={"rejected_feature": rejected})
     objects = "bigint(if(fault IS NULL, members, 0)) AS objects"
     return tested.selectExpr("source_table", "ogc_fid", "fault", objects)
 
 
 def run_stages(
-    legacy: Tables, store: Store, stages: Iterable[str] = tuple(STAGES), resume: bool = False
+    legacy: Tables,
+    store: Store,
+    stages: Iterable[str] = tuple(STAGES),
+    resume: bool = False,
+    beside: Mapping[str, DataFrame] | None = None,
 ) -> Snapshot:
-    """Clear the model and run ``stages`` in order, stopping at the first that fails.
+    """Run ``stages`` in order, each in place of its earlier rows; stop at the first that fails.
 
     Each stage is one commit that holds its rows, its audit and the key sequence. A stage that was
     cut short therefore leaves only folders that no commit names, and a restart discards them.
-    The old model is cleared in the first stage's commit, so it outlives a failure of that stage.
+    A fresh run of all stages clears the model in its first commit, which also writes the tables
+    ``beside``; so the old state outlives a failure of that stage.
     All stages are drafted side by side; only their writes and commits follow each other.
     """
-    finished = store.snapshot().notes.get(AUDIT, {}) if resume else {}
-    if finished:
-        log.info("keeping the finished stages: %s", ", ".join(finished))
-    pending = {stage: STAGES[stage] for stage in stages if stage not in finished}
-    drafting = {
-        stage: partial(Draft.of_layer, layer, features(legacy, layer))
-        for stage, layer in pending.items()
-    }
-    with started(drafting) as drafts:
-        for stage, layer in pending.items():
+    selected = {stage: features(legacy, STAGES[stage]) for stage in stages}
+    finished = store.snapshot().notes.get(ORIGINS, {}) if resume else {}
+    for stage in finished.keys() & selected.keys():
+        if _source_checksum(selected[stage]) != finished[stage]["source"]:
+            raise ValueError(f"cannot resume: the {stage} were migrated from another source")
+        log.info("keeping the finished stage %s", stage)
+    pending = [stage for stage in selected if stage not in finished]
+    drafting = {stage: partial(Draft.of_layer, STAGES[stage], selected[stage]) for stage in pending}
+    summing = {stage: partial(_source_checksum, selected[stage]) for stage in pending}
+    with started(drafting) as drafts, started(summing) as sources:
+        for stage in pending:
             with store.transaction() as change:
-                if not finished:
+                if len(pending) < len(STAGES):
+                    _clear_stage(change, stage)
+                elif stage == pending[0]:
                     _clear_model(change)
-                rows = layer_rows(layer, drafts[stage].result(), KeySequence(change))
-                finished[stage] = change.append_all(rows)
-                change.notes[AUDIT] = finished
-            for table, count in finished[stage].items():
+                    change.replace_all(beside or {})
+                first_key = change.notes[NEXT_KEY]
+                rows = layer_rows(STAGES[stage], drafts[stage].result(), KeySequence(change))
+                counts = change.notes.setdefault(AUDIT, {})[stage] = change.append_all(rows)
+                origin = {"keys": [first_key, change.notes[NEXT_KEY] - 1]}
+                origin["source"] = sources[stage].result()
+                change.notes.setdefault(ORIGINS, {})[stage] = origin
+            for table, count in counts.items():
                 log.info(AUDIT_MESSAGE.format(stage=stage, count=count, table=table))
     return store.snapshot()
 
@@ -145,10 +157,31 @@ def _taken_rows(name: str, rows: DataFrame) -> DataFrame:
     return rows.where(" OR ".join(selections)).selectExpr(f"'{name}' AS source_table", "*")
 
 
+def _source_checksum(selected: DataFrame) -> str:
+    """A changed shape is a new version with a new key, so the geometry need not be read."""
+    return checksum(selected.drop("wkb_geometry"))
+
+
 def _clear_model(change: Transaction) -> None:
     for table in reversed(model.MODEL_TABLES):
         change.clear(table, model.SCHEMAS[table])
-    change.notes[NEXT_KEY] = 1
+    change.notes.update({NEXT_KEY: 1, AUDIT: {}, ORIGINS: {}})
+
+
+def _clear_stage(change: Transaction, stage: str) -> None:
+    """Remove a layer and its links, and the statuses and documents that its last migration made."""
+    is_new, layer = not change, STAGES[stage]
+    for table in model.MODEL_TABLES:
+        change.create(table, model.SCHEMAS[table])
+    if NEXT_KEY not in change.notes:
+        change.notes[NEXT_KEY] = 1 if is_new else next_free_key(change) or 1
+    change.clear(layer, model.SCHEMAS[layer])
+    if link := model.LINK_TABLES.get(layer):
+        change.clear(link.name, model.SCHEMAS[link.name])
+        if origin := change.notes.get(ORIGINS, {}).get(stage):
+            foreign = ~F.col("t_id").between(*origin["keys"])
+            shared = ("legal_status", "legal_document")
+            change.replace_all({table: change[table].where(foreign) for table in shared})
 
 
 def _single_stage(

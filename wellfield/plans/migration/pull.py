@@ -13,7 +13,7 @@ from wellfield.model import LEGACY_CODE_COLUMNS, LEGACY_TABLES, SCHEMAS
 from wellfield.operators.frames import stacked, union_all
 from wellfield.plans.migration.features import IS_CURRENT
 from wellfield.sources.delimited import read_delivery
-from wellfield.sources.store import Store, replace_tables
+from wellfield.sources.store import Store
 from wellfield.sources.tables import Source, open_tables, read_declared
 
 # The archive date of a version that is still current.
@@ -31,16 +31,18 @@ def pull_legacy(spark: SparkSession, source: Source, target: str | None = None)
     legacy = read_declared(spark, source, LEGACY_TABLES)
     current = {name: rows.where(IS_CURRENT) for name, rows in legacy.items()}
     working = {
-        name: rows.withColumn("wkb_geometry", wkb.as_multipolygon("wkb_geometry"))
+        name: rows.withColumn("read", wkb.normalise("wkb_geometry"))
+        .withColumn("unreadable", F.expr("if(read.state = 'unreadable', wkb_geometry, NULL)"))
+        .withColumn("wkb_geometry", F.col("read.multipolygon"))
+        .drop("read")
         for name, rows in current.items()
     }
-    unreadable = (
-        stacked(current, LEGACY_TABLES, "source_table", "ogc_fid", "wkb_geometry")
-        .withColumn("header", wkb.describe("wkb_geometry"))
-        .where("header.state = 'unreadable'")
-        .drop("header")
-    )
-    written = replace_tables(spark, target, {**working, "unreadable_geometry": unreadable})
+    with Store(spark, target).transaction() as written:
+        written.replace_all(working)
+        kept = stacked(written, working, "source_table", "ogc_fid", "unreadable AS wkb_geometry")
+        written.replace("unreadable_geometry", kept.where("wkb_geometry IS NOT NULL"))
+        for name in working:
+            written.drop_column(name, "unreadable")
     return union_all(
         written[name].selectExpr(
             f"'{name}' AS source_table",

@@ -7,14 +7,33 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellfield.model import MODEL_TABLES
+from wellfield.model import FOREIGN_KEYS, MODEL_TABLES, SCHEMAS
 from wellfield.operators.frames import stacked, union_all
-from wellfield.plans.migration.rows import NEXT_KEY
-from wellfield.sources.store import Store
+from wellfield.operators.rules import RowRule, violations
+from wellfield.plans.migration.rows import NEXT_KEY, ORIGINS
+from wellfield.plans.quality.rulebook import MUNICIPALITY_NUMBER, rules_of_kind
+from wellfield.sources.postgis import Database
+from wellfield.sources.scratch import checkpoint
+from wellfield.sources.store import Store, Transaction
 from wellfield.sources.tables import Source, Tables, read_declared
 
 log = logging.getLogger(__name__)
 
+_NOT_NULL = ("typ", "istaltrechtlich", "art", "titel", "publiziertab", "rechtsstatus")
+
+# What the edit store itself insists on. No switch applies to these.
+CONSTRAINTS = (
+    *(rule for rule in rules_of_kind("unique") if rule.column == "t_id"),
+    *(
+        RowRule(kind="required", table=table, column=column, holds=f"{column} IS NOT NULL")
+        for table in MODEL_TABLES
+        for column in SCHEMAS[table].names
+        if column in ("t_id", *_NOT_NULL, *FOREIGN_KEYS.get(table, {}))
+    ),
+    MUNICIPALITY_NUMBER,
+    *rules_of_kind("target"),
+)
+
 
 def push_model(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the seven model tables in the edit store, all at once, and report the next free key.
@@ -24,13 +43,7 @@ def push_model(spark: SparkSession, source: Source, target: str | None = None) -
     """
     tables = read_declared(spark, source, MODEL_TABLES)
     with Store(spark, target).transaction() as change:
-        for name in reversed(MODEL_TABLES):
-            change.clear(name, tables[name].schema)
-        for name in MODEL_TABLES:
-            change.append(name, tables[name])
-        next_key = next_free_key(change)
-        change.notes[NEXT_KEY] = 1 if next_key is None else next_key
-    log.info("the key sequence must continue at %s", change.notes[NEXT_KEY])
+        next_key = _replace_model(change, tables)
     summary = union_all(
         change[name].selectExpr(
             f"'{name}' AS table_name",
@@ -44,6 +57,58 @@ def push_model(spark: SparkSession, source: Source, target: str | None = None) -
     return summary.withColumn("next_key", F.lit(next_key).cast("bigint"))
 
 
+def push_if_valid(
+    spark: SparkSession, model: Source, target: str | None = None, report: str | None = None
+) -> DataFrame:
+    """Push a model only if it keeps the edit store's keys, references, required values and ranges.
+
+    ``model`` and ``target`` may each be a folder or a database. The whole model is checked before
+    the target changes. A refused model changes none of its tables; the violations are written to
+    ``refused_row`` in the store ``report``, by default the folder ``refused`` in the target.
+    Returns per table the rows offered and offending, and whether the model was ``accepted``.
+    """
+    tables, database = read_declared(spark, model, MODEL_TABLES), Database.at(spark, target)
+    if isinstance(model, Database) or Database.at(spark, model):
+        # What is pushed must be what was checked, even if the database changes meanwhile.
+        tables = {name: checkpoint(rows) for name, rows in tables.items()}
+    found = checkpoint(violations(spark, tables, CONSTRAINTS))
+    accepted = found.isEmpty()
+    if not accepted:
+        store = Store(spark, report or (None if database or not target else f"{target}/refused"))
+        with store.transaction() as change:
+            change.replace("refused_row", found)
+        log.warning("the model is refused; its violations are in %s", store.folder.uri)
+    elif database:
+        database.replace_model(tables)
+    else:
+        with Store(spark, target).transaction() as change:
+            _replace_model(change, tables)
+
+    # Of the rows with one key, all but one offend; all of them if they break a further rule.
+    per_key = found.groupBy("table_name", "t_id").agg(
+        F.expr("coalesce(max(occurrences), 1) - int(every(rule = 'unique')) AS offending")
+    )
+    offered = (tables[n].selectExpr(f"'{n}' table_name", "count(*) offered") for n in MODEL_TABLES)
+    return (
+        union_all([*offered, per_key], pad=True)
+        .groupBy("table_name")
+        .agg(F.sum("offered").alias("offered"), F.expr("coalesce(sum(offending), 0) AS offending"))
+        .withColumn("accepted", F.lit(accepted))
+    )
+
+
+def _replace_model(change: Transaction, tables: Tables) -> int | None:
+    for name in reversed(MODEL_TABLES):
+        change.clear(name, tables[name].schema)
+    for name in MODEL_TABLES:
+        change.append(name, tables[name])
+    next_key = next_free_key(change)
+    change.notes[NEXT_KEY] = 1 if next_key is None else next_key
+    change.notes.pop(ORIGINS, None)
+    log.info("the key sequence must continue at %s", change.notes[NEXT_KEY])
+    return next_key
+
+
 def next_free_key(tables: Tables) -> int | None:
     """One more than the largest key in the seven model tables; None if all are empty."""
     return stacked(tables, MODEL_TABLES, "name", "t_id").selectExpr("max(t_id) + 1").first()[0]

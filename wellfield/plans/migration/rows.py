@@ -29,7 +29,8 @@ DOCUMENTS = (
 )
 BLOCK = 1 + len(DOCUMENTS)
 
-NEXT_KEY = "next_key"
+# Notes in a store: the key sequence, and per migrated stage its range of keys and its source.
+NEXT_KEY, ORIGINS = "next_key", "migration_origins"
 
 
 class KeySequence:

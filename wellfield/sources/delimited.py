@@ -36,13 +36,15 @@ def read_delivery(
     location: str,
     schema: StructType,
     defaults: Mapping[str, object],
-    line_end: str = "\n",
 ) -> DataFrame:
     """Read one delivery, whose files all have the same columns, as a table of ``schema``.
 
     A column that the delivery lacks takes its default, or null; nulls in a delivered column stay.
-    Unknown columns and values that do not fit their type fail the read.
+    Unknown columns and values that do not fit their type fail the read. Lines end as the header
+    does, in LF or CRLF.
     """
+    header = spark.read.text(location, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     # Spark reads both kinds of empty field as null unless null has a marker that no text equals.
     options = {**_DIALECT, "lineSep": line_end, "multiLine": True, "nullValue": uuid.uuid4().hex}
     delivered = spark.read.options(**options).csv(location).columns

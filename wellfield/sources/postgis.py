@@ -5,34 +5,58 @@ PostgreSQL's JDBC jar must be on Spark's class path.
 
 from __future__ import annotations
 
+import tomllib
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellfield.functions import wkb
 from wellfield.model import MODEL_TABLES, MULTIPOLYGON, SCHEMAS, conform
-from wellfield.sources.tables import Tables
+from wellfield.sources.folder import read_file
 
 _GEOMETRY_COLUMNS = ("wkb_geometry", "geometrie")
 
 
-@dataclass(frozen=True)
-class Database:
-    """``names`` maps ``table`` and ``table.column`` to the database's names where they differ."""
+@dataclass(frozen=True, eq=False)
+class Database(Mapping[str, DataFrame]):
+    """The tables of a database, each read in parallel by key range.
+
+    ``names`` maps ``table`` and ``table.column`` to the database's names where they differ.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
+    sequence: str = "key_sequence"
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str | None) -> Database | None:
+        """The database that a JDBC URL or a TOML file of this class's fields names; else None."""
+        if str(location).startswith("jdbc:"):
+            return cls(spark, location)
+        if str(location).endswith(".toml"):
+            return cls(spark, **tomllib.loads(read_file(spark, location)))
+        return None
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(SCHEMAS)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._read(name)
 
-    def tables(self, names: Iterable[str]) -> Tables:
-        """The named tables as a source for any job; each is read in parallel by key range."""
-        return {name: self._read(name) for name in names}
+    def tables(self, names: Iterable[str]) -> Mapping[str, DataFrame]:
+        """Only the named tables."""
+        return {name: self[name] for name in names}
 
-    def replace_model(self, tables: Tables, sequence: str) -> None:
+    def replace_model(self, tables: Mapping[str, DataFrame], sequence: str | None = None) -> None:
         """Replace the rows of the seven model tables and set the key ``sequence``, all at once.
 
         Executors load staging tables in parallel. One transaction then moves their rows over.
@@ -46,7 +70,7 @@ class Database:
                 if "geometrie" in rows.columns:
                     rows = rows.withColumn("geometrie", wkb.encode("geometrie"))
                 rows.write.jdbc(self.url, staged, properties=options)
-            self.execute(self._swap(staging, sequence))
+            self.execute(self._swap(staging, sequence or self.sequence))
         finally:
             self.execute([f"DROP TABLE IF EXISTS {staged}" for staged in staging.values()])
 
@@ -90,9 +114,11 @@ class Database:
             properties={"fetchsize": "10000", **options},
         )
         if "geometrie" in stored:
-            polygons = wkb.decode("geometrie").polygons
-            is_multi = schema["geometrie"].dataType == MULTIPOLYGON
-            rows = rows.withColumn("geometrie", polygons if is_multi else polygons[0])
+            rows = rows.withColumn("geometrie", wkb.decode("geometrie").polygons)
+        if "geometrie" in stored and schema["geometrie"].dataType != MULTIPOLYGON:
+            refusal = f"raise_error(concat('row ', {key}, ' of {name} holds several polygons'))"
+            only = f"if(array_size(geometrie) > 1, {refusal}, geometrie[0])"
+            rows = rows.withColumn("geometrie", F.expr(only))
         return conform(rows, name)
 
     def _swap(self, staging: Mapping[str, str], sequence: str) -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellfield.model import SCHEMAS, conform
 from wellfield.operators.frames import concurrently
 from wellfield.sources.folder import Folder
+from wellfield.sources.postgis import Database
 from wellfield.sources.store import Store
 
 Tables = Mapping[str, DataFrame]
@@ -42,9 +43,11 @@ class ParquetTables(Tables):
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables of a store that another job wrote, or of a plain folder of Parquet files."""
+    """The tables of a store that another job wrote, a folder of Parquet files, or a database."""
     if isinstance(source, Mapping):
         return source
+    if database := Database.at(spark, source):
+        return database
     store = Store(spark, source)
     return store.snapshot() or ParquetTables(spark, store.folder)
 

@@ -99,7 +99,7 @@ def waiting_links(written: Tables) -> DataFrame:
     for end in ("document", "zone"):
         arrived = written[f"seen_{end}"].withColumn(f"has_{end}", F.lit(True))
         links = lookup(links, arrived, f"{end}_id", "left", keys_like=seen)
-    outcome = "CASE WHEN has_zone THEN 'no_document' WHEN has_document THEN 'no_zone' ELSE 'neither' END"
+    outcome = "if(has_zone, 'no_document', if(has_document, 'no_zone', 'neither'))"
     return links.selectExpr(*LINK, f"{outcome} AS outcome", "titel", "typ")
 
 

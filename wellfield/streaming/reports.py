@@ -64,7 +64,7 @@ def start_parish_progress(
 
 
 def _is_open(linked: str) -> str:
-    distinct = (f"size(array_distinct(array_compact({linked}.{name})))" for name in ("title", "url"))
+    distinct = (f"size(array_distinct(array_compact({linked}.{c})))" for c in ("title", "url"))
     return f"(least({', '.join(distinct)}) < size({linked}))"
 
 
