@@ -10,12 +10,11 @@ from xml.etree import ElementTree
 import pytest
 
 from tests.support import exact, expected
-from tests.support.dataset import assert_rows, plain
-from tests.support.made_up import X0, Y0
+from tests.support.dataset import Dataset, assert_rows, plain
+from tests.support.made_up import X0, Y0, rectangle
 from wellfield.model import ENACTED_LAYERS, LAYERS, MODEL_TABLES
+from wellfield.operators import grid
 from wellfield.plans.publishing import exchange, extracts, layers
-from wellfield.plans.publishing.federal import export_federal_transfer
-from wellfield.sources import interlis
 from wellfield.sources.store import Store
 from wellfield.sources.tables import open_tables
 
@@ -67,6 +66,21 @@ def test_tiles_hold_the_objects_that_meet_them(spark, data, target):
     assert_rows(window.select("layer", "t_id"), {row[:2] for row in rows if row[2:4] in two_tiles})
 
 
+def test_huge_object_is_tiled_block_by_block(spark, tmp_path, monkeypatch):
+    sector = {"t_id": 1, "geometrie": [rectangle(0, 0, 150_000, 1500)]}
+    cut, widths = grid.cut, []
+
+    def measured(shapes, closed):
+        widths.append(shapes.selectExpr("max((xmax - xmin) / size)").first()[0])
+        return cut(shapes, closed)
+
+    monkeypatch.setattr(grid, "cut", measured)
+    source = Dataset.write(tmp_path, {"protection_sector": [sector]}).folder
+    tiles = layers.publish_tiles(spark, source).select("tile_x", "tile_y")
+    assert_rows(tiles, tiles_met(plain(sector["geometrie"])))
+    assert max(widths) <= layers.BLOCK_TILES
+
+
 def douglas_peucker_count(ring) -> int:
     if len(ring) < 3:
         return len(ring)
@@ -159,42 +173,3 @@ def test_damaged_xml_imports_nothing(spark, sample, tmp_path, target):
         with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE|announces"):
             exchange.import_xml(spark, f"{tmp_path}/transfer", target)
     assert Store(spark, target).version() == 0
-
-
-def test_federal_transfer_holds_only_valid_rows_and_no_loose_reference(spark, data, target):
-    result = export_federal_transfer(spark, data.folder, target).collect()
-    summary = {row[0]: row[1:] for row in result}
-    text = b"".join(file.read_bytes() for file in part_files(spark, target, "transfer"))
-    root = ElementTree.fromstring(text)
-
-    identifiers = [element.get("TID") for element in root.iterfind(".//*[@TID]")]
-    assert len(identifiers) == len(set(identifiers))
-    assert {element.get("REF") for element in root.iterfind(".//*[@REF]")} <= set(identifiers)
-
-    withheld = {row[:2] for row in open_tables(spark, target)["withheld_row"].collect()}
-    elements = {
-        table: root.findall(f".//{{*}}{interlis.MODEL}.{topic}.{name}")
-        for topic, classes in interlis.TOPICS.items()
-        for table, (name, _) in classes.items()
-    }
-    for table in MODEL_TABLES:
-        assert summary[table] == (len(elements[table]), sum(key[0] == table for key in withheld))
-
-    valid_sectors = {
-        f"sector{row.t_id}"
-        for row in data["protection_sector"]
-        if row.typ in ("Ao", "Au", "Zo", "Zu", "UB") and not exact.fault(row.geometrie)
-        if "\0" not in f"{row.identifikator}{row.bemerkungen}"
-    }
-    assert {element.get("TID") for element in elements["protection_sector"]} == valid_sectors
-    assert_rows(
-        [
-            (element.findtext("{*}OffiziellerTitel"), element.findtext("{*}TextImWeb"))
-            for element in elements["legal_document"]
-        ],
-        [
-            (row.offiziellertitel or None, row.textimweb)
-            for row in data["legal_document"]
-            if ("legal_document", row.t_id) not in withheld
-        ],
-    )

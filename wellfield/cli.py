@@ -1,6 +1,7 @@
 """The command line: ``wellfield JOB SOURCE [options]``.
 
-Each job is a command, and its parameters are the command's arguments.
+Each job is a command, and its parameters are the command's arguments. A source is a folder, a
+JDBC URL, or a TOML file that describes a database.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame
 
 from wellfield.jobs import all_jobs
 from wellfield.plans.migration.pull import load_deliveries
+from wellfield.plans.migration.push import push_if_valid
 from wellfield.plans.publishing.exchange import export_xml, import_xml
+from wellfield.plans.publishing.federal import export_federal_transfer, import_transfer
 from wellfield.plans.quality.validation import validate_model
 from wellfield.session import build_session
 from wellfield.sources.scratch import discard_checkpoints
@@ -30,6 +33,13 @@ _PARSING = {
     "Iterable[str]": {"nargs": "+"},
 }
 
+# The jobs that pass a verdict, and the rows of their results that mean failure.
+_FAILURES = {
+    validate_model: "severity = 'hard'",
+    export_federal_transfer: "NOT deliverable",
+    push_if_valid: "NOT accepted",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if a validation fails."""
@@ -45,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.write.parquet(output)
         elif isinstance(result, DataFrame):
             result.show(30, truncate=60)
-        return int(job is validate_model and not result.where("severity = 'hard'").isEmpty())
+        return int(job in _FAILURES and not result.where(_FAILURES[job]).isEmpty())
     finally:
         discard_checkpoints(spark)
 
@@ -53,7 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wellfield", description="Groundwater protection data jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    jobs = [*all_jobs().values(), load_deliveries, export_xml, import_xml]
+    transfers = load_deliveries, export_xml, import_xml, import_transfer, push_if_valid
+    jobs = [*all_jobs().values(), *transfers]
     for job in sorted(jobs, key=lambda job: job.__name__):
         text = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)

@@ -177,6 +177,11 @@ CANTON = "SO"
 LANGUAGE = "de"
 LEGAL_STATES = (IN_FORCE, "provisorisch", "aufgehoben")
 
+# The official abbreviations of the 26 cantons, then Liechtenstein and the Confederation.
+CANTON_CODES = tuple(
+    "ZH BE LU UR SZ OW NW GL ZG FR SO BS BL SH AR AI SG GR AG TG TI VD VS NE GE JU FL CH".split()
+)
+
 CODE_LISTS = {
     ("protection_zone", "typ"): ("S1", "S2", "S3", "S3_kantonal"),
     ("protection_site", "typ"): (SITE_TYPE,),

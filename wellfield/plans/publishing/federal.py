@@ -1,40 +1,41 @@
-"""The delivery to the Confederation."""
+"""Deliveries to and from the Confederation."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellfield import model
 from wellfield.functions import rings
-from wellfield.functions.geometry import without_repeats
-from wellfield.functions.text import literal
-from wellfield.model import (
-    ENACTED_LAYERS,
-    FOREIGN_KEYS,
-    LAYERS,
-    LINK_TABLES,
-    MODEL_TABLES,
-    SCHEMAS,
-    TEXT,
-    struct,
-)
+from wellfield.functions.area import common_area
+from wellfield.functions.geometry import ring_area
+from wellfield.functions.text import is_one_of, literal
+from wellfield.model import FOREIGN_KEYS, LAYERS, MODEL_TABLES, SCHEMAS, TEXT, struct
 from wellfield.operators.frames import count_each, literal_rows, stacked, union_all
 from wellfield.operators.lookup import lookup
-from wellfield.operators.rules import RowRule, violations
-from wellfield.plans.editing.values import DEFAULTS
-from wellfield.plans.quality.rulebook import RULES
+from wellfield.operators.numbering import number_rows
+from wellfield.operators.rules import MatchRule, RowRule, Rule, violations
+from wellfield.plans.migration.rows import NEXT_KEY, ORIGINS
+from wellfield.plans.quality.validation import configured_rules
 from wellfield.sources import interlis
+from wellfield.sources.interlis_reader import read_objects, typed_columns
+from wellfield.sources.scratch import checkpoint
 from wellfield.sources.store import Store
 from wellfield.sources.tables import Source, Tables, open_tables
 
-WITHHELD = "withheld_row"
+log = logging.getLogger(__name__)
 
-# References are checked against what is delivered, and repeated links are delivered once; so the
-# rules on keys and references are not needed here.
-DELIVERY_RULES = (
-    *(r for r in RULES if r.severity == "hard" and r.kind != "target" and r.column != "t_id"),
+# What a transfer demands beyond the editing rules.
+TRANSFER_RULES = (
+    RowRule(
+        kind="code_list",
+        table="legal_document",
+        column="kanton",
+        holds=is_one_of("kanton", model.CANTON_CODES),
+    ),
     *(
         RowRule(
             kind="characters",
@@ -48,70 +49,136 @@ DELIVERY_RULES = (
     ),
 )
 
+# The share of a polygon's area that counts as floating-point error.
+_AREA_NOISE = 1e-9
+
+_LINKS = [link.name for link in model.LINK_TABLES.values()]
+
 
 def export_federal_transfer(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    config: str | None = None,
+    valid_only: bool = False,
 ) -> DataFrame:
-    """Write the part of the model that passes validation as an INTERLIS transfer.
+    """Write the whole model as an INTERLIS transfer, and say whether it may be delivered.
 
-    Defaults are filled in, and repeated points and links are taken once. A row is withheld if it
-    breaks a hard rule, has an invalid polygon, or refers to a row that is not delivered; so the
-    transfer is closed under its references. ``withheld_row`` gives every reason, and the files of
-    ``transfer`` make up the XTF document. Returns the delivered and withheld rows per table.
+    Every row is written, repeated ones once; the files of ``transfer`` make up the XTF document.
+    What is validated is what is written, with coordinates in millimetres: by the rules that the
+    switch file ``config`` leaves on, the canton codes, the characters that XML allows, and the
+    rings and holes of all polygons. The findings go to ``violation``. If any is hard, the verdict
+    in the target's notes is ``failed`` and the transfer is not deliverable.
+
+    With ``valid_only``, rows with a hard violation are withheld, and so are all that refer to a row
+    that is not written. Returns per table the rows written, withheld and faulty, and the verdict.
     """
-    tables = _prepared(open_tables(spark, source))
-    link_tables = [link.name for link in LINK_TABLES.values()]
+    tables = _as_transferred(open_tables(spark, source))
+    found = violations(spark, tables, [*configured_rules(spark, config), *TRANSFER_RULES])
     with Store(spark, target).transaction() as change:
-        change.replace(WITHHELD, _faulty_rows(spark, tables))
-        for names in (ENACTED_LAYERS, link_tables):
-            change.append(WITHHELD, _orphans(tables, names, change[WITHHELD]))
-        delivered = {name: _without(tables, name, change[WITHHELD]) for name in MODEL_TABLES}
-        cleaned = F.expr(f"transform(geometrie, ring -> {without_repeats('ring')})")
-        delivered |= {name: delivered[name].withColumn("geometrie", cleaned) for name in LAYERS}
-        lines = interlis.transfer_lines(spark, delivered)
+        change.replace("violation", found.unionByName(_polygon_violations(tables)))
+        faulty = change["violation"].where("severity = 'hard'").select("table_name", "t_id")
+        written = _sound_part(tables, faulty) if valid_only else tables
+        lines = interlis.transfer_lines(spark, written)
         change.replace("transfer", lines, partition_by=["section"], file_format="text")
+        deliverable = valid_only or faulty.isEmpty()
+        change.notes["verdict"] = "passed" if deliverable else "failed"
+    log.info("the validation of the transfer %s", change.notes["verdict"])
 
     rows = {
-        "listed": literal_rows(spark, zip(MODEL_TABLES), struct(table_name=TEXT)),
+        "listed": _table_names(spark),
         "offered": stacked(tables, MODEL_TABLES, "table_name"),
-        "withheld": change[WITHHELD].select("table_name", "t_id").distinct(),
+        "written": stacked(written, MODEL_TABLES, "table_name"),
+        "faulty": faulty.distinct(),
     }
-    counts = count_each("table_name", rows)
-    return counts.selectExpr("table_name", "offered - withheld AS delivered", "withheld")
+    return count_each("table_name", rows).selectExpr(
+        "table_name",
+        "written",
+        "offered - written AS withheld",
+        "faulty",
+        f"{deliverable} AS deliverable",
+    )
 
 
-def _without(tables: Tables, name: str, withheld: DataFrame) -> DataFrame:
-    return tables[name].join(withheld.where(f"table_name = '{name}'"), "t_id", "left_anti")
+def import_transfer(spark: SparkSession, transfer: str, target: str | None = None) -> DataFrame:
+    """Fill the seven model tables from an INTERLIS transfer, with new keys.
 
+    ``transfer`` is an XTF file, a folder of its parts, or the target of `export_federal_transfer`.
+    References follow their objects, and become null if the transfer lacks the target. The table
+    ``transfer_id`` gives each new key's id in the transfer. Malformed XML, another model or a
+    repeated id imports nothing. Returns per table the rows, and the references without a target.
+    """
+    exported = Store(spark, transfer).snapshot()
+    numbered = number_rows(
+        read_objects(spark, exported.locations("transfer") if exported else [transfer]), "t_id"
+    )
+    objects = numbered.rows.withColumn("t_id", F.col("t_id") + 1)
+    repeated = objects.dropna(subset="tid").groupBy("tid").count().where("count > 1").take(5)
+    if repeated:
+        raise ValueError(f"repeated transfer ids: {[row.tid for row in repeated]}")
 
-def _orphans(tables: Tables, names: Iterable[str], withheld: DataFrame) -> DataFrame:
-    """The rows of the tables ``names`` that refer to an absent or withheld row."""
-    found = []
-    for name in names:
-        for column, parent in FOREIGN_KEYS[name].items():
-            known = _without(tables, parent, withheld).selectExpr(f"t_id AS {column}")
-            rows = lookup(tables[name].select("t_id", column).dropna(), known, column, "left_anti")
-            reason = f"'target: {column}' AS reason"
-            found.append(rows.selectExpr(f"'{name}' AS table_name", "t_id", reason))
-    return union_all(found)
+    ids = objects.select("table_name", "t_id", "tid")
+    resolved = {name: _resolved(objects, name) for name in MODEL_TABLES}
+    with Store(spark, target).transaction() as change:
+        tables = {name: model.conform(rows, name) for name, rows in resolved.items()}
+        change.replace_all({**tables, "transfer_id": ids})
+        change.notes[NEXT_KEY] = numbered.total + 1
+        change.notes.pop(ORIGINS, None)
+    lost = stacked(resolved, MODEL_TABLES, "table_name", "explode(array_repeat(1, lost))")
+    rows = {"listed": _table_names(spark), "row_count": ids, "without_target": lost}
+    return count_each("table_name", rows).drop("listed")
+
+
+def _table_names(spark: SparkSession) -> DataFrame:
+    return literal_rows(spark, zip(MODEL_TABLES), struct(table_name=TEXT))
+
+
+def _resolved(objects: DataFrame, name: str) -> DataFrame:
+    """A table's rows with keys in place of transfer ids, and how many references each ``lost``."""
+    stored = objects.where(f"table_name = '{name}'").select("t_id", *typed_columns(name))
+    rows = stored.withColumn("lost", F.lit(0))
+    for column, parent in FOREIGN_KEYS.get(name, {}).items():
+        keys = objects.where(f"table_name = '{parent}'").selectExpr(f"tid {column}", "t_id AS key")
+        lost = F.expr(f"lost + int({column} IS NOT NULL AND key IS NULL)")
+        rows = lookup(rows, keys, column, "left", keys_like=stored)
+        rows = rows.withColumns({"lost": lost, column: F.col("key")}).drop("key")
+    return rows
+
+
+def _as_transferred(stored: Tables) -> Tables:
+    tables = {name: stored[name] for name in MODEL_TABLES}
+    rounded = F.expr(interlis.in_millimetres("geometrie"))
+    tables |= {name: tables[name].withColumn("geometrie", rounded) for name in LAYERS}
+    return tables | {name: tables[name].distinct() for name in _LINKS}
+
+
+def _polygon_violations(tables: Tables) -> DataFrame:
+    """Faulty rings, and holes that leave their shell or overlap, which shows in the area."""
+    covered = common_area("if(fault IS NULL AND size(geometrie) > 1, array(geometrie), NULL)")
+    misplaced = f"abs(covered - {ring_area('geometrie')}) > {_AREA_NOISE} * greatest(covered, 1)"
+    fault = f"coalesce(fault, if(size(geometrie) > 1 AND {misplaced}, 'misplaced_hole', NULL))"
+    return union_all(
+        tables[layer]
+        .withColumn("fault", rings.fault("geometrie"))
+        .withColumn("covered", covered)
+        .selectExpr("t_id", f"{fault} AS geometrie")
+        .dropna()
+        .selectExpr(*Rule(kind="polygon", table=layer, column="geometrie").report())
+        for layer in LAYERS
+    )
 
 
-def _prepared(stored: Tables) -> Tables:
-    tables = {name: stored[name].fillna(defaults) for name, defaults in DEFAULTS.items()}
-    for link in LINK_TABLES.values():
-        pairs = stored[link.name].groupBy(*FOREIGN_KEYS[link.name])
-        tables[link.name] = pairs.agg(F.min("t_id").alias("t_id"))
-    return tables
+def _sound_part(tables: Tables, faulty: DataFrame) -> Tables:
+    """The tables without the ``faulty`` rows and without references to rows that are not there."""
+    sound = {}
+    for name in MODEL_TABLES:
+        offered = {**sound, name: tables[name]}
+        orphans = (rule.violations(offered).select(faulty.columns) for rule in _references(name))
+        withheld = checkpoint(union_all([faulty.where(f"table_name = '{name}'"), *orphans]))
+        sound[name] = tables[name].join(withheld, "t_id", "left_anti")
+    return sound
 
 
-def _faulty_rows(spark: SparkSession, tables: Tables) -> DataFrame:
-    broken = violations(spark, tables, DELIVERY_RULES).selectExpr(
-        "table_name", "t_id", "concat(rule, ': ', column_name) AS reason"
-    )
-    invalid = (
-        stacked(tables, LAYERS, "table_name", "t_id", "geometrie")
-        .withColumn("fault", rings.fault("geometrie"))
-        .where("fault IS NOT NULL")
-        .selectExpr("table_name", "t_id", "concat(fault, ': geometrie') AS reason")
-    )
-    return broken.unionByName(invalid)
+def _references(name: str) -> Iterable[MatchRule]:
+    for column, parent in FOREIGN_KEYS.get(name, {}).items():
+        yield MatchRule(kind="target", table=name, column=column, other_table=parent)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfield.functions.text import recode
-from wellfield.operators.rules import violations
+from wellfield.operators.rules import Rule, violations
 from wellfield.plans.migration.features import UNMAPPED_MARK
 from wellfield.plans.quality.rulebook import rules_of_kind, switched_rules
 from wellfield.sources.folder import read_file
@@ -18,7 +18,7 @@ from wellfield.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
 
-# kind of rule -> the job that lists its findings in detail
+# kind of rule -> its name in the summary: the job that lists its findings, where there is one
 CHECK_NAMES = {
     "required": "check_required_values",
     "unique": "check_unique_values",
@@ -26,7 +26,7 @@ CHECK_NAMES = {
     "code_list": "check_code_lists",
     "value": "check_document_values",
     "condition": "check_conditional_rules",
-    "multiplicity": "check_undocumented_objects",
+    "multiplicity": "objects_without_links",
 }
 
 _CELL = ("table_name", "t_id", "column_name")
@@ -68,6 +68,12 @@ def check_conditional_rules(spark: SparkSession, source: Source) -> DataFrame:
     return _check(spark, source, "condition", *_CELL, "bad_value", "severity")
 
 
+def configured_rules(spark: SparkSession, config: str | None) -> list[Rule]:
+    """The rules that the switch file ``config`` leaves on; by default the one in this package."""
+    default = resources.files(__package__).joinpath("switches.toml")
+    return switched_rules(read_file(spark, config) if config else default.read_text("utf-8"))
+
+
 def validate_model(
     spark: SparkSession, source: Source, target: str | None = None, config: str | None = None
 ) -> DataFrame:
@@ -76,8 +82,7 @@ def validate_model(
     Every violation is written to ``violation``. The verdict is ``failed`` if any is hard, else
     ``passed``; it is logged and kept in the target's notes.
     """
-    default = resources.files(__package__).joinpath("switches.toml")
-    rules = switched_rules(read_file(spark, config) if config else default.read_text("utf-8"))
+    rules = configured_rules(spark, config)
     with Store(spark, target).transaction() as change:
         count = change.replace("violation", violations(spark, open_tables(spark, source), rules))
         passed = change["violation"].where("severity = 'hard'").isEmpty()

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellfield.functions.geometry import is_present
 from wellfield.functions.text import literal
 from wellfield.model import BYTES, FOREIGN_KEYS, POLYGON, SCHEMAS, TEXT, struct
 from wellfield.operators.frames import literal_rows, stacked
@@ -45,16 +46,16 @@ TOPICS = {
 }
 
 # An attribute's column is its name in lower case, except for these roles.
-_ROLE_COLUMNS = {"Status": "astatus", "GWSAreal": "site_id", "GWSZone": "zone_id"}
-
-# Links are associations, which have no identity of their own.
-_ASSOCIATIONS = ("site_document", "zone_document")
+ROLE_COLUMNS = {"Status": "astatus", "GWSAreal": "site_id", "GWSZone": "zone_id"}
 
 # Characters that XML 1.0 cannot hold in any form.
 FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\n": "&#10;", "\r": "&#13;"}
 
+# The model measures coordinates to the millimetre.
+_COORDINATE = "decimal(38, 3)"
+
 _OPENING = (
     '<?xml version="1.0" encoding="UTF-8"?>\n'
     '<TRANSFER xmlns="http://www.interlis.ch/INTERLIS2.3">\n'
@@ -87,24 +88,31 @@ def transfer_lines(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     return objects.unionByName(literal_rows(spark, tags, struct(section=TEXT, line=TEXT)))
 
 
+def in_millimetres(polygon: str) -> str:
+    """SQL for the polygon as a transfer holds it; null if it is missing."""
+    x, y = (f"coalesce(double(try_cast(p.{a} AS {_COORDINATE})), p.{a}) AS {a}" for a in "xy")
+    rounded = f"transform({polygon}, ring -> transform(ring, p -> struct({x}, {y})))"
+    return f"if({is_present(polygon)}, {rounded}, NULL)"
+
+
 def _object(topic: str, table: str) -> str:
     name, attributes = TOPICS[topic][table]
     tag = f"{MODEL}.{topic}.{name}"
     identity = f"""' TID="', {_identifier(table, "t_id")}, '"'"""
-    if table in _ASSOCIATIONS:
-        identity = "NULL"
     children = ", ".join(_attribute(table, attribute) for attribute in attributes.split())
     return f"concat_ws('', '<{tag}', {identity}, '>', {children}, '</{tag}>')"
 
 
 def _identifier(table: str, key: str) -> str:
     """Identifiers must be unique in the whole transfer, even if two tables share a key."""
-    return f"concat('{table.partition('_')[2]}', {key})"
+    first, _, last = table.partition("_")
+    kind = last if first in ("legal", "protection") else f"{first}link"
+    return f"concat('{kind}', {key})"
 
 
 def _attribute(table: str, attribute: str) -> str:
     """The attribute's element; null, and so left out, if its value is null."""
-    column, schema = _ROLE_COLUMNS.get(attribute, attribute.lower()), SCHEMAS[table]
+    column, schema = ROLE_COLUMNS.get(attribute, attribute.lower()), SCHEMAS[table]
     if parent := FOREIGN_KEYS.get(table, {}).get(column):
         return f"""concat('<{attribute} REF="', {_identifier(parent, column)}, '"/>')"""
     if schema[column].dataType == POLYGON:
@@ -113,8 +121,8 @@ def _attribute(table: str, attribute: str) -> str:
         return _element(attribute, _element("BINBLBOX", f"replace(base64({column}), '\\r\\n')"))
     if f"{column}_lang" in schema.names:
         kind = "LocalisedMText" if column == "bemerkungen" else "LocalisedText"
-        language = f"coalesce({_element('Language', _text(f'{column}_lang'))}, '')"
-        localised = f"concat({language}, {_element('Text', _text(column))})"
+        parts = _element("Language", _text(f"{column}_lang")), _element("Text", _text(column))
+        localised = f"nullif(concat_ws('', {', '.join(parts)}), '')"
         return _element(attribute, _element(f"LocalisationCH_V1.{kind}", localised))
     return _element(attribute, _text(column))
 
@@ -124,16 +132,15 @@ def _element(tag: str, content: str) -> str:
 
 
 def _text(column: str) -> str:
-    """Escaped text. INTERLIS knows no empty text, so that counts as undefined."""
-    text = f"nullif(string({column}), '')"
+    """Escaped text, with the replacement character for each that XML cannot hold."""
+    text = f"regexp_replace(string({column}), {literal(FORBIDDEN_CHARACTERS)}, '\ufffd')"
     for character, escape in _ESCAPES.items():
         text = f"replace({text}, {literal(character)}, '{escape}')"
     return text
 
 
 def _surface(polygon: str) -> str:
-    """The model measures coordinates to the millimetre."""
-    x, y = (f"string(CAST(point.{axis} AS decimal(38, 3)))" for axis in "xy")
+    x, y = (f"nvl(string(try_cast(point.{a} AS {_COORDINATE})), string(point.{a}))" for a in "xy")
     coordinate = _element("COORD", f"{_element('C1', x)}, {_element('C2', y)}")
     line = _element("POLYLINE", f"array_join(transform(ring, point -> {coordinate}), '')")
     return _element(
