@@ -76,6 +76,7 @@ def frame(spark: SparkSession, docs: list[tuple], clashing: bool = True) -> Data
 
 def assert_same(result: DataFrame, expected: list[tuple]) -> None:
     """The same rows, as often, in any order."""
-    got, wanted = (Counter(repr(tuple(row)) for row in rows) for rows in (result.collect(), expected))
+    got = Counter(repr(tuple(row)) for row in result.collect())
+    wanted = Counter(repr(tuple(row)) for row in expected)
     extra, missing = ([row[:200] for row in rows][:3] for rows in (got - wanted, wanted - got))
     assert not extra and not missing, f"unexpected {extra}, missing {missing}"

@@ -30,7 +30,8 @@ def test_repeated_words(spark, docs, window):
 
 def test_doubling_stops_when_no_window_repeats(spark):
     rows = [(1, "a b\tc d e f g"), (2, None)]
-    assert_same(remove_repeated_words(frame(spark, rows)), [(1, 7, 0, "a b c d e f g"), (2, 0, 0, "")])
+    cleaned = remove_repeated_words(frame(spark, rows))
+    assert_same(cleaned, [(1, 7, 0, "a b c d e f g"), (2, 0, 0, "")])
 
 
 def test_repeated_bytes_with_queues_on_disk(spark, docs):

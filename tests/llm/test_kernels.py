@@ -22,8 +22,9 @@ from wellfield.llm.language import viterbi
 from wellfield.llm.near_copies import Banding
 
 generated = settings(max_examples=150, deadline=None, derandomize=True, database=None)
-texts = st.lists(st.none() | st.text("aB 1,\t\n\x0b\x1f\x85é😀", max_size=30), min_size=1, max_size=6)
-periodic = st.builds(lambda unit, times: unit * times, st.text("abc", max_size=9), st.integers(1, 30))
+odd_text = st.none() | st.text("aB 1,\t\n\x0b\x1f\x85é😀", max_size=30)
+texts = st.lists(odd_text, min_size=1, max_size=6)
+periodic = st.builds(str.__mul__, st.text("abc", max_size=9), st.integers(1, 30))
 
 
 def suffixes_of(data: bytes, cap: int, space: Workspace):
@@ -54,7 +55,8 @@ def test_words_and_terms(some):
 def test_induced_sorting(data, cap, memory):
     order = sorted(range(len(data)), key=lambda start: data[start:], reverse=True)
     before = [len(data), *order]
-    shared = [min(len(os.path.commonprefix([data[a:], data[b:]])), cap) for a, b in pairwise(before)]
+    prefixes = (os.path.commonprefix([data[a:], data[b:]]) for a, b in pairwise(before))
+    shared = [min(len(prefix), cap) for prefix in prefixes]
     runs = suffixes_of(data, cap, Workspace(memory))
     assert [pair for run in runs for pair in zip(*run)] == [*zip(order, shared)]
 
@@ -77,7 +79,9 @@ def test_induced_sorting_spills_to_stay_within_its_memory():
 
 
 @generated
-@given(st.lists(st.integers(1, 5), max_size=150), st.lists(st.integers(1, 5), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 5), max_size=150), st.lists(st.integers(1, 5), min_size=1, max_size=4)
+)
 def test_fm_index_locates_every_occurrence(text, phrase):
     index = FMIndex(np.array(text, np.int64), sample_rate=7)
     symbols, size = np.array([s if s in text else -1 for s in phrase]), np.array([len(phrase)])

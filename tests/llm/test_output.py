@@ -33,7 +33,8 @@ def test_sources_meet_their_targets_however_the_rows_arrive(spark, docs):
         sizes[source] += len(brute_force.words(text))
     targets = brute_force.mix_targets(sizes)
     rows = mixing.mix_report(frame(spark, docs), RECIPE).collect()
-    assert Counter(row[:2] for row in rows) == Counter((d[0], len(brute_force.words(d[1]))) for d in docs)
+    measured = Counter((doc[0], len(brute_force.words(doc[1]))) for doc in docs)
+    assert Counter(row[:2] for row in rows) == measured
     for row in rows:
         assert row.target == pytest.approx(targets[row.source]) and row.taken <= 2 * row.size
         taken[row.source] += row.taken
@@ -77,13 +78,14 @@ def test_token_files_round_trip(spark, docs, target, name):
 def test_every_stage_of_the_pipeline_takes_effect(spark, docs, tmp_path, target):
     question = prose(random.Random(7), 30)
     rows = [*docs, (2000, f"{question} and little else", "en", "web")]
-    frame(spark, rows).withColumn("n_chars", F.length("text")).write.parquet(f"{tmp_path}/documents.parquet")
+    documents = frame(spark, rows).withColumn("n_chars", F.length("text"))
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
     benchmark = frame(spark, [(1, question)]).selectExpr("doc_id AS item_id", "text")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     tokens = corpus_pipeline.run(spark, str(tmp_path), target).collect()
 
     tables = [spark.read.parquet(f"{target}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all(t.columns == ["doc_id", "text", "lang", "source", *CLASHING, "n_chars"] for t in tables)
+    assert all(table.dtypes == documents.dtypes for table in tables)
     identified, distinct, clean, mixed = (table.collect() for table in tables)
     assert {doc[1] for doc in rows if doc[2]} <= {row.text for row in identified} - {None, ""}
     components = brute_force.near_copies(identified)

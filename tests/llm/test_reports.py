@@ -67,7 +67,8 @@ def test_source_mix(spark, folder, stored):
     rows = reports.source_mix_report(spark, folder).collect()
     assert len(rows) == len(stored)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=0.51)
@@ -90,7 +91,8 @@ def test_licenses(spark, folder, stored):
 
 
 def test_tokens(spark, folder, stored):
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], reports.DEFAULT_TOKENIZER)))
+    file = Path(os.environ["TOKENIZER_DIR"], reports.DEFAULT_TOKENIZER)
+    tokenizer = Tokenizer.from_file(str(file))
     expected, start = [], 0
     for doc_id, text, *_ in sorted(stored):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]

@@ -19,8 +19,8 @@ ACCESS, OPAQUE, URL = "AKIA" + "EXAMPLE0" * 2, "Made/Up+" * 4 + "Secret12", "htt
 
 def test_strong_credentials_equal_the_plain_scan(spark, docs):
     rng = random.Random(4)
-    parts = ["Token", "api_key", "paſsword", "=", ": ", "'", " ", "\n\n", "😀", "abcde", "AKIA", ACCESS]
-    parts += ["0123456789ab", "secret=x"]
+    parts = ["Token", "api_key", "paſsword", "=", ": ", "'", " ", "\n\n", "😀", "abcde"]
+    parts += ["AKIA", ACCESS, "0123456789ab", "secret=x"]
     rows = docs + [(key % 150, "".join(rng.choices(parts, k=25))) for key in range(200)]
     strong = "filter(spans, s -> s.kind IN ('assign', 'access', 'hex'))"
     listed = f"transform({strong}, s -> concat_ws(':', s.kind, s.start, s.end))"
@@ -86,7 +86,8 @@ def model(spark, docs):
 
 def test_mixed_texts_fall_into_spans(spark, model):
     rng = random.Random(6)
-    mixed = " ".join(prose(rng, n, lang) for lang, n in (("en", 30), ("de", 70), ("ru", 2), ("es", 20)))
+    lengths = {"en": 30, "de": 70, "ru": 2, "es": 20}
+    mixed = " ".join(prose(rng, length, lang) for lang, length in lengths.items())
     texts = [mixed, None, "", "12 ?! 😀", "漢字", *(prose(rng, 8, lang) for lang in SYLLABLES)]
     labelled = frame(spark, list(enumerate(texts))).select("doc_id", language_of("text", model))
     first, *found = (row[1] for row in sorted(labelled.collect()))

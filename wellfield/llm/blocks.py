@@ -131,7 +131,8 @@ def parcel_schema(*columns: str) -> str:
 
 def parcels(sender: int, address: np.ndarray, **columns: np.ndarray) -> Columns:
     """One row per address, with the values meant for it."""
-    order = np.argsort(address, kind="stable") if np.any(address[1:] < address[:-1]) else slice(None)
+    in_order = np.all(address[:-1] <= address[1:])
+    order = slice(None) if in_order else np.argsort(address, kind="stable")
     address = address[order]
     first = np.flatnonzero(heads(address))
     packed = {

@@ -2,7 +2,7 @@
 
 After Nong, Zhang and Chan (2009) and Bingmann, Fischer and Osipov (2013). A suffix is *rising* if
 it is smaller than the next one in the text, else *falling*; a rising one after a falling one is a
-*valley*. Once the valleys are in order, a scan upwards puts the falling suffixes in order and a scan
+*valley*. Once the valleys are in order, a scan upwards orders the falling suffixes and a scan
 downwards the rising ones: each suffix that leaves a priority queue pushes the one before it, with
 the length of the prefix that it shares with its neighbour there. The order of the valleys comes
 from the same procedure on a text of half the length or less.
@@ -41,7 +41,7 @@ def sorted_suffixes(text: np.ndarray, cap: int, space: Workspace) -> Iterator[Ru
 
 
 class _Level:
-    """One text of the recursion. Band ``i`` holds the symbols from ``edges[i]`` to the next edge."""
+    """One text of the recursion. A band holds the symbols from one of ``edges`` to the next."""
 
     def __init__(self, text: np.ndarray, edges: np.ndarray, cap: int, space: Workspace):
         self.text, self.edges, self.cap, self.space = text, edges, cap, space
@@ -67,7 +67,8 @@ class _Level:
 
     def _sorted_valleys(self) -> Iterator[Run]:
         """The valleys from the largest down, by recursion on the names of the stretches between."""
-        found, number = GrowingArray(self.space, self.place, len(self.text) // 2 + 1), self._places()
+        found = GrowingArray(self.space, self.place, len(self.text) // 2 + 1)
+        number = self.space.array(len(self.text), self.place)
         for part in self.space.slices(len(self.text) - 1):
             starts = np.flatnonzero(self.rising[1:][part] > self.rising[part]) + part.start + 1
             number[starts] = np.arange(len(starts)) + found.size + 1
@@ -134,10 +135,10 @@ class _Level:
         return Run(starts.values[::-1], shared.values[:0:-1])
 
     def _scan(self, seeds: Run, cap: int, rising: bool) -> Iterator[Run]:
-        """Go up and yield the falling suffixes, or go down, induce the rising ones, and yield all."""
+        """Go up and yield the falling suffixes, or go down, add the rising ones and yield all."""
         text, bands = self.text, range(len(self.edges) - 1)
         ascending = seeds.starts[::-1] if rising else seeds.starts
-        cuts = np.array([bisect_left(ascending, edge, key=text.item) for edge in self.edges.tolist()])
+        cuts = [bisect_left(ascending, edge, key=text.item) for edge in self.edges.tolist()]
         before = None
         with closing(BucketQueue(self.space, len(self.edges))) as queue:
             if not rising:
@@ -147,7 +148,8 @@ class _Level:
                 low, high = self.edges[band : band + 2]
                 size = cuts[band + 1] - cuts[band]
                 first = len(ascending) - cuts[band + 1] if rising else cuts[band]
-                seeded = [Run(*(x[first:][part] for x in seeds)) for part in self.space.slices(size)]
+                own = [field[first:] for field in seeds]
+                seeded = [[field[part] for field in own] for part in self.space.slices(size)]
                 chunks, outside = chain(queue.drain(band), seeded), None
                 if high - low > 1:
                     chunks = self._arrange([*queue.drain(band)], seeded, low, high, rising)
@@ -169,7 +171,7 @@ class _Level:
     def _push_predecessors(
         self, queue: BucketQueue, run: Run, cap: int, rising: bool, but: int | None
     ) -> None:
-        """Neighbours in a bucket share their symbol and the least of what lies between them here."""
+        """Neighbours in a bucket share their symbol and the least prefix between their sources."""
         sources = self._inducing(run.starts, rising)
         order, symbols = _stable_order(self.text.take(run.starts.take(sources) - 1))
         sources, shared = sources[order], np.zeros(len(sources), self.length)
@@ -232,9 +234,6 @@ class _Level:
             pending = pending.compress(limit[pending] > done)
         return np.minimum(shared, np.maximum(limit, 0))
 
-    def _places(self) -> np.ndarray:
-        return self.space.array(len(self.text), self.place)
-
 
 def _previous(values: np.ndarray, before: int | None, default: int) -> np.ndarray:
     shifted = np.roll(values, 1)

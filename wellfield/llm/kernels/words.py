@@ -16,7 +16,6 @@ from wellfield.llm.kernels.arrays import (
     binaries_of,
     bytes_of,
     combine,
-    covered,
     heads,
     lists_of,
     offsets_of,

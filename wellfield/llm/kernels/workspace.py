@@ -25,14 +25,16 @@ class Workspace:
         self.chunk = max(memory // 2048, 4)
 
     def file(self) -> IO[bytes]:
-        return tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
+        spill_folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
+        return tempfile.TemporaryFile(dir=spill_folder or None)
 
     def array(self, size: int, dtype: np.dtype | type) -> np.ndarray:
         """Zeros: in memory if they are few, else mapped from a file."""
         if size * np.dtype(dtype).itemsize <= self.largest_array:
             return np.zeros(size + PADDING, dtype)[:size]
         with self.file() as file:
-            return np.frombuffer(np.memmap(file, dtype, "w+", shape=size + PADDING).data, dtype)[:size]
+            mapped = np.memmap(file, dtype, "w+", shape=size + PADDING)
+        return np.frombuffer(mapped.data, dtype)[:size]
 
     def slices(self, size: int) -> list[slice]:
         return [slice(low, min(low + self.chunk, size)) for low in range(0, size, self.chunk)]

@@ -151,7 +151,7 @@ def viterbi(scores: np.ndarray, words: Words, penalty: float) -> np.ndarray:
 
 
 class _Spelling(NamedTuple):
-    """Of each vocabulary entry: its letters, its script, and where its column of features starts."""
+    """Of each vocabulary entry: its letters, its script, and where its features start."""
 
     letters: np.ndarray
     scripts: np.ndarray

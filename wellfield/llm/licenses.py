@@ -90,7 +90,8 @@ def align(text: Sequence, template: Sequence) -> Pairs:
 def _anchors(text: Sequence, template: Sequence) -> Pairs:
     in_text, in_template = Counter(text), Counter(template)
     places = {word: place for place, word in enumerate(template) if in_template[word] == 1}
-    return [(i, places[word]) for i, word in enumerate(text) if word in places and in_text[word] < 2]
+    unique = {word for word in places if in_text[word] == 1}
+    return [(place, places[word]) for place, word in enumerate(text) if word in unique]
 
 
 def _longest_increasing(anchors: Pairs) -> Pairs:
@@ -133,7 +134,8 @@ def _occurrences(
     lasts = places[needed - 1 :]
     starts = places[: len(lasts)][lasts - places[: len(lasts)] < _STRETCH * size]
     done = 0
-    for start, row in zip(starts.tolist(), (np.searchsorted(offsets, starts, "right") - 1).tolist()):
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    for start, row in zip(starts.tolist(), rows.tolist()):
         if start < done:
             continue
         # The shorter region is for notices in a row, where the next one spoils all anchors.

@@ -107,7 +107,8 @@ def _link_nodes(blocks: Blocks, nodes: DataFrame, banding: Banding) -> DataFrame
     collisions = _collisions(nodes, banding)
     weights = staged(collisions.groupBy("node").agg(F.sum("members").alias("weight")))
     described = "node bigint, size bigint, parity array<bigint>, shingles binary"
-    sets = staged(blocks.visit(partial(_full_sets, banding), described, _to_blocks(weights, "node")))
+    wanted = _to_blocks(weights, "node")
+    sets = staged(blocks.visit(partial(_full_sets, banding), described, wanted))
 
     # The member that meets the most others is the nearest to the original of a group.
     pivot = F.expr("max(struct(weight, node)).node AS b")
@@ -213,12 +214,14 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = rows.join(labels, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _to_blocks(rows: DataFrame, number: str) -> DataFrame:
     """Mail that names rows to their blocks."""
-    return rows.selectExpr(f"{number} >> {ROW_BITS} AS address", f"{number} % {1 << ROW_BITS} place")
+    size = 1 << ROW_BITS
+    return rows.selectExpr(f"{number} DIV {size} AS address", f"{number} % {size} AS place")
 
 
 def _named_rows(block: Block) -> Columns:

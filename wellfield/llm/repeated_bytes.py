@@ -121,7 +121,8 @@ def _cut(length: int, block: Block) -> Columns:
     in_order, texts, sent = np.argsort(ranks, kind="stable"), [], []
     for some in np.array_split(in_order, len(starts) // _PIECES_PER_STEP + 1):
         sizes = ends[some] - starts[some] + length - 1
-        coded = binaries_of(offsets_of(sizes), data[ranges(starts[some], sizes)]).dictionary_encode()
+        cut = binaries_of(offsets_of(sizes), data[ranges(starts[some], sizes)])
+        coded = cut.dictionary_encode()
         texts.append(coded.dictionary)
         sent.append(some[heads(np.maximum.accumulate(coded.indices.to_numpy()))])
     sent = np.concatenate(sent)
@@ -157,7 +158,8 @@ def _anchored(pieces: DataFrame, length: int, most_bytes: int) -> DataFrame:
         settled.append(pieces.join(crowded, "anchor", "anti"))
         step = -(-(length - size) // 2)
         left = f"struct(0 AS skip, lead - {step} + {length} AS size, lead - {step} AS moved)"
-        right = f"struct(greatest(lead - {step - 1}, 0) AS skip, length(piece) AS size, lead AS moved)"
+        skip = f"greatest(lead - {step - 1}, 0)"
+        right = f"struct({skip} AS skip, length(piece) AS size, lead AS moved)"
         halves = (
             pieces.join(crowded, "anchor", "semi")
             .selectExpr("*", f"inline(array({left}, {right}))")
@@ -171,7 +173,7 @@ def _anchored(pieces: DataFrame, length: int, most_bytes: int) -> DataFrame:
 def _first_windows(
     length: int, memory: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Tell the blocks which windows of a shard are first occurrences. Pieces come in corpus order."""
+    """Tell the blocks which windows of a shard, in corpus order, are first occurrences."""
     space = Workspace(memory)
     text, valid = GrowingArray(space, np.uint8), GrowingArray(space, bool)
     places, blocks, starts = (GrowingArray(space, np.int64) for _ in range(3))
@@ -193,7 +195,8 @@ def _first_windows(
         begins, ends = (low + edge for edge in runs(first[low : low + space.largest_array]))
         piece = np.searchsorted(places.values, begins, "right") - 1
         shift = starts.values[piece] - places.values[piece]
-        yield pa.record_batch(parcels(0, blocks.values[piece], first=begins + shift, end=ends + shift))
+        found = parcels(0, blocks.values[piece], first=begins + shift, end=ends + shift)
+        yield pa.record_batch(found)
 
 
 def _leftmost(text: np.ndarray, valid: np.ndarray, length: int, space: Workspace) -> np.ndarray:

@@ -112,7 +112,8 @@ def encode_and_verify(
     spark = docs.sparkSession
     target = target or new_folder(spark)
     if not tokenizer_file:
-        tokenizer_file = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
+        local = os.path.abspath(os.environ["TOKENIZER_DIR"])
+        tokenizer_file = f"file://{local}/{DEFAULT_TOKENIZER}"
     write_token_files(docs, target, tokenizer_file)
     return read_token_files(spark, target).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

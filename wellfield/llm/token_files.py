@@ -159,6 +159,7 @@ class _Encoder:
 
     def _ids(self, texts: list[bytes]) -> Iterator[bytes]:
         for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _WORDS_PER_CALL]]
+            chunk = texts[start : start + _WORDS_PER_CALL]
+            some = [text.decode(errors="replace") for text in chunk]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield array("I", encoding.ids).tobytes()
