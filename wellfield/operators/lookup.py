@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellfield.sources.scratch import checkpoint_with
+from wellfield.operators.frames import literal_rows
 
 # A key is split so that each of its parts has about this many rows.
 ROWS_PER_PART = 50_000
@@ -56,18 +56,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The ``_key_hash`` of each heavy key and the ``_parts`` to split it into; None without any."""
     sampled_per_part = ROWS_PER_PART * SAMPLE_SHARE
     parts = f"int(least(ceil(count / {sampled_per_part}), {MAX_PARTS})) AS _parts"
-    hot, count = checkpoint_with(
+    heaviest = (
         rows.selectExpr(f"{_key_hash(keys)} AS _key_hash")
         .sample(SAMPLE_SHARE, seed=1)
         .groupBy("_key_hash")
         .count()
         .where(f"count > {sampled_per_part}")
-        .selectExpr("_key_hash", parts),
-        "count(*)",
+        .selectExpr("_key_hash", parts)
+        .orderBy(F.desc("_parts"))
     )
-    if count > MAX_HOT_KEYS:
-        return hot.orderBy(F.desc("_parts"), "_key_hash").limit(MAX_HOT_KEYS)
-    return hot if count else None
+    hot = heaviest.take(MAX_HOT_KEYS)
+    return literal_rows(rows.sparkSession, hot, heaviest.schema) if hot else None
 
 
 def _key_hash(keys: Sequence[str]) -> str:
