@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.corpus import CLASHING, assert_same, frame, prose
+from tests.llm.corpus import assert_same, frame, prose
 from wellfield.llm import mixing
 from wellfield.llm.token_files import read_token_files, write_token_files
 

@@ -18,7 +18,7 @@ from wellfield.llm.staging import running_total, staged
 from wellfield.operators.lookup import lookup
 from wellfield.operators.numbering import number_rows
 
-_SHUFFLE_ROUNDS = 32
+_SHUFFLE_TURNS = 32
 _TICKETS_PER_CELL = 256
 
 
@@ -122,13 +122,13 @@ def mixed_blocks(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def permuted(index: str, size: str, *key: str) -> str:
     """SQL for a pseudorandom permutation of the numbers below ``size``: the swap-or-not shuffle.
 
-    Each round pairs every number with its mirror image about a random point, and a coin that both
+    Each turn pairs every number with its mirror image about a random point, and a coin that both
     of them see decides whether they change places. So it needs no table and fits any size.
     """
     keys = ", ".join(key)
     mirror = f"pmod(pmod(xxhash64({keys}, turn), {size}) - x, {size})"
     step = f"if(xxhash64({keys}, turn, greatest(x, {mirror})) < 0, {mirror}, x)"
-    return f"aggregate(sequence(1, {_SHUFFLE_ROUNDS}), bigint({index}), (x, turn) -> {step})"
+    return f"aggregate(sequence(1, {_SHUFFLE_TURNS}), bigint({index}), (x, turn) -> {step})"
 
 
 def _mix(docs: DataFrame, recipe: Recipe, *carried: Column) -> _Mix:

@@ -21,6 +21,7 @@ from wellfield.llm.kernels.shingles import PARITY_WORDS, overlaps, shingle_sets,
 from wellfield.llm.kernels.words import STEP_BYTES
 from wellfield.llm.staging import staged, staged_with, texts_of
 from wellfield.operators.components import connected_components
+from wellfield.operators.lookup import lookup
 from wellfield.sources.scratch import release
 
 
@@ -88,13 +89,13 @@ def _components(blocks: Blocks, banding: Banding) -> DataFrame:
     distinct = sketches.join(nodes.selectExpr("node AS row"), "row")
     labels = _link_nodes(blocks, distinct.selectExpr("row AS node", "halves"), banding)
     rows = staged(
-        sketches.join(nodes.join(labels, "node", "left"), "digest", "left").selectExpr(
+        lookup(sketches, nodes.join(labels, "node", "left"), "digest", "left").selectExpr(
             "row", "doc_id", "size", "coalesce(component, node, row) AS component"
         )
     )
     release(sketches, nodes)
     leader = F.expr("min(struct(doc_id IS NULL, doc_id, row)) AS leader")
-    return rows.join(staged(rows.groupBy("component").agg(leader)), "component")
+    return lookup(rows, staged(rows.groupBy("component").agg(leader)), "component")
 
 
 def _link_nodes(blocks: Blocks, nodes: DataFrame, banding: Banding) -> DataFrame:
@@ -113,15 +114,15 @@ def _link_nodes(blocks: Blocks, nodes: DataFrame, banding: Banding) -> DataFrame
     # The member that meets the most others is the nearest to the original of a group.
     pivot = F.expr("max(struct(weight, node)).node AS b")
     pivots = staged(collisions.join(weights, "node").groupBy("key").agg(pivot))
-    pairs = collisions.join(pivots, "key").selectExpr("node AS a", "b").where("a != b").distinct()
-    measured = _with_both(pairs, sets, "size", "parity")
+    pairs = lookup(collisions, pivots, "key").selectExpr("node AS a", "b").where("a != b")
+    measured = _with_both(staged(pairs.distinct()), sets, "size", "parity")
     links = staged(_confirmed(measured.where(_may_link(banding)), sets, banding))
     labels = staged(connected_components(links))
 
     members = _labelled(collisions.where("members > 2"), labels)
     divided = members.groupBy("key").agg(F.expr("min(component) < max(component) AS divided"))
-    unsettled = collisions.join(staged(divided.where("divided")), "key").select("node").distinct()
-    doubtful = _labelled(unsettled, labels).join(sets, "node")
+    unsettled = lookup(collisions, staged(divided.where("divided")), "key").select("node")
+    doubtful = _labelled(unsettled.distinct(), labels).join(sets, "node")
     more, count = staged_with(_confirmed(_prefix_pairs(doubtful, banding), sets, banding))
     release(collisions, sets, pivots)
     return connected_components(links.union(more)) if count else labels
@@ -137,7 +138,7 @@ def _collisions(nodes: DataFrame, banding: Banding) -> DataFrame:
         "node", f"xxhash64(table, halves[int({left})], halves[int({right})]) AS key"
     )
     sizes = keys.groupBy("key").agg(F.count("*").alias("members"))
-    return staged(keys.join(staged(sizes.where("members > 1")).hint("shuffle_hash"), "key"))
+    return staged(lookup(keys, staged(sizes.where("members > 1")), "key"))
 
 
 def _prefix_pairs(sets: DataFrame, banding: Banding) -> DataFrame:
@@ -166,7 +167,7 @@ def _prefix_pairs(sets: DataFrame, banding: Banding) -> DataFrame:
         .where("components > 1")
     )
     entries = staged(
-        prefixes.join(shared, "shingle")
+        lookup(prefixes, shared, "shingle")
         .where(_suffices("rest", "size + smallest", banding))
         .join(sets.select("node", "parity"), "node")
     )
@@ -178,7 +179,7 @@ def _prefix_pairs(sets: DataFrame, banding: Banding) -> DataFrame:
         for side, which in (("a", "component != largest"), ("b", "true"))
     )
     return (
-        b.join(a, "shingle")
+        lookup(b, a, "shingle")
         .where("a_component != b_component")
         .where(_suffices("least(a_rest, b_rest)", "a_size + b_size", banding))
         .where(_may_link(banding))
@@ -189,7 +190,7 @@ def _prefix_pairs(sets: DataFrame, banding: Banding) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
-    both = _with_both(pairs.select("a", "b"), sets, "size", "shingles")
+    both = _with_both(staged(pairs.select("a", "b")), sets, "size", "shingles")
     overlap = F.arrow_udf(lambda left, right: overlaps(left, right), "bigint")
     counted = both.withColumn("overlap", overlap("a_shingles", "b_shingles"))
     return counted.where(_suffices("overlap", "a_size + b_size", banding)).select("a", "b")
@@ -207,10 +208,11 @@ def _may_link(banding: Banding) -> str:
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    both = pairs
     for side in "ab":
         named = (f"{name} AS {side}_{name}" for name in columns)
-        pairs = pairs.join(sets.selectExpr(f"node AS {side}", *named), side)
-    return pairs
+        both = lookup(both, sets.selectExpr(f"node AS {side}", *named), side, keys_like=pairs)
+    return both
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
