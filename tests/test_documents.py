@@ -5,9 +5,13 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import exact, expected
 from tests.support.dataset import Dataset, assert_rows
+from wellfield.model import conform
+from wellfield.operators import lookup
+from wellfield.plans.documents import decisions
 from wellfield.plans.documents.decisions import documents_by_decision, zone_dossiers
 from wellfield.plans.documents.statistics import approx_link_cardinalities
 from wellfield.sources.store import Store
@@ -62,3 +66,22 @@ def test_estimated_cardinalities_are_close(spark, data):
     result = approx_link_cardinalities(spark, data.folder).collect()
     estimates = {row[:3]: row[3:] for row in result}
     assert estimates == {row[:3]: pytest.approx(row[3:], rel=0.03) for row in rows}
+
+
+def test_document_of_every_decision_is_spread_over_the_tasks(spark, monkeypatch, like_a_cluster):
+    joins, zones = [], spark.range(1, 40_001).toDF("zone_id")
+
+    def recorded(*arguments, **options):
+        joins.append(lookup.lookup(*arguments, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", 1000)
+    monkeypatch.setattr(decisions, "lookup", recorded)
+    kind = "if(id > 0, 'Regierungsratsbeschluss', NULL) AS titel"
+    documents = spark.range(40_001).selectExpr("id AS t_id", "id AS offiziellenr", kind)
+    tables = {
+        "legal_document": conform(documents, "legal_document"),
+        "zone_document": zones.selectExpr("*", "explode(array(0, zone_id)) AS rechtsvorschrift"),
+    }
+    assert documents_by_decision(spark, tables).count() == 80_000
+    assert joins[-1].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20_000

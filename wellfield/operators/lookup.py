@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from wellfield.operators.frames import literal_rows
+from pyspark.sql.types import ArrayType
 
 # A key is split so that each of its parts has about this many rows.
 ROWS_PER_PART = 50_000
@@ -65,8 +65,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .selectExpr("_key_hash", parts)
         .orderBy(F.desc("_parts"))
     )
-    hot = heaviest.take(MAX_HOT_KEYS)
-    return literal_rows(rows.sparkSession, hot, heaviest.schema) if hot else None
+    if not (hot := [row.asDict() for row in heaviest.take(MAX_HOT_KEYS)]):
+        return None
+    listed = F.from_json(F.lit(json.dumps(hot)), ArrayType(heaviest.schema))
+    return rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def _key_hash(keys: Sequence[str]) -> str:
