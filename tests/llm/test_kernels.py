@@ -3,6 +3,7 @@
 import os
 import random
 import tracemalloc
+import zlib
 from itertools import pairwise, product
 
 import numpy as np
@@ -62,19 +63,16 @@ def test_induced_sorting(data, cap, memory):
 
 
 def test_induced_sorting_spills_to_stay_within_its_memory():
-    data, memory = prose(random.Random(1), 100_000).encode(), 4 << 20
-    peaks = []
+    data, memory = prose(random.Random(1), 40_000).encode(), 2 << 20
+    peaks, digests = [], []
     for budget in (memory, 1 << 30):
         tracemalloc.start()
-        count, last = 0, b"\xff"
-        for starts, _ in suffixes_of(data, 100, Workspace(budget)):
-            for start in starts[::50].tolist():
-                assert data[start : start + 60] <= last
-                last = data[start : start + 60]
-            count += len(starts)
+        digests.append([0, 0])
+        for run in suffixes_of(data, 100, Workspace(budget)):
+            digests[-1] = [zlib.crc32(part.tobytes(), crc) for part, crc in zip(run, digests[-1])]
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
-        assert count == len(data)
+    assert digests[0] == digests[1]
     assert peaks[0] < memory < peaks[1] / 4
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import IO
 
 import numpy as np
@@ -16,6 +16,8 @@ import numpy as np
 # Arrays can be read eight bytes at a time up to their last element.
 PADDING = 8
 
+_ARRAY_OVERHEAD = 160
+
 
 class Workspace:
     """Keeps what a task holds in memory at about ``memory`` bytes, however large its data is."""
@@ -62,42 +64,54 @@ class GrowingArray:
 class BucketQueue:
     """A priority queue of tuples, in order of arrival within each of a few priorities.
 
-    Tuples come and go in runs, one array per field. Runs beyond the budget wait in a file.
+    Tuples come and go in runs, one array per field. Whenever the runs in memory exceed the budget,
+    those of each priority are joined and moved to a file.
     """
 
     def __init__(self, space: Workspace, priorities: int):
         self._space, self._held, self._file = space, 0, None
-        self._buckets: list[deque] = [deque() for _ in range(priorities)]
+        self._recent: list[deque] = [deque() for _ in range(priorities)]
+        self._spilled: list[deque] = [deque() for _ in range(priorities)]
+        self._types: list[np.dtype] = []
 
     def push(self, priority: int, *fields: np.ndarray) -> None:
-        size = sum(field.nbytes for field in fields)
-        if self._held + size <= self._space.largest_array:
-            self._held += size
-            self._buckets[priority].append([field.copy() for field in fields])
-            return
-        self._file = self._file or self._space.file()
-        place = self._file.seek(0, os.SEEK_END)
-        self._file.writelines(field.tobytes() for field in fields)
-        self._buckets[priority].append((place, [(field.nbytes, field.dtype) for field in fields]))
+        self._recent[priority].append([field.copy() for field in fields])
+        self._held += _footprint(fields)
+        if self._held > self._space.largest_array:
+            self._types = [field.dtype for field in fields]
+            self._spill()
 
     def drain(self, priority: int) -> Iterator[list[np.ndarray]]:
         """Pop a priority in chunks until it is empty, including what is pushed meanwhile."""
-        bucket = self._buckets[priority]
-        while bucket:
-            popped, count = [], 0
-            while bucket and count < self._space.chunk:
-                popped.append(self._load(bucket.popleft()))
-                count += len(popped[-1][0])
-            yield [np.concatenate(field) for field in zip(*popped)]
+        return self._chunks(self._spilled[priority], self._recent[priority])
 
     def close(self) -> None:
         if self._file:
             self._file.close()
 
-    def _load(self, run: list | tuple) -> list[np.ndarray]:
-        if isinstance(run, list):
-            self._held -= sum(field.nbytes for field in run)
-            return run
-        place, fields = run
+    def _chunks(self, spilled: deque, recent: deque) -> Iterator[list[np.ndarray]]:
+        while spilled or recent:
+            popped, count = [], 0
+            while (spilled or recent) and count < self._space.chunk:
+                if spilled:
+                    popped.append(self._read(*spilled.popleft()))
+                else:
+                    popped.append(recent.popleft())
+                    self._held -= _footprint(popped[-1])
+                count += len(popped[-1][0])
+            yield [np.concatenate(field) for field in zip(*popped)]
+
+    def _spill(self) -> None:
+        self._file = self._file or self._space.file()
+        for spilled, recent in zip(self._spilled, self._recent):
+            for fields in self._chunks(deque(), recent):
+                spilled.append((self._file.seek(0, os.SEEK_END), len(fields[0])))
+                self._file.writelines(map(np.asarray, fields, self._types))
+
+    def _read(self, place: int, count: int) -> list[np.ndarray]:
         self._file.seek(place)
-        return [np.frombuffer(self._file.read(size), dtype) for size, dtype in fields]
+        return [np.frombuffer(self._file.read(count * kind.itemsize), kind) for kind in self._types]
+
+
+def _footprint(fields: Sequence[np.ndarray]) -> int:
+    return sum(field.nbytes + _ARRAY_OVERHEAD for field in fields)

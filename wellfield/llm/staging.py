@@ -76,6 +76,7 @@ def text_function(function: Callable[..., pa.Array], result: str) -> Callable[..
 
     def in_steps(*columns):
         parts = (function(*(column[step] for column in columns)) for step in steps(columns[0]))
-        return pa.chunked_array([part.cast(arrow_type) for part in parts]).combine_chunks()
+        whole = pa.chunked_array([part.cast(arrow_type) for part in parts], arrow_type)
+        return whole.combine_chunks()
 
     return F.arrow_udf(in_steps, spark_type)
