@@ -85,9 +85,9 @@ def _components(blocks: Blocks, banding: Banding) -> DataFrame:
     sketch = "row bigint, doc_id bigint, size bigint, digest binary, halves array<bigint>"
     sketches = staged(blocks.visit(partial(_sketch, banding), sketch))
     # All copies of a set are one node, so a group of copies costs no more than one document.
-    nodes = staged(sketches.where("size > 0").groupBy("digest").agg(F.min("row").alias("node")))
-    distinct = sketches.join(nodes.selectExpr("node AS row"), "row")
-    labels = _link_nodes(blocks, distinct.selectExpr("row AS node", "halves"), banding)
+    first = F.min("row").alias("node"), F.any_value("halves").alias("halves")
+    nodes = staged(sketches.where("size > 0").groupBy("digest").agg(*first))
+    labels = _link_nodes(blocks, nodes.select("node", "halves"), banding)
     rows = staged(
         lookup(sketches, nodes.join(labels, "node", "left"), "digest", "left").selectExpr(
             "row", "doc_id", "size", "coalesce(component, node, row) AS component"
@@ -122,7 +122,7 @@ def _link_nodes(blocks: Blocks, nodes: DataFrame, banding: Banding) -> DataFrame
     members = _labelled(collisions.where("members > 2"), labels)
     divided = members.groupBy("key").agg(F.expr("min(component) < max(component) AS divided"))
     unsettled = lookup(collisions, staged(divided.where("divided")), "key").select("node")
-    doubtful = _labelled(unsettled.distinct(), labels).join(sets, "node")
+    doubtful = _labelled(unsettled.distinct(), labels).join(sets.hint("merge"), "node")
     more, count = staged_with(_confirmed(_prefix_pairs(doubtful, banding), sets, banding))
     release(collisions, sets, pivots)
     return connected_components(links.union(more)) if count else labels
@@ -211,7 +211,8 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     both = pairs
     for side in "ab":
         named = (f"{name} AS {side}_{name}" for name in columns)
-        both = lookup(both, sets.selectExpr(f"node AS {side}", *named), side, keys_like=pairs)
+        table = sets.selectExpr(f"node AS {side}", *named)
+        both = lookup(both, table, side, keys_like=pairs, may_broadcast=False)
     return both
 
 
