@@ -69,6 +69,7 @@ def test_license_notices(spark, docs):
         "é, Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0": ["CC-BY-NC-4.0", "CC-BY-4.0"],
         "All rights reserved. " * 3: ["LicenseRef-All-Rights-Reserved"] * 3,
         "Released under the proprietary license": [],
+        "under the license " * 100_000: [],
         " ".join(rng.sample(mit.split(), 80)): [],
     }
     rows = [(2000 + key, text) for key, text in enumerate(cases)] + docs

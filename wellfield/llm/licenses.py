@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wellfield.llm.kernels.arrays import covered
 from wellfield.llm.kernels.words import TERM, split_terms
 from wellfield.llm.license_notices import NOTICES
 from wellfield.llm.staging import text_function
@@ -131,23 +132,37 @@ def _occurrences(
 ) -> Iterator[tuple[int, Pairs]]:
     """Align wherever ``needed`` of the template's words, at ``places``, lie close enough."""
     size = len(template)
-    lasts = places[needed - 1 :]
-    starts = places[: len(lasts)][lasts - places[: len(lasts)] < _STRETCH * size]
-    done = 0
-    rows = np.searchsorted(offsets, starts, "right") - 1
+    starts = _promising(ids, offsets, places, template, needed)
+    rows, done = np.searchsorted(offsets, starts, "right") - 1, 0
     for start, row in zip(starts.tolist(), rows.tolist()):
         if start < done:
             continue
         # The shorter region is for notices in a row, where the next one spoils all anchors.
         region = ids[start : min(start + _STRETCH * size, offsets[row + 1])].tolist()
-        if (Counter(region) & Counter(template)).total() < needed:
-            continue
         pairs = max(align(region[:size], template), align(region, template), key=len)
         if len(pairs) >= needed:
             done = start + pairs[-1][0] + 1
             yield row, [(start + i, j) for i, j in pairs]
 
 
+def _promising(
+    ids: np.ndarray, offsets: np.ndarray, places: np.ndarray, template: list, needed: int
+) -> np.ndarray:
+    """The places whose region has ``needed`` template words, each at most as often as there."""
+    span, lasts = _STRETCH * len(template), places[needed - 1 :]
+    dense = np.flatnonzero(lasts - places[: len(lasts)] < span)
+    places = places[covered(len(places), dense, dense + needed)]
+
+    # A word counts for the regions that hold it, unless they hold enough of its kind before it.
+    by_word = places[np.argsort(ids[places], kind="stable")]
+    words = ids[by_word]
+    earlier = np.arange(len(words)) - np.bincount(template)[words]
+    surplus = np.where(earlier >= np.searchsorted(words, words), by_word[earlier.clip(0)], -1)
+    text_starts = offsets[np.searchsorted(offsets, by_word, "right") - 1]
+    lowest = np.sort(np.maximum(np.maximum(surplus, by_word - span) + 1, text_starts))
+    return places[np.searchsorted(lowest, places, "right") - np.arange(len(places)) >= needed]
+
+
 def _best(matches: list[_Match], text: pa.Scalar) -> list[dict]:
     places = [word.span() for word in re.finditer(TERM, str(text.as_buffer(), "utf-8", "replace"))]
     taken, chosen = np.zeros(len(places), bool), []

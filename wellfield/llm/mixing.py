@@ -80,7 +80,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     return (
         mix.rows.join(takes, "row")
         .selectExpr("document", "size", "inline(takes)")
-        .withColumn("words", F.explode(F.array(F.when(F.expr("taken < size"), words))))
+        .withColumn("words", _once(F.when(F.expr("taken < size"), words)))
         .withColumn("text", F.expr(f"if(taken = size, document.text, {cut})"))
         .select(F.col("document").withField("text", F.col("text")).alias("document"))
         .select("document.*")
@@ -102,7 +102,7 @@ def mixed_blocks(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     order = f"xxhash64(source_index, epoch, block, {recipe.seed}), source_index, epoch, block"
     return (
         mix.rows.join(takes, "row")
-        .withColumn("words", F.explode(F.array(F.regexp_extract_all("text", F.lit(WORD), 0))))
+        .withColumn("words", _once(F.regexp_extract_all("text", F.lit(WORD), 0)))
         .selectExpr("doc_id", "source", f"inline({cut}) AS (take, words)")
         .select("doc_id", "source", "take.*", "words")
         .groupBy(*block, "source")
@@ -131,6 +131,11 @@ def permuted(index: str, size: str, *key: str) -> str:
     return f"aggregate(sequence(1, {_SHUFFLE_TURNS}), bigint({index}), (x, turn) -> {step})"
 
 
+def _once(value: Column) -> Column:
+    """``value`` through a generator, which the optimizer will not copy into a lambda."""
+    return F.explode(F.array(value))
+
+
 def _mix(docs: DataFrame, recipe: Recipe, *carried: Column) -> _Mix:
     if min(recipe.weights) <= 0:
         raise ValueError("weights must be positive")

@@ -35,8 +35,9 @@ _SEGMENTS = """part int, offset bigint, n_tokens bigint, doc_ids array<bigint>,
     lengths array<bigint>, block_starts array<int>, blocks binary"""
 _PARTS = "part int, first bigint"
 
-# Each Python worker remembers the ids of this many words, and asks for this many at a time.
+# Each Python worker remembers the ids of this many short words, and asks for a few at a time.
 _REMEMBERED_WORDS = 690_000
+_SHORT_WORD_BYTES = 32
 _WORDS_PER_CALL = 4096
 
 # A tokenizer is applied word by word only if that gives the same ids for this text.
@@ -153,8 +154,8 @@ class _Encoder:
         places = [place for place, ids in enumerate(coded) if ids is None]
         for place, ids in zip(places, self._ids([words[place] for place in places])):
             coded[place] = ids
-        room = _REMEMBERED_WORDS - len(self._known)
-        self._known.update((words[place], coded[place]) for place in islice(places, room))
+        short = ((words[k], coded[k]) for k in places if len(words[k]) <= _SHORT_WORD_BYTES)
+        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
         return pa.array(coded, pa.large_binary())
 
     def _ids(self, texts: list[bytes]) -> Iterator[bytes]:
