@@ -65,8 +65,9 @@ def _split(rows: DataFrame, width: int) -> tuple[DataFrame, int]:
         .withColumn("child", F.monotonically_increasing_id())
     )
     goes_on = f"child IS NOT NULL AND length(digit) = {width}"
+    # Digits that differ only near their ends compress too well to judge a broadcast by file size.
     split = staged_with(
-        lookup(keyed, shared, ["bucket", "digit"], "left").selectExpr(
+        lookup(keyed, shared, ["bucket", "digit"], "left", may_broadcast=False).selectExpr(
             "carried",
             "coalesce(keep_id, carried.doc_id) AS keep_id",
             "coalesce(group_size, 1) AS group_size",
