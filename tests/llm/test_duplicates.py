@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, assert_same, edited, frame, odd_documents, prose
 from wellfield.llm import repeated_bytes
-from wellfield.llm.exact_copies import exact_copies, normalised_text
+from wellfield.llm.exact_copies import drop_exact_copies, exact_copies, normalised_text
 from wellfield.llm.near_copies import Banding, drop_near_copies, near_copies
 from wellfield.llm.repeated_bytes import remove_repeated_bytes
 from wellfield.llm.repeated_words import remove_repeated_words
@@ -22,6 +22,13 @@ def test_exact_copies(spark, docs):
     assert_same(found, brute_force.exact_copies(rows))
 
 
+def test_one_whole_row_of_each_text_stays(spark):
+    texts = [(3, "a  b"), (3, "a  b"), (4, "a\nb"), (None, "a b"), (5, " a b"), (None, None)]
+    rows = [(*pair, None, "web") for pair in texts]
+    kept = drop_exact_copies(frame(spark, rows))
+    assert_same(kept, [(*rows[place], *CLASHING) for place in (0, 4, 5)])
+
+
 @pytest.mark.parametrize("window", [20, 3])
 def test_repeated_words(spark, docs, window):
     cleaned = remove_repeated_words(frame(spark, docs), window, block_bytes=6000)

@@ -63,7 +63,7 @@ def test_shards_are_full_blocks_of_mixed_sources(spark):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_round_trip(spark, docs, target, name):
     file = str(Path(os.environ["TOKENIZER_DIR"], name))
-    rows = [*docs, (2000, "It's <|endoftext|>x ́e ΟΔΟΣ İ 's")]
+    rows = [*docs, (2000, "It's <|endoftext|>x \u0301e ΟΔΟΣ İ 's")]
     write_token_files(frame(spark, rows), target, file, segment_bytes=5000)
     read = sorted(read_token_files(spark, target).collect(), key=lambda row: row.start)
 

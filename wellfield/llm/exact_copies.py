@@ -55,6 +55,14 @@ def exact_copies(docs: DataFrame, *extra: Column, first_digit: int = 64) -> Data
     )
 
 
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """Of each group of `exact_copies`, just one row with the smallest ``doc_id``, unchanged."""
+    kept = exact_copies(docs, F.struct("*").alias("document")).where("kept")
+    rivals = kept.where("group_size > 1").select("document", "document.text")
+    winners = rivals.withColumn("text", normalised_text()).dropDuplicates(["text"])
+    return kept.where("group_size = 1").select("document.*").union(winners.select("document.*"))
+
+
 def _split(rows: DataFrame, width: int) -> tuple[DataFrame, int]:
     """Split each bucket by a digit of ``width`` bytes. Settled rows are left without a bucket."""
     keyed = rows.withColumn("digit", F.substring("rest", 1, width))

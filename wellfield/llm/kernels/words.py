@@ -31,7 +31,6 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _TERM_BYTES = bytes(byte if re.match(TERM, chr(byte)) else 32 for byte in range(256)).lower()
 
-
 # Words up to this length are hashed eight bytes at a time, all at once; longer ones one by one.
 _SHORT_WORD = 48
 
