@@ -106,7 +106,7 @@ def as_transferred(column: str, value):
             for ring in value
         ]
     if isinstance(value, str):
-        return re.sub("[\0-\x08\x0b\x0c\x0e-\x1f￾￿]", "�", value)
+        return re.sub("[\0-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]", "\ufffd", value)
     return None if column == "geometrie" else value
 
 
