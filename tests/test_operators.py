@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import exact
 from tests.support.dataset import assert_rows, grouped
 from wellfield.model import BIGINT, struct
+from wellfield.operators import components, reachability
 from wellfield.operators import lookup as lookup_module
-from wellfield.operators import reachability
 from wellfield.operators.components import connected_components
 from wellfield.operators.frames import concurrently, literal_rows
 from wellfield.operators.lookup import lookup
@@ -76,7 +76,8 @@ def test_every_hot_key_is_salted_however_many_there_are(spark, monkeypatch):
     assert lookup_module.hot_keys(rows, ["key"]).where("_parts > 1").count() == 200
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
     rng = random.Random(1)
     edges = [*pairwise(range(600)), *((leaf, -1) for leaf in range(1000, 1500))]
     edges += [(rng.randrange(2000, 2600), rng.randrange(2000, 2600)) for _ in range(330)]

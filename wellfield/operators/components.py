@@ -9,24 +9,29 @@ from wellfield.functions.contraction import CONTRACTED, contract
 from wellfield.operators.lookup import lookup
 from wellfield.sources.scratch import checkpoint, checkpoint_with
 
+# A graph that has shrunk to this many edges is one task's share, and is not dealt out again.
+EDGES_PER_TASK = 250_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, count: int | None = None) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``component``: some node that it connects to.
 
     In each pass every task contracts its own edges to roots. A node that several tasks saw then
     joins their roots in the next, smaller graph. Roots are chosen by a fresh hash in every pass,
     so even a long chain shrinks by a constant factor, and a hub leaves one row per task.
+    ``count`` is the number of edges, if they are a checkpoint whose size is known.
     """
-    levels, unsettled = [], True
-    while unsettled:
-        ranked = edges.hint("rebalance", "a").selectExpr(
+    levels, unsettled = [], count
+    while unsettled or not levels:
+        few = unsettled is not None and unsettled <= EDGES_PER_TASK
+        ranked = (edges.coalesce(1) if few else edges.hint("rebalance", "a")).selectExpr(
             "a", "b", *(f"xxhash64({end}, {len(levels)}) AS {end}_rank" for end in "ab")
         )
         roots, unsettled = checkpoint_with(
             ranked.mapInArrow(contract, CONTRACTED)
             .groupBy("node")
             .agg(F.expr("sort_array(collect_set(struct(rank, root))).root AS roots")),
-            "bool_or(size(roots) > 1)",
+            "sum(size(roots) - 1)",
         )
         levels.append(roots.selectExpr("node", "roots[0] AS component"))
         edges = roots.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
