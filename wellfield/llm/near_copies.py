@@ -116,16 +116,16 @@ def _link_nodes(blocks: Blocks, nodes: DataFrame, banding: Banding) -> DataFrame
     pivots = staged(collisions.join(weights, "node").groupBy("key").agg(pivot))
     pairs = lookup(collisions, pivots, "key").selectExpr("node AS a", "b").where("a != b")
     measured = _with_both(staged(pairs.distinct()), sets, "size", "parity")
-    links = staged(_confirmed(measured.where(_may_link(banding)), sets, banding))
-    labels = staged(connected_components(links))
+    links, count = staged_with(_confirmed(measured.where(_may_link(banding)), sets, banding))
+    labels = staged(connected_components(links, count))
 
     members = _labelled(collisions.where("members > 2"), labels)
     divided = members.groupBy("key").agg(F.expr("min(component) < max(component) AS divided"))
     unsettled = lookup(collisions, staged(divided.where("divided")), "key").select("node")
     doubtful = _labelled(unsettled.distinct(), labels).join(sets.hint("merge"), "node")
-    more, count = staged_with(_confirmed(_prefix_pairs(doubtful, banding), sets, banding))
+    more, added = staged_with(_confirmed(_prefix_pairs(doubtful, banding), sets, banding))
     release(collisions, sets, pivots)
-    return connected_components(links.union(more)) if count else labels
+    return connected_components(links.union(more), count + added) if added else labels
 
 
 def _collisions(nodes: DataFrame, banding: Banding) -> DataFrame:
