@@ -75,6 +75,11 @@ def checkpoint_with(frame: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     return saved, observation.get["value"]
 
 
+def rests_on_checkpoints(frame: DataFrame) -> bool:
+    """Whether computing ``frame`` reads a checkpoint of this process."""
+    return any(_OWN_CHECKPOINTS in file for file in frame.inputFiles())
+
+
 def release(*frames: DataFrame | None) -> None:
     """Remove checkpoints that nothing will read again. Anything else is left alone."""
     for frame in frames:
