@@ -10,6 +10,10 @@ columns and further columns of any name are handed on, and an empty table stays
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,24 +25,50 @@ from wellfield.llm.near_copies import drop_near_copies
 from wellfield.llm.reports import encode_and_verify, held_out, read_table
 from wellfield.llm.staging import short_lived_shuffles
 from wellfield.session import build_session
-from wellfield.sources.scratch import new_folder, temporary_checkpoints
+from wellfield.sources.scratch import new_folder, rests_on_checkpoints, temporary_checkpoints
 
+# Per session, what frees the intermediate tables that the results of earlier stages rest on.
+_leftovers: dict[SparkSession, ExitStack] = {}
 
+
+def _stage(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Keep a stage's intermediate tables only until a later stage starts from a written result.
+
+    Some are as large as the corpus, and would otherwise add up over the stages.
+    """
+
+    @wraps(function)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str, **options) -> DataFrame:
+        leftovers = _leftovers.setdefault(spark, ExitStack())
+        if not rests_on_checkpoints(docs):
+            leftovers.close()
+        context, tables = copy_context(), ExitStack()
+        context.run(tables.enter_context, temporary_checkpoints(spark))
+        leftovers.callback(context.run, tables.close)
+        return context.run(function, spark, docs, sf_dir, **options)
+
+    return stage
+
+
+@_stage
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters or a clear language; all of them, if none has a label."""
     return keep_identified(docs, train_language_model(docs.where(~held_out())))
 
 
+@_stage
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
     return drop_near_copies(docs)
 
 
+@_stage
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with a twentieth or more of their words in benchmark phrases."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_stage
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, cut or leave out documents so that each source has its target share of the words."""
     mixed = mixed_documents(docs)
@@ -47,6 +77,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@_stage
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
 ) -> DataFrame:

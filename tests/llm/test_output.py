@@ -5,6 +5,7 @@ import random
 from array import array
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, docs, tmp_path, target)
     assert Counter(row.doc_id for row in tokens) == Counter(row.doc_id for row in mixed)
 
 
+def test_a_stage_frees_earlier_tables_only_after_a_written_result(spark, tmp_path, target):
+    frame(spark, []).withColumn("item_id", F.lit(1)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = corpus_pipeline.mix_sources(spark, frame(spark, [(1, "a b", "en", "web")]), "")
+    files = [Path(urlparse(file).path) for file in mixed.inputFiles()]
+    corpus_pipeline.decontaminate(spark, mixed, str(tmp_path)).write.parquet(target)
+    assert files and all(file.exists() for file in files)
+    written = spark.read.parquet(target)
+    assert corpus_pipeline.decontaminate(spark, written, str(tmp_path)).count() == 2
+    assert not any(file.exists() for file in files)
+
+
 def test_empty_corpus_passes_the_pipeline(spark, tmp_path):
     frame(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, []).withColumn("item_id", F.lit(1)).write.parquet(f"{tmp_path}/benchmark.parquet")
