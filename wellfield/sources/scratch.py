@@ -96,8 +96,10 @@ def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        _scope.reset(outer)
-        Folder(spark, shared_folder(spark)).remove(name)
+        # A block that was never left is closed when Python ends, outside its own context.
+        if _scope.get() == name:
+            _scope.reset(outer)
+            Folder(spark, shared_folder(spark)).remove(name)
 
 
 def discard_checkpoints(spark: SparkSession) -> None:
