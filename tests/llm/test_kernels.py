@@ -17,9 +17,9 @@ from wellfield.llm.kernels import pfor
 from wellfield.llm.kernels.fm_index import FMIndex
 from wellfield.llm.kernels.induced_sort import sorted_suffixes
 from wellfield.llm.kernels.shingles import Sets, shingle_sets
+from wellfield.llm.kernels.viterbi import viterbi
 from wellfield.llm.kernels.words import Words, split_terms, split_words, steps
 from wellfield.llm.kernels.workspace import Workspace
-from wellfield.llm.language import viterbi
 from wellfield.llm.near_copies import Banding
 
 generated = settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -125,6 +125,22 @@ def test_viterbi_finds_the_best_labelling(lengths, seed):
         assert total(labels[start:end]) == max(map(total, product(range(3), repeat=end - start)))
 
 
+@generated
+@given(st.lists(st.integers(0, 200), min_size=1, max_size=3), st.integers(1, 9), st.integers(0, 99))
+def test_cutting_long_texts_costs_their_labelling_nothing(lengths, piece, seed):
+    rng, offsets, penalty = np.random.default_rng(seed), np.cumsum([0, *lengths]), seed % 8
+    places = np.arange(offsets[-1])
+    scores = rng.integers(-6, 1, (len(places), 3)).astype(np.float32)
+    scores[places, places // 17 % 3] += 3
+    labels = viterbi(scores, Words(places, offsets, None), penalty, piece)
+    for text in (places[start:end] for start, end in pairwise(offsets)):
+        best = np.zeros(3)
+        for row in scores[text]:
+            best = np.maximum(best, best.max() - penalty) + row
+        switches = np.count_nonzero(np.diff(labels[text]))
+        assert scores[text, labels[text]].sum() - penalty * switches == best.max()
+
+
 def test_tensored_keys_collide_as_often_as_predicted():
     pairs, banding = 4000, Banding(tensors=1)
     values = np.random.default_rng(1).integers(0, 2**64, (pairs, 40), np.uint64)

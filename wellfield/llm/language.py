@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellfield.llm.kernels.arrays import heads, lists_of, offsets_of, owners
+from wellfield.llm.kernels.viterbi import viterbi
 from wellfield.llm.kernels.words import Words, split_words, steps
 from wellfield.llm.staging import text_function
 
@@ -119,37 +120,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return docs.where(F.nullif(language_of("text", model)["score"], F.lit(0.0)) >= min_score)
 
 
-def viterbi(scores: np.ndarray, words: Words, penalty: float) -> np.ndarray:
-    """The best label of each word, given a row of scores per vocabulary entry.
-
-    All texts advance together, one word per step, the longest first.
-    """
-    lengths = np.diff(words.offsets)
-    starts = words.offsets[np.argsort(-lengths, kind="stable")]
-    running = (len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()
-    # The words in the order of the steps, so that each step reads and writes one slice.
-    bounds = offsets_of(np.array(running, np.int64))
-    step = owners(bounds)
-    places = starts[np.arange(bounds[-1]) - bounds[step]] + step
-    ids, bounds = words.ids[places], bounds.tolist()
-
-    best, texts = np.zeros((len(starts), scores.shape[1]), np.float32), np.arange(len(starts))
-    leader, switched = np.empty(len(ids), np.intp), np.empty((len(ids), scores.shape[1]), bool)
-    for first, count in zip(bounds, running):
-        now, behind = slice(first, first + count), best[:count]
-        behind -= behind[texts[:count], behind.argmax(axis=1, out=leader[now])][:, None]
-        np.less(behind, -penalty, out=switched[now])
-        np.maximum(behind, -penalty, out=behind)
-        behind += scores.take(ids[now], axis=0)
-
-    state, labels = best.argmax(axis=1), np.empty(len(ids), np.intp)
-    for first, count in zip(bounds[-2::-1], running[::-1]):
-        now, current = slice(first, first + count), state[:count]
-        labels[places[now]] = current
-        np.copyto(current, leader[now], where=switched[now][texts[:count], current])
-    return labels
-
-
 class _Spelling(NamedTuple):
     """Of each vocabulary entry: its letters, its script, and where its features start."""
 
