@@ -80,6 +80,17 @@ def test_license_notices(spark, docs):
     assert text[notice.start : notice.end] == reworded[:-1] and 0.9 < notice.coverage < 1
 
 
+def test_no_license_passes_for_a_similar_one(spark):
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    cases = {wording: name for name, wordings in NOTICES.items() for wording in wordings} | {
+        commons.format("Attribution-NoDerivatives"): "CC-BY-ND-4.0",
+        commons.format("Attribution-NonCommercial-ShareAlike"): "CC-BY-NC-SA-4.0",
+        NOTICES["GPL-3.0"][-1].replace("GNU", "GNU Affero"): "AGPL-3.0",
+    }
+    found = frame(spark, list(enumerate(cases))).select("text", licenses_in("text").license)
+    assert_same(found, [(text, [name]) for text, name in cases.items()])
+
+
 @pytest.fixture(scope="module")
 def model(spark, docs):
     return train_language_model(frame(spark, docs), per_language=25)

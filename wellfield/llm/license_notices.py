@@ -1,7 +1,23 @@
 """The notices that a license scan looks for by default."""
 
+# The six Creative Commons licenses. One left out would pass for a more permissive neighbour.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 # By SPDX identifier: short statements, and the wording that each license asks its users to add.
 NOTICES = {
+    "AGPL-3.0": (
+        "Licensed under the GNU Affero General Public License, version 3",
+        """This program is free software: you can redistribute it and/or modify it under the terms
+        of the GNU Affero General Public License as published by the Free Software Foundation,
+        either version 3 of the License, or (at your option) any later version.""",
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
@@ -31,20 +47,13 @@ NOTICES = {
         its contributors may be used to endorse or promote products derived from this software
         without specific prior written permission.""",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0
-        International License""",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0",
-        """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International
-        License""",
-    ),
+    **{
+        f"CC-{code}-4.0": (
+            f"Licensed under CC {code} 4.0",
+            f"This work is licensed under a Creative Commons {terms} 4.0 International License",
+        )
+        for code, terms in _CREATIVE_COMMONS.items()
+    },
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
     "GPL-2.0": (
         "Licensed under the GNU General Public License, version 2",
@@ -58,6 +67,18 @@ NOTICES = {
         of the GNU General Public License as published by the Free Software Foundation, either
         version 3 of the License, or (at your option) any later version.""",
     ),
+    "ISC": (
+        "Licensed under the ISC License",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is hereby granted, provided that the above copyright notice and this permission
+        notice appear in all copies.""",
+    ),
+    "LGPL-2.1": (
+        "Licensed under the GNU Lesser General Public License, version 2.1",
+        """This library is free software; you can redistribute it and/or modify it under the terms
+        of the GNU Lesser General Public License as published by the Free Software Foundation;
+        either version 2.1 of the License, or (at your option) any later version.""",
+    ),
     "LGPL-3.0": (
         "Licensed under the GNU Lesser General Public License, version 3",
         """This library is free software: you can redistribute it and/or modify it under the terms
