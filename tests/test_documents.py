@@ -11,7 +11,7 @@ from tests.support import exact, expected
 from tests.support.dataset import Dataset, assert_rows
 from wellfield.model import conform
 from wellfield.operators import lookup
-from wellfield.plans.documents import decisions
+from wellfield.plans.documents import decisions, hints
 from wellfield.plans.documents.decisions import documents_by_decision, zone_dossiers
 from wellfield.plans.documents.statistics import approx_link_cardinalities
 from wellfield.sources.store import Store
@@ -85,3 +85,33 @@ def test_document_of_every_decision_is_spread_over_the_tasks(spark, monkeypatch,
     }
     assert documents_by_decision(spark, tables).count() == 80_000
     assert joins[-1].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20_000
+
+
+def test_impact_along_a_chain_needs_no_closure_of_it(spark, tmp_path, monkeypatch):
+    closure, sizes = hints.transitive_closure, []
+
+    def measured(edges):
+        paths = closure(edges)
+        sizes.append(paths.count())
+        return paths
+
+    monkeypatch.setattr(hints, "transitive_closure", measured)
+    monkeypatch.setattr(hints, "NODES_PER_PART", 7)
+    # A chain that forks at 40, joins again at 43 and goes on.
+    edges = [(key, key + 1) for key in range(60) if key != 41] + [(40, 42), (41, 43)]
+    links = [(3, 1), (20, 1), (20, 2), (41, 3), (42, 4), (50, 4), (55, 5)]
+    tables = {
+        "legal_document": [{"t_id": key} for key in range(61)],
+        "protection_zone": [{"t_id": key} for key in range(1, 6)],
+        "document_hint": [
+            {"t_id": key, "ursprung": a, "hinweis": b} for key, (a, b) in enumerate(edges)
+        ],
+        "zone_document": [
+            {"t_id": key, "rechtsvorschrift": document, "zone_id": zone}
+            for key, (document, zone) in enumerate(links)
+        ],
+    }
+    zones = [0] * 3 + [1] * 17 + [2] * 21 + [3] * 2 + [4] * 12 + [5] * 6
+    rows = [(key, sum(link[0] == key for link in links), n, 0) for key, n in enumerate(zones)]
+    assert_rows(hints.document_impact(spark, Dataset.write(tmp_path, tables).folder), rows)
+    assert sizes == [5]

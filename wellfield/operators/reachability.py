@@ -77,6 +77,17 @@ def chain_ends(edges: DataFrame) -> DataFrame:
     return jumps
 
 
+def strands(edges: DataFrame) -> DataFrame:
+    """For each ``node`` in an unbranched chain, its last node as ``strand`` and the ``hops`` to it.
+
+    Last nodes are not listed. The edges must be distinct and must not form a cycle.
+    """
+    leaving = edges.groupBy("origin").agg(F.expr("count(*) AS n"), F.expr("max(target) AS target"))
+    arriving = edges.groupBy("target").count()
+    inner = leaving.where("n = 1").join(arriving.where("count = 1"), "target")
+    return chain_ends(inner).selectExpr("origin AS node", "target AS strand", "hops")
+
+
 def cycles(edges: DataFrame) -> DataFrame:
     """Each ``node`` that leads back to itself, with the same ``cycle`` as all nodes on the way.
 

@@ -6,11 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfield.operators.lookup import lookup
-from wellfield.operators.reachability import cycles, transitive_closure
+from wellfield.operators.reachability import cycles, strands, transitive_closure
 from wellfield.plans.links import OBJECT, documents, links, objects
 from wellfield.sources.scratch import checkpoint
 from wellfield.sources.tables import Source, Tables, open_tables
 
+_COUNTS = ("zones", "sites")
+
+# As hops to the end of a strand: before its first node, however long it is.
+_FROM_THE_START = 2**31 - 1
+
+# One task adds up the counts of at most this many nodes of a strand.
+NODES_PER_PART = 65_536
+
 
 def hint_edges(tables: Tables) -> DataFrame:
     """The hints whose documents both exist, as edges from ``origin`` to ``target``."""
@@ -55,8 +63,9 @@ def hint_cycles(spark: SparkSession, source: Source) -> DataFrame:
 def document_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Count the zones and sites that depend on each document, by a link or a chain of hints.
 
-    All documents of a cycle have the same dependants, so a cycle is followed as one node. Objects
-    that are linked to the same nodes are followed as one class.
+    All documents of a cycle have the same dependants, so a cycle is followed as one node. Along an
+    unbranched chain the dependants only add up, so it is followed as one strand. Objects that are
+    linked to the same nodes are followed as one class.
     """
     tables = open_tables(spark, source)
     edges = checkpoint(hint_edges(tables))
@@ -66,14 +75,18 @@ def document_impact(spark: SparkSession, source: Source) -> DataFrame:
         .join(cycles(edges), "node", "left")
         .selectExpr("node AS document_id", "coalesce(cycle, node) AS node")
     )
-    contracted = edges
-    for end in edges.columns:
-        contracted = lookup(contracted, nodes.toDF(end, "node"), end, keys_like=edges)
-        contracted = contracted.withColumn(end, F.col("node")).drop("node")
+    acyclic = checkpoint(_between(edges, nodes))
+    places = checkpoint(
+        nodes.select("node")
+        .distinct()
+        .join(strands(acyclic), "node", "left")
+        .selectExpr("node", "coalesce(strand, node) AS strand", "coalesce(hops, 0) AS hops")
+    )
 
     direct = checkpoint(links(tables).dropna().distinct().join(objects(tables), OBJECT))
     linked = direct.groupBy("document_id").agg(*_object_counts("linked_"))
-    reached = _dependants(lookup(direct, nodes, "document_id"), contracted)
+    arrivals = _arrivals(lookup(direct, nodes, "document_id"), acyclic, places)
+    reached = checkpoint(_added_up(arrivals, places))
     return (
         documents(tables)
         .join(linked, "document_id", "left")
@@ -81,7 +94,7 @@ def document_impact(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr(
             "document_id",
             "coalesce(linked_zones + linked_sites, 0) AS direct_objects",
-            *(f"coalesce({name}, linked_{name}, 0) AS {name}" for name in ("zones", "sites")),
+            *(f"coalesce({name}, linked_{name}, 0) AS {name}" for name in _COUNTS),
         )
     )
 
@@ -91,8 +104,17 @@ def _object_counts(prefix: str = "") -> list[Column]:
     return [F.expr(f"count_if(layer = 'protection_{kind}') AS {prefix}{kind}s") for kind in kinds]
 
 
-def _dependants(entries: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per ``node`` of an acyclic graph, the zones and sites that enter there or further up."""
+def _between(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct edges between different groups, given pairs of a member and its group."""
+    moved = edges
+    for end in edges.columns:
+        moved = lookup(moved, groups.toDF(end, "group"), end, keys_like=edges)
+        moved = moved.withColumn(end, F.col("group")).drop("group")
+    return moved.where("origin != target").distinct()
+
+
+def _arrivals(entries: DataFrame, edges: DataFrame, places: DataFrame) -> DataFrame:
+    """Per ``strand`` and ``hops`` to its end, the zones and sites that first reach it there."""
     classes = checkpoint(
         entries.groupBy(OBJECT)
         .agg(F.expr("sort_array(collect_set(node)) AS nodes"))
@@ -101,11 +123,33 @@ def _dependants(entries: DataFrame, edges: DataFrame) -> DataFrame:
         .withColumn("class", F.monotonically_increasing_id())
         .selectExpr("class", "zones", "sites", "explode(nodes) AS node")
     )
-    paths = transitive_closure(edges).selectExpr("origin AS node", "target")
-    further = lookup(classes, paths, "node").withColumn("node", F.col("target")).drop("target")
+    entered = lookup(classes, places, "node").drop("node")
+    paths = transitive_closure(_between(edges, places.select("node", "strand")))
+    further = lookup(entered, paths.selectExpr("origin AS strand", "target"), "strand").selectExpr(
+        "class", *_COUNTS, "target AS strand", f"{_FROM_THE_START} AS hops"
+    )
     return checkpoint(
-        classes.unionByName(further)
-        .distinct()
-        .groupBy("node")
-        .agg(F.sum("zones").alias("zones"), F.sum("sites").alias("sites"))
+        entered.unionByName(further)
+        .groupBy("class", *_COUNTS, "strand")
+        .agg(F.max("hops").alias("hops"))
+        .groupBy("strand", "hops")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    )
+
+
+def _added_up(arrivals: DataFrame, places: DataFrame) -> DataFrame:
+    """Per ``node``, the arrivals there and further up its strand; null without any."""
+    rows = places.unionByName(arrivals, allowMissingColumns=True)
+    rows = rows.withColumn("part", F.expr(f"hops DIV {NODES_PER_PART}"))
+    earlier = "PARTITION BY strand ORDER BY -part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = rows.groupBy("strand", "part").agg(
+        F.lit(_FROM_THE_START).alias("hops"),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+    )
+    carried = carried.withColumns({n: F.expr(f"sum({n}) OVER ({earlier})") for n in _COUNTS})
+    along = "PARTITION BY strand, part ORDER BY hops DESC"
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .selectExpr("node", *(f"sum({name}) OVER ({along}) AS {name}" for name in _COUNTS))
+        .where("node IS NOT NULL")
     )
