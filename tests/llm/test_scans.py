@@ -91,6 +91,25 @@ def test_no_license_passes_for_a_similar_one(spark):
     assert_same(found, [(text, [name]) for text, name in cases.items()])
 
 
+def test_notices_are_whole_behind_any_amount_of_english(spark):
+    story = """A small group of friends met every week near old harbour walls, talking about boats,
+    weather and the price of fish. This is not to say that any of them would work for free, or that
+    you may use their notes without asking. It was only under pressure from the town that they
+    published a list of all conditions in which it is safe to sail.""".split() * 4
+    leads = [" ".join(story[:count]) for count in range(201)]
+    leads += [stray + " other" * count for stray in ("a", "the") for count in range(40)]
+    cases = [
+        (f"{lead} {wording}", (name, 1.0, len(lead) + 1, len(lead) + 1 + len(wording.rstrip("."))))
+        for name, wordings in NOTICES.items()
+        for wording in wordings
+        for lead in leads
+    ]
+    rows = frame(spark, [(key, text) for key, (text, _) in enumerate(cases)])
+    found = dict(rows.select("doc_id", licenses_in("text")).collect())
+    wrong = sum(found[key] != [notice] for key, (_, notice) in enumerate(cases))
+    assert not wrong, f"{wrong} of {len(cases)} notices"
+
+
 @pytest.fixture(scope="module")
 def model(spark, docs):
     return train_language_model(frame(spark, docs), per_language=25)

@@ -32,7 +32,7 @@ Pairs = list[tuple[int, int]]
 
 
 class _Match(NamedTuple):
-    """Ordered so that the better of two rivals for a place is the greater."""
+    """A template's alignment with the words ``first`` to ``last`` of a text."""
 
     merit: int
     coverage: float
@@ -49,8 +49,8 @@ def licenses_in(
     A notice has its ``license``, the share of its template's words that it has in order as
     ``coverage``, and a ``start`` and exclusive ``end`` in code points. Words are runs of letters
     and digits, so case, punctuation, comment marks and line breaks do not matter. Templates of up
-    to ten words must be there in full. Where notices overlap, the one with the most aligned words,
-    less its missing ones, stays. Null and empty texts have none.
+    to ten words must be there in full. Where notices overlap, those stay that together have the
+    most aligned words, less their missing ones. Null and empty texts have none.
     """
     names = [name for name, wordings in notices.items() for _ in wordings]
     words = split_terms(pa.array([w for wordings in notices.values() for w in wordings], "string"))
@@ -114,7 +114,7 @@ def _scan(
     words = split_terms(texts)
     ids = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.ids]
     known = np.flatnonzero(ids >= 0)
-    known_ids, found = ids[known], defaultdict(list)
+    known_ids, found = ids[known], defaultdict(set)
     for name, template in templates:
         size = len(template)
         needed = max(math.ceil(min_coverage * size - 1e-9), min(size, _FEWEST_WORDS))
@@ -122,7 +122,7 @@ def _scan(
         places = known[used[known_ids]]
         for row, pairs in _occurrences(ids, words.offsets, places, template, needed):
             first, last = (pair[0] - words.offsets[row] for pair in (pairs[0], pairs[-1]))
-            found[row].append(_Match(2 * len(pairs) - size, len(pairs) / size, name, first, last))
+            found[row].add(_Match(2 * len(pairs) - size, len(pairs) / size, name, first, last))
     notices = [_best(found[row], texts[row]) if row in found else [] for row in range(len(texts))]
     return pa.array(notices)
 
@@ -130,18 +130,19 @@ def _scan(
 def _occurrences(
     ids: np.ndarray, offsets: np.ndarray, places: np.ndarray, template: list, needed: int
 ) -> Iterator[tuple[int, Pairs]]:
-    """Align wherever ``needed`` of the template's words, at ``places``, lie close enough."""
+    """Align wherever ``needed`` of the template's words, at ``places``, lie close enough.
+
+    Overlapping regions are all aligned: one that starts at a stray word before a notice may end
+    inside it, and so hold only its beginning.
+    """
     size = len(template)
     starts = _promising(ids, offsets, places, template, needed)
-    rows, done = np.searchsorted(offsets, starts, "right") - 1, 0
+    rows = np.searchsorted(offsets, starts, "right") - 1
     for start, row in zip(starts.tolist(), rows.tolist()):
-        if start < done:
-            continue
         # The shorter region is for notices in a row, where the next one spoils all anchors.
         region = ids[start : min(start + _STRETCH * size, offsets[row + 1])].tolist()
         pairs = max(align(region[:size], template), align(region, template), key=len)
         if len(pairs) >= needed:
-            done = start + pairs[-1][0] + 1
             yield row, [(start + i, j) for i, j in pairs]
 
 
@@ -163,12 +164,22 @@ def _promising(
     return places[np.searchsorted(lowest, places, "right") - np.arange(len(places)) >= needed]
 
 
-def _best(matches: list[_Match], text: pa.Scalar) -> list[dict]:
+def _best(matches: set[_Match], text: pa.Scalar) -> list[dict]:
+    """The disjoint matches of most merit in all, so that none grows by a neighbour's words."""
+    ordered = sorted(matches, key=lambda match: (match.last, match))
+    lasts = [match.last for match in ordered]
+    # The best choice among the first so many matches. Ties go to coverage, then to short spans.
+    choices: list[tuple] = [((0, 0.0, 0), None)]
+    for match in ordered:
+        (merit, coverage, brevity), link = choices[bisect_left(lasts, match.first)]
+        merit, coverage = merit + max(match.merit, 0), coverage + match.coverage
+        score = merit, coverage, brevity + match.first - match.last
+        choices.append((score, (match, link)) if score >= choices[-1][0] else choices[-1])
+
     places = [word.span() for word in re.finditer(TERM, str(text.as_buffer(), "utf-8", "replace"))]
-    taken, chosen = np.zeros(len(places), bool), []
-    for _, coverage, name, first, last in sorted(matches, reverse=True):
-        if not taken[first : last + 1].any():
-            taken[first : last + 1] = True
-            span = {"start": places[first][0], "end": places[last][1]}
-            chosen.append({"license": name, "coverage": coverage, **span})
-    return sorted(chosen, key=lambda notice: notice["start"])
+    chosen, link = [], choices[-1][1]
+    while link:
+        match, link = link
+        span = {"start": places[match.first][0], "end": places[match.last][1]}
+        chosen.append({"license": match.license, "coverage": match.coverage, **span})
+    return chosen[::-1]
