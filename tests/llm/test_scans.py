@@ -80,6 +80,27 @@ def test_license_notices(spark, docs):
     assert text[notice.start : notice.end] == reworded[:-1] and 0.9 < notice.coverage < 1
 
 
+def test_short_statements_may_vary_except_in_name_and_version(spark):
+    apache = "Released under the Apache License, Version 2.0"
+    cases = {
+        apache: [("Apache-2.0", 7 / 8)],
+        "Licensed under the Apache License 2.0": [("Apache-2.0", 7 / 8)],
+        "Distributed under the MIT License": [("MIT", 4 / 5)],
+        "Licensed under the MIT Licence": [("MIT", 4 / 5)],
+        "Released under CC BY-NC 4.0": [("CC-BY-NC-4.0", 6 / 7)],
+        "Released under the GNU Lesser General Public License 2.1": [("LGPL-2.1", 9 / 11)],
+        "CC0 1.0 Public Domain Dedication": [("CC0-1.0", 6 / 7)],
+        f"Licensed under the MIT License. {apache}": [("MIT", 1), ("Apache-2.0", 7 / 8)],
+        "Licensed under the Apache License, Version 1.0": [],
+        "Licensed under the BSD 4-Clause License": [],
+        "Licensed under CC BY 3.0": [],
+        "Released under the GNU Lesser General Public License, version 2": [],
+        "Released under the MIT Press imprint": [],
+    }
+    found = dict(frame(spark, list(enumerate(cases))).select("text", licenses_in("text")).collect())
+    assert {text: [notice[:2] for notice in found[text]] for text in cases} == cases
+
+
 def test_no_license_passes_for_a_similar_one(spark):
     commons = "This work is licensed under a Creative Commons {} 4.0 International License."
     cases = {wording: name for name, wordings in NOTICES.items() for wording in wordings} | {

@@ -23,14 +23,28 @@ from wellfield.llm.staging import text_function
 # A notice may take up this many times as many words as its template.
 _STRETCH = 2
 
-# Every word of a short statement matters: a match needs this many words, or all of its template.
+# A match needs this many words, or else the whole name and version of its license.
 _FEWEST_WORDS = 10
 
+# The words of short statements that do not say which license is meant.
+_PHRASING = frozenset(
+    """a an and dedication distributed domain into is licensed of released software terms the this
+    under universal v version work""".split()
+)
+
 _MATCHES = "array<struct<license: string, coverage: double, start: int, end: int>>"
 
 Pairs = list[tuple[int, int]]
 
 
+class _Template(NamedTuple):
+    """A wording as word numbers, and the places of the words that identify its license."""
+
+    license: str
+    words: list[int]
+    naming: set[int]
+
+
 class _Match(NamedTuple):
     """A template's alignment with the words ``first`` to ``last`` of a text."""
 
@@ -48,14 +62,19 @@ def licenses_in(
 
     A notice has its ``license``, the share of its template's words that it has in order as
     ``coverage``, and a ``start`` and exclusive ``end`` in code points. Words are runs of letters
-    and digits, so case, punctuation, comment marks and line breaks do not matter. Templates of up
-    to ten words must be there in full. Where notices overlap, those stay that together have the
-    most aligned words, less their missing ones. Null and empty texts have none.
+    and digits, so case, punctuation, comment marks and line breaks do not matter. A notice needs
+    ``min_coverage`` and, if under ten words are aligned, the whole name and version of its license.
+    Where notices overlap, those stay that together have the most aligned words, less their missing
+    ones. Null and empty texts have none.
     """
     names = [name for name, wordings in notices.items() for _ in wordings]
     words = split_terms(pa.array([w for wordings in notices.values() for w in wordings], "string"))
     templates = [ids.tolist() for ids in np.split(words.ids, words.offsets[1:-1])]
-    named = [(name, template) for name, template in zip(names, templates) if template]
+    named = [
+        _Template(name, template, _naming(words.vocabulary.take(template).to_pylist()))
+        for name, template in zip(names, templates)
+        if template
+    ]
     function = text_function(lambda t: _scan(t, words.vocabulary, named, min_coverage), _MATCHES)
     return function(F.col(text).cast("string"))
 
@@ -108,19 +127,33 @@ def _longest_increasing(anchors: Pairs) -> Pairs:
     return chain[::-1]
 
 
+def _naming(words: list[str]) -> set[int]:
+    # Without "licensed", only the word "license" tells the MIT License from the MIT Press.
+    phrasing = _PHRASING | {"license"} if "licensed" in words else _PHRASING
+    return {place for place, word in enumerate(words) if word not in phrasing}
+
+
+def _has_name(pairs: Pairs, naming: set[int]) -> bool:
+    """Whether all naming words are aligned, with nothing like "Lesser" put between two of them."""
+    at = {j: i for i, j in pairs if j in naming}
+    return len(at) == len(naming) and all(at.get(j + 1, i + 1) == i + 1 for j, i in at.items())
+
+
 def _scan(
-    texts: pa.Array, vocabulary: pa.Array, templates: list[tuple[str, list]], min_coverage: float
+    texts: pa.Array, vocabulary: pa.Array, templates: list[_Template], min_coverage: float
 ) -> pa.Array:
     words = split_terms(texts)
     ids = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.ids]
     known = np.flatnonzero(ids >= 0)
     known_ids, found = ids[known], defaultdict(set)
-    for name, template in templates:
+    for name, template, naming in templates:
         size = len(template)
-        needed = max(math.ceil(min_coverage * size - 1e-9), min(size, _FEWEST_WORDS))
+        needed = max(math.ceil(min_coverage * size - 1e-9), 1)
         used = np.bincount(template, minlength=len(vocabulary)) > 0
         places = known[used[known_ids]]
         for row, pairs in _occurrences(ids, words.offsets, places, template, needed):
+            if len(pairs) < min(size, _FEWEST_WORDS) and not _has_name(pairs, naming):
+                continue
             first, last = (pair[0] - words.offsets[row] for pair in (pairs[0], pairs[-1]))
             found[row].add(_Match(2 * len(pairs) - size, len(pairs) / size, name, first, last))
     notices = [_best(found[row], texts[row]) if row in found else [] for row in range(len(texts))]
