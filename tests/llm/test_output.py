@@ -61,6 +61,23 @@ def test_shards_are_full_blocks_of_mixed_sources(spark):
     assert len({block.source for block in first}) >= 3
 
 
+def test_report_counts_the_words_in_the_packed_blocks(spark, capsys):
+    rows = [(n, f"{n}\n " * (7 * n), "en", "abc"[n % 3]) for n in range(20)]
+    rows += [rows[5], (5, "5 5", "en", "c"), (None, "None " * 40, "en", None)]
+    packed, taken = Counter(), Counter()
+    for block in mixing.mixed_blocks(frame(spark, rows), RECIPE).collect():
+        owners = [key for key, count in zip(block.doc_ids, block.word_counts) for _ in range(count)]
+        assert block.words == list(map(str, owners))
+        packed.update(owners)
+    report = mixing.mix_report(frame(spark, rows), RECIPE)
+    for row in report.collect():
+        taken[row.doc_id] += row.taken
+    assert taken == packed
+    report.explain()
+    plan = capsys.readouterr().out
+    assert "dense_rank" in plan and "split(" in plan
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_round_trip(spark, docs, target, name):
     file = str(Path(os.environ["TOKENIZER_DIR"], name))

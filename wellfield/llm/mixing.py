@@ -49,13 +49,18 @@ class _Mix(NamedTuple):
 def mix_report(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``.
 
-    Sizes count words; a null text has none. ``taken`` counts the document's words in the mix,
-    repeats included. Over a source it adds up to the source's ``target``, rounded. Null is a source
-    like any other, and a repeated row is a further document. The result depends on the rows and
-    the recipe alone, not on their order or partitioning.
+    Sizes count words; a null text has none. ``taken`` counts the document's words in the blocks of
+    `mixed_blocks`, repeats included. Over a source it adds up to the source's ``target``, rounded.
+    Null is a source like any other, and a repeated row is a further document. The result depends on
+    the rows and the recipe alone, not on their order or partitioning.
     """
     mix = _mix(docs, recipe)
-    taken = mix.pieces.groupBy("row").agg(F.sum("length").alias("taken"))
+    taken = (
+        _packed(docs, mix, recipe)
+        .selectExpr("inline(arrays_zip(rows, word_counts)) AS (row, words)")
+        .groupBy("row")
+        .agg(F.sum("words").alias("taken"))
+    )
     return mix.placed.join(taken, "row", "left").selectExpr(
         "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
     )
@@ -91,32 +96,11 @@ def mixed_blocks(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix of `mix_report` as training blocks.
 
     Each has a ``shard``, a ``slot`` in it, its ``source``, ``epoch`` and index as ``block``, its
-    ``words`` and their ``doc_ids``. Only the last block of a source's epoch can be short.
+    ``words``, their ``doc_ids`` and for each of those its share of them in ``word_counts``. Only
+    the last block of a source's epoch can be short. ``docs`` is read twice, which saves a copy of
+    the texts; it is an error if a document that is taken has changed in between.
     """
-    mix = _mix(docs, recipe, F.col("text"))
-    block = ("shard", "source_index", "epoch", "block")
-    takes = mix.pieces.groupBy("row").agg(
-        F.collect_list(F.struct(*block, "place", "skip", "length")).alias("takes")
-    )
-    cut = "transform(takes, take -> struct(take, slice(words, take.skip + 1, take.length)))"
-    order = f"xxhash64(source_index, epoch, block, {recipe.seed}), source_index, epoch, block"
-    return (
-        mix.rows.join(takes, "row")
-        .withColumn("words", _once(F.regexp_extract_all("text", F.lit(WORD), 0)))
-        .selectExpr("doc_id", "source", f"inline({cut}) AS (take, words)")
-        .select("doc_id", "source", "take.*", "words")
-        .groupBy(*block, "source")
-        .agg(F.expr("sort_array(collect_list(struct(place, doc_id, words))) AS pieces"))
-        .selectExpr(
-            "shard",
-            f"row_number() OVER (PARTITION BY shard ORDER BY {order}) - 1 AS slot",
-            "source",
-            "epoch",
-            "block",
-            "flatten(pieces.words) AS words",
-            "pieces.doc_id AS doc_ids",
-        )
-    )
+    return _packed(docs, _mix(docs, recipe), recipe).drop("rows")
 
 
 def permuted(index: str, size: str, *key: str) -> str:
@@ -136,19 +120,80 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _text() -> Column:
+    return F.expr("coalesce(string(text), '')")
+
+
+def _identity() -> dict[str, Column]:
+    """What tells a document from all but its repetitions, in any reading of the input."""
+    return {
+        # Never null, and in the order of the sources with null last.
+        "source_key": F.expr("coalesce(concat('+', source), '-')"),
+        "doc_id": F.expr("bigint(doc_id)"),
+        "fingerprint": F.xxhash64(_text()),
+    }
+
+
+def _key(source_key: Column, doc_id: Column, fingerprint: Column) -> Column:
+    """`_identity` as one string; a join on a struct or on nulls would shuffle the texts again."""
+    number = F.coalesce(doc_id.cast("string"), F.lit(""))
+    return F.concat_ws(":", fingerprint, number, source_key).alias("key")
+
+
+def _packed(docs: DataFrame, mix: _Mix, recipe: Recipe) -> DataFrame:
+    """The blocks of `mixed_blocks`, with the ``rows`` that their words come from."""
+    block, identity = ("source_index", "block"), _identity()
+    texts = docs.select(_key(**identity), _text().alias("text")).dropDuplicates(["key"])
+    keys = mix.rows.select("row", "doc_id", "source", _key(*map(F.col, identity)))
+    order = f"xxhash64(source_index, epoch, block, {recipe.seed}), source_index, epoch, block"
+    slot = F.expr(f"dense_rank() OVER (PARTITION BY shard ORDER BY {order}) - 1")
+    takes = (
+        mix.pieces.withColumn("slot", slot)
+        .repartition("row")
+        .groupBy("row", *block, "place", "skip")
+        .agg(F.expr("collect_list(struct(shard, slot, epoch, length)) AS uses"))
+        .groupBy("row")
+        .agg(F.collect_list(F.struct(*block, "place", "skip", "uses")).alias("takes"))
+        .join(keys, "row")
+    )
+    text = F.coalesce("text", F.raise_error("the documents changed while they were mixed"))
+    # A piece travels once for all epochs, and as a string, which is far smaller than an array.
+    piece = "array_join(slice(words, take.skip + 1, array_max(take.uses.length)), ' ')"
+    cut = f"transform(takes, take -> struct(take, {piece}))"
+    return (
+        takes.join(texts.hint("merge"), "key", "left")
+        .withColumn("words", _once(F.regexp_extract_all(text, F.lit(WORD), 0)))
+        .selectExpr("row", "doc_id", "source", f"inline({cut}) AS (take, text)")
+        .select("row", "doc_id", "source", "take.*", "text")
+        .repartition(*block)
+        .selectExpr("*", "inline(uses)")
+        .withColumn("text", F.expr("substring_index(text, ' ', length)"))
+        .groupBy(*block, "shard", "slot", "epoch", "source")
+        .agg(F.expr("sort_array(collect_list(struct(place, row, doc_id, text))) AS pieces"))
+        .withColumn("parts", F.expr("transform(pieces, piece -> split(piece.text, ' '))"))
+        .selectExpr(
+            "shard",
+            "slot",
+            "source",
+            "epoch",
+            "block",
+            "flatten(parts) AS words",
+            "pieces.doc_id AS doc_ids",
+            "transform(parts, part -> size(part)) AS word_counts",
+            "pieces.row AS rows",
+        )
+    )
+
+
 def _mix(docs: DataFrame, recipe: Recipe, *carried: Column) -> _Mix:
     if min(recipe.weights) <= 0:
         raise ValueError("weights must be positive")
-    text = F.expr("coalesce(string(text), '')")
     rows = staged(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
-            F.expr("bigint(doc_id) AS doc_id"),
+            *(value.alias(name) for name, value in _identity().items()),
             F.expr("string(source) AS source"),
-            # Never null, and in the order of the sources with null last.
-            F.expr("coalesce(concat('+', source), '-') AS source_key"),
-            F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("size"),
-            F.xxhash64(text).alias("fingerprint"),
+            F.regexp_count(_text(), F.lit(WORD)).cast("bigint").alias("size"),
             *carried,
         )
     )
