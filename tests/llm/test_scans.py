@@ -51,6 +51,24 @@ def test_weak_parts_need_a_complement_within_reach_and_scope(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_unlabelled_secrets_have_any_length_and_may_begin_with_a_slash(spark):
+    # These keys and session tokens are made up for the test.
+    secrets = [(OPAQUE * 3)[:89], OPAQUE * 10 + "==", OPAQUE * 5000]
+    secrets += [f"/{OPAQUE[1:]}", f"//{OPAQUE[2:]}"]
+    cases = {
+        f"{ACCESS} {secret}": [
+            ("access", 0, 20, ["secret"]),
+            ("opaque", 21, 21 + len(secret), ["identifier"]),
+        ]
+        for secret in secrets
+    }
+    cases |= {harmless: [] for harmless in (*secrets, f"s3://{OPAQUE}", f"https://{OPAQUE}")}
+    found = scan_credentials(frame(spark, list(enumerate(cases))))
+    spans = [row.spans for row in sorted(found.collect())]
+    assert [len(row) for row in spans] == [len(row) for row in cases.values()]
+    assert spans == list(cases.values())
+
+
 def test_alignment_anchors_on_unique_words_and_recurses():
     text, template = "x the cat y the dog z the end".split(), "the cat the dog end the".split()
     assert align(text, template) == [(1, 0), (2, 1), (4, 2), (5, 3), (8, 4)]

@@ -45,7 +45,8 @@ KINDS = (
         "opaque",
         "secret",
         False,
-        r"(?<![\w+/.-])[A-Za-z0-9+][A-Za-z0-9+/]{31,87}+={0,2}(?![\w+/-])",
+        # It may begin with a slash, but not with the two that follow the scheme of a URL.
+        r"(?<![\w+/.-])(?!//(?<=[a-z]\d?://))[A-Za-z0-9+/]{32,}+={0,2}(?![\w+/-])",
         r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
     ),
     Kind(
@@ -74,6 +75,7 @@ def scan_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     it is ``linked_to``: complementary parts at most ``reach`` characters away in the same scope
     (paragraph or configuration section). Matches of strong kinds are always reported. A user name,
     a URL or a random-looking string is harmless alone, and is reported only if it is linked.
+    Such a string is any run of 32 or more base64 characters with a digit and letters of both cases.
 
     Each kind matches leftmost and without overlap; spans of different kinds may overlap. Null and
     empty texts have no spans. Rows are never linked to each other, even if they share a ``doc_id``.
