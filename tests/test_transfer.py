@@ -1,8 +1,11 @@
 """INTERLIS transfers: what is written, the verdict on it, and reading it back."""
 
+import gzip
 import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 from xml.etree import ElementTree
 
 import pytest
@@ -13,9 +16,11 @@ from tests.support.made_up import rectangle
 from tests.test_publishing import part_files
 from wellfield.cli import main
 from wellfield.model import FOREIGN_KEYS, MODEL_TABLES
+from wellfield.plans.migration.rows import NEXT_KEY
 from wellfield.plans.publishing.federal import export_federal_transfer, import_transfer
-from wellfield.sources.interlis import MODEL
+from wellfield.sources.interlis import MODEL, write_transfer
 from wellfield.sources.interlis_reader import read_objects
+from wellfield.sources.scratch import shared_folder
 from wellfield.sources.store import Store
 from wellfield.sources.tables import open_tables
 
@@ -131,6 +136,43 @@ def test_every_column_survives_export_and_import(spark, data, tmp_path, target):
         assert_rows(imported[name], rows)
 
 
+def test_compressed_transfer_is_the_same_document(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr("wellfield.sources.interlis.OBJECTS_PER_FILE", 100)
+    zones = [ZONE | {"t_id": n, "geometrie": [rectangle(0, 0, n, 9)]} for n in range(1, 251)]
+    source = Dataset.write(tmp_path / "source", {"protection_zone": zones}).folder
+    files = {}
+    for form in ("plain", "gzip"):
+        with Store(spark, f"{tmp_path}/{form}").transaction() as change:
+            write_transfer(change, "transfer", open_tables(spark, source), form == "gzip")
+        files[form] = [f.read_bytes() for f in part_files(spark, f"{tmp_path}/{form}", "transfer")]
+    plain, packed = (b"".join(parts) for parts in files.values())
+    assert gzip.decompress(packed) == plain and 5 * len(packed) < len(plain)
+    assert max(gzip.decompress(part).count(b" TID=") for part in files["gzip"]) <= 100
+
+    report = import_transfer(spark, f"{tmp_path}/gzip", target)
+    assert_rows(report.where("row_count > 0"), [("protection_zone", 250, 250)])
+    keys = open_tables(spark, target)["protection_zone"].select("t_id")
+    assert_rows(keys, [(n,) for n in range(1, 251)])
+
+
+def test_objects_are_staged_once_and_get_gapless_keys(spark, tmp_path, target):
+    (delivery := tmp_path / "delivery").mkdir()
+    for number, part in enumerate(re.split("(?=<i:DATASECTION>|<!--)", FOREIGN)):
+        (delivery / f"{number}.xtf").write_text(part, "utf-8")
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(scratch.rglob("part-*"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        import_transfer(spark, str(delivery), target)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    staged = spark.read.parquet(*map(str, set(scratch.rglob("part-*")) - earlier))
+    assert staged.where("table_name IS NOT NULL").count() == 3
+    imported = Store(spark, target).snapshot()
+    assert_rows(imported["transfer_id"].select("t_id"), [(1,), (2,), (3,)])
+    assert imported.notes[NEXT_KEY] == 4
+
+
 @pytest.mark.parametrize("share", ["128m", "400b"])
 def test_transfer_from_elsewhere_whole_or_in_shares(spark, tmp_path, share):
     (file := tmp_path / "delivery.xtf").write_text(FOREIGN, "utf-8")

@@ -30,7 +30,16 @@ def number_rows(rows: DataFrame, column: str) -> Numbered:
     partition is fixed in a checkpoint, so every later read sees the same numbers, whatever tasks
     are retried. Only one count per partition is collected.
     """
-    placed = checkpoint(rows.withColumn(column, F.monotonically_increasing_id()))
+    return number_places(place_rows(rows, column), column)
+
+
+def place_rows(rows: DataFrame, column: str) -> DataFrame:
+    """Checkpoint ``rows`` with each one's partition and its place there in ``column``."""
+    return checkpoint(rows.withColumn(column, F.monotonically_increasing_id()))
+
+
+def number_places(placed: DataFrame, column: str) -> Numbered:
+    """Number the result of `place_rows`. The last rows of any partition may be left out of it."""
     partition = f"int({column} DIV {_PARTITION_STRIDE})"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))

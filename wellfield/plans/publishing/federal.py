@@ -16,7 +16,6 @@ from wellfield.functions.text import is_one_of, literal
 from wellfield.model import FOREIGN_KEYS, LAYERS, MODEL_TABLES, SCHEMAS, TEXT, struct
 from wellfield.operators.frames import count_each, literal_rows, stacked, union_all
 from wellfield.operators.lookup import lookup
-from wellfield.operators.numbering import number_rows
 from wellfield.operators.rules import MatchRule, RowRule, Rule, violations
 from wellfield.plans.migration.rows import NEXT_KEY, ORIGINS
 from wellfield.plans.quality.validation import configured_rules
@@ -61,6 +60,7 @@ def export_federal_transfer(
     target: str | None = None,
     config: str | None = None,
     valid_only: bool = False,
+    compressed: bool = False,
 ) -> DataFrame:
     """Write the whole model as an INTERLIS transfer, and say whether it may be delivered.
 
@@ -71,7 +71,8 @@ def export_federal_transfer(
     in the target's notes is ``failed`` and the transfer is not deliverable.
 
     With ``valid_only``, rows with a hard violation are withheld, and so are all that refer to a row
-    that is not written. Returns per table the rows written, withheld and faulty, and the verdict.
+    that is not written. With ``compressed``, the files make up the same document in gzip form.
+    Returns per table the rows written, withheld and faulty, and the verdict.
     """
     tables = _as_transferred(open_tables(spark, source))
     found = violations(spark, tables, [*configured_rules(spark, config), *TRANSFER_RULES])
@@ -79,8 +80,7 @@ def export_federal_transfer(
         change.replace("violation", found.unionByName(_polygon_violations(tables)))
         faulty = change["violation"].where("severity = 'hard'").select("table_name", "t_id")
         written = _sound_part(tables, faulty) if valid_only else tables
-        lines = interlis.transfer_lines(spark, written)
-        change.replace("transfer", lines, partition_by=["section"], file_format="text")
+        interlis.write_transfer(change, "transfer", written, compressed)
         deliverable = valid_only or faulty.isEmpty()
         change.notes["verdict"] = "passed" if deliverable else "failed"
     log.info("the validation of the transfer %s", change.notes["verdict"])
@@ -109,10 +109,8 @@ def import_transfer(spark: SparkSession, transfer: str, target: str | None = Non
     repeated id imports nothing. Returns per table the rows, and the references without a target.
     """
     exported = Store(spark, transfer).snapshot()
-    numbered = number_rows(
-        read_objects(spark, exported.locations("transfer") if exported else [transfer]), "t_id"
-    )
-    objects = numbered.rows.withColumn("t_id", F.col("t_id") + 1)
+    objects = read_objects(spark, exported.locations("transfer") if exported else [transfer])
+    objects = objects.withColumn("t_id", F.col("number") + 1)
     repeated = objects.dropna(subset="tid").groupBy("tid").count().where("count > 1").take(5)
     if repeated:
         raise ValueError(f"repeated transfer ids: {[row.tid for row in repeated]}")
@@ -121,8 +119,8 @@ def import_transfer(spark: SparkSession, transfer: str, target: str | None = Non
     resolved = {name: _resolved(objects, name) for name in MODEL_TABLES}
     with Store(spark, target).transaction() as change:
         tables = {name: model.conform(rows, name) for name, rows in resolved.items()}
-        change.replace_all({**tables, "transfer_id": ids})
-        change.notes[NEXT_KEY] = numbered.total + 1
+        counts = change.replace_all({**tables, "transfer_id": ids})
+        change.notes[NEXT_KEY] = counts["transfer_id"] + 1
         change.notes.pop(ORIGINS, None)
     lost = stacked(resolved, MODEL_TABLES, "table_name", "explode(array_repeat(1, lost))")
     rows = {"listed": _table_names(spark), "row_count": ids, "without_target": lost}

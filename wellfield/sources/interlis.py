@@ -10,6 +10,7 @@ from wellfield.functions.geometry import is_present
 from wellfield.functions.text import literal
 from wellfield.model import BYTES, FOREIGN_KEYS, POLYGON, SCHEMAS, TEXT, struct
 from wellfield.operators.frames import literal_rows, stacked
+from wellfield.sources.store import Transaction
 
 # Names of the federal minimal geodata model for planning-related water protection.
 MODEL = "PlanerischerGewaesserschutz_LV95_V1_1"
@@ -66,6 +67,26 @@ _OPENING = (
 )
 _CLOSING = "</DATASECTION>\n</TRANSFER>"
 
+# A gzip file cannot be shared among tasks, so a compressed transfer is cut into small ones.
+OBJECTS_PER_FILE = 5000
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def write_transfer(
+    change: Transaction, name: str, tables: Mapping[str, DataFrame], compressed: bool = False
+) -> None:
+    """Make the `transfer_lines` of ``tables`` the text files of ``name``, plain or with gzip."""
+    spark = change.store.spark
+    options = {"compression": "gzip", "maxRecordsPerFile": str(OBJECTS_PER_FILE)}
+    lines, before = transfer_lines(spark, tables), spark.conf.get(_OPEN_FILES)
+    # Unless it may keep a file open per section, each task sorts all its text first, and spills it.
+    spark.conf.set(_OPEN_FILES, "32")
+    try:
+        change.replace(name, lines, ["section"], "text", options if compressed else None)
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
 
 def transfer_lines(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The transfer as one ``line`` of text per object, each in a numbered ``section``.

@@ -23,8 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import MapType
 
 from wellfield.model import BIGINT, BYTES, FOREIGN_KEYS, POLYGON, SCHEMAS, TEXT, struct
+from wellfield.operators.numbering import number_places, number_rows, place_rows
 from wellfield.sources.interlis import MODEL, ROLE_COLUMNS, TOPICS
-from wellfield.sources.scratch import checkpoint
 
 # Ship the parser inside the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,19 +49,23 @@ _ROWS_PER_BATCH = 1000
 
 
 def read_objects(spark: SparkSession, locations: list[str]) -> DataFrame:
-    """Per object: ``table_name``, ``tid``, its ``attributes`` as text, and ``geometrie``.
+    """Per object: ``table_name``, ``tid``, ``attributes`` as text, ``geometrie`` and ``number``.
 
-    A location is a UTF-8 file, or a folder whose files make one in the order of their paths.
+    A location is a UTF-8 file, or a folder whose files make one in the order of their paths. A file
+    named ``*.gz`` is unpacked by one task as it is read. The numbers run from 0 without gaps.
     """
     records = spark.read.text(locations, lineSep=_SEPARATOR.decode(), recursiveFileLookup=True)
     share = "_metadata.file_path", "_metadata.file_block_start"
     shares = records.selectExpr(*share, "binary(value)")
-    found = checkpoint(shares.toDF("file", "offset", "record").mapInArrow(_cut_objects, _FOUND))
+    cut = shares.toDF("file", "offset", "record").mapInArrow(_cut_objects, _FOUND)
+    found = place_rows(cut, "number")
     frame = found.where("frame IS NOT NULL").repartition(1).sortWithinPartitions("file", "offset")
-    straddling = checkpoint(frame.select("frame").mapInArrow(_parse_frame, _OBJECT))
-    if straddling.isEmpty():
+    straddling = number_rows(frame.select("frame").mapInArrow(_parse_frame, _OBJECT), "number")
+    if not straddling.total:
         raise ValueError("the transfer is empty")
-    return found.select(_OBJECT.names).union(straddling).where("table_name IS NOT NULL")
+    whole = number_places(found.where("table_name IS NOT NULL"), "number")
+    rest = straddling.rows.withColumn("number", F.col("number") + whole.total)
+    return whole.rows.select(rest.columns).union(rest.where("table_name IS NOT NULL"))
 
 
 def typed_columns(table: str) -> list[F.Column]:
@@ -79,14 +83,18 @@ def typed_columns(table: str) -> list[F.Column]:
 
 
 def _cut_objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The objects of a task's shares, and only then their frames, which so leave no gaps."""
+
     def rows() -> Iterator[dict]:
         records = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        frames = []
         for (file, offset), share in groupby(records, itemgetter(0, 1)):
             frame, pending = [], b""
             for number, (_, _, record) in enumerate(share):
                 pending += (_SEPARATOR if offset or number else b"") + record
                 pending = yield from _complete_objects(pending, frame)
-            yield {"file": file, "offset": offset, "frame": b"".join([*frame, pending])}
+            frames.append({"file": file, "offset": offset, "frame": b"".join([*frame, pending])})
+        yield from frames
 
     return _batched(rows(), _FOUND)
 
