@@ -1,5 +1,6 @@
 """Source mixing, token files and the whole pipeline."""
 
+import json
 import os
 import random
 from array import array
@@ -7,6 +8,8 @@ from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +18,7 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import assert_same, frame, prose
 from wellfield.llm import mixing
-from wellfield.llm.token_files import read_token_files, write_token_files
+from wellfield.llm.token_files import _Encoder, read_token_files, write_token_files
 
 RECIPE = mixing.Recipe(block_words=16, shard_blocks=50)
 
@@ -93,6 +96,40 @@ def test_token_files_round_trip(spark, docs, target, name):
     assert_same(read_token_files(spark, target, read[7].start, read[30].start), read[7:30])
 
 
+def word_tokenizer() -> dict:
+    return json.loads(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_bytes())
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation(monkeypatch):
+    encoder, asked = _Encoder(json.dumps(word_tokenizer())), []
+    ids_of = encoder._word_ids
+    monkeypatch.setattr(encoder, "_word_ids", lambda word: asked.append(word) or ids_of(word))
+    for text in ("well Well, (WELL) well.", "Well. well,well well12"):
+        encoder.encode(pa.array([text]))
+    assert sorted(filter(None, asked)) == [b"(", b")", b",", b".", b"1", b"2", b"well"]
+
+
+@pytest.mark.parametrize("variant", ["as given", "cased", "uncut", "added word"])
+def test_reused_ids_are_those_of_the_whole_text(variant):
+    settings = word_tokenizer()
+    if variant == "cased":
+        settings["normalizer"]["normalizers"].pop()
+    elif variant == "uncut":
+        settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = r"\S+"
+    elif variant == "added word":
+        settings["added_tokens"][0]["content"] = "Well."
+    # Scrambled texts made up for the test, of pieces at which folding and cutting easily go wrong.
+    pieces = [*"aJIsStT''.,=<>[`@{19  \n\0\x1c\x7f\x85\xa0éÉİΣ×²中\u0301\u030c\u0338\u0958\u212a"]
+    pieces += [*"ÀÞßÿ÷", "Well", "re", "LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rng = random.Random(3)
+    scrambled = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(4000)]
+    encoder, tokenizer = _Encoder(json.dumps(settings)), Tokenizer.from_str(json.dumps(settings))
+    for texts in ([""], [" ", "\xa0"], ["A"], scrambled):
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, docs, tmp_path, target):
     question = prose(random.Random(7), 30)
     rows = [*docs, (2000, f"{question} and little else", "en", "web")]

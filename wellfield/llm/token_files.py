@@ -12,6 +12,7 @@ tables, so that Spark commits them on any file system however often a task is re
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterator
@@ -26,8 +27,8 @@ from tokenizers import Tokenizer
 
 from wellfield.llm.blocks import arrow_schema
 from wellfield.llm.kernels import pfor
-from wellfield.llm.kernels.arrays import binaries_of, bytes_of, offsets_of
-from wellfield.llm.kernels.words import STEP_BYTES, split_words, steps
+from wellfield.llm.kernels.arrays import binaries_of, bytes_of, covered, offsets_of
+from wellfield.llm.kernels.words import STEP_BYTES, Words, split_words, steps
 from wellfield.llm.staging import running_total, short_lived_shuffles, texts_of
 from wellfield.sources.folder import read_file
 
@@ -43,6 +44,25 @@ _WORDS_PER_CALL = 4096
 # A tokenizer is applied word by word only if that gives the same ids for this text.
 _PROBE = " It's  a\tb,\n\nc. (d) 12 é x\r\n"
 
+# How tokenizers in the style of CLIP prepare a text. `_parts_of` is exact for these steps.
+_FOLDING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_SPLITTING = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# In UTF-8, no character that combines with the one before it begins with a lower byte.
+_FIRST_COMBINING = 0xCC
+
 
 def write_token_files(
     docs: DataFrame,
@@ -126,41 +146,95 @@ def _segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word only once, if white space ends all its tokens."""
+    """A tokenizer that encodes each distinct word only once, if white space ends all its tokens.
+
+    If it also folds case and cuts at punctuation, ``Well,`` and ``(well)`` reuse ``well``.
+    """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
         whole, *apart = self._ids([_PROBE.encode(), *_PROBE.encode().split()])
-        marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        marks_ends = getattr(self._model, "end_of_word_suffix", None)
         self._by_word = bool(marks_ends) and whole == b"".join(apart)
+        self._by_part = _folds_and_splits(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
         if self._by_word:
             words = split_words(texts)
-            pieces, bounds = self._remembered(words.spellings()).take(words.ids), words.offsets
+            pieces, bounds = self._vocabulary_ids(words).take(words.ids), words.offsets
         else:
             whole = self._ids(texts.cast(pa.binary()).to_pylist())
             pieces, bounds = pa.array(whole, pa.large_binary()), slice(None)
         data, offsets = bytes_of(pieces)
         return data.view(np.uint32), offsets[bounds] // 4
 
+    def _vocabulary_ids(self, words: Words) -> pa.Array:
+        if not self._by_part:
+            return self._remembered(words.spellings())
+        parts = _parts_of(words.vocabulary)
+        data, offsets = bytes_of(self._remembered(parts.spellings()).take(parts.ids))
+        return binaries_of(offsets[parts.offsets], data).cast(pa.large_binary())
+
     def _remembered(self, words: list[bytes]) -> pa.Array:
         coded = list(map(self._known.get, words))
         places = [place for place, ids in enumerate(coded) if ids is None]
-        for place, ids in zip(places, self._ids([words[place] for place in places])):
-            coded[place] = ids
+        for place in places:
+            coded[place] = self._word_ids(words[place])
         short = ((words[k], coded[k]) for k in places if len(words[k]) <= _SHORT_WORD_BYTES)
         self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
         return pa.array(coded, pa.large_binary())
 
+    def _word_ids(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._by_part and word.isalpha() and word.islower():
+            # Preparing a run of a to z costs more than encoding it, and would leave it as it is.
+            ids = [token.id for token in self._model.tokenize(text)]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return array("I", ids).tobytes()
+
     def _ids(self, texts: list[bytes]) -> Iterator[bytes]:
         for start in range(0, len(texts), _WORDS_PER_CALL):
             chunk = texts[start : start + _WORDS_PER_CALL]
             some = [text.decode(errors="replace") for text in chunk]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield array("I", encoding.ids).tobytes()
+
+
+def _folds_and_splits(settings: dict) -> bool:
+    added = settings.get("added_tokens", [])
+    return (
+        settings.get("normalizer") == {"type": "Sequence", "normalizers": _FOLDING}
+        and settings.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": _SPLITTING}
+        and all(token["content"].startswith("<") and not token["normalized"] for token in added)
+    )
+
+
+def _parts_of(words: pa.Array) -> Words:
+    """Lower and cut words where the tokenizer surely would: among ASCII and Latin-1 letters.
+
+    An apostrophe keeps the letters after it. A word with ``<`` may hold an added token, and stays.
+    """
+    data, offsets = bytes_of(words)
+    marked = np.searchsorted(offsets, np.flatnonzero(data == ord("<")), "right")
+    free = ~covered(len(data), offsets[marked - 1], offsets[marked])
+    # The letters from À to ÿ are the byte C3 and one more; × and ÷ lie among them.
+    accented = np.zeros(len(data), bool)
+    accented[1:] = (data[:-1] == 0xC3) & (data[1:] >> 6 == 2) & (data[1:] | 32 != 0xB7)
+    accented[offsets[offsets < len(data)]] = False
+    letter = ((data | 32) - ord("a") < 26) | accented | np.roll(accented, -1)
+    capital = free & ((data - ord("A") < 26) | accented & (data < 0x9F))
+    digit = data - ord("0") < 10
+    visible = free & (letter | (data > ord(" ")) & (data <= ord("~")))
+    differs = (letter[:-1] != letter[1:]) & (data[:-1] != ord("'"))
+    cuts = np.flatnonzero(visible[:-1] & visible[1:] & (differs | digit[:-1] | digit[1:])) + 1
+    lowered = np.where(capital & (np.roll(data, -1) < _FIRST_COMBINING), data | 32, data)
+    spaced = np.insert(lowered, cuts, ord(" "))
+    offsets = offsets + np.searchsorted(cuts, offsets)
+    return split_words(binaries_of(offsets, spaced).view(pa.string()))
